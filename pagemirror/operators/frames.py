@@ -1,0 +1,81 @@
+"""Small DataFrame helpers that know nothing about pages or records."""
+
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def quoted(name: str) -> str:
+    """`name` as a SQL identifier, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks the session wants a shuffle to have."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(partitions) if partitions.isdigit() else spark.sparkContext.defaultParallelism
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few Python rows as a relation of known size, which needs no Python worker to be read."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    return local_frame(spark, [], schema)
+
+
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `withColumn`, but `value` is computed exactly once per row.
+
+    Catalyst copies a projected expression into every filter that it pushes down, which would
+    parse a text again for each. It can't push anything through a generator's output.
+    """
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key, the row that is highest by `order`. Copies thin out before the shuffle."""
+    values = [name for name in rows.columns if name not in key]
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("latest"))
+    return latest.select(*key, "latest.*").select(rows.columns)
+
+
+def join_null_safe(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on equal columns with null equal to null, keeping the left side's copy of them."""
+    renamed = {name: f"_right_{name}" for name in on}
+    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def one_row_each(label: str, entries: Mapping[str, Mapping[str, Column]]) -> Column:
+    """An unpivot with any number of value columns: one row per entry, its name under `label`."""
+    structs = [
+        F.struct(F.lit(name).alias(label), *(value.alias(to) for to, value in values.items()))
+        for name, values in entries.items()
+    ]
+    return F.inline(F.array(*structs))
+
+
+def sum_or_zero(value: Column | str) -> Column:
+    """A sum that is 0, not null, over no values."""
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` for the actions in the block; lost partitions are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -1,0 +1,88 @@
+"""Paths on any file system that Spark can write to."""
+
+from __future__ import annotations
+
+import uuid
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+
+def unique_name() -> str:
+    return uuid.uuid4().hex
+
+
+class StoragePath:
+    """A file or folder, reached through the session's Hadoop configuration.
+
+    Only names and small metadata files pass through here; rows are read and written by Spark.
+    """
+
+    def __init__(self, spark: SparkSession, path: object):
+        self.spark = spark
+        self._text = str(path).rstrip("/")
+
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> StoragePath:
+        return StoragePath(self.spark, f"{self._text}/{name}")
+
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+
+    @cached_property
+    def _fs(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder, without those that Spark's readers pass over."""
+        if not self.exists():
+            return []
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create this file; an existing one is an error."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def rename_to(self, target: StoragePath) -> None:
+        """Give this file or folder a name that is still free, in one step."""
+        if target.exists():
+            raise FileExistsError(str(target))
+        self._fs.mkdirs(target._path.getParent())
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not rename {self} to {target}")
+
+    def set_modified(self, epoch_ms: int) -> None:
+        self._fs.setTimes(self._path, epoch_ms, -1)
+
+    def make_temporary_folder(self, prefix: str) -> StoragePath:
+        """Make a new folder in this one, to be removed when the application exits."""
+        folder = self / f"{prefix}-{unique_name()}"
+        folder._fs.mkdirs(folder._path)
+        folder._fs.deleteOnExit(folder._path)
+        return folder

@@ -1,0 +1,35 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pagemirror.sources.paths import StoragePath
+
+
+def scratch_folder(spark: SparkSession) -> StoragePath:
+    """A new, empty folder under `spark.checkpoint.dir`, removed when the application exits."""
+    return StoragePath(spark, _shared_root(spark)).make_temporary_folder("pagemirror")
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master != "local" and not context.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="pagemirror-"))
+    return context.getCheckpointDir()
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, now, and return them as a Parquet table in scratch space.
+
+    Unlike a checkpoint, the table lets each later step read only the columns it needs, and tells
+    Spark its true size when it chooses how to join it.
+    """
+    spark = rows.sparkSession
+    location = str(scratch_folder(spark) / "rows")
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
