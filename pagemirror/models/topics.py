@@ -1,8 +1,7 @@
 """Finding research themes in titles and summaries. Departments play no part in it."""
 
 import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ _THEME_SCHEMA = "topic_id int, topic_name string, topic_words string"
 
 
 def find_themes(
-    base: DataFrame, n_themes: int = 12, vocabulary_size: int = 2**16, seed: int = 1
+    base: DataFrame, n_themes: int = 12, vocabulary_size: int = 2**16, n_starts: int = 3
 ) -> DataFrame:
     """Every project with its theme's `topic_id`, `topic_name` and most typical `topic_words`.
 
@@ -33,25 +32,35 @@ def find_themes(
     """
     word_sets = F.array_distinct(words(*TEXT_FIELDS)).alias("words")
     projects = materialise(base.select("project_key", "department", word_sets))
-    vocabulary = CountVectorizer(
+    # With few themes, one theme's own words are already in a large share of the projects.
+    max_share = max(MAX_SHARE_PER_WORD, 1.5 / n_themes)
+    vectoriser = CountVectorizer(
         inputCol="words",
         outputCol="used",
         vocabSize=vocabulary_size,
         minDF=MIN_PROJECTS_PER_WORD,
-        maxDF=max(MIN_PROJECTS_PER_WORD, max(MAX_SHARE_PER_WORD, 1.5 / n_themes) * projects.count()),
+        maxDF=max(MIN_PROJECTS_PER_WORD, max_share * projects.count()),
     ).fit(projects)
-    counted = vocabulary.transform(projects)
+    counted = vectoriser.transform(projects)
     is_telling = F.size(F.unwrap_udt("used")["values"]) > 0
     assigned = counted.where(~is_telling).withColumn("topic_id", F.lit(None).cast("int"))
     themes = []
-    if vocabulary.vocabulary:
-        clustering = KMeans(k=n_themes, seed=seed, distanceMeasure="cosine", predictionCol="topic_id")
-        telling = counted.where(is_telling)
-        model = Pipeline(stages=[IDF(inputCol="used", outputCol="features"), clustering]).fit(telling)
-        assigned = assigned.union(model.transform(telling).select(assigned.columns))
-        themes = _describe(np.array(model.stages[-1].clusterCenters()), vocabulary.vocabulary)
+    if vectoriser.vocabulary:
+        telling = materialise(counted.where(is_telling).drop("words"))
+        weighted = IDF(inputCol="used", outputCol="features").fit(telling).transform(telling)
+        model = _best_clustering(weighted, n_themes, n_starts)
+        assigned = assigned.unionByName(model.transform(weighted), allowMissingColumns=True)
+        themes = _describe(np.array(model.clusterCenters()), vectoriser.vocabulary)
     names = local_frame(base.sparkSession, themes, _THEME_SCHEMA)
-    return assigned.join(names, "topic_id", "left").select("project_key", "department", *names.columns)
+    named = assigned.join(names, "topic_id", "left")
+    return named.select("project_key", "department", *names.columns)
+
+
+def _best_clustering(weighted: DataFrame, n_themes: int, n_starts: int) -> KMeansModel:
+    """One start can get stuck with two themes merged and a third split, so several compete."""
+    kmeans = KMeans(k=n_themes, distanceMeasure="cosine", predictionCol="topic_id")
+    models = [kmeans.fit(weighted, {kmeans.seed: seed}) for seed in range(1, n_starts + 1)]
+    return min(models, key=lambda model: model.summary.trainingCost)
 
 
 def _describe(centres: np.ndarray, vocabulary: list[str]) -> list[tuple[int, str, str]]:
