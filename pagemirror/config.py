@@ -16,12 +16,19 @@ RECORD_KEY = [*PAGE_KEY, "record_nr"]
 
 @dataclass(frozen=True)
 class ColumnSpec:
-    """One field to extract: where it is, what to call it and its Spark SQL type."""
+    """One field to extract: where it is, what to call it and its Spark SQL type.
+
+    The type is one that text can be cast to, or an `array<...>` for a nested list.
+    """
 
     json_path: str
     alias: str
     dtype: str = "string"
 
+    @property
+    def is_list(self) -> bool:
+        return self.dtype.startswith("array<")
+
 
 @dataclass(frozen=True)
 class Envelope:
@@ -41,6 +48,13 @@ class MemberRule:
     id_fields: tuple[str, ...]
     role_field: str = "role"
 
+    @property
+    def spec(self) -> ColumnSpec:
+        """The list as a column `members`. An id that isn't a 64-bit JSON integer is null."""
+        ids = ", ".join(f"`{name}`: bigint" for name in self.id_fields)
+        dtype = f"array<struct<`{self.role_field}`: string, {ids}>>"
+        return ColumnSpec(f"$.{self.field}", "members", dtype)
+
     @property
     def leader_columns(self) -> dict[str, str]:
         """The leader's column names in a table, each with the member field it holds."""
@@ -98,8 +112,10 @@ class Layout:
         return ", ".join(identity + [f"`{spec.alias}` {spec.dtype}" for spec in self.fields])
 
     def only(self, *aliases: str) -> Layout:
-        """This layout with just the named fields, so that no others are parsed or typed."""
+        """This layout with just the named fields or `members`, so that no others are parsed."""
         specs = {spec.alias: spec for spec in self.fields}
+        if self.members:
+            specs[self.members.spec.alias] = self.members.spec
         return replace(self, fields=tuple(specs[alias] for alias in aliases))
 
 

@@ -17,8 +17,9 @@ _PATH_STEP = re.compile(r"\.([A-Za-z0-9_]+)|\[([0-9]+)\]")
 _PATH = re.compile(rf"\$(?:{_PATH_STEP.pattern})+")
 _MAX_INDEX = 2**31 - 1
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_NAME_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# From the end of the last match, past any names and list elements, to a field's string value.
+_NEXT_STRING_VALUE = rf'\G((?:[^":]++|:(?!\s*+")|{_STRING})*+):\s*+{_STRING}'
 
 
 def parse_strict(text: Column, dtype: DataType) -> Column:
@@ -38,6 +39,11 @@ def _framed_value(frame: Column) -> Column:
     return F.when(is_whole & (F.size(values) == 1), values[0])
 
 
+def parse_list(text: Column, dtype: DataType) -> Column:
+    """`text` read as an array, a lone object as a list of one; null if an element doesn't fit."""
+    return parse_strict(F.regexp_replace(text, r"(?s)\A\s*+\{.*+", "[$0]"), dtype)
+
+
 def is_json(text: Column) -> Column:
     """Whether `text` is exactly one standard JSON value; false for SQL null."""
     is_json_null = F.btrim(text, F.lit(" \t\r\n")).eqNullSafe("null")
@@ -52,10 +58,10 @@ def top_level_fields(text: Column) -> Column:
 def top_level_types(text: Column) -> Column:
     """A JSON object as a map from field name to the name of its JSON type.
 
-    All strings are emptied before parsing. That tells `"7"` from `7`, which otherwise read alike,
-    and leaves the parser a fraction of the text.
+    A number is an 'integer' if it is written without a point or exponent. String values are
+    emptied before parsing, which tells `"7"` from `7` and leaves a fraction of the text to parse.
     """
-    skeleton = F.regexp_replace(text, _NAME_OR_STRING, "$1$2$3")
+    skeleton = F.regexp_replace(text, _NEXT_STRING_VALUE, '$1:""')
     return F.transform_values(
         top_level_fields(skeleton),
         lambda _, value: F.when(value.isNull(), "null")

@@ -1,23 +1,9 @@
-"""A record's nested member list."""
+"""A record's typed member list (see `MemberRule.spec`)."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from pagemirror.config import MemberRule
-from pagemirror.functions.json_text import parse_strict
-
-
-def parse_members(text: Column, rule: MemberRule) -> Column:
-    """The member list's JSON text as an array of (role, ids...) structs.
-
-    A lone object is a list of one. An id that isn't a 64-bit JSON integer is null. A list with an
-    element that is neither an object nor null is not a member list, and gives null.
-    """
-    ids = [StructField(name, LongType()) for name in rule.id_fields]
-    member = StructType([StructField(rule.role_field, StringType()), *ids])
-    listed = F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    return parse_strict(listed, ArrayType(member))
 
 
 def is_leader(member: Column, rule: MemberRule) -> Column:

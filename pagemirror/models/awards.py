@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pagemirror.models.splits import data_split, is_train
 from pagemirror.sources.scratch import materialise
 
+CATEGORY_COLUMNS = ("funding_scheme_id", "department")
+MIN_PROJECTS_PER_CATEGORY = 3
+
 # A longer period is a stand-in for "no end date yet", such as the year 2099.
 MAX_PLAUSIBLE_DAYS = 20 * 365
 
@@ -18,7 +21,7 @@ _MAX_LOG_AMOUNT = math.log(2**31 - 1)
 
 
 def predict_awards(projects: DataFrame, max_categories: int = 2048) -> DataFrame:
-    """Every one of the `staffed_projects` with its `data_split` and a `predicted_amount`.
+    """Every base row, given with its `members`, with its `data_split` and a `predicted_amount`.
 
     Amounts multiply: a scheme sets the level, and time and people scale it. So the logarithm is
     fitted by ridge regression, in one pass. The commonest schemes and departments each get a level
@@ -30,7 +33,7 @@ def predict_awards(projects: DataFrame, max_categories: int = 2048) -> DataFrame
         **_with_gap_flag("days", F.log(F.when(days.between(0, MAX_PLAUSIBLE_DAYS), days + 30))),
         **_with_gap_flag("team", F.log(F.size(F.array_compact("members")))),
     }
-    categories = [F.concat_ws("=", F.lit(name), name) for name in ("funding_scheme_id", "department")]
+    categories = [F.concat_ws("=", F.lit(name), name) for name in CATEGORY_COLUMNS]
     features = materialise(
         projects.withColumns(numbers).select(
             "project_key",
@@ -46,7 +49,12 @@ def predict_awards(projects: DataFrame, max_categories: int = 2048) -> DataFrame
         return features.select(*described, F.lit(None).cast("double").alias("predicted_amount"))
 
     stages = [
-        CountVectorizer(inputCol="categories", outputCol="levels", vocabSize=max_categories, minDF=3),
+        CountVectorizer(
+            inputCol="categories",
+            outputCol="levels",
+            vocabSize=max_categories,
+            minDF=MIN_PROJECTS_PER_CATEGORY,
+        ),
         VectorAssembler(inputCols=["levels", *numbers], outputCol="features"),
         LinearRegression(solver="normal", regParam=1e-3),
     ]

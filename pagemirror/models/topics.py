@@ -6,6 +6,7 @@ from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagemirror.concurrency import map_concurrently
 from pagemirror.config import TEXT_FIELDS
 from pagemirror.functions.words import words
 from pagemirror.operators.frames import local_frame
@@ -58,8 +59,12 @@ def find_themes(
 
 def _best_clustering(weighted: DataFrame, n_themes: int, n_starts: int) -> KMeansModel:
     """One start can get stuck with two themes merged and a third split, so several compete."""
-    kmeans = KMeans(k=n_themes, distanceMeasure="cosine", predictionCol="topic_id")
-    models = [kmeans.fit(weighted, {kmeans.seed: seed}) for seed in range(1, n_starts + 1)]
+
+    def fit(seed: int) -> KMeansModel:
+        kmeans = KMeans(k=n_themes, seed=seed, distanceMeasure="cosine", predictionCol="topic_id")
+        return kmeans.fit(weighted)
+
+    models = map_concurrently(weighted.sparkSession, fit, range(1, n_starts + 1))
     return min(models, key=lambda model: model.summary.trainingCost)
 
 

@@ -1,50 +1,80 @@
 """From a record's JSON text to clean, typed columns, driven by column specs."""
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from pagemirror.config import PROJECTS, ColumnSpec, Layout
 from pagemirror.functions.cleansing import cast_or_null, fails_cast, null_placeholder
-from pagemirror.functions.json_text import is_json, is_plain_path, parse_strict, path_steps, text_at
+from pagemirror.functions.json_text import (
+    is_json,
+    is_plain_path,
+    parse_list,
+    parse_strict,
+    path_steps,
+    text_at,
+)
 from pagemirror.operators.frames import quoted, with_costly_column
 
 log = logging.getLogger(__name__)
 
 
 def extract_fields(rows: DataFrame, text_column: str, specs: Sequence[ColumnSpec]) -> DataFrame:
-    """Add one text column per spec, named by its alias. Nothing is trimmed or typed.
+    """Add one column per spec, named by its alias: a list as such, all else as untrimmed text.
 
     A string gives its content and any other value its compact JSON. JSON null, a missing field
-    and broken JSON give null. One parse yields all top-level fields; a deeper path costs another
-    only in the records that have its first step.
+    and broken JSON give null. A list may also be a lone object, or JSON inside a string.
+
+    One parse yields all top-level fields. Only the records that have the start of a deeper path,
+    or that lack a list in its plain form, are read again for it.
     """
-    text = F.col(text_column)
-    paths = {spec: path_steps(spec.json_path) for spec in specs if is_plain_path(spec.json_path)}
-    top_level = dict.fromkeys(steps[0] for steps in paths.values() if isinstance(steps[0], str))
+    text, record = F.col(text_column), F.col("_record")
+    types = _top_level_schema(specs)
     # JSON names are case-sensitive and Spark's are not, so the fields are renamed by position.
-    slots = {name: f"f{position}" for position, name in enumerate(top_level)}
+    slots = {name: f"f{position}" for position, name in enumerate(types)}
 
-    def value(spec: ColumnSpec) -> Column:
-        if spec not in paths:
-            return F.get_json_object(text, spec.json_path)
-        steps = paths[spec]
-        if steps[0] not in slots:
+    def as_text(json_path: str) -> Column:
+        if not is_plain_path(json_path):
+            return F.get_json_object(text, json_path)
+        first, *deeper = steps = path_steps(json_path)
+        if first not in types:
             return F.when(is_json(text), text_at(text, steps))
-        first = F.col(f"_fields.{slots[steps[0]]}")
-        return first if len(steps) == 1 else F.when(first.isNotNull(), text_at(text, steps))
-
-    if slots:
-        parsed = parse_strict(text, _text_struct(slots)).cast(_text_struct(slots.values()))
-        rows = with_costly_column(rows, "_fields", parsed)
-    return rows.withColumns({spec.alias: value(spec) for spec in specs}).drop("_fields")
-
-
-def _text_struct(names: Iterable[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
+        if types[first] != StringType():
+            return F.when(record.isNotNull(), text_at(text, steps))
+        found = record[slots[first]]
+        return F.when(found.isNotNull(), text_at(text, steps)) if deeper else found
+
+    def as_list(spec: ColumnSpec) -> Column:
+        dtype, name = DataType.fromDDL(spec.dtype), spec.json_path.removeprefix("$.")
+        from_text = parse_list(as_text(spec.json_path), dtype)
+        return F.coalesce(record[slots[name]], from_text) if types.get(name) == dtype else from_text
+
+    if types:
+        named = StructType([StructField(name, dtype) for name, dtype in types.items()])
+        numbered = StructType([StructField(slots[name], dtype) for name, dtype in types.items()])
+        rows = with_costly_column(rows, "_record", parse_strict(text, named).cast(numbered))
+    for spec in specs:
+        if spec.is_list:
+            rows = with_costly_column(rows, spec.alias, as_list(spec))
+    texts = {spec.alias: as_text(spec.json_path) for spec in specs if not spec.is_list}
+    return rows.withColumns(texts).drop("_record")
+
+
+def _top_level_schema(specs: Sequence[ColumnSpec]) -> dict[str, DataType]:
+    """The fields that the specs start from: as text, unless all that is wanted is their list."""
+    types = {}
+    for spec in specs:
+        steps = path_steps(spec.json_path) if is_plain_path(spec.json_path) else [None]
+        if not isinstance(steps[0], str):
+            continue
+        if spec.is_list and len(steps) == 1:
+            types.setdefault(steps[0], DataType.fromDDL(spec.dtype))
+        else:
+            types[steps[0]] = StringType()
+    return types
 
 
 def cleanse(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -63,7 +93,7 @@ def cast_fields(rows: DataFrame, specs: Sequence[ColumnSpec]) -> DataFrame:
 
 def typed(specs: Sequence[ColumnSpec]) -> list[ColumnSpec]:
     """The specs whose values can be lost in a cast."""
-    return [spec for spec in specs if spec.dtype != "string"]
+    return [spec for spec in specs if spec.dtype != "string" and not spec.is_list]
 
 
 def cast_failure_counts(specs: Sequence[ColumnSpec]) -> list[Column]:
@@ -84,7 +114,7 @@ def warn_of_cast_failures(counts: Mapping[str, int], specs: Sequence[ColumnSpec]
 
 def cleanse_and_cast(rows: DataFrame, specs: Sequence[ColumnSpec]) -> DataFrame:
     """Take extracted text columns to their final values; other columns stay as they are."""
-    return cast_fields(cleanse(rows, [spec.alias for spec in specs]), specs)
+    return cast_fields(cleanse(rows, [spec.alias for spec in specs if not spec.is_list]), specs)
 
 
 def text_rows(raw: DataFrame, layout: Layout = PROJECTS) -> DataFrame:

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+# What a hash table needs for each entry, beyond its key.
+_ENTRY_BYTES = 48
+
 
 def quoted(name: str) -> str:
     """`name` as a SQL identifier, whatever characters it has."""
@@ -71,6 +76,16 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def lookup_bytes(key: Column) -> Column:
+    """Aggregate: the size that a table of the non-null text keys would have in memory."""
+    return sum_or_zero(F.octet_length(key) + _ENTRY_BYTES)
+
+
+def broadcast_if_small(keys: DataFrame, n_bytes: int) -> DataFrame:
+    """Have joins broadcast `keys` if their measured size allows it, and shuffle them if not."""
+    return keys.hint("broadcast" if n_bytes <= MAX_BROADCAST_BYTES else "merge")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions in the block; lost partitions are computed again."""

@@ -1,6 +1,6 @@
 """Reconciling a table with a snapshot of its source."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHANGES = ("insert", "update", "delete")
@@ -9,12 +9,16 @@ CHANGES = ("insert", "update", "delete")
 def label_keys(
     target: DataFrame, snapshot: DataFrame, key: str, delete_absent: bool = True
 ) -> DataFrame:
-    """One row per key on either side, with `change_type`, `old_hash` and `new_hash`.
+    """One row per key on either side, with `change_type`, `old_hash`, `new_hash` and `is_edited`.
 
     The type is 'insert', 'update' or 'unchanged' for a key in the snapshot. Any other key is a
-    'delete', or 'kept' without `delete_absent`. Both sides must be unique on the key, so the join
-    has no skew, and only keys and hashes are read and shuffled.
+    'delete', or 'kept' without `delete_absent`. An unchanged key `is_edited` if its stored row is
+    not the snapshot's, as after a correction by hand.
+
+    Both sides must be unique on the key, so the join has no skew. Only hashes are shuffled.
     """
+    columns = snapshot.columns
+    digest = F.xxhash64(*columns, *map(F.isnull, columns))
     old, new = F.col("old_hash"), F.col("new_hash")
     change_type = (
         F.when(old.isNull(), "insert")
@@ -22,28 +26,28 @@ def label_keys(
         .when(old != new, "update")
         .otherwise("unchanged")
     )
-    stored = target.select(key, F.col("row_hash").alias("old_hash"))
-    fresh = snapshot.select(key, F.col("row_hash").alias("new_hash"))
-    return stored.join(fresh, key, "full").select(key, change_type.alias("change_type"), old, new)
+    is_edited = old.eqNullSafe(new) & (F.col("old_digest") != F.col("new_digest"))
+    stored = target.select(key, "row_hash", digest).toDF(key, "old_hash", "old_digest")
+    fresh = snapshot.select(key, "row_hash", digest).toDF(key, "new_hash", "new_digest")
+    return stored.join(fresh, key, "full").select(
+        key, change_type.alias("change_type"), old, new, is_edited.alias("is_edited")
+    )
 
 
-def changed_rows(source: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The rows of `source` that `changes` insert or update."""
-    arriving = changes.where(F.col("change_type").isin("insert", "update"))
-    return source.join(arriving.select(key), key, "left_semi")
+def is_change() -> Column:
+    return F.col("change_type").isin(*CHANGES)
 
 
-def apply_changes(
-    target: DataFrame, changes: DataFrame, new_rows: DataFrame, key: str
-) -> DataFrame:
-    """`target` without its changed keys, plus `new_rows`. All other rows stay exactly as stored.
+def replace_keys(rows: DataFrame, keys: DataFrame, replacements: DataFrame, key: str) -> DataFrame:
+    """`rows` without those of `keys`, plus the `replacements`."""
+    listed = keys.select(F.col(key).alias("_key"))
+    others = rows.join(listed, F.col(key).eqNullSafe(F.col("_key")), "left_anti")
+    return others.unionByName(replacements)
 
-    While the changes are few enough for Spark to broadcast, no stored row is shuffled.
-    """
-    changed = changes.where(F.col("change_type").isin(*CHANGES)).select(F.col(key).alias("_key"))
-    return target.join(changed, F.col(key).eqNullSafe(F.col("_key")), "left_anti").unionByName(
-        new_rows
-    )
+
+def overlay(rows: DataFrame, other: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """`rows`, except that each of `keys` has the row that `other` has for it, or none."""
+    return replace_keys(rows, keys, other.join(keys, key, "left_semi"), key)
 
 
 def preview_merges(target: DataFrame, snapshots: DataFrame, runs: DataFrame, key: str) -> DataFrame:

@@ -89,11 +89,11 @@ def expected_pages(windows: DataFrame, to_cover: DataFrame) -> DataFrame:
 
 def page_inventory(headers: DataFrame, windows: DataFrame, expected: DataFrame) -> DataFrame:
     """The landed pages of known runs and listings, and the `expected` ones that are 'missing'."""
-    missing = expected.join(headers, PAGE_KEY, "left_anti").withColumn("page_state", F.lit("missing"))
+    absent = expected.join(headers, PAGE_KEY, "left_anti")
+    missing = absent.withColumn("page_state", F.lit("missing"))
     landed = place_pages(headers, windows).where(F.col("page_state") != "foreign")
-    return landed.unionByName(missing, allowMissingColumns=True).select(
-        *PAGE_KEY, "page_count", "page_state", "n_records"
-    )
+    pages = landed.unionByName(missing, allowMissingColumns=True)
+    return pages.select(*PAGE_KEY, "page_count", "page_state", "n_records")
 
 
 def listing_progress(placed: DataFrame, *aggregates: Column) -> DataFrame:

@@ -1,6 +1,8 @@
 """Exact quantiles of integers for groups of any size."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,7 +49,7 @@ def values_at_ranks(
         .count()
         .withColumn("through_block", F.sum(count).over(group.orderBy("block")))
         .withColumn("group_size", F.sum(count).over(group))
-        .where(F.array_contains(F.array(*(holds(r, "through_block") for r in ranks.values())), True))
+        .where(reduce(or_, (holds(rank, "through_block") for rank in ranks.values())))
         .select(*by, "block", "group_size", (F.col("through_block") - count).alias("before_block"))
     )
     block = Window.partitionBy(*by, "block").orderBy(value)

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemirror.config import PROJECTS, ColumnSpec, Layout
-from pagemirror.functions.members import is_leader, parse_members, primary_leader
+from pagemirror.functions.members import is_leader, primary_leader
 from pagemirror.operators.envelopes import open_envelopes
 from pagemirror.operators.fields import extract_fields
-from pagemirror.operators.frames import with_costly_column
 
 
 def content_hash(text: Column | str) -> Column:
@@ -37,22 +36,12 @@ def split_records(
     )
 
 
-def with_members(
-    records: DataFrame, layout: Layout = PROJECTS, also: Sequence[ColumnSpec] = ()
-) -> DataFrame:
-    """Add each record's typed `members`, and from the same parse the fields `also` as text."""
-    member_list = ColumnSpec(f"$.{layout.members.field}", "_member_list")
-    extracted = extract_fields(records, layout.text_column, [*also, member_list])
-    members = parse_members(F.col(member_list.alias), layout.members)
-    return with_costly_column(extracted, "members", members).drop(member_list.alias)
-
-
 def explode_members(records: DataFrame, layout: Layout = PROJECTS) -> DataFrame:
     """One row per member of each keyed record. A null element takes a number but gives no row."""
     rule = layout.members
     member = F.col("member")
     return (
-        with_members(records, layout)
+        extract_fields(records, layout.text_column, [rule.spec])
         .select(layout.key_column, F.posexplode("members").alias("position", "member"))
         .where(member.isNotNull())
         .select(
@@ -85,7 +74,7 @@ def with_key(
     else:
         leader = F.col("_leader")
         parts = (
-            with_members(records, layout, specs)
+            extract_fields(records, layout.text_column, [*specs, rule.spec])
             .withColumn("_leader", primary_leader(F.col("members"), rule))
             .withColumns({to: leader[of].cast("string") for to, of in rule.leader_columns.items()})
             .drop("_leader")

@@ -64,8 +64,8 @@ def patch_base(
     It is published, and the time recorded, only once the written rows have passed the gate.
     """
     key = layout.key_column
-    new_rows = fields.base_rows(merge.changed_rows(raw, changes, key), layout)
-    patched = merge.apply_changes(table.read(), fields.cleanse(changes, [key]), new_rows, key)
+    new_rows = fields.base_rows(raw.join(changes, key, "left_semi"), layout)
+    patched = merge.replace_keys(table.read(), fields.cleanse(changes, [key]), new_rows, key)
     location = table.write_version(patched)
     require_identity(raw.sparkSession.read.schema(patched.schema).parquet(location), layout)
     table.publish(location, freshness_properties(clock))

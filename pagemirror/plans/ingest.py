@@ -44,7 +44,7 @@ def ingest(
     each listing lacks most keys, so its caller must set `delete_absent` one way or the other.
     """
     if delete_absent is None and is_windowed(last_n):
-        raise ValueError("last_n gives a partial snapshot: say whether it should delete_absent keys")
+        raise ValueError("last_n gives a partial snapshot: set delete_absent to True or False")
     stage = "listing"
     try:
         manifest = build_manifest({run_id: last_n}, listings, source, environment.layout)
@@ -66,5 +66,5 @@ def ingest(
         stage = "base"
         return IngestReport(landed.n_fetched, merged.counts, refresh_base(environment, clock=clock))
     except IngestError as error:
-        log.error("run %d in %s stopped at the %s stage: %s", run_id, environment.name, stage, error)
+        log.error("%s run %d stopped at the %s stage: %s", environment.name, run_id, stage, error)
         raise

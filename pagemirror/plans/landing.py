@@ -98,6 +98,6 @@ def _report(outcomes: DataFrame, tally: Observation, what: str) -> FetchReport:
             F.count("*"), F.min(F.struct("listing_id", "page_nr"))
         )
         for run_id, error, count, (listing_id, page_nr) in sorted(kinds.collect()):
-            first = f"page {page_nr} of listing {listing_id}"
-            log.warning("run %d: %d %s failed with '%s', first %s", run_id, count, what, error, first)
+            cause = f"'{error}', first page {page_nr} of listing {listing_id}"
+            log.warning("run %d: %d %s failed with %s", run_id, count, what, cause)
     return report

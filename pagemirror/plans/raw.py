@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pagemirror.config import PROJECTS, Layout
 from pagemirror.errors import EmptySnapshotError, IncompleteSnapshotError
 from pagemirror.operators import merge
-from pagemirror.operators.frames import sum_or_zero
+from pagemirror.operators.frames import broadcast_if_small, lookup_bytes, sum_or_zero
 from pagemirror.operators.gates import require_identity
 from pagemirror.operators.records import is_page_header, is_record
 from pagemirror.operators.snapshots import LandedRuns, index_pages
@@ -39,18 +39,40 @@ class MergePlan:
     counts: MergeCounts
     labels: DataFrame
     changes: DataFrame
+    merged_rows: DataFrame
 
 
 def plan_merge(
     stored: DataFrame, snapshot: DataFrame, layout: Layout = PROJECTS, delete_absent: bool = True
 ) -> MergePlan:
-    """Compare keys and hashes, and store and count the keys that change."""
-    labels = merge.label_keys(stored, snapshot, layout.key_column, delete_absent)
-    change_type = F.col("change_type")
+    """Compare keys and hashes, and choose the cheaper of two ways to the same merged rows.
+
+    They are the stored rows with the changes applied. With deletes they are equally the snapshot
+    with the edited rows put back. Edits stay few when changes run into billions, and if the keys
+    to swap are few enough to broadcast, no record text is shuffled at all.
+    """
+    key = layout.key_column
+    labels = merge.label_keys(stored, snapshot, key, delete_absent)
+    is_change, is_edited = merge.is_change(), F.col("is_edited")
     tally = Observation()
-    counters = [F.count_if(change_type == name).alias(name) for name in merge.CHANGES]
-    changes = materialise(labels.where(change_type.isin(*merge.CHANGES)).observe(tally, *counters))
-    return MergePlan(MergeCounts(*(tally.get[name] for name in merge.CHANGES)), labels, changes)
+    differences = materialise(
+        labels.where(is_change | is_edited).observe(
+            tally,
+            *(F.count_if(F.col("change_type") == name).alias(name) for name in merge.CHANGES),
+            lookup_bytes(F.when(is_change, F.col(key))).alias("change_bytes"),
+            lookup_bytes(F.when(is_edited, F.col(key))).alias("edit_bytes"),
+        )
+    )
+    found = tally.get
+    changes, edits = differences.where(is_change), differences.where(is_edited)
+    if delete_absent and found["edit_bytes"] < found["change_bytes"]:
+        to_swap = broadcast_if_small(edits, found["edit_bytes"])
+        merged = merge.overlay(snapshot, stored, to_swap, key)
+    else:
+        to_swap = broadcast_if_small(changes, found["change_bytes"])
+        merged = merge.overlay(stored, snapshot, to_swap, key)
+    counts = MergeCounts(*(found[name] for name in merge.CHANGES))
+    return MergePlan(counts, labels.drop("is_edited"), changes.drop("is_edited"), merged)
 
 
 def merge_snapshot(
@@ -65,7 +87,6 @@ def merge_snapshot(
     Inserts, updates and deletes take effect together, along with the table's `run_id` property.
     A row whose hash is unchanged stays exactly as stored, and if all do, no row is written.
     """
-    key = layout.key_column
     snapshot = require_identity(snapshot.select(layout.raw_columns), layout)
     stored = table.read_or_empty(layout.raw_schema).select(layout.raw_columns)
     plan = plan_merge(stored, snapshot, layout, delete_absent)
@@ -76,8 +97,7 @@ def merge_snapshot(
     elif plan.counts == MergeCounts():
         table.set_properties(properties)
     else:
-        new_rows = merge.changed_rows(snapshot, plan.changes, key)
-        table.replace(merge.apply_changes(stored, plan.changes, new_rows, key), properties)
+        table.replace(plan.merged_rows, properties)
     log.info("run %d merged into %s: %s", run_id, table.qualified_name, plan.counts)
     return plan
 

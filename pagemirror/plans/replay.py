@@ -2,13 +2,11 @@
 
 import logging
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark import inheritable_thread_target
-
+from pagemirror.concurrency import map_concurrently
 from pagemirror.errors import KeyGateError
 from pagemirror.operators.snapshots import LandedRuns, Snapshots
 from pagemirror.plans.base import refresh_base
@@ -59,9 +57,8 @@ def replay(
         return list(_apply_in_order(warehouse.environment(name), runs, snapshots, clock))
 
     names = sorted({run.environment for run in landed.runs})
-    target = inheritable_thread_target(warehouse.root.spark)(replay_environment)
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        return [report for reports in pool.map(target, names) for report in reports]
+    per_environment = map_concurrently(warehouse.root.spark, replay_environment, names)
+    return [report for reports in per_environment for report in reports]
 
 
 def _apply_in_order(

@@ -7,7 +7,7 @@ from pagemirror.models.awards import predict_awards
 from pagemirror.models.departments import predict_departments
 from pagemirror.models.topics import find_themes
 from pagemirror.operators.records import key_pages
-from pagemirror.queries.inputs import read_base, read_staffed, read_table
+from pagemirror.queries.inputs import read_base, read_table
 from pagemirror.reports import sketches
 
 
@@ -35,8 +35,8 @@ def predict_department(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_award_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """An amount for every project, learnt from scheme, duration and team."""
-    fields = ("department", "start_date", "end_date", "award_amount")
-    return predict_awards(read_staffed(spark, data_dir, *fields))
+    fields = ("members", "department", "start_date", "end_date", "award_amount")
+    return predict_awards(read_base(spark, data_dir, *fields))
 
 
 def summary_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ def spec_driven_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_column_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source fields that no spec extracts, with a proposed type for each."""
     export = Export(spark, data_dir)
-    return field_quality.unextracted_fields(export.read("raw_projects"), export.read("column_specs"))
+    raw, specs = export.read("raw_projects"), export.read("column_specs")
+    return field_quality.unextracted_fields(raw, specs)
 
 
 def typed_event_props(spark: SparkSession, data_dir: str) -> DataFrame:

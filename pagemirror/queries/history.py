@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagemirror.concurrency import map_concurrently
 from pagemirror.config import PROJECTS
 from pagemirror.operators.fields import base_rows
 from pagemirror.operators.frames import empty_frame
@@ -61,4 +62,5 @@ def environment_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         snapshot = landed.of(environment).last_accepted()
         return base_rows(snapshot.rows) if snapshot else empty_frame(spark, PROJECTS.base_schema)
 
-    return history.table_diff({name: typed_rows(name) for name in ("stage", "prod")})
+    stage, prod = map_concurrently(spark, typed_rows, ["stage", "prod"])
+    return history.table_diff({"stage": stage, "prod": prod})

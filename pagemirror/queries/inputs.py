@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pagemirror.config import PROJECTS
 from pagemirror.operators.fields import base_rows
 from pagemirror.operators.snapshots import LandedRuns
-from pagemirror.reports.network import staffed_projects
 from pagemirror.sources.export import Export
 from pagemirror.sources.warehouse import Environment, Warehouse
 
@@ -19,11 +18,6 @@ def read_base(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     return base_rows(read_table(spark, data_dir, "raw_projects"), PROJECTS.only(*fields))
 
 
-def read_staffed(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    """The exported raw table's keys and members, with these typed fields."""
-    return staffed_projects(read_table(spark, data_dir, "raw_projects"), PROJECTS.only(*fields))
-
-
 def read_landed(spark: SparkSession, data_dir: str) -> LandedRuns:
     export = Export(spark, data_dir)
     return LandedRuns(export.runs(), export.read("listings"), export.read("landed_pages"))

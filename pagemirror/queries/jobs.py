@@ -119,7 +119,7 @@ def create_on_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_base_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patch the base table with what the last accepted prod snapshot changes, and label its rows."""
+    """Patch the base table with the last accepted prod snapshot's changes, and label its rows."""
     stored = read_table(spark, data_dir, "raw_projects")
     table = sandbox(spark).environment("prod").table("base")
     table.replace(base_rows(stored))

@@ -12,7 +12,7 @@ from pagemirror.sources.warehouse import sandbox
 
 
 def key_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing ids and repeated keys in each run's snapshot; `require_identity` is its guard form."""
+    """Missing ids and repeated keys in each run's snapshot. `require_identity` raises on them."""
     return key_quality.gate_report(read_landed(spark, data_dir).snapshots())
 
 

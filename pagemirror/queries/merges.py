@@ -26,7 +26,7 @@ def snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_last_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the last accepted run over only the last pages, adding and updating but not deleting."""
+    """Merge the last accepted run over only the last pages: add and update, but never delete."""
     table = with_exported_raw(sandbox(spark), "prod", data_dir).table("raw")
     windowed = read_landed(spark, data_dir).where(lambda run: is_windowed(run.last_n))
     snapshot = windowed.last_accepted()

@@ -2,30 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagemirror.queries.inputs import read_staffed
+from pagemirror.queries.inputs import read_base
 from pagemirror.reports import network
 
 
 def organisation_funding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projects, people and award money per organisation, with no money counted twice."""
-    return network.organisation_funding(read_staffed(spark, data_dir, "award_amount"))
+    return network.organisation_funding(read_base(spark, data_dir, "members", "award_amount"))
 
 
 def member_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each researcher's projects, leading roles, affiliations and funding."""
-    return network.member_portfolio(read_staffed(spark, data_dir, "start_date", "award_amount"))
+    base = read_base(spark, data_dir, "members", "start_date", "award_amount")
+    return network.member_portfolio(base)
 
 
 def organisation_collaboration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of organisations that work on the same projects, and how often."""
-    return network.organisation_pairs(read_staffed(spark, data_dir, "reporting_year"))
+    return network.organisation_pairs(read_base(spark, data_dir, "members", "reporting_year"))
 
 
 def organisation_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each organisation is in the network of shared projects."""
-    return network.organisation_influence(read_staffed(spark, data_dir))
+    return network.organisation_influence(read_base(spark, data_dir, "members"))
 
 
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The networks into which shared projects join researchers."""
-    return network.researcher_networks(read_staffed(spark, data_dir))
+    return network.researcher_networks(read_base(spark, data_dir, "members"))

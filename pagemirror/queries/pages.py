@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagemirror.concurrency import map_concurrently
 from pagemirror.config import PAGE_KEY, REQUEST_KEY
 from pagemirror.operators.envelopes import check_responses, first_good_responses, open_envelopes
 from pagemirror.operators.paging import count_drift
@@ -62,9 +63,11 @@ def land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     listed = _listed_pages(export, export.runs())
     source = ReplaySource(export.read("api_responses"))
-    for run_id in listed.agg(F.collect_set("run_id")).first()[0]:
+
+    def land(run_id: int) -> None:
         landing.land_pages(environment, run_id, listed.where(F.col("run_id") == run_id), source)
 
+    map_concurrently(spark, land, listed.agg(F.collect_set("run_id")).first()[0])
     return open_envelopes(environment.landing.read()).select(
         *PAGE_KEY,
         F.col("attempt").isNotNull().alias("is_new"),

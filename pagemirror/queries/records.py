@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from pagemirror.config import PROJECTS, RECORD_KEY
 from pagemirror.functions.members import leaders
 from pagemirror.operators.fields import extract_fields
-from pagemirror.operators.records import explode_members, id_specs, key_pages, split_records, with_key
+from pagemirror.operators.records import (
+    explode_members,
+    id_specs,
+    key_pages,
+    split_records,
+    with_key,
+)
 from pagemirror.queries.inputs import read_landed, read_table
 
 

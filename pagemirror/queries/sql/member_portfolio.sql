@@ -3,7 +3,8 @@ WITH taking_part AS (
     FROM raw_members GROUP BY ALL
 ),
 ties AS (
-    SELECT member_id, count(DISTINCT organisation_id) AS n_organisations FROM raw_members GROUP BY ALL
+    SELECT member_id, count(DISTINCT organisation_id) AS n_organisations
+    FROM raw_members GROUP BY ALL
 )
 SELECT
     member_id, count(*) AS n_projects, count(*) FILTER (leads) AS n_led, n_organisations,

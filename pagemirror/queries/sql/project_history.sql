@@ -5,5 +5,6 @@ WITH stretches AS (
 SELECT
     project_key,
     row_number() OVER (PARTITION BY project_key ORDER BY min(step))::INTEGER AS version_nr,
-    min(started_at) AS valid_from, last(next_started_at ORDER BY step) AS valid_to, row_hash, project
+    min(started_at) AS valid_from, last(next_started_at ORDER BY step) AS valid_to,
+    row_hash, project
 FROM stretches GROUP BY project_key, row_hash, project, stretch

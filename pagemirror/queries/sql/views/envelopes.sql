@@ -10,7 +10,8 @@ SELECT
         WHEN json_type(doc, '$.meta.pages') NOT IN ('BIGINT', 'UBIGINT')
             OR try_cast(doc ->> '$.meta.pages' AS INTEGER) IS NULL THEN 'meta.pages'
     END AS shape_error,
-    CASE WHEN shape_error IS NULL THEN try_cast(doc ->> '$.meta.pages' AS INTEGER) END AS page_count,
+    CASE WHEN shape_error IS NULL THEN try_cast(doc ->> '$.meta.pages' AS INTEGER) END
+        AS page_count,
     CASE WHEN shape_error IS NULL THEN doc ->> '$.projects[*]' END AS records,
     len(records)::INTEGER AS n_records
 FROM parsed

@@ -13,10 +13,11 @@ from pagemirror.operators.gates import with_passed
 from pagemirror.operators.records import content_hash, with_key
 from pagemirror.operators.skew import salted_lookup
 from pagemirror.operators.snapshots import Snapshots
+from pagemirror.sources.scratch import materialise
 
 
 def gate_report(snapshots: Snapshots) -> DataFrame:
-    """The key gate's counts for every run: one row for the id, which may repeat, one for the key."""
+    """The gate's counts for every run: one row for the id, which may repeat, one for the key."""
     layout = snapshots.layout
     checks = one_row_each(
         "column_name",
@@ -40,7 +41,8 @@ def null_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
 def offending_records(snapshots: Snapshots) -> DataFrame:
     """Every record that makes its run fail the raw or base gate, with the first `reason`.
 
-    All copies of a repeated key are listed, as none of them is known to be the right one.
+    All copies of a repeated key are listed, as none of them is known to be the right one. They
+    are found by their keys alone; texts are added last, when Spark knows how few are needed.
     """
     layout, records = snapshots.layout, snapshots.records
     run_key, record_id = ["run_id", layout.key_column], F.col(layout.id_field)
@@ -57,17 +59,14 @@ def offending_records(snapshots: Snapshots) -> DataFrame:
         .when(F.col("n_versions") == 1, "duplicate_identical")
         .when(F.col("n_versions") > 1, "duplicate_conflict")
     )
-    return (
+    offenders = materialise(
         salted_lookup(records, repeated, run_key, spread_by=RECORD_KEY, how="left")
         .where(reason.isNotNull())
-        .select(
-            *RECORD_KEY,
-            layout.key_column,
-            reason.alias("reason"),
-            F.coalesce("n_copies", F.lit(1)).alias("n_copies"),
-            layout.text_column,
-        )
+        .select(*RECORD_KEY, layout.key_column, reason.alias("reason"), "n_copies")
+        .fillna(1, "n_copies")
     )
+    texts = snapshots.index.select(*RECORD_KEY, layout.text_column)
+    return texts.join(offenders, RECORD_KEY).select(*offenders.columns, layout.text_column)
 
 
 def id_collisions(raw: DataFrame) -> DataFrame:

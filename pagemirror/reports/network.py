@@ -1,29 +1,21 @@
 """The people and organisations on the projects, and how shared projects connect them.
 
-Every report takes `staffed_projects`: base rows that also have their typed `members`.
+Every report takes base rows that include the typed `members` (see `Layout.only`).
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagemirror.config import PROJECTS, Layout
+from pagemirror.config import PROJECTS
 from pagemirror.functions.members import distinct_ids, leaders
 from pagemirror.operators.components import connected_components
-from pagemirror.operators.fields import cast_fields, cleanse
 from pagemirror.operators.frames import sum_or_zero
 from pagemirror.operators.pagerank import team_pagerank
-from pagemirror.operators.records import with_members
 from pagemirror.operators.skew import salted_lookup
 from pagemirror.operators.teams import partner_counts, seat_teams, team_pairs
 from pagemirror.sources.scratch import materialise
 
 
-def staffed_projects(raw: DataFrame, layout: Layout = PROJECTS) -> DataFrame:
-    """Each raw row's base columns and `members`, from one parse of its text."""
-    texts = with_members(raw, layout, layout.fields).select(*layout.base_columns, "members")
-    return cast_fields(cleanse(texts), layout.fields)
-
-
 def organisation_funding(projects: DataFrame) -> DataFrame:
     """Per organisation: its projects, those it leads, its people and its equal share of awards."""
     entries = _entries(projects, "organisation_id", "member_id")

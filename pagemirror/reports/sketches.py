@@ -13,7 +13,7 @@ _HLL_BITS = 15
 
 
 def run_cardinality(records: DataFrame, runs: DataFrame, layout: Layout = PROJECTS) -> DataFrame:
-    """Per run: estimates of its distinct ids and keys, and of all versions its environment has seen.
+    """Per run: estimates of its distinct ids and keys, and of its environment's versions so far.
 
     The last comes from merging the runs' sketches, so no record is read twice.
     """
@@ -63,9 +63,9 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float =
     at three quarters of it, so a somewhat rarer value may be listed, but none is ever missed.
     """
     cut = 0.75 * min_share
-    n_reported, n_tracked = math.ceil(2 / min_share), math.ceil(40 / min_share)
+    n_reported, n_tracked = F.lit(math.ceil(2 / min_share)), F.lit(math.ceil(40 / min_share))
     counters = [
-        F.call_function("approx_top_k", F.col(name), F.lit(n_reported), F.lit(n_tracked)).alias(name)
+        F.call_function("approx_top_k", F.col(name), n_reported, n_tracked).alias(name)
         for name in columns
     ]
     return (

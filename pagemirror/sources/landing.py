@@ -39,7 +39,7 @@ class LandingFolder(RunTable):
         return pages.join(self.read(run_ids).select(PAGE_KEY), PAGE_KEY, "left_anti")
 
     def read_listed(self, run_id: int, pages: DataFrame) -> DataFrame:
-        # Unlisted pages are rare. Naming them, and not the listed ones, spares the bodies a shuffle.
+        # Unlisted pages are rare, so joining with those spares the bodies a shuffle.
         stored = self.read([run_id])
         unlisted = stored.select(PAGE_KEY).join(pages, ["listing_id", "page_nr"], "left_anti")
         return stored.join(materialise(unlisted), PAGE_KEY, "left_anti")

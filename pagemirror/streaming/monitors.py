@@ -53,12 +53,9 @@ class FetchErrorMonitor(StreamJob):
             requests.dropDuplicates([*REQUEST_KEY, "sent"])
             .groupBy("host", F.window("sent", self._window))
             .agg(F.count("*").alias("n_requests"), F.count("fetch_error").alias("n_failed"))
-            .withColumns(
-                {
-                    "window_start": F.timestamp_add("SECOND", F.unix_seconds("window.start"), epoch),
-                    "failure_rate": F.col("n_failed") / F.col("n_requests"),
-                }
-            )
+            .withColumn("start_second", F.unix_seconds("window.start"))
+            .withColumn("window_start", F.timestamp_add("SECOND", "start_second", epoch))
+            .withColumn("failure_rate", F.col("n_failed") / F.col("n_requests"))
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -90,7 +87,8 @@ class DuplicateKeyMonitor(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         records = key_pages(stream.select("run_id", "landed_at", "body"), self.layout)
-        return records.dropna(subset=self.layout.id_field).select(*self._key, "row_hash", "landed_at")
+        identified = records.dropna(subset=self.layout.id_field)
+        return identified.select(*self._key, "row_hash", "landed_at")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         run_ids = self._seen.append(batch, batch_id)
@@ -103,10 +101,8 @@ class DuplicateKeyMonitor(StreamJob):
         )
         # Each task keeps only a key's two earliest copies before the shuffle.
         copy_nr = F.row_number().over(Window.partitionBy(self._key).orderBy("landed_at"))
-        second_copies = (
-            seen.select(*self._key, F.col("landed_at").alias("repeated_at"), copy_nr.alias("nr"))
-            .where(F.col("nr") == 2)
-        )
+        numbered = seen.withColumns({"copy_nr": copy_nr, "repeated_at": F.col("landed_at")})
+        second_copies = numbered.where(F.col("copy_nr") == 2)
         self.alerts.upsert(repeated.join(second_copies, self._key), batch_id)
 
 

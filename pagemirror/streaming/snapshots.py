@@ -1,7 +1,10 @@
 """Merging whole runs, deletes included, as soon as their last page has landed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from pagemirror.concurrency import map_concurrently
 from pagemirror.operators.frames import empty_frame
 from pagemirror.operators.snapshots import Snapshots, index_pages
 from pagemirror.plans.raw import RUN_PROPERTY, merge_snapshot
@@ -50,8 +53,7 @@ class SnapshotMergeStream(StreamJob):
         # Keys are checked only once a run has all its pages, not again for every batch before.
         accepted = [] if snapshots.coverage().where("is_complete").isEmpty() else snapshots.accepted
         winners = {run.environment: run for run in accepted}
-        for run in winners.values():
-            self._merge(run, snapshots)
+        map_concurrently(self.folder.spark, partial(self._merge, snapshots), winners.values())
         for run in contenders:
             if run.run_id == held[run.environment] and run.environment not in winners:
                 self._withdraw(run, runs[: runs.index(run)])
@@ -60,7 +62,7 @@ class SnapshotMergeStream(StreamJob):
         """Go back to the run before, after a late page has changed which pages `run` needs."""
         snapshots = self._snapshots([r for r in earlier if r.environment == run.environment])
         if snapshots.accepted:
-            self._merge(snapshots.accepted[-1], snapshots)
+            self._merge(snapshots, snapshots.accepted[-1])
         else:
             no_rows = empty_frame(self.folder.spark, self.layout.raw_schema)
             self.raw_table(run.environment).replace(no_rows, {RUN_PROPERTY: ""})
@@ -69,7 +71,7 @@ class SnapshotMergeStream(StreamJob):
         index = self._index.read(run.run_id for run in runs)
         return Snapshots(runs, self._control.scan("listings"), index, self.layout)
 
-    def _merge(self, run: Run, snapshots: Snapshots) -> None:
+    def _merge(self, snapshots: Snapshots, run: Run) -> None:
         merge_snapshot(self.raw_table(run.environment), run.run_id, snapshots.of(run), self.layout)
 
 

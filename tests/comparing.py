@@ -23,7 +23,7 @@ def sql_rows(data_dir: str | Path, sql: str) -> list[tuple]:
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> None:
-    """Names, types and rows must agree; the order of rows and the last digits of doubles needn't."""
+    """Names, types and rows must agree, apart from row order and the last digits of doubles."""
     described = sql_rows(data_dir, f"DESCRIBE {sql}")
     columns = [(name, _SPARK_TYPES.get(dtype, dtype.lower())) for name, dtype, *_ in described]
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"

@@ -15,10 +15,9 @@ from pagemirror.models.splits import data_split
 from pagemirror.models.topics import find_themes
 from pagemirror.operators.fields import base_rows
 from pagemirror.queries import estimates
-from pagemirror.queries.inputs import read_staffed
+from pagemirror.queries.inputs import read_base
 from pagemirror.queries.sql import with_shared_views
 from pagemirror.reports import sketches
-from pagemirror.reports.network import staffed_projects
 from tests.builders import md5, raw_rows, record, rows_of, write_export
 from tests.comparing import assert_same_rows, sql_rows
 
@@ -49,8 +48,8 @@ def test_run_cardinality_is_within_five_percent(request, spark, export):
 @both_exports
 def test_award_quantiles_are_within_one_rank_percent(request, spark, export):
     data_dir = request.getfixturevalue(export)
-    sql = "SELECT department, list(award_amount) FROM raw_base WHERE award_amount NOTNULL GROUP BY 1"
-    amounts_of = dict(exact_rows(data_dir, sql))
+    known = "SELECT department, list(award_amount) FROM raw_base WHERE award_amount IS NOT NULL"
+    amounts_of = dict(exact_rows(data_dir, f"{known} GROUP BY department"))
     rows = estimates.approx_award_quantiles(spark, data_dir).collect()
     assert Counter(row.department for row in rows) == dict.fromkeys(amounts_of, 6)
     for department, percent, n_awards, estimate in rows:
@@ -113,10 +112,11 @@ def test_amounts_are_predicted_far_better_than_by_the_median(spark, sample_expor
     [(predict_departments, "department", "Forged"), (predict_awards, "award_amount", 1)],
 )
 def test_held_out_labels_have_no_effect(spark, awkward_export, predict, label, forged):
-    projects = read_staffed(spark, awkward_export, *PROJECTS.field_names)
+    projects = read_base(spark, awkward_export, "members", *PROJECTS.field_names)
     is_held_out = data_split("project_key", F.lit(True)) == "test"
     altered = projects.withColumn(label, F.when(is_held_out, forged).otherwise(F.col(label)))
-    before, after = (predict(rows).drop(label, "data_split").collect() for rows in (projects, altered))
+    before = predict(projects).drop(label, "data_split").collect()
+    after = predict(altered).drop(label, "data_split").collect()
     assert all(prediction is not None for _, prediction in before)
     assert_same_rows(after, before)
 
@@ -127,7 +127,8 @@ def test_held_out_labels_have_no_effect(spark, awkward_export, predict, label, f
     ids=["no training row", "one training row"],
 )
 def test_models_cope_with_next_to_no_data(spark, labels, department, amount):
-    projects = staffed_projects(raw_rows(spark, record("b", **labels), record("c", title="Dikes")))
+    raw = raw_rows(spark, record("b", **labels), record("c", title="Dikes"))
+    projects = base_rows(raw, PROJECTS.only("members", *PROJECTS.field_names))
     assert [row[-1] for row in predict_departments(projects).collect()] == [department] * 2
     assert [row[-1] for row in predict_awards(projects).collect()] == [amount] * 2
     assert find_themes(projects).count() == 2

@@ -90,7 +90,10 @@ def test_no_more_requests_are_open_than_allowed(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "url, address",
-    [("https://a.example/x", "https://a.example/x?page=2"), ("http://a/?q=1", "http://a/?q=1&page=2")],
+    [
+        ("https://a.example/x", "https://a.example/x?page=2"),
+        ("https://a.example/x?q=1", "https://a.example/x?q=1&page=2"),
+    ],
 )
 def test_a_request_carries_the_page_number_and_a_timeout(url, address):
     answer = io.BytesIO("é".encode())
@@ -102,7 +105,11 @@ def test_a_request_carries_the_page_number_and_a_timeout(url, address):
 
 @pytest.mark.parametrize(
     "error, status",
-    [(HTTPError("", 404, "", None, None), 404), (URLError("no route"), None), (TimeoutError(), None)],
+    [
+        (HTTPError("", 404, "", None, None), 404),
+        (URLError("no route"), None),
+        (TimeoutError(), None),
+    ],
 )
 def test_a_failed_request_is_an_answer_not_an_exception(error, status):
     with mock.patch.object(fetch.request, "urlopen", side_effect=error):

@@ -45,7 +45,8 @@ def test_dates(spark):
         "2020-3-5T23:59:00-08:00": date(2020, 3, 5),
         "2020-03-05 or so": date(2020, 3, 5),
     }
-    unreadable = ["2021-02-29", "2020-13-45", "05-03-2020", "2020/03/05", "2020-03 x", "76272", None]
+    impossible = ["2021-02-29", "2020-13-45"]
+    unreadable = [*impossible, "05-03-2020", "2020/03/05", "2020-03 x", "76272", None]
     as_date = partial(cast_or_null, dtype="date")
     assert evaluate(spark, as_date, list(readable)) == list(readable.values())
     assert evaluate(spark, as_date, unreadable) == [None] * len(unreadable)
@@ -104,7 +105,10 @@ def test_unusable_specs_are_reported_and_skipped(spark, caplog):
 
 
 def test_json_types_follow_the_spelling(spark):
-    text = r'{"a\"": "7", "b" : 7, "c": 7.0, "d": 1e400, "e": "\\", "f": ["x", ":"], "g": "{", "h": {}}'
+    text = (
+        r'{"a\"": "7", "b" : 7, "c": 7.0, "d": 1e400,'
+        r' "e": "\\", "f": ["x", ":"], "g": "{", "h": {}}'
+    )
     kinds = ["string", "integer", "number", "number", "string", "array", "string", "object"]
     assert evaluate(spark, top_level_types, [text]) == [dict(zip(['a"', *"bcdefgh"], kinds))]
 

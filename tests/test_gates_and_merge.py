@@ -16,7 +16,7 @@ AFTER = [record("same"), record("edited", title="new"), record("new"), record("m
 def test_three_copies_count_as_one_repeated_key(spark):
     keys = [(1, "a")] * 3 + [(1, "A"), (1, ""), (1, None), (1, None)]
     counts = key_counts(local_frame(spark, keys, "n int, s string"), ["n", "s"]).first()
-    assert counts.asDict() == {"n_rows": 7, "null_count": 2, "duplicate_count": 1, "duplicate_rows": 3}
+    assert counts.asDict() == dict(n_rows=7, null_count=2, duplicate_count=1, duplicate_rows=3)
 
 
 def test_the_gate_names_the_column_and_both_counts(spark):

@@ -77,7 +77,8 @@ def test_a_lineage_follows_ids_and_titles_unless_they_are_ambiguous(spark):
 
 def test_each_inspection_returns_its_own_findings(spark, warehouse):
     quarantine(warehouse, one_page_runs(spark, [B, B]))
-    found = quarantine(warehouse, one_page_runs(spark, [B, B, B, A, A_EDITED, None, record("")], [A]))
+    landed = one_page_runs(spark, [B, B, B, A, A_EDITED, None, record("")], [A])
+    found = quarantine(warehouse, landed)
     assert rows_of(found, "record_nr", "reason", "n_copies") == [
         *((nr, "duplicate_identical", 3) for nr in (1, 2, 3)),
         *((nr, "duplicate_conflict", 2) for nr in (4, 5)),

@@ -12,7 +12,17 @@ from pagemirror.plans.freshness import FRESHNESS_PROPERTY, last_refresh
 from pagemirror.plans.ingest import ingest
 from pagemirror.plans.raw import MergeCounts, plan_merge, refresh_raw
 from pagemirror.sources.fetch import ReplaySource
-from tests.builders import START, landed_page, listing, page, raw_rows, record, response, rows_of, table
+from tests.builders import (
+    START,
+    landed_page,
+    listing,
+    page,
+    raw_rows,
+    record,
+    response,
+    rows_of,
+    table,
+)
 
 
 def run_job(environment, run_id, bodies: dict[int, str], **options):
@@ -44,7 +54,7 @@ def test_a_stopped_run_keeps_its_pages_and_resumes(loaded, caplog):
     assert "stopped at the landing stage" in caplog.text
     assert ids_in(loaded, "raw") == ["old"]
 
-    api = {1: page(record("changed since"), pages=2), 2: page(record("b", award_amount="?"), pages=2)}
+    api = {1: page(record("changed"), pages=2), 2: page(record("b", award_amount="?"), pages=2)}
     report = run_job(loaded, 1, api)
     assert (report.n_landed, report.merge) == (1, MergeCounts(n_inserted=2, n_deleted=1))
     assert (report.base.n_rows, report.base.cast_failures) == (2, {"award_amount": 1})

@@ -44,7 +44,8 @@ def test_keys(spark):
         (record("a|b ", funding_scheme_id="-"), "a|b |-||"),
         (record("lowest", leader(10, 1), leader(9, 3), leader(9, 2)), "lowest||9|2"),
         (record("quoted", leader(1, 1), leader("5", 8)), "quoted|||8"),
-        (record("role", member(1, 1, "project leader"), member(2, 2, "Project leader ")), "role|||"),
+        (record("case", member(1, 1, "project leader")), "case|||"),
+        (record("padded", member(2, 2, "Project leader ")), "padded|||"),
         (record("lone", project_members=leader(1, 2)), "lone||1|2"),
         (record("encoded", project_members=json.dumps([leader(1, 2)])), "encoded||1|2"),
         (record("gap", None, leader(2**63 - 1)), f"gap||{2**63 - 1}|"),

@@ -57,7 +57,8 @@ def test_a_salted_lookup_spreads_a_hot_key_over_the_tasks(spark, set_conf):
     set_conf("spark.sql.adaptive.enabled", False)
     set_conf("spark.sql.shuffle.partitions", 32)
     rows = spark.range(30_000).selectExpr("id", "CASE WHEN id % 3 > 0 THEN id END AS key")
-    lookup = local_frame(spark, [(None, "hot"), (1, "rare"), (-1, "unused")], "key long, kind string")
+    kinds = [(None, "hot"), (1, "rare"), (-1, "unused")]
+    lookup = local_frame(spark, kinds, "key bigint, kind string")
     joined = salted_lookup(rows, lookup, ["key"], spread_by=["id"], how="left")
     assert rows_of(joined.groupBy("kind").count()) == [(None, 19_999), ("hot", 10_000), ("rare", 1)]
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("kind"))
@@ -75,7 +76,8 @@ def test_quantiles_are_exact_across_blocks(spark):
     cells = [(name, value) for name, values in groups.items() for value in [*values, None]]
     rows = local_frame(spark, [*cells, ("all null", None)], "name string, amount int")
     ranks = {"p50": percentile_rank(50), "p95": percentile_rank(95), "upper": upper_middle_rank}
-    found = {name: rest for name, *rest in values_at_ranks(rows, ["name"], "amount", ranks).collect()}
+    quantiles = values_at_ranks(rows, ["name"], "amount", ranks)
+    found = {name: values for name, *values in quantiles.collect()}
 
     def expected(values: list[int]) -> list[int]:
         n = len(values)

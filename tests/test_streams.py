@@ -20,12 +20,12 @@ from pagemirror.streaming.monitors import DuplicateKeyMonitor, FetchErrorMonitor
 from pagemirror.streaming.records import RawUpsertStream, TypedRecordStream
 from pagemirror.streaming.snapshots import SnapshotMergeStream
 from tests import builders
-from tests.builders import START, landed_page, page, record, response, rows_of, run
+from tests.builders import START, landed_page, page, record, response, rows_of, run, write_export
 from tests.comparing import assert_matches_sql
 
 
 class Inbox:
-    """A folder that rows are delivered to. Each delivery starts the job anew from its checkpoint."""
+    """A folder that rows are delivered to. Each delivery restarts the job from its checkpoint."""
 
     def __init__(self, job: StreamJob, folder: Path, table: str):
         self.job, self.folder, self.table = job, folder / "inbox", table
@@ -120,7 +120,7 @@ def test_invalid_pages_and_records_without_an_id_are_set_aside(folder, tmp_path)
 def test_an_alert_comes_with_the_second_copy(folder, tmp_path):
     job = DuplicateKeyMonitor(folder)
     inbox = Inbox(job, tmp_path, "landed_pages")
-    inbox.deliver(landed_page(1, 1, page(record("a")), minute=9), landed_page(2, 1, page(record("a"))))
+    inbox.deliver(*(landed_page(run_id, 1, page(record("a")), minute=9) for run_id in (1, 2)))
     assert job.alerts.read().isEmpty()
     inbox.deliver(landed_page(1, 2, page(record("a", title="Other")), minute=5))
     assert rows_of(job.alerts.read()) == [(1, "a|||", 2, 2, START + timedelta(minutes=9))]
@@ -136,13 +136,13 @@ def test_with_a_lateness_limit_old_windows_are_closed(folder, tmp_path):
 
 def test_runs_are_merged_when_complete_and_withdrawn_when_no_longer(spark, warehouse, tmp_path):
     runs = [vars(run(nr, last_n=2)) for nr in (1, 2)]
-    control = builders.write_export(tmp_path / "control", job_runs=runs, listings=[builders.listing(1)])
+    control = write_export(tmp_path / "control", job_runs=runs, listings=[builders.listing(1)])
     job = SnapshotMergeStream(warehouse, Export(spark, control))
     inbox = Inbox(job, tmp_path, "landed_pages")
 
     def after(run_id: int, *page_nrs: int, count: int = 3, crash: bool = False) -> tuple:
-        pages = [landed_page(run_id, n, page(record(f"{run_id}.{n}"), pages=count)) for n in page_nrs]
-        inbox.deliver(*pages, crash=crash)
+        bodies = {nr: page(record(f"{run_id}.{nr}"), pages=count) for nr in page_nrs}
+        inbox.deliver(*(landed_page(run_id, *numbered) for numbered in bodies.items()), crash=crash)
         rows = job.raw_table("prod").read_or_empty(PROJECTS.raw_schema)
         return job.merged_run_id("prod"), [found for (found,) in rows_of(rows, "project_id")]
 

@@ -65,7 +65,8 @@ def test_environments_stay_apart_whatever_their_names(spark, tmp_path):
     names = ["prod", "Prod", "../prod", ""]
     for nr, name in enumerate(names):
         warehouse.environment(name).table("raw").replace(spark.range(nr))
-    assert [warehouse.environment(name).table("raw").read().count() for name in names] == [0, 1, 2, 3]
+    counts = [warehouse.environment(name).table("raw").read().count() for name in names]
+    assert counts == [0, 1, 2, 3]
 
 
 def test_an_unpublished_table_cannot_be_read(prod):
@@ -123,4 +124,5 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     stored = materialise(spark.range(3))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     root = Path(shared.removeprefix("file:"))
-    assert all(Path(name.removeprefix("file:")).is_relative_to(root) for name in stored.inputFiles())
+    files = [Path(name.removeprefix("file:")) for name in stored.inputFiles()]
+    assert files and all(file.is_relative_to(root) for file in files)
