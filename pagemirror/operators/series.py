@@ -39,6 +39,12 @@ class SnapshotSeries:
         snapshots = landed.snapshots(keep, fields)
         return cls(snapshots.accepted, snapshots.of(*snapshots.accepted), landed.layout)
 
+    def preceded_by(self, run: Run, rows: DataFrame) -> SnapshotSeries:
+        """This series after one earlier snapshot, of which only some columns may be known."""
+        earlier = rows.withColumn("run_id", F.lit(run.run_id))
+        records = self.records.unionByName(earlier, allowMissingColumns=True)
+        return SnapshotSeries([run, *self.runs], records, self.layout)
+
     def steps(self) -> DataFrame:
         """One row per run: its `step` from 1, its start, and the next run's id and start."""
         rows = [

@@ -6,7 +6,7 @@ page of every listing, has records, and passes the key gate.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -19,7 +19,7 @@ from pagemirror.operators.envelopes import open_envelopes
 from pagemirror.operators.fields import cleanse_and_cast
 from pagemirror.operators.gates import key_counts
 from pagemirror.operators.records import is_page_header, is_record, key_pages
-from pagemirror.runs import Run, runs_frame
+from pagemirror.runs import Run, of_runs, runs_frame
 from pagemirror.sources.scratch import materialise
 
 HEADER_COLUMNS = [*PAGE_KEY, "page_count", "n_records"]
@@ -53,11 +53,6 @@ def index_pages(
     )
 
 
-def of_runs(rows: DataFrame, runs: Iterable[Run]) -> DataFrame:
-    """The rows of some runs, by a filter that reaches the scan."""
-    return rows.where(F.col("run_id").isin([run.run_id for run in runs]))
-
-
 @dataclass(frozen=True)
 class Snapshots:
     """The snapshots of some runs, over a stored `index` of their pages (see `index_pages`)."""

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from pagemirror.config import PAGE_KEY
-from pagemirror.operators.snapshots import of_runs
-from pagemirror.runs import Run
+from pagemirror.runs import Run, of_runs
 from pagemirror.sources.paths import StoragePath
 from pagemirror.sources.tables import RunTable
 

@@ -1,8 +1,13 @@
 """Tables that remember what the raw table forgets: a feed of its changes, and every version."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pagemirror.operators.frames import latest_per_key
 from pagemirror.operators.series import SnapshotSeries
 from pagemirror.operators.snapshots import LandedRuns
 from pagemirror.reports import history
+from pagemirror.runs import Run, of_runs, runs_frame
 from pagemirror.sources.tables import RunTable, Table
 from pagemirror.sources.warehouse import Environment
 
@@ -10,8 +15,8 @@ from pagemirror.sources.warehouse import Environment
 def extend_change_feed(environment: Environment, landed: LandedRuns) -> RunTable:
     """Append the changes of each accepted run that is later than the feed's last, in run order.
 
-    Only that last run and its successors are parsed. A run's changes become visible together and
-    only once, so a pass that stopped halfway can simply be repeated.
+    Only those runs are parsed; the first is compared with what the feed itself adds up to. A run's
+    changes become visible together and only once, so a pass that stopped can simply be repeated.
     """
     layout = environment.layout
     feed = RunTable(
@@ -20,15 +25,25 @@ def extend_change_feed(environment: Environment, landed: LandedRuns) -> RunTable
         f" new_hash string, {layout.text_column} string",
     )
     fed = set(feed.run_ids())
-    start = max((i for i, run in enumerate(landed.runs) if run.run_id in fed), default=0)
-    series = SnapshotSeries.of_accepted(landed.only(*landed.runs[start:]), [layout.text_column])
-    due = [run.run_id for run in series.runs if run.run_id not in fed]
-    if due:
-        changes = history.changes(series)
-        feed.append(changes.where(changes.run_id.isin(due)), batch="changes", run_order=due)
+    n_done = max((nr for nr, run in enumerate(landed.runs, 1) if run.run_id in fed), default=0)
+    done, later = landed.runs[:n_done], landed.runs[n_done:]
+    series = SnapshotSeries.of_accepted(landed.only(*later), [layout.text_column])
+    if due := series.runs:
+        if done:
+            series = series.preceded_by(done[-1], _live_keys(feed, done, layout.key_column))
+        changes = of_runs(history.changes(series), due)
+        feed.append(changes, batch="changes", run_order=[run.run_id for run in due])
     return feed
 
 
+def _live_keys(feed: RunTable, runs: list[Run], key: str) -> DataFrame:
+    """The keys, with their hashes, that a reader has after applying the whole feed."""
+    entries = feed.read().join(runs_frame(feed.folder.spark, runs), "run_id")
+    order = ["started_at", "run_id"]
+    latest = latest_per_key(entries.select(key, "new_hash", *order), [key], order)
+    return latest.select(key, F.col("new_hash").alias("row_hash")).dropna()
+
+
 def rebuild_history(environment: Environment, landed: LandedRuns) -> Table:
     """Replace the `history` layer's table with every version of every record."""
     table = environment.table("history")

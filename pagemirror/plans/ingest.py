@@ -12,6 +12,7 @@ from pagemirror.plans.landing import build_manifest, land_pages
 from pagemirror.plans.raw import MergeCounts, refresh_raw
 from pagemirror.runs import is_windowed
 from pagemirror.sources.fetch import PageSource
+from pagemirror.sources.scratch import short_lived_scratch
 from pagemirror.sources.warehouse import Environment
 
 log = logging.getLogger(__name__)
@@ -24,6 +25,7 @@ class IngestReport:
     base: BaseRefresh
 
 
+@short_lived_scratch()
 def ingest(
     environment: Environment,
     run_id: int,
@@ -48,6 +50,7 @@ def ingest(
     stage = "listing"
     try:
         manifest = build_manifest({run_id: last_n}, listings, source, environment.layout)
+        manifest.counts.record_in(environment)
         manifest.counts.require_all("page counts")
 
         stage = "landing"

@@ -27,6 +27,10 @@ class FetchReport:
     n_failed: int
     failures: DataFrame
 
+    def record_in(self, environment: Environment) -> None:
+        if self.n_failed:
+            environment.fetch_failures.append(self.failures)
+
     def require_all(self, what: str) -> None:
         if self.n_failed:
             total = self.n_fetched + self.n_failed
@@ -70,7 +74,8 @@ def land_pages(
     """Fetch those of `pages` that the run hasn't landed yet, and land the valid ones.
 
     `pages` has one row per `listing_id` and `page_nr`, with its `host` and `url`. A page that
-    fails is reported and doesn't hold up the others, so calling again fetches only what is left.
+    fails goes to the environment's `fetch_failures` and doesn't hold up the others, so calling
+    again fetches only what is left.
     """
     landing = environment.landing
     wanted = landing.not_landed([run_id], pages.withColumn("run_id", F.lit(run_id).cast("long")))
@@ -79,7 +84,9 @@ def land_pages(
     now = F.lit(naive_utc(clock()).isoformat()).cast("timestamp_ntz")
     arrived = _tallied(outcomes, tally).where("fetched")
     landing.append(arrived.withColumns({"landed_at": now, "attempt": F.col("tries")}))
-    return _report(outcomes, tally, "pages")
+    report = _report(outcomes, tally, "pages")
+    report.record_in(environment)
+    return report
 
 
 def _tallied(outcomes: DataFrame, tally: Observation) -> DataFrame:
@@ -92,12 +99,12 @@ def _tallied(outcomes: DataFrame, tally: Observation) -> DataFrame:
 def _report(outcomes: DataFrame, tally: Observation, what: str) -> FetchReport:
     """Log one warning per run and kind of error, with the first page that had it."""
     failures = outcomes.where(~F.col("fetched")).select(*PAGE_KEY, "fetch_error")
-    report = FetchReport(**tally.get, failures=failures)
-    if report.n_failed:
+    if tally.get["n_failed"]:
+        failures = materialise(failures)
         kinds = failures.groupBy("run_id", "fetch_error").agg(
             F.count("*"), F.min(F.struct("listing_id", "page_nr"))
         )
         for run_id, error, count, (listing_id, page_nr) in sorted(kinds.collect()):
             cause = f"'{error}', first page {page_nr} of listing {listing_id}"
             log.warning("run %d: %d %s failed with %s", run_id, count, what, cause)
-    return report
+    return FetchReport(**tally.get, failures=failures)

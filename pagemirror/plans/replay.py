@@ -13,6 +13,7 @@ from pagemirror.plans.base import refresh_base
 from pagemirror.plans.freshness import last_refresh
 from pagemirror.plans.raw import MergeCounts, merge_snapshot
 from pagemirror.runs import Run
+from pagemirror.sources.scratch import short_lived_scratch
 from pagemirror.sources.tables import Table
 from pagemirror.sources.warehouse import Environment, Warehouse
 
@@ -41,6 +42,7 @@ def end_of_run(run: Run) -> datetime:
     return run.ended_at or run.started_at
 
 
+@short_lived_scratch()
 def replay(
     warehouse: Warehouse, landed: LandedRuns, clock: RunClock = end_of_run
 ) -> list[RunReport]:

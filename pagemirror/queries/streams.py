@@ -17,16 +17,19 @@ from pagemirror.streaming.monitors import DuplicateKeyMonitor, FetchErrorMonitor
 from pagemirror.streaming.records import RawUpsertStream, TypedRecordStream
 from pagemirror.streaming.snapshots import SnapshotMergeStream
 
+# Even a small table arrives in several batches, so that late rows really are late.
+_MIN_BATCHES = 3
 
-def _request_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    responses = Export(spark, data_dir).scan("api_responses")
-    return in_arrival_order(responses, ["logged_at", "attempt", *PAGE_KEY])
+
+def _played_back(export: Export, table: str, *order: str) -> DataFrame:
+    n_batches = max(_MIN_BATCHES, export.path(table).size() // export.bytes_per_batch())
+    return in_arrival_order(export.scan(table), [*order, *PAGE_KEY], n_batches)
 
 
 def stream_land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land responses as they are logged, each page once, despite retries, repeats and late rows."""
     job = LandingStream(sandbox(spark).environment("all"))
-    job.catch_up(_request_log(spark, data_dir))
+    job.catch_up(_played_back(Export(spark, data_dir), "api_responses", "logged_at", "attempt"))
     return open_envelopes(job.landing.read()).select(
         *PAGE_KEY, "attempt", F.col("landed_at").alias("logged_at"), "n_records"
     )
@@ -35,7 +38,7 @@ def stream_land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's failure rate in five-minute windows."""
     job = FetchErrorMonitor(scratch_folder(spark))
-    job.catch_up(_request_log(spark, data_dir))
+    job.catch_up(_played_back(Export(spark, data_dir), "api_responses", "logged_at", "attempt"))
     return job.table.read()
 
 
@@ -49,8 +52,7 @@ def stream_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep prod's newest record per key, page by page."""
     export = Export(spark, data_dir)
-    prod_runs = export.read("job_runs").where(F.col("environment") == "prod")
-    job = RawUpsertStream(scratch_folder(spark), prod_runs)
+    job = RawUpsertStream(scratch_folder(spark), export, "prod")
     job.catch_up(export.stream("landed_pages"))
     return job.table.read().select(*PROJECTS.raw_columns, "run_id")
 
@@ -74,7 +76,7 @@ def stream_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each run into its environment's raw table as soon as its pages make it accepted."""
     export = Export(spark, data_dir)
     job = SnapshotMergeStream(sandbox(spark), export)
-    job.catch_up(in_arrival_order(export.scan("landed_pages"), ["landed_at", *PAGE_KEY]))
+    job.catch_up(_played_back(export, "landed_pages", "landed_at"))
 
     tables = [empty_frame(spark, f"environment string, run_id bigint, {PROJECTS.raw_schema}")]
     for name in {run.environment for run in export.runs()}:

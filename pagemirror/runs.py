@@ -44,3 +44,8 @@ def read_schedule(job_runs: DataFrame) -> list[Run]:
 def runs_frame(spark: SparkSession, runs: Iterable[Run]) -> DataFrame:
     """The runs as a DataFrame whose exact size Spark knows when it plans a join."""
     return local_frame(spark, map(astuple, runs), RUN_SCHEMA)
+
+
+def of_runs(rows: DataFrame, runs: Iterable[Run]) -> DataFrame:
+    """The rows of some runs, by a filter that reaches the scan."""
+    return rows.where(rows["run_id"].isin([run.run_id for run in runs]))

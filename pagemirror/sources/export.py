@@ -32,6 +32,8 @@ _JSON_TABLES = {
 # Spark gives a scan no more than one task for every so many bytes on disk.
 _MIN_SPLIT_BYTES = 4 * 2**20
 
+_BATCH_BYTES_PER_CORE = 64 * 2**20
+
 
 class Export:
     """Reads the tables of one export, as batches or as streams."""
@@ -57,14 +59,16 @@ class Export:
         """The table, ready to be parsed by all cores."""
         return self._spread(table, self.scan(table))
 
-    def stream(self, table: str, bytes_per_batch: int = 16 * 2**30) -> DataFrame:
+    def stream(self, table: str) -> DataFrame:
         """The table's files as a stream, in no particular order."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
+        reader = self.spark.readStream.option("maxBytesPerTrigger", self.bytes_per_batch())
         # A stream takes a folder or a pattern, and this pattern fits both a folder and a file.
         pattern = f"{self.folder}/{{{table}.parquet}}"
-        return self._spread(
-            table, reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
-        )
+        return self._spread(table, reader.schema(SCHEMAS[table]).parquet(pattern))
+
+    def bytes_per_batch(self) -> int:
+        """As much of a stream as keeps every core busy and still fits the cluster's memory."""
+        return self.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
 
     def _spread(self, table: str, rows: DataFrame) -> DataFrame:
         """JSON compresses so well that a table too small to be split is still slow to parse."""

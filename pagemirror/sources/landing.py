@@ -53,7 +53,8 @@ class PageFiles:
     """
 
     def __init__(self, folder: StoragePath):
-        self._root = folder.qualified().removeprefix("file:")
+        # Arrow spells two of Hadoop's schemes differently.
+        self._root = folder.qualified().removeprefix("file:").replace("s3a://", "s3://")
 
     def write(self, pages: DataFrame) -> int:
         """Store the pages that aren't there yet, and return how many that were."""

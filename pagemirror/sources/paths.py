@@ -80,9 +80,21 @@ class StoragePath:
     def set_modified(self, epoch_ms: int) -> None:
         self._fs.setTimes(self._path, epoch_ms, -1)
 
-    def make_temporary_folder(self, prefix: str) -> StoragePath:
-        """Make a new folder in this one, to be removed when the application exits."""
-        folder = self / f"{prefix}-{unique_name()}"
-        folder._fs.mkdirs(folder._path)
-        folder._fs.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(StoragePath):
+    """A new folder with a unique name: the only kind of path that this library ever removes.
+
+    It goes at the end of its `with` block, or else when the application exits.
+    """
+
+    def __init__(self, parent: StoragePath, prefix: str):
+        super().__init__(parent.spark, parent / f"{prefix}-{unique_name()}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def __enter__(self) -> TemporaryFolder:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

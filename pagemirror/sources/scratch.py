@@ -1,15 +1,30 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagemirror.sources.paths import StoragePath
+from pagemirror.sources.paths import StoragePath, TemporaryFolder
+
+_short_lived: ContextVar[ExitStack | None] = ContextVar("short_lived", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> StoragePath:
     """A new, empty folder under `spark.checkpoint.dir`, removed when the application exits."""
-    return StoragePath(spark, _shared_root(spark)).make_temporary_folder("pagemirror")
+    folder = TemporaryFolder(StoragePath(spark, _shared_root(spark)), "pagemirror")
+    block = _short_lived.get()
+    return block.enter_context(folder) if block else folder
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Free the scratch space taken in this block at its end; no DataFrame may outlive it."""
+    with ExitStack() as block:
+        block.callback(_short_lived.reset, _short_lived.set(block))
+        yield
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -10,9 +10,10 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pagemirror.operators.frames import empty_frame, latest_per_key, quoted
-from pagemirror.sources.paths import StoragePath, unique_name
+from pagemirror.sources.paths import StoragePath, TemporaryFolder, unique_name
 
 
 class Table:
@@ -79,6 +80,7 @@ class Table:
 
     def _register(self, properties: Mapping[str, str]) -> None:
         pairs = ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in properties.items())
+        # The database gets an empty folder of its own, so that dropping it can't take any data.
         self._spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(self._database)}"
             f" LOCATION {_literal(self.folder.qualified() + '/_database')}"
@@ -98,7 +100,7 @@ class RunTable:
 
     def __init__(self, folder: StoragePath, schema: str, compression: str | None = None):
         self.folder = folder
-        self._empty = empty_frame(folder.spark, schema)
+        self._schema = StructType.fromDDL(schema)
         self._compression = compression
 
     def run_ids(self) -> list[int]:
@@ -110,14 +112,15 @@ class RunTable:
     ) -> list[int]:
         """Add the rows and return their runs. Each run's rows appear at once, in `run_order`."""
         batch = unique_name() if batch is None else batch
-        staging = self.folder.make_temporary_folder("_staging") / "rows"
-        writer = rows.select(self._empty.columns).write.partitionBy("run_id")
-        writer.parquet(str(staging), compression=self._compression)
-        run_ids = sorted(_run_ids(staging), key=run_order.index if run_order else None)
-        for run_id in run_ids:
-            target = self.folder / f"run_id={run_id}" / f"batch={batch}"
-            if not target.exists():
-                (staging / f"run_id={run_id}").rename_to(target)
+        with TemporaryFolder(self.folder, "_staging") as staging:
+            written = staging / "rows"
+            writer = rows.select(self._schema.names).write.partitionBy("run_id")
+            writer.parquet(str(written), compression=self._compression)
+            run_ids = sorted(_run_ids(written), key=run_order.index if run_order else None)
+            for run_id in run_ids:
+                target = self.folder / f"run_id={run_id}" / f"batch={batch}"
+                if not target.exists():
+                    (written / f"run_id={run_id}").rename_to(target)
         return run_ids
 
     def read(
@@ -129,10 +132,10 @@ class RunTable:
         folders = [self.folder / f"run_id={run_id}{suffix}" for run_id in wanted]
         present = [str(folder) for folder in folders if folder.exists()]
         if not present:
-            return self._empty
+            return empty_frame(self.folder.spark, self._schema.toDDL())
         reader = self.folder.spark.read.option("basePath", str(self.folder))
-        stored = reader.schema(f"{self._empty.schema.toDDL()}, batch string").parquet(*present)
-        return stored.select(self._empty.columns)
+        stored = reader.schema(f"{self._schema.toDDL()}, batch string").parquet(*present)
+        return stored.select(self._schema.names)
 
 
 class UpsertTable:
@@ -153,7 +156,7 @@ class UpsertTable:
         precedence: Sequence[str] = ("batch_id",),
     ):
         self.folder = folder
-        self._empty = empty_frame(folder.spark, f"{schema}, batch_id bigint")
+        self._schema = StructType.fromDDL(f"{schema}, batch_id bigint")
         self._key = key
         self._precedence = precedence
 
@@ -162,7 +165,7 @@ class UpsertTable:
         parts = self._live_parts()
         if parts and int(parts[-1].partition(".")[0]) >= batch_id:
             return False
-        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long")).select(self._empty.columns)
+        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long")).select(self._schema.names)
         is_full = not parts or self._needs_full_copy(parts)
         if is_full and parts:
             rows = latest_per_key(self._scan(parts).union(rows), self._key, self._precedence)
@@ -173,7 +176,7 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         parts = self._live_parts()
-        rows = self._scan(parts) if parts else self._empty
+        rows = self._scan(parts)
         if len(parts) > 1:
             rows = latest_per_key(rows, self._key, self._precedence)
         return rows.drop("batch_id")
@@ -189,7 +192,7 @@ class UpsertTable:
         return len(updates) >= self.MAX_PENDING_UPDATES or sum(updates) > full
 
     def _scan(self, parts: list[str]) -> DataFrame:
-        reader = self.folder.spark.read.schema(self._empty.schema)
+        reader = self.folder.spark.read.schema(self._schema)
         return reader.parquet(*(str(self.folder / name) for name in parts))
 
 

@@ -9,7 +9,7 @@ from pagemirror.config import PROJECTS, Layout
 from pagemirror.sources.landing import LandingFolder
 from pagemirror.sources.paths import StoragePath, unique_name
 from pagemirror.sources.scratch import scratch_folder
-from pagemirror.sources.tables import Table
+from pagemirror.sources.tables import RunTable, Table
 
 
 @dataclass(frozen=True)
@@ -25,6 +25,12 @@ class Environment:
     def landing(self) -> LandingFolder:
         return LandingFolder(self.folder / "landing" / self.layout.table)
 
+    @property
+    def fetch_failures(self) -> RunTable:
+        """Every page that a try of a run gave up on, with its error."""
+        schema = "run_id bigint, listing_id bigint, page_nr int, fetch_error string"
+        return RunTable(self.folder / "fetch_failures" / self.layout.table, schema)
+
     def table(self, layer: str) -> Table:
         database = f"{self.database_prefix}{self.name}_{layer}"
         return Table(database, self.layout.table, self.folder / layer / self.layout.table)

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from pagemirror.operators.frames import task_count
 from pagemirror.sources.scratch import scratch_folder
 
 
-def in_arrival_order(rows: DataFrame, order: Sequence[str], n_batches: int = 3) -> DataFrame:
+def in_arrival_order(rows: DataFrame, order: Sequence[str], n_batches: int) -> DataFrame:
     """A stream of `rows`, with their schema, whose batches follow one another by `order`.
 
     The rows are spooled to files that each hold one range of the order. Spark takes the oldest
@@ -18,7 +17,7 @@ def in_arrival_order(rows: DataFrame, order: Sequence[str], n_batches: int = 3)
     """
     spark = rows.sparkSession
     spool = scratch_folder(spark) / "arrivals"
-    files_per_batch = task_count(spark)
+    files_per_batch = spark.sparkContext.defaultParallelism
     rows.repartitionByRange(n_batches * files_per_batch, *order).write.parquet(str(spool))
     names = spool.names()
     first_ms = int(time.time() - len(names)) * 1000

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pagemirror.config import PROJECTS, Layout
 from pagemirror.operators.records import is_record
 from pagemirror.sources.paths import StoragePath
+from pagemirror.sources.scratch import short_lived_scratch
 
 SET_ASIDE_SCHEMA = (
     "run_id bigint, listing_id bigint, page_nr int, record_nr int, reason string, record string"
@@ -42,7 +43,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", str(self.folder / "checkpoint"))
-            .foreachBatch(self.write_batch)
+            .foreachBatch(short_lived_scratch()(self.write_batch))
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -37,4 +37,4 @@ class LandingStream(StreamJob):
             self.set_aside.append(bad, batch_id)
             run_ids = responses.agg(F.collect_set("run_id")).first()[0]
             new_pages = self.landing.not_landed(run_ids, first_good_responses(responses))
-            self.landing.append(new_pages, batch_id)
+            self.landing.append(new_pages)

@@ -7,6 +7,8 @@ from pagemirror.config import PAGE_KEY, PROJECTS, RECORD_KEY, Layout
 from pagemirror.operators.fields import cast_fields, cleanse
 from pagemirror.operators.frames import cached, latest_per_key
 from pagemirror.operators.records import key_pages
+from pagemirror.runs import of_runs, runs_frame
+from pagemirror.sources.export import Export
 from pagemirror.sources.paths import StoragePath
 from pagemirror.sources.tables import RunTable, UpsertTable
 from pagemirror.streaming.job import SET_ASIDE_SCHEMA, StreamJob, unusable_rows
@@ -38,29 +40,31 @@ class TypedRecordStream(StreamJob):
 
 
 class RawUpsertStream(StreamJob):
-    """Keeps each key's newest record among the pages of the runs in `runs`. It never deletes.
+    """Keeps each key's newest record among the pages of one environment. It never deletes.
 
     Newest is by the run's start and the record's place in the run, not by arrival, so a late page
-    of an older run can't undo newer data. Pages of other runs are ignored.
+    of an older run can't undo newer data. Runs are read from `control` for every batch.
     """
 
     PRECEDENCE = ("started_at", *RECORD_KEY)
 
-    def __init__(self, folder: StoragePath, runs: DataFrame, layout: Layout = PROJECTS):
+    def __init__(
+        self, folder: StoragePath, control: Export, environment: str, layout: Layout = PROJECTS
+    ):
         super().__init__(folder, layout)
         schema = f"{layout.raw_schema}, started_at timestamp_ntz, {_POSITION_SCHEMA}"
         self.table = UpsertTable(folder / "raw", schema, [layout.key_column], self.PRECEDENCE)
         self.set_aside = RunTable(folder / "set_aside", SET_ASIDE_SCHEMA)
-        self._runs = runs.select("run_id", "started_at")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        pages = stream.select(*PAGE_KEY, "body").join(self._runs, "run_id")
-        keyed = key_pages(pages, self.layout, keep_empty=True)
-        return keyed.select(*self.layout.raw_columns, *self.PRECEDENCE, "shape_error")
+        self._control = control
+        self._environment = environment
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as rows:
-            usable = rows.dropna(subset=self.layout.id_field)
-            newest = latest_per_key(usable, [self.layout.key_column], self.PRECEDENCE)
+        layout, runs = self.layout, self._control.runs(self._environment)
+        keyed = key_pages(of_runs(batch, runs), layout, keep_empty=True)
+        with cached(keyed.select(*layout.raw_columns, *RECORD_KEY, "shape_error")) as rows:
+            usable = rows.dropna(subset=layout.id_field)
+            dated = usable.join(runs_frame(self.folder.spark, runs), "run_id")
+            stored = dated.select(*layout.raw_columns, *self.PRECEDENCE)
+            newest = latest_per_key(stored, [layout.key_column], self.PRECEDENCE)
             self.table.upsert(newest, batch_id)
-            self.set_aside.append(unusable_rows(rows, self.layout), batch_id)
+            self.set_aside.append(unusable_rows(rows, layout), batch_id)

@@ -48,6 +48,13 @@ def test_the_feed_grows_run_by_run_and_never_repeats_one(spark, prod):
         ]
 
 
+def test_the_feed_goes_on_without_the_pages_of_the_runs_it_has(spark, prod):
+    extend_change_feed(prod, one_page_runs(spark, [A, B], [A]))
+    feed = extend_change_feed(prod, one_page_runs(spark, [], [], [A_EDITED, B]))
+    changes = rows_of(feed.read([3]), "project_key", "change_type")
+    assert changes == [("a|||", "update"), ("b|||", "insert")]
+
+
 def test_a_gap_or_an_undone_change_starts_a_new_version(spark, prod):
     landed = one_page_runs(spark, [A], [A], [A_EDITED], [A], [B], [A])
     versions = rebuild_history(prod, landed).read().where("project_key = 'a|||'")

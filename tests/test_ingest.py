@@ -52,6 +52,7 @@ def test_a_stopped_run_keeps_its_pages_and_resumes(loaded, caplog):
         run_job(loaded, 1, {1: page(record("a"), pages=2)})
     assert "failed with 'network', first page 2 of listing 1" in caplog.text
     assert "stopped at the landing stage" in caplog.text
+    assert rows_of(loaded.fetch_failures.read()) == [(1, 1, 2, "network")]
     assert ids_in(loaded, "raw") == ["old"]
 
     api = {1: page(record("changed"), pages=2), 2: page(record("b", award_amount="?"), pages=2)}

@@ -11,7 +11,6 @@ from pyspark.errors import StreamingQueryException
 
 from pagemirror import PROJECTS
 from pagemirror.queries.sql import expected_sql
-from pagemirror.runs import runs_frame
 from pagemirror.sources.export import SCHEMAS, Export
 from pagemirror.streaming.arrivals import in_arrival_order
 from pagemirror.streaming.job import StreamJob
@@ -88,7 +87,7 @@ def test_typed_records(folder, tmp_path, awkward_export):
 
 
 def test_raw_upsert(spark, folder, tmp_path, awkward_export):
-    job = RawUpsertStream(folder, runs_frame(spark, Export(spark, awkward_export).runs("prod")))
+    job = RawUpsertStream(folder, Export(spark, awkward_export), "prod")
     Inbox(job, tmp_path, "landed_pages").deliver_export(awkward_export)
     newest = job.table.read().select(*PROJECTS.raw_columns, "run_id")
     assert_matches_sql(newest, awkward_export, expected_sql("stream_raw_upsert"))

@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from pagemirror.concurrency import map_concurrently
 from pagemirror.operators.frames import local_frame
 from pagemirror.sources.landing import PageFiles
 from pagemirror.sources.paths import StoragePath
-from pagemirror.sources.scratch import materialise
+from pagemirror.sources.scratch import materialise, scratch_folder, short_lived_scratch
 from pagemirror.sources.tables import RunTable, UpsertTable
 from pagemirror.sources.warehouse import sandbox
 from tests.builders import landed_page, rows_of, table
@@ -97,6 +98,7 @@ def test_upserts_keep_the_highest_row_per_key_across_full_copies(spark, folder):
     upserts = UpsertTable(folder, schema, ["key"], precedence=["version"])
     batches = [[(1, 5), (2, 1)], [(1, 3)], [(2, 2)], [(3, 1)], [(2, 0), (3, 2)], []]
     expected = {}
+    assert rows_of(upserts.read(), "key", "version") == []
     for batch_id, rows in enumerate(batches):
         assert upserts.upsert(local_frame(spark, rows, schema), batch_id)
         expected |= {key: max(version, expected.get(key, 0)) for key, version in rows}
@@ -126,3 +128,11 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     root = Path(shared.removeprefix("file:"))
     files = [Path(name.removeprefix("file:")) for name in stored.inputFiles()]
     assert files and all(file.is_relative_to(root) for file in files)
+
+
+def test_short_lived_scratch_frees_only_what_its_block_took(spark):
+    lasting = scratch_folder(spark)
+    with short_lived_scratch():
+        taken = map_concurrently(spark, scratch_folder, [spark] * 2)
+        assert all(folder.exists() for folder in taken)
+    assert lasting.exists() and not any(folder.exists() for folder in taken)
