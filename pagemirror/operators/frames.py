@@ -76,7 +76,7 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def lookup_bytes(key: Column) -> Column:
+def lookup_bytes(key: Column | str) -> Column:
     """Aggregate: the size that a table of the non-null text keys would have in memory."""
     return sum_or_zero(F.octet_length(key) + _ENTRY_BYTES)
 

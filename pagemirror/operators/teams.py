@@ -1,7 +1,7 @@
 """Networks given as teams: every two nodes of a team are linked, by the team's `weight`.
 
 A `team` is a sorted array of distinct ids. A team of k nodes stands for k² links, so the operators
-here work on the teams themselves, and only `team_pairs`, whose result is the links, lists them.
+here work on the teams themselves. Only `team_pairs`, whose result is the links, lists them all.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from pagemirror.operators.skew import salted_lookup
 from pagemirror.sources.scratch import materialise
 
 NODES_PER_BLOCK = 256
+MAX_SMALL_TEAM = 16
 
 
 def team_pairs(teams: DataFrame, nodes_per_block: int = NODES_PER_BLOCK) -> DataFrame:
@@ -50,30 +51,31 @@ def seat_teams(teams: DataFrame) -> DataFrame:
     )
 
 
-def partner_counts(seats: DataFrame) -> DataFrame:
+def partner_counts(seats: DataFrame, max_small_team: int = MAX_SMALL_TEAM) -> DataFrame:
     """For every `node`, in `n_partners`, the exact number of others that it shares a team with.
 
-    A node's largest team, its home, is counted by its size alone. Its other teams only add their
-    members from outside that home. So a huge team costs no more than its own seats.
+    The members of a node's large teams are its circle. Nodes with the same large teams have the
+    same circle, which is worked out once for all of them. A node's small teams then add only
+    those of their few members who are not in its circle.
     """
-    largest = F.max(F.struct("team_size", "team_id"))
-    homes = seats.groupBy("node").agg(
-        largest["team_id"].alias("home_id"), (largest["team_size"] - 1).alias("n_partners")
-    )
-    visits = materialise(
-        salted_lookup(seats, homes, ["node"], spread_by=["team_id"])
-        .where(F.col("team_id") != F.col("home_id"))
-        .select("node", "home_id", "team_id")
-    )
-    trip = ["home_id", "team_id"]
+    is_large = F.col("team_size") > max_small_team
+    team_hashes = [F.when(is_large, F.xxhash64("team_id", F.lit(seed))) for seed in (1, 2)]
+    circle = F.array(*(F.coalesce(F.bit_xor(value), F.lit(0)) for value in team_hashes))
+    circles = materialise(seats.groupBy("node").agg(circle.alias("circle")))
+    placed = salted_lookup(seats, circles, ["node"], spread_by=["team_id"])
     members = seats.select("team_id", F.col("node").alias("partner"))
-    outsiders = salted_lookup(
-        visits.select(trip).distinct(), members, ["team_id"], spread_by=["home_id"]
-    ).join(members.withColumnRenamed("team_id", "home_id"), ["home_id", "partner"], "left_anti")
-    further = (
-        salted_lookup(visits, outsiders, trip, spread_by=["node"])
+
+    large_teams = materialise(placed.where(is_large).select("circle", "team_id").distinct())
+    in_circle = salted_lookup(large_teams, members, ["team_id"], spread_by=["circle"])
+    in_circle = in_circle.select("circle", "partner").distinct()
+    near = placed.where(~is_large).join(members, "team_id").select("node", "circle", "partner")
+    known = in_circle.withColumn("is_known", F.lit(True))
+    beyond_circle = (
+        salted_lookup(materialise(near), known, ["circle", "partner"], ["node"], how="left")
+        .where(F.col("is_known").isNull())
         .groupBy("node")
-        .agg(F.count_distinct("partner").alias("n_partners"))
+        .agg(F.count_distinct("partner").alias("count"))
     )
-    counts = further.unionByName(homes.drop("home_id"))
-    return counts.groupBy("node").agg(F.sum("n_partners").alias("n_partners"))
+    circle_sizes = salted_lookup(circles, in_circle.groupBy("circle").count(), ["circle"], ["node"])
+    reached = beyond_circle.unionByName(circle_sizes.drop("circle"))
+    return reached.groupBy("node").agg((F.sum("count") - 1).alias("n_partners"))

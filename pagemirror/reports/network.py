@@ -6,6 +6,7 @@ Every report takes base rows that include the typed `members` (see `Layout.only`
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagemirror.concurrency import map_concurrently
 from pagemirror.config import PROJECTS
 from pagemirror.functions.members import distinct_ids, leaders
 from pagemirror.operators.components import connected_components
@@ -98,11 +99,11 @@ def organisation_pairs(projects: DataFrame) -> DataFrame:
 def organisation_influence(projects: DataFrame) -> DataFrame:
     """Each organisation's number of partners, and its PageRank weighted by shared projects."""
     seats = seat_teams(_teams(projects, "organisation_id"))
-    return (
-        partner_counts(seats)
-        .join(team_pagerank(seats), "node")
-        .withColumnsRenamed({"node": "organisation_id", "score": "influence"})
+    partners, scores = map_concurrently(
+        seats.sparkSession, seats.transform, [partner_counts, team_pagerank]
     )
+    ranked = partners.join(scores, "node")
+    return ranked.withColumnsRenamed({"node": "organisation_id", "score": "influence"})
 
 
 def researcher_networks(projects: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pagemirror.config import LISTING_KEY, PAGE_KEY, PROJECTS, REQUEST_KEY, Layout
 from pagemirror.operators import paging
 from pagemirror.operators.envelopes import check_responses, open_envelopes
+from pagemirror.operators.frames import MAX_BROADCAST_BYTES, lookup_bytes
 from pagemirror.operators.records import key_pages
 from pagemirror.runs import runs_frame
 from pagemirror.sources.export import Export
@@ -92,12 +93,16 @@ class DuplicateKeyMonitor(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         run_ids = self._seen.append(batch, batch_id)
+        touched = self._seen.read(run_ids, batch_id).select(self._key)
         seen = self._seen.read(run_ids)
+        # A small batch picks out its keys before the shuffle, so frequent batches stay cheap.
+        if touched.agg(lookup_bytes(self.layout.key_column)).first()[0] <= MAX_BROADCAST_BYTES:
+            seen = seen.join(F.broadcast(touched), self._key, "left_semi")
         repeated = (
             seen.groupBy(self._key)
             .agg(F.count("*").alias("n_copies"), F.count_distinct("row_hash").alias("n_versions"))
             .where(F.col("n_copies") > 1)
-            .join(self._seen.read(run_ids, batch_id).select(self._key).distinct(), self._key)
+            .join(touched.distinct(), self._key)
         )
         # Each task keeps only a key's two earliest copies before the shuffle.
         copy_nr = F.row_number().over(Window.partitionBy(self._key).orderBy("landed_at"))

@@ -5,6 +5,7 @@ so that ties, repeats and collisions are common.
 """
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, replace
 from datetime import timedelta
 from pathlib import Path
@@ -75,10 +76,11 @@ N_LISTINGS = 3
 RECORDS_PER_PAGE = 4
 
 
-def write_awkward_export(folder: Path, seed: int) -> str:
+def write_awkward_export(folder: Path, seed: int, lasting: Sequence[dict] = ()) -> str:
+    """Write the export. The `lasting` records are in the stored table and in every run."""
     rng = Random(seed)
-    source = _Source(rng)
-    stored = [raw_row(record) for record in source.records]
+    source = _Source(rng, lasting)
+    stored = [raw_row(record) for record in [*source.records, *lasting]]
     stored[0]["project"] = json.dumps({**source.records[0], "title": "Corrected by hand"})
     stored[1]["funding_scheme_id"] = ""
     stored[2]["project_key"] += "|old"
@@ -119,8 +121,9 @@ def write_awkward_export(folder: Path, seed: int) -> str:
 class _Source:
     """A register whose records change, vanish, return and get new keys."""
 
-    def __init__(self, rng: Random):
+    def __init__(self, rng: Random, lasting: Sequence[dict]):
         self.rng = rng
+        self.lasting = list(lasting)
         self.withdrawn: list[dict] = []
         self.records = self._unique([self._new_record() for _ in range(45)])
 
@@ -142,7 +145,7 @@ class _Source:
             "placeholder_id": [builders.record("NA")],
             "no_id": [None, "plain text", {"Project_ID": "1"}, '{"project_id": "1"} x', [1]],
         }
-        records = [] if fault == "empty" else self.records + extra.get(fault, [])
+        records = [] if fault == "empty" else self.records + extra.get(fault, []) + self.lasting
         records = [builders.compact(r) if r is first else r for r in records]
         stray = builders.page(first, pages=7)
         bodies = {(0, 1): builders.page(first, pages=rng.choice([0, -3])), (99, 1): stray}

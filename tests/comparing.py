@@ -24,10 +24,11 @@ def sql_rows(data_dir: str | Path, sql: str) -> list[tuple]:
 
 def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> None:
     """Names, types and rows must agree, apart from row order and the last digits of doubles."""
-    described = sql_rows(data_dir, f"DESCRIBE {sql}")
-    columns = [(name, _SPARK_TYPES.get(dtype, dtype.lower())) for name, dtype, *_ in described]
+    expected = connect(data_dir).sql(sql)
+    types = [_SPARK_TYPES.get(dtype, dtype.lower()) for dtype in map(str, expected.types)]
+    columns = list(zip(expected.columns, types))
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
-    assert_same_rows(result.collect(), sql_rows(data_dir, sql))
+    assert_same_rows(result.collect(), expected.fetchall())
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:

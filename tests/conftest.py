@@ -11,7 +11,13 @@ from tests.awkward import write_awkward_export
 
 @pytest.fixture(scope="session")
 def spark():
-    return local_session(cores=8)
+    """Few partitions, as the tables are tiny; and a second try for tasks, as on a cluster."""
+    settings = {
+        "spark.master": "local[8, 2]",
+        "spark.default.parallelism": "3",
+        "spark.sql.shuffle.partitions": "3",
+    }
+    return local_session(cores=8, settings=settings)
 
 
 @pytest.fixture(scope="session")

@@ -4,12 +4,15 @@ import inspect
 import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from itertools import product
 
 import pytest
 
 from pagemirror import queries
+from pagemirror.queries import jobs
 from pagemirror.queries.sql import expected_sql, has_expected_sql
-from tests.builders import write_export
+from tests.awkward import write_awkward_export
+from tests.builders import record, write_export
 from tests.comparing import assert_matches_sql
 
 ENTRY_POINTS = {
@@ -18,13 +21,24 @@ ENTRY_POINTS = {
     for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
     if function.__module__ == module.name and has_expected_sql(name)
 }
+JOBS = [name for name, function in ENTRY_POINTS.items() if function.__module__ == jobs.__name__]
+CASES = [*product(ENTRY_POINTS, ["sample", "awkward", "empty"]), *product(JOBS, ["unusable_id"])]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_export, awkward_export, tmp_path_factory):
+def exports(sample_export, awkward_export, tmp_path_factory) -> dict[str, str]:
+    folder = tmp_path_factory.mktemp("exports")
+    return {
+        "sample": sample_export,
+        "awkward": awkward_export,
+        "empty": write_export(folder / "empty"),
+        "unusable_id": write_awkward_export(folder / "unusable", seed=2, lasting=[record("none")]),
+    }
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, exports):
     """The selected comparisons, run side by side since each mostly waits for tiny Spark jobs."""
-    empty_export = write_export(tmp_path_factory.mktemp("empty"))
-    exports = {"sample": sample_export, "awkward": awkward_export, "empty": empty_export}
 
     def compare(name: str, export: str) -> None:
         result = ENTRY_POINTS[name](spark, exports[export])
@@ -36,7 +50,6 @@ def comparisons(request, spark, sample_export, awkward_export, tmp_path_factory)
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("export", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("name", ENTRY_POINTS)
+@pytest.mark.parametrize("name, export", CASES)
 def test_entry_point_matches_its_sql(request, comparisons, name, export):
     comparisons[request.node.name].result()

@@ -76,6 +76,17 @@ def test_paths(spark):
     assert dict(zip(expected, found.first())) == expected
 
 
+def test_a_list_can_be_wanted_both_typed_and_as_text_and_at_any_depth(spark):
+    text = '{"tags": [1, 2], "inner": {"people": {"name": "A"}}}'
+    specs = [
+        ColumnSpec("$.tags", "tags", "array<int>"),
+        ColumnSpec("$.tags[1]", "second_tag"),
+        ColumnSpec("$.inner.people", "people", "array<struct<name: string>>"),
+    ]
+    found = extract_fields(local_frame(spark, [[text]], "doc string"), "doc", specs).first()
+    assert (found.tags, found.second_tag, found.people) == ([1, 2], "2", [("A",)])
+
+
 def test_a_bad_value_costs_neither_its_row_nor_its_neighbours(spark):
     raw = raw_rows(
         spark,

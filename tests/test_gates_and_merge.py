@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagemirror.errors import KeyGateError
+from pagemirror.operators import frames
 from pagemirror.operators.frames import local_frame
 from pagemirror.operators.gates import key_counts, require_identity, require_key
-from pagemirror.plans.raw import MergeCounts, merge_snapshot
+from pagemirror.plans.raw import MergeCounts, merge_snapshot, plan_merge
 from tests.builders import leader, raw_rows, record, rows_of
 
 BEFORE = [record("same"), record("edited", title="old"), record("gone"), record("moved", leader(1))]
@@ -67,6 +68,19 @@ def test_a_row_with_an_unchanged_hash_stays_as_stored(spark, prod, column):
     assert rows_of(raw.read(), "row_hash") == rows_of(raw_rows(spark, *AFTER), "row_hash")
 
 
+@pytest.mark.parametrize("max_bytes, is_shuffled", [(1000, False), (10, True)])
+def test_text_is_shuffled_only_if_even_the_edited_keys_are_too_many_to_broadcast(
+    spark, monkeypatch, capsys, max_bytes, is_shuffled
+):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", max_bytes)
+    edited = raw_rows(spark, record("same")).withColumn("project", F.lit("corrected by hand"))
+    newcomers = [record(nr) for nr in range(100)]
+    merged = plan_merge(edited, raw_rows(spark, record("same"), *newcomers)).merged_rows
+    merged.explain()
+    assert ("Exchange hashpartitioning" in capsys.readouterr().out) == is_shuffled
+    assert rows_of(merged, *edited.columns) == rows_of(edited.union(raw_rows(spark, *newcomers)))
+
+
 def test_without_deletes_the_table_only_grows(spark, prod):
     raw = prod.table("raw")
     raw.replace(raw_rows(spark, *BEFORE))

@@ -69,11 +69,10 @@ def test_partners_and_scores_with_hubs_split_into_shares(spark):
     assert sum(scores.values()) == pytest.approx(1)
 
 
-def test_a_huge_team_is_never_expanded_into_pairs(spark):
-    size = 50_000
-    teams = [set(range(size)), *({nr, -nr} for nr in range(1, 100))]
+def test_huge_overlapping_teams_are_never_expanded_into_pairs(spark):
+    teams = [set(range(60_000)), set(range(30_000, 90_000)), *({nr, -nr} for nr in range(1, 101))]
     counts = partner_counts(seat_teams(team_frame(spark, teams))).groupBy("n_partners").count()
-    assert rows_of(counts) == [(1, 99), (size - 1, size - 99), (size, 99)]
+    assert rows_of(counts) == [(1, 100), (59_999, 59_900), (60_000, 100), (89_999, 30_000)]
 
 
 @pytest.mark.parametrize("export", ["sample_export", "awkward_export"])

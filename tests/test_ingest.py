@@ -3,14 +3,15 @@
 from datetime import UTC, datetime, timedelta, timezone
 
 import pytest
+from pyspark import TaskContext
 
 from pagemirror.errors import EmptySnapshotError, FetchError, IncompleteSnapshotError, KeyGateError
 from pagemirror.operators.fields import base_rows
 from pagemirror.operators.frames import local_frame
-from pagemirror.plans.base import patch_base, refresh_base
+from pagemirror.plans.base import BaseRefresh, patch_base, rebuild_base, refresh_base
 from pagemirror.plans.freshness import FRESHNESS_PROPERTY, last_refresh
 from pagemirror.plans.ingest import ingest
-from pagemirror.plans.raw import MergeCounts, plan_merge, refresh_raw
+from pagemirror.plans.raw import MergeCounts, merge_snapshot, plan_merge, refresh_raw
 from pagemirror.sources.fetch import ReplaySource
 from tests.builders import (
     START,
@@ -148,3 +149,18 @@ def test_a_patch_that_fails_the_gate_is_not_published(spark, loaded):
         patch_base(loaded.table("base"), changes, snapshot)
     assert ids_in(loaded, "base") == ["old"]
     assert last_refresh(loaded.table("base")) == START
+
+
+def test_tasks_that_are_lost_halfway_change_neither_rows_nor_counts(spark, loaded):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of an executor")
+
+    steady = raw_rows(spark, *(record(nr, award_amount="?") for nr in range(30)))
+    flaky = steady.mapInArrow(lose_first_attempt, steady.schema)
+    merged = merge_snapshot(loaded.table("raw"), 1, flaky)
+    assert merged.counts == MergeCounts(n_inserted=30, n_deleted=1)
+    assert rows_of(loaded.table("raw").read()) == rows_of(steady)
+    assert rebuild_base(loaded.table("base"), flaky) == BaseRefresh(30, {"award_amount": 30})
+    assert rows_of(loaded.table("base").read()) == rows_of(base_rows(steady))

@@ -27,7 +27,8 @@ def test_page_windows(spark):
     assert rows_of(listed, "listing_id", "page_nr") == expected
 
 
-def test_a_huge_listing_is_expanded_by_all_tasks(spark):
+def test_a_huge_listing_is_expanded_by_all_tasks(spark, set_conf):
+    set_conf("spark.sql.shuffle.partitions", 8)
     n_pages = 1_000_003
     listings = local_frame(spark, [(1, 1, n_pages, None)], WINDOW_SCHEMA)
     listed = paging.list_pages(paging.with_page_window(listings))
