@@ -40,11 +40,24 @@ def key_counts(
     )
 
 
+def null_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per `column_name` with its `null_count`, from a single pass and no shuffle by key."""
+    nulls = [F.count_if(F.col(name).isNull()).alias(name) for name in columns]
+    return rows.agg(*nulls).unpivot([], columns, "column_name", "null_count")
+
+
 def with_passed(counts: DataFrame) -> DataFrame:
     """Add `passed` to counts of nulls and duplicates."""
     return counts.withColumn("passed", (F.col("null_count") == 0) & (F.col("duplicate_count") == 0))
 
 
+def require_filled(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Hand on `rows` if these columns, which may repeat, have no nulls; else `KeyGateError`."""
+    if failure := null_counts(rows, columns).where(F.col("null_count") > 0).first():
+        raise KeyGateError(failure.column_name, failure.null_count, 0)
+    return rows
+
+
 def require_key(rows: DataFrame, key: Sequence[str], filled: Sequence[str] = ()) -> DataFrame:
     """Hand on `rows` if `filled` has no nulls and `key` is filled and unique.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pagemirror.config import LISTING_KEY, PAGE_KEY
 from pagemirror.operators.frames import task_count
 from pagemirror.operators.skew import salted_lookup
+from pagemirror.runs import join_runs
 
 PAGES_PER_BLOCK = 10_000
 
@@ -60,7 +61,7 @@ def landed_windows(headers: DataFrame, runs: DataFrame, listings: DataFrame) ->
     """
     counts = headers.groupBy(LISTING_KEY).agg(first_stated_count().alias("page_count"))
     known = counts.join(listings, "listing_id", "left_semi")
-    return with_page_window(known.join(runs.select("run_id", "last_n"), "run_id")).drop("last_n")
+    return with_page_window(join_runs(known, runs.select("run_id", "last_n"))).drop("last_n")
 
 
 def place_pages(headers: DataFrame, windows: DataFrame) -> DataFrame:

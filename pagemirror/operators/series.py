@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pagemirror.config import PROJECTS, ColumnSpec, Layout
 from pagemirror.operators.frames import local_frame
 from pagemirror.operators.snapshots import LandedRuns
-from pagemirror.runs import Run
+from pagemirror.runs import Run, join_runs
 
 _STEP_SCHEMA = (
     "run_id bigint, step int, started_at timestamp_ntz, next_run_id bigint,"
@@ -67,7 +67,7 @@ class SnapshotSeries:
         by_key, step = self.by_key(), F.col("step")
         lagged = ["step", "row_hash", *previous]
         stays = F.lead(step).over(by_key).eqNullSafe(step + 1)
-        return self.records.join(self.steps(), "run_id").withColumns(
+        return join_runs(self.records, self.steps()).withColumns(
             {
                 **{f"previous_{name}": F.lag(name).over(by_key) for name in lagged},
                 "appears": ~F.lag(step).over(by_key).eqNullSafe(step - 1),

@@ -7,7 +7,7 @@ from pagemirror.operators.frames import latest_per_key
 from pagemirror.operators.series import SnapshotSeries
 from pagemirror.operators.snapshots import LandedRuns
 from pagemirror.reports import history
-from pagemirror.runs import Run, of_runs, runs_frame
+from pagemirror.runs import Run, join_runs, of_runs, runs_frame
 from pagemirror.sources.tables import RunTable, Table
 from pagemirror.sources.warehouse import Environment
 
@@ -38,7 +38,7 @@ def extend_change_feed(environment: Environment, landed: LandedRuns) -> RunTable
 
 def _live_keys(feed: RunTable, runs: list[Run], key: str) -> DataFrame:
     """The keys, with their hashes, that a reader has after applying the whole feed."""
-    entries = feed.read().join(runs_frame(feed.folder.spark, runs), "run_id")
+    entries = join_runs(feed.read(), runs_frame(feed.folder.spark, runs))
     order = ["started_at", "run_id"]
     latest = latest_per_key(entries.select(key, "new_hash", *order), [key], order)
     return latest.select(key, F.col("new_hash").alias("row_hash")).dropna()

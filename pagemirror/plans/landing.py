@@ -12,6 +12,7 @@ from pagemirror.errors import FetchError
 from pagemirror.operators import paging
 from pagemirror.operators.frames import local_frame
 from pagemirror.plans.freshness import Clock, naive_utc, utc_now
+from pagemirror.runs import join_runs
 from pagemirror.sources.fetch import PageSource, fetch_pages
 from pagemirror.sources.scratch import materialise
 from pagemirror.sources.warehouse import Environment
@@ -60,7 +61,7 @@ def build_manifest(
     tally = Observation()
     outcomes = materialise(_tallied(fetch_pages(first_pages, source, layout).drop("body"), tally))
     counted = outcomes.where("fetched").select("run_id", *listings.columns, "page_count")
-    windows = paging.with_page_window(counted.join(runs, "run_id")).drop("last_n")
+    windows = paging.with_page_window(join_runs(counted, runs)).drop("last_n")
     return Manifest(paging.list_pages(windows), _report(outcomes, tally, "page counts"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pagemirror.config import PROJECTS
-from pagemirror.operators.gates import key_counts, with_passed
+from pagemirror.operators.gates import key_counts, null_counts, with_passed
 from pagemirror.plans.rejects import quarantine
 from pagemirror.queries.inputs import read_landed, read_table
 from pagemirror.reports import key_quality
@@ -25,7 +25,7 @@ def key_gate_composite(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the raw table lack each identity column. Empty text is not null."""
     raw = Export(spark, data_dir).scan("raw_projects")
-    return key_quality.null_counts(raw, PROJECTS.identity_columns)
+    return null_counts(raw, PROJECTS.identity_columns)
 
 
 def duplicate_key_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pagemirror.functions.json_text import top_level_types
 from pagemirror.operators.frames import one_row_each, sum_or_zero
 from pagemirror.operators.series import SnapshotSeries
 from pagemirror.operators.snapshots import LandedRuns
+from pagemirror.runs import join_runs
 
 
 def _is_rewritten() -> Column:
@@ -156,13 +157,13 @@ def _carry_forward(
         for name in totals.columns
         if name not in ("run_id", *group)
     ]
-    return (
-        totals.join(steps, "run_id")
+    per_step = (
+        join_runs(totals, steps)
         .withColumn("shift", F.explode(F.lit([0, 1])))
         .groupBy((F.col("step") + shift).alias("step"), *group)
         .agg(*measures)
-        .join(steps.select("run_id", "step"), "step")
     )
+    return join_runs(per_step, steps.select("run_id", "step"), on="step")
 
 
 def table_diff(sides: dict[str, DataFrame], layout: Layout = PROJECTS) -> DataFrame:

@@ -32,12 +32,6 @@ def gate_report(snapshots: Snapshots) -> DataFrame:
     )
 
 
-def null_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per column with the number of its nulls, from a single pass."""
-    nulls = [F.count_if(F.col(name).isNull()).alias(name) for name in columns]
-    return rows.agg(*nulls).unpivot([], columns, "column_name", "null_count")
-
-
 def offending_records(snapshots: Snapshots) -> DataFrame:
     """Every record that makes its run fail the raw or base gate, with the first `reason`.
 

@@ -49,3 +49,11 @@ def runs_frame(spark: SparkSession, runs: Iterable[Run]) -> DataFrame:
 def of_runs(rows: DataFrame, runs: Iterable[Run]) -> DataFrame:
     """The rows of some runs, by a filter that reaches the scan."""
     return rows.where(rows["run_id"].isin([run.run_id for run in runs]))
+
+
+def join_runs(rows: DataFrame, per_run: DataFrame, on: str = "run_id") -> DataFrame:
+    """Join a table with one row per run, which `MAX_RUNS` keeps small enough to broadcast.
+
+    A shuffle would send each run's rows, a large share of all, to a single task.
+    """
+    return rows.join(per_run.hint("broadcast"), on)

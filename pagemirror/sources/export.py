@@ -62,9 +62,10 @@ class Export:
     def stream(self, table: str) -> DataFrame:
         """The table's files as a stream, in no particular order."""
         reader = self.spark.readStream.option("maxBytesPerTrigger", self.bytes_per_batch())
-        # A stream takes a folder or a pattern, and this pattern fits both a folder and a file.
-        pattern = f"{self.folder}/{{{table}.parquet}}"
-        return self._spread(table, reader.schema(SCHEMAS[table]).parquet(pattern))
+        # A stream takes a folder or a pattern, but not the name of a single file.
+        path = self.path(table)
+        source = self.folder / f"{{{table}.parquet}}" if path.is_file() else path
+        return self._spread(table, reader.schema(SCHEMAS[table]).parquet(str(source)))
 
     def bytes_per_batch(self) -> int:
         """As much of a stream as keeps every core busy and still fits the cluster's memory."""

@@ -43,6 +43,9 @@ class StoragePath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path).isFile()
+
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""
         return self._fs.getContentSummary(self._path).getLength()

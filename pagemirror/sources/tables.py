@@ -79,16 +79,18 @@ class Table:
         return dict(lookup.collect()).get("data_folder")
 
     def _register(self, properties: Mapping[str, str]) -> None:
+        view, sql = self.qualified_name, self._spark.sql
+        rows = f"SELECT * FROM parquet.{quoted(properties['data_folder'])}"
         pairs = ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in properties.items())
-        # The database gets an empty folder of its own, so that dropping it can't take any data.
-        self._spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {quoted(self._database)}"
-            f" LOCATION {_literal(self.folder.qualified() + '/_database')}"
-        )
-        self._spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified_name} TBLPROPERTIES ({pairs})"
-            f" AS SELECT * FROM parquet.{quoted(properties['data_folder'])}"
-        )
+        if self._spark.catalog.tableExists(view):
+            # Replacing the view would drop it first, and leave readers a moment without it.
+            sql(f"ALTER VIEW {view} AS {rows}")
+            sql(f"ALTER VIEW {view} SET TBLPROPERTIES ({pairs})")
+        else:
+            # The database gets an empty folder of its own, so that dropping it takes no data.
+            location = _literal((self.folder / "_database").qualified())
+            sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self._database)} LOCATION {location}")
+            sql(f"CREATE VIEW {view} TBLPROPERTIES ({pairs}) AS {rows}")
 
 
 class RunTable:

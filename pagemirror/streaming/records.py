@@ -7,7 +7,7 @@ from pagemirror.config import PAGE_KEY, PROJECTS, RECORD_KEY, Layout
 from pagemirror.operators.fields import cast_fields, cleanse
 from pagemirror.operators.frames import cached, latest_per_key
 from pagemirror.operators.records import key_pages
-from pagemirror.runs import of_runs, runs_frame
+from pagemirror.runs import join_runs, of_runs, runs_frame
 from pagemirror.sources.export import Export
 from pagemirror.sources.paths import StoragePath
 from pagemirror.sources.tables import RunTable, UpsertTable
@@ -63,7 +63,7 @@ class RawUpsertStream(StreamJob):
         keyed = key_pages(of_runs(batch, runs), layout, keep_empty=True)
         with cached(keyed.select(*layout.raw_columns, *RECORD_KEY, "shape_error")) as rows:
             usable = rows.dropna(subset=layout.id_field)
-            dated = usable.join(runs_frame(self.folder.spark, runs), "run_id")
+            dated = join_runs(usable, runs_frame(self.folder.spark, runs))
             stored = dated.select(*layout.raw_columns, *self.PRECEDENCE)
             newest = latest_per_key(stored, [layout.key_column], self.PRECEDENCE)
             self.table.upsert(newest, batch_id)

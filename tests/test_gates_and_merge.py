@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pagemirror.errors import KeyGateError
 from pagemirror.operators import frames
 from pagemirror.operators.frames import local_frame
-from pagemirror.operators.gates import key_counts, require_identity, require_key
+from pagemirror.operators.gates import key_counts, require_filled, require_identity, require_key
 from pagemirror.plans.raw import MergeCounts, merge_snapshot, plan_merge
 from tests.builders import leader, raw_rows, record, rows_of
 
@@ -26,6 +26,13 @@ def test_the_gate_names_the_column_and_both_counts(spark):
         require_key(rows, ["code"])
 
 
+def test_a_column_can_be_checked_for_nulls_alone(spark):
+    rows = local_frame(spark, [("", None), ("", "x")], "a string, b string")
+    assert require_filled(rows, ["a"]) is rows
+    with pytest.raises(KeyGateError, match="b: 1 null"):
+        require_filled(rows, ["a", "b"])
+
+
 def test_an_id_may_repeat_but_not_be_missing(spark):
     shared = raw_rows(spark, record("1", leader(1)), record("1", leader(2)))
     assert require_identity(shared) is shared

@@ -154,6 +154,16 @@ def test_runs_are_merged_when_complete_and_withdrawn_when_no_longer(spark, wareh
     assert after(1, 1, count=4) == (None, [])
 
 
+def test_an_export_partitioned_by_run_can_be_streamed(spark, folder):
+    pages = [landed_page(run_id, 1, page(record("a"))) for run_id in (1, 2)]
+    export = Export(spark, str(folder / "export"))
+    stored = builders.table(spark, "landed_pages", pages).write.partitionBy("run_id")
+    stored.parquet(str(export.path("landed_pages")))
+    job = TypedRecordStream(folder / "job")
+    job.catch_up(export.stream("landed_pages"))
+    assert rows_of(job.table.read(), "run_id") == [(1,), (2,)]
+
+
 def test_a_table_is_played_back_in_order(spark, folder):
     batches = []
 
