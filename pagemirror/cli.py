@@ -8,10 +8,10 @@ from pagemirror.errors import IngestError
 from pagemirror.plans.base import BaseRefresh, refresh_base
 from pagemirror.plans.freshness import FRESHNESS_PROPERTY
 from pagemirror.plans.ingest import IngestReport, ingest
+from pagemirror.runtime.paths import StoragePath
 from pagemirror.session import build_session
 from pagemirror.sources.export import SCHEMAS
 from pagemirror.sources.fetch import CONCURRENCY, HttpSource, ReplaySource
-from pagemirror.sources.paths import StoragePath
 from pagemirror.sources.warehouse import Environment, Warehouse
 
 log = logging.getLogger("pagemirror")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemirror.models.splits import data_split, is_train
-from pagemirror.sources.scratch import materialise
+from pagemirror.runtime.scratch import materialise
 
 CATEGORY_COLUMNS = ("funding_scheme_id", "department")
 MIN_PROJECTS_PER_CATEGORY = 3

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagemirror.config import TEXT_FIELDS
 from pagemirror.functions.words import words
 from pagemirror.models.splits import data_split, is_train
-from pagemirror.sources.scratch import materialise
+from pagemirror.runtime.scratch import materialise
 
 
 def predict_departments(

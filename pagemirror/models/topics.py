@@ -6,11 +6,11 @@ from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagemirror.concurrency import map_concurrently
 from pagemirror.config import TEXT_FIELDS
 from pagemirror.functions.words import words
-from pagemirror.operators.frames import local_frame
-from pagemirror.sources.scratch import materialise
+from pagemirror.runtime.concurrency import map_concurrently
+from pagemirror.runtime.frames import local_frame
+from pagemirror.runtime.scratch import materialise
 
 # A word says something about a theme if several projects use it, but not a large share of them.
 MIN_PROJECTS_PER_WORD = 2

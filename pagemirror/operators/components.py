@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagemirror.operators.skew import salted_lookup
-from pagemirror.sources.scratch import materialise
+from pagemirror.runtime.scratch import materialise
 
 # Once contraction has left no more links than this, a few megabytes, further passes would cost
 # more to schedule than one task needs to finish them.

@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from pagemirror.config import PAGE_KEY, PROJECTS, Layout
 from pagemirror.functions.json_text import is_json, parse_strict
-from pagemirror.operators.frames import with_costly_column
+from pagemirror.runtime.frames import with_costly_column
 
 
 def open_envelopes(pages: DataFrame, layout: Layout = PROJECTS) -> DataFrame:

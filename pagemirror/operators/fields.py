@@ -17,7 +17,7 @@ from pagemirror.functions.json_text import (
     path_steps,
     text_at,
 )
-from pagemirror.operators.frames import quoted, with_costly_column
+from pagemirror.runtime.frames import quoted, with_costly_column
 
 log = logging.getLogger(__name__)
 

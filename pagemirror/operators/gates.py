@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pagemirror.config import PROJECTS, Layout
 from pagemirror.errors import KeyGateError
-from pagemirror.operators.frames import sum_or_zero
+from pagemirror.runtime.frames import sum_or_zero
 
 
 def key_counts(

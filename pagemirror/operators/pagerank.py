@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from pagemirror.operators.skew import salted_lookup
-from pagemirror.sources.scratch import materialise
+from pagemirror.runtime.scratch import materialise
 
 SEATS_PER_SHARE = 100_000
 MAX_PASSES = 200

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemirror.config import LISTING_KEY, PAGE_KEY
-from pagemirror.operators.frames import task_count
 from pagemirror.operators.skew import salted_lookup
 from pagemirror.runs import join_runs
+from pagemirror.runtime.frames import task_count
 
 PAGES_PER_BLOCK = 10_000
 

@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagemirror.operators.frames import join_null_safe
+from pagemirror.runtime.frames import join_null_safe
 
 Rank = Callable[[Column], Column]
 

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pagemirror.config import PROJECTS, ColumnSpec, Layout
-from pagemirror.operators.frames import local_frame
 from pagemirror.operators.snapshots import LandedRuns
 from pagemirror.runs import Run, join_runs
+from pagemirror.runtime.frames import local_frame
 
 _STEP_SCHEMA = (
     "run_id bigint, step int, started_at timestamp_ntz, next_run_id bigint,"

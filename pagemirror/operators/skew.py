@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagemirror.operators.frames import join_null_safe, task_count
+from pagemirror.runtime.frames import join_null_safe, task_count
 
 
 def salted_lookup(

@@ -20,7 +20,7 @@ from pagemirror.operators.fields import cleanse_and_cast
 from pagemirror.operators.gates import key_counts
 from pagemirror.operators.records import is_page_header, is_record, key_pages
 from pagemirror.runs import Run, of_runs, runs_frame
-from pagemirror.sources.scratch import materialise
+from pagemirror.runtime.scratch import materialise
 
 HEADER_COLUMNS = [*PAGE_KEY, "page_count", "n_records"]
 

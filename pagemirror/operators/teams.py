@@ -7,9 +7,9 @@ here work on the teams themselves. Only `team_pairs`, whose result is the links,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagemirror.operators.frames import task_count
 from pagemirror.operators.skew import salted_lookup
-from pagemirror.sources.scratch import materialise
+from pagemirror.runtime.frames import task_count
+from pagemirror.runtime.scratch import materialise
 
 NODES_PER_BLOCK = 256
 MAX_SMALL_TEAM = 16

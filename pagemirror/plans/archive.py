@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from pagemirror.config import PAGE_KEY
 from pagemirror.runs import Run, of_runs
-from pagemirror.sources.paths import StoragePath
+from pagemirror.runtime.paths import StoragePath
 from pagemirror.sources.tables import RunTable
 
 ARCHIVE_SCHEMA = (

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagemirror.operators.frames import latest_per_key
 from pagemirror.operators.series import SnapshotSeries
 from pagemirror.operators.snapshots import LandedRuns
 from pagemirror.reports import history
 from pagemirror.runs import Run, join_runs, of_runs, runs_frame
+from pagemirror.runtime.frames import latest_per_key
 from pagemirror.sources.tables import RunTable, Table
 from pagemirror.sources.warehouse import Environment
 

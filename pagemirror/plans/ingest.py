@@ -11,8 +11,8 @@ from pagemirror.plans.freshness import Clock, utc_now
 from pagemirror.plans.landing import build_manifest, land_pages
 from pagemirror.plans.raw import MergeCounts, refresh_raw
 from pagemirror.runs import is_windowed
+from pagemirror.runtime.scratch import short_lived_scratch
 from pagemirror.sources.fetch import PageSource
-from pagemirror.sources.scratch import short_lived_scratch
 from pagemirror.sources.warehouse import Environment
 
 log = logging.getLogger(__name__)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pagemirror.config import PAGE_KEY, PROJECTS, Layout
 from pagemirror.errors import FetchError
 from pagemirror.operators import paging
-from pagemirror.operators.frames import local_frame
 from pagemirror.plans.freshness import Clock, naive_utc, utc_now
 from pagemirror.runs import join_runs
+from pagemirror.runtime.frames import local_frame
+from pagemirror.runtime.scratch import materialise
 from pagemirror.sources.fetch import PageSource, fetch_pages
-from pagemirror.sources.scratch import materialise
 from pagemirror.sources.warehouse import Environment
 
 log = logging.getLogger(__name__)

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from pagemirror.config import PROJECTS, Layout
 from pagemirror.errors import EmptySnapshotError, IncompleteSnapshotError
 from pagemirror.operators import merge
-from pagemirror.operators.frames import broadcast_if_small, lookup_bytes, sum_or_zero
 from pagemirror.operators.gates import require_identity
 from pagemirror.operators.records import is_page_header, is_record
 from pagemirror.operators.snapshots import LandedRuns, index_pages
 from pagemirror.runs import Run
+from pagemirror.runtime.frames import broadcast_if_small, lookup_bytes, sum_or_zero
+from pagemirror.runtime.scratch import materialise
 from pagemirror.sources.landing import PageStore
-from pagemirror.sources.scratch import materialise
 from pagemirror.sources.tables import Table
 from pagemirror.sources.warehouse import Environment
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from pagemirror.operators.snapshots import LandedRuns
 from pagemirror.reports import field_quality, key_quality
-from pagemirror.sources.paths import unique_name
+from pagemirror.runtime.paths import unique_name
 from pagemirror.sources.tables import RunTable, Table
 from pagemirror.sources.warehouse import Environment, Warehouse
 

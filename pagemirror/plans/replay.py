@@ -6,14 +6,14 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pagemirror.concurrency import map_concurrently
 from pagemirror.errors import KeyGateError
 from pagemirror.operators.snapshots import LandedRuns, Snapshots
 from pagemirror.plans.base import refresh_base
 from pagemirror.plans.freshness import last_refresh
 from pagemirror.plans.raw import MergeCounts, merge_snapshot
 from pagemirror.runs import Run
-from pagemirror.sources.scratch import short_lived_scratch
+from pagemirror.runtime.concurrency import map_concurrently
+from pagemirror.runtime.scratch import short_lived_scratch
 from pagemirror.sources.tables import Table
 from pagemirror.sources.warehouse import Environment, Warehouse
 

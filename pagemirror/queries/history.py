@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagemirror.concurrency import map_concurrently
 from pagemirror.config import PROJECTS
 from pagemirror.operators.fields import base_rows
-from pagemirror.operators.frames import empty_frame
 from pagemirror.plans.history import extend_change_feed, rebuild_history
 from pagemirror.queries.inputs import read_landed
 from pagemirror.reports import history, lineage
+from pagemirror.runtime.concurrency import map_concurrently
+from pagemirror.runtime.frames import empty_frame
 from pagemirror.sources.warehouse import sandbox
 
 

@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 from pagemirror.config import PROJECTS
 from pagemirror.errors import IngestError
 from pagemirror.operators.fields import base_rows
-from pagemirror.operators.frames import empty_frame, local_frame
 from pagemirror.plans import base, raw
 from pagemirror.plans.ingest import ingest
 from pagemirror.plans.replay import RunReport, end_of_run, replay
 from pagemirror.queries.inputs import read_landed, read_table, with_exported_raw
 from pagemirror.runs import Run, of_runs
+from pagemirror.runtime.frames import empty_frame, local_frame
+from pagemirror.runtime.scratch import materialise
 from pagemirror.sources.export import Export
 from pagemirror.sources.fetch import ReplaySource
 from pagemirror.sources.landing import PageFiles
-from pagemirror.sources.scratch import materialise
 from pagemirror.sources.warehouse import Environment, Warehouse, sandbox
 
 log = logging.getLogger(__name__)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemirror.config import PROJECTS
-from pagemirror.operators.frames import empty_frame
 from pagemirror.operators.merge import label_keys, preview_merges
 from pagemirror.plans.raw import merge_snapshot
 from pagemirror.queries.inputs import read_landed, with_exported_raw
 from pagemirror.runs import is_windowed, runs_frame
+from pagemirror.runtime.frames import empty_frame
 from pagemirror.sources.export import Export
 from pagemirror.sources.warehouse import sandbox
 

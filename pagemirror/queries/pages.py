@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemirror.concurrency import map_concurrently
 from pagemirror.config import PAGE_KEY, REQUEST_KEY
 from pagemirror.operators.envelopes import check_responses, first_good_responses, open_envelopes
 from pagemirror.operators.paging import count_drift
@@ -13,6 +12,7 @@ from pagemirror.plans.archive import archive_pages
 from pagemirror.queries.inputs import read_landed, read_table
 from pagemirror.reports import source_health
 from pagemirror.runs import Run, is_windowed
+from pagemirror.runtime.concurrency import map_concurrently
 from pagemirror.sources.export import Export
 from pagemirror.sources.fetch import ReplaySource, fetch_pages
 from pagemirror.sources.warehouse import sandbox

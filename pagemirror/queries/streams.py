@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from pagemirror.config import PAGE_KEY, PROJECTS
 from pagemirror.operators.envelopes import open_envelopes
-from pagemirror.operators.frames import empty_frame
+from pagemirror.runtime.frames import empty_frame
+from pagemirror.runtime.scratch import scratch_folder
 from pagemirror.sources.export import Export
-from pagemirror.sources.scratch import scratch_folder
 from pagemirror.sources.warehouse import sandbox
 from pagemirror.streaming.arrivals import in_arrival_order
 from pagemirror.streaming.landing import LandingStream

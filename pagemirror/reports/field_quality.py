@@ -10,7 +10,7 @@ from pagemirror.config import PROJECTS, ColumnSpec, Layout
 from pagemirror.functions.cleansing import cast_or_null, fails_cast, null_placeholder, value_state
 from pagemirror.functions.json_text import is_plain_path, top_level_fields
 from pagemirror.operators import fields
-from pagemirror.operators.frames import local_frame, one_row_each, sum_or_zero
+from pagemirror.runtime.frames import local_frame, one_row_each, sum_or_zero
 
 log = logging.getLogger(__name__)
 

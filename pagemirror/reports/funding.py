@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from pagemirror.config import TEXT_FIELDS
 from pagemirror.functions.words import words
-from pagemirror.operators.frames import join_null_safe, one_row_each, sum_or_zero
 from pagemirror.operators.quantiles import percentile_rank, upper_middle_rank, values_at_ranks
 from pagemirror.operators.skew import salted_lookup
-from pagemirror.sources.scratch import materialise
+from pagemirror.runtime.frames import join_null_safe, one_row_each, sum_or_zero
+from pagemirror.runtime.scratch import materialise
 
 
 def by_department_and_year(base: DataFrame) -> DataFrame:

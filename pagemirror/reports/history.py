@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from pagemirror.config import PROJECTS, Layout
 from pagemirror.functions.json_text import top_level_types
-from pagemirror.operators.frames import one_row_each, sum_or_zero
 from pagemirror.operators.series import SnapshotSeries
 from pagemirror.operators.snapshots import LandedRuns
 from pagemirror.runs import join_runs
+from pagemirror.runtime.frames import one_row_each, sum_or_zero
 
 
 def _is_rewritten() -> Column:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pagemirror.config import PROJECTS, RECORD_KEY, Layout
 from pagemirror.functions.cleansing import is_placeholder
 from pagemirror.operators.fields import cleanse, extract_fields
-from pagemirror.operators.frames import local_frame, one_row_each
 from pagemirror.operators.gates import with_passed
 from pagemirror.operators.records import content_hash, with_key
 from pagemirror.operators.skew import salted_lookup
 from pagemirror.operators.snapshots import Snapshots
-from pagemirror.sources.scratch import materialise
+from pagemirror.runtime.frames import local_frame, one_row_each
+from pagemirror.runtime.scratch import materialise
 
 
 def gate_report(snapshots: Snapshots) -> DataFrame:

@@ -6,15 +6,15 @@ Every report takes base rows that include the typed `members` (see `Layout.only`
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagemirror.concurrency import map_concurrently
 from pagemirror.config import PROJECTS
 from pagemirror.functions.members import distinct_ids, leaders
 from pagemirror.operators.components import connected_components
-from pagemirror.operators.frames import sum_or_zero
 from pagemirror.operators.pagerank import team_pagerank
 from pagemirror.operators.skew import salted_lookup
 from pagemirror.operators.teams import partner_counts, seat_teams, team_pairs
-from pagemirror.sources.scratch import materialise
+from pagemirror.runtime.concurrency import map_concurrently
+from pagemirror.runtime.frames import sum_or_zero
+from pagemirror.runtime.scratch import materialise
 
 
 def organisation_funding(projects: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ running sums do the rest. So neither its length nor the number it overlaps adds
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagemirror.operators.frames import one_row_each
 from pagemirror.operators.skew import salted_lookup
-from pagemirror.sources.scratch import materialise
+from pagemirror.runtime.frames import one_row_each
+from pagemirror.runtime.scratch import materialise
 
 
 def _with_period(base: DataFrame) -> DataFrame:

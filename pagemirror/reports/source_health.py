@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pagemirror.config import PROJECTS, REQUEST_KEY, Layout
 from pagemirror.operators.envelopes import check_responses
 from pagemirror.operators.quantiles import percentile_rank, values_at_ranks
-from pagemirror.sources.scratch import materialise
+from pagemirror.runtime.scratch import materialise
 
 
 def fetch_reliability(responses: DataFrame, layout: Layout = PROJECTS) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagemirror.operators.frames import local_frame
+from pagemirror.runtime.frames import local_frame
 
 RUN_SCHEMA = (
     "run_id bigint, environment string, started_at timestamp_ntz, ended_at timestamp_ntz,"

@@ -1,4 +1,4 @@
-"""Small DataFrame helpers that know nothing about pages or records."""
+"""Small DataFrame helpers."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager

@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagemirror.sources.paths import StoragePath, TemporaryFolder
+from pagemirror.runtime.paths import StoragePath, TemporaryFolder
 
 _short_lived: ContextVar[ExitStack | None] = ContextVar("short_lived", default=None)
 

@@ -1 +1 @@
-"""Where data comes from and where it goes: the API, page files, tables and scratch space."""
+"""Where data comes from and where it goes: the API, page files, tables and environments."""

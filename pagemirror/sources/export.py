@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagemirror.config import PAGE_KEY, PROJECTS
 from pagemirror.runs import RUN_SCHEMA, Run, read_schedule
-from pagemirror.sources.paths import StoragePath
+from pagemirror.runtime.paths import StoragePath
 
 SCHEMAS = {
     "job_runs": RUN_SCHEMA,

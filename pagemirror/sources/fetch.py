@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pagemirror.config import PAGE_KEY, PROJECTS, Layout
 from pagemirror.operators.envelopes import check_responses
-from pagemirror.sources.scratch import materialise
+from pagemirror.runtime.scratch import materialise
 
 # A page gets two retries, five seconds apart, and four pages are requested at a time.
 MAX_TRIES = 3
@@ -50,6 +50,7 @@ def fetch_pages(
     )
     outcome = F.col("outcome")
     error = F.when(outcome.isNull(), "network").otherwise(outcome["fetch_error"])
+    # Bodies compress so well that Spark could take them for small enough to broadcast.
     return pages.join(outcomes.hint("merge"), PAGE_KEY, "left").select(
         *pages.columns,
         error.isNull().alias("fetched"),

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagemirror.config import PAGE_KEY
-from pagemirror.operators.frames import task_count
-from pagemirror.sources.paths import StoragePath, unique_name
-from pagemirror.sources.scratch import materialise
+from pagemirror.runtime.frames import task_count
+from pagemirror.runtime.paths import StoragePath, unique_name
+from pagemirror.runtime.scratch import materialise
 from pagemirror.sources.tables import RunTable
 
 PAGE_SCHEMA = "run_id bigint, listing_id bigint, page_nr int, body string"

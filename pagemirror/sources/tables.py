@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagemirror.operators.frames import empty_frame, latest_per_key, quoted
-from pagemirror.sources.paths import StoragePath, TemporaryFolder, unique_name
+from pagemirror.runtime.frames import empty_frame, latest_per_key, quoted
+from pagemirror.runtime.paths import StoragePath, TemporaryFolder, unique_name
 
 
 class Table:

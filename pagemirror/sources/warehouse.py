@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from pagemirror.config import PROJECTS, Layout
+from pagemirror.runtime.paths import StoragePath, unique_name
+from pagemirror.runtime.scratch import scratch_folder
 from pagemirror.sources.landing import LandingFolder
-from pagemirror.sources.paths import StoragePath, unique_name
-from pagemirror.sources.scratch import scratch_folder
 from pagemirror.sources.tables import RunTable, Table
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from pagemirror.sources.scratch import scratch_folder
+from pagemirror.runtime.scratch import scratch_folder
 
 
 def in_arrival_order(rows: DataFrame, order: Sequence[str], n_batches: int) -> DataFrame:

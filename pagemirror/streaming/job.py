@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagemirror.config import PROJECTS, Layout
 from pagemirror.operators.records import is_record
-from pagemirror.sources.paths import StoragePath
-from pagemirror.sources.scratch import short_lived_scratch
+from pagemirror.runtime.paths import StoragePath
+from pagemirror.runtime.scratch import short_lived_scratch
 
 SET_ASIDE_SCHEMA = (
     "run_id bigint, listing_id bigint, page_nr int, record_nr int, reason string, record string"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagemirror.config import REQUEST_KEY
 from pagemirror.operators.envelopes import check_responses, first_good_responses
-from pagemirror.operators.frames import cached
+from pagemirror.runtime.frames import cached
 from pagemirror.sources.tables import RunTable
 from pagemirror.sources.warehouse import Environment
 from pagemirror.streaming.job import StreamJob

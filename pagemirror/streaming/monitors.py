@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from pagemirror.config import LISTING_KEY, PAGE_KEY, PROJECTS, REQUEST_KEY, Layout
 from pagemirror.operators import paging
 from pagemirror.operators.envelopes import check_responses, open_envelopes
-from pagemirror.operators.frames import MAX_BROADCAST_BYTES, lookup_bytes
 from pagemirror.operators.records import key_pages
 from pagemirror.runs import runs_frame
+from pagemirror.runtime.frames import MAX_BROADCAST_BYTES, lookup_bytes
+from pagemirror.runtime.paths import StoragePath
 from pagemirror.sources.export import Export
-from pagemirror.sources.paths import StoragePath
 from pagemirror.sources.tables import RunTable, UpsertTable
 from pagemirror.streaming.job import StreamJob
 

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from pagemirror.config import PAGE_KEY, PROJECTS, RECORD_KEY, Layout
 from pagemirror.operators.fields import cast_fields, cleanse
-from pagemirror.operators.frames import cached, latest_per_key
 from pagemirror.operators.records import key_pages
 from pagemirror.runs import join_runs, of_runs, runs_frame
+from pagemirror.runtime.frames import cached, latest_per_key
+from pagemirror.runtime.paths import StoragePath
 from pagemirror.sources.export import Export
-from pagemirror.sources.paths import StoragePath
 from pagemirror.sources.tables import RunTable, UpsertTable
 from pagemirror.streaming.job import SET_ASIDE_SCHEMA, StreamJob, unusable_rows
 

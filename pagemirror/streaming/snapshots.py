@@ -4,11 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from pagemirror.concurrency import map_concurrently
-from pagemirror.operators.frames import empty_frame
 from pagemirror.operators.snapshots import Snapshots, index_pages
 from pagemirror.plans.raw import RUN_PROPERTY, merge_snapshot
 from pagemirror.runs import Run
+from pagemirror.runtime.concurrency import map_concurrently
+from pagemirror.runtime.frames import empty_frame
 from pagemirror.sources.export import Export
 from pagemirror.sources.landing import PAGE_SCHEMA
 from pagemirror.sources.tables import RunTable, Table

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemirror.config import PROJECTS
-from pagemirror.operators.frames import local_frame
 from pagemirror.operators.records import content_hash, with_key
 from pagemirror.operators.snapshots import LandedRuns
 from pagemirror.runs import Run
+from pagemirror.runtime.frames import local_frame
 from pagemirror.sources.export import SCHEMAS
 
 START = datetime(2030, 1, 7, 2, 0)

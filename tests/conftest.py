@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from pagemirror.runtime.paths import StoragePath
 from pagemirror.session import local_session
-from pagemirror.sources.paths import StoragePath
 from pagemirror.sources.warehouse import sandbox
 from tests.awkward import write_awkward_export
 

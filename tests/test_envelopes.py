@@ -4,7 +4,7 @@ from random import Random
 
 from pagemirror import Envelope, Layout
 from pagemirror.operators.envelopes import check_responses, open_envelopes
-from pagemirror.operators.frames import local_frame
+from pagemirror.runtime.frames import local_frame
 from tests import brute_force
 from tests.builders import leader, page, record, response, rows_of, table
 

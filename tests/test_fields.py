@@ -8,8 +8,8 @@ from pagemirror.functions.cleansing import cast_or_null, null_placeholder
 from pagemirror.functions.json_text import top_level_types
 from pagemirror.functions.words import words
 from pagemirror.operators.fields import base_rows, cleanse, extract_fields
-from pagemirror.operators.frames import local_frame
 from pagemirror.reports import field_quality
+from pagemirror.runtime.frames import local_frame
 from tests.builders import compact, evaluate, raw_rows, record, rows_of, table
 
 

@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagemirror.errors import KeyGateError
-from pagemirror.operators import frames
-from pagemirror.operators.frames import local_frame
 from pagemirror.operators.gates import key_counts, require_filled, require_identity, require_key
 from pagemirror.plans.raw import MergeCounts, merge_snapshot, plan_merge
+from pagemirror.runtime import frames
+from pagemirror.runtime.frames import local_frame
 from tests.builders import leader, raw_rows, record, rows_of
 
 BEFORE = [record("same"), record("edited", title="old"), record("gone"), record("moved", leader(1))]

@@ -7,11 +7,11 @@ from random import Random
 import pytest
 
 from pagemirror.operators.components import connected_components
-from pagemirror.operators.frames import local_frame
 from pagemirror.operators.pagerank import team_pagerank
 from pagemirror.operators.teams import partner_counts, seat_teams, team_pairs
 from pagemirror.queries import network
 from pagemirror.queries.sql import expected_sql
+from pagemirror.runtime.frames import local_frame
 from tests import brute_force
 from tests.builders import rows_of, write_export
 from tests.comparing import sql_rows

@@ -1,17 +1,21 @@
 """The job and its stages: what they write, and what they leave alone when they fail."""
 
+import json
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta, timezone
+from decimal import Decimal
 
 import pytest
 from pyspark import TaskContext
 
+from pagemirror import ColumnSpec, Envelope, Layout
 from pagemirror.errors import EmptySnapshotError, FetchError, IncompleteSnapshotError, KeyGateError
 from pagemirror.operators.fields import base_rows
-from pagemirror.operators.frames import local_frame
 from pagemirror.plans.base import BaseRefresh, patch_base, rebuild_base, refresh_base
 from pagemirror.plans.freshness import FRESHNESS_PROPERTY, last_refresh
 from pagemirror.plans.ingest import ingest
 from pagemirror.plans.raw import MergeCounts, merge_snapshot, plan_merge, refresh_raw
+from pagemirror.runtime.frames import local_frame
 from pagemirror.sources.fetch import ReplaySource
 from tests.builders import (
     START,
@@ -164,3 +168,21 @@ def test_tasks_that_are_lost_halfway_change_neither_rows_nor_counts(spark, loade
     assert rows_of(loaded.table("raw").read()) == rows_of(steady)
     assert rebuild_base(loaded.table("base"), flaky) == BaseRefresh(30, {"award_amount": 30})
     assert rows_of(loaded.table("base").read()) == rows_of(base_rows(steady))
+
+
+def test_the_whole_job_runs_on_another_layout(spark, warehouse):
+    books = Layout(
+        table="books",
+        envelope=Envelope(records="items", meta="paging", page_count="total"),
+        text_column="book",
+        key_column="book_key",
+        id_field="isbn",
+        fields=(
+            ColumnSpec("$.price.net", "price", "decimal(9, 2)"),
+            ColumnSpec("$.authors", "authors", "array<struct<name: string>>"),
+        ),
+    )
+    shop = replace(warehouse, layout=books).environment("shop")
+    item = {"isbn": "1", "price": {"net": 9.5}, "authors": [{"name": "A"}]}
+    run_job(shop, 1, {1: json.dumps({"items": [item], "paging": {"total": 1}})})
+    assert rows_of(shop.table("base").read()) == [("1", "1", Decimal("9.50"), [("A",)])]

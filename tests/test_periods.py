@@ -7,8 +7,8 @@ from typing import NamedTuple
 
 import pytest
 
-from pagemirror.operators.frames import local_frame
 from pagemirror.reports.periods import active_by_month, overlapping_grants
+from pagemirror.runtime.frames import local_frame
 from tests.comparing import assert_same_rows
 
 SCHEMA = (

@@ -7,8 +7,8 @@ from hypothesis import strategies as st
 
 from pagemirror import ColumnSpec, Envelope, Layout
 from pagemirror.operators.fields import base_rows
-from pagemirror.operators.frames import local_frame
 from pagemirror.operators.records import explode_members, key_pages, split_records
+from pagemirror.runtime.frames import local_frame
 from tests import brute_force
 from tests.builders import leader, md5, member, page, raw_rows, record, rows_of
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from pagemirror import PROJECTS
 from pagemirror.operators.fields import base_rows
-from pagemirror.operators.frames import local_frame
 from pagemirror.operators.quantiles import percentile_rank, upper_middle_rank, values_at_ranks
 from pagemirror.operators.records import key_pages
 from pagemirror.operators.skew import salted_lookup
 from pagemirror.reports import funding
 from pagemirror.runs import of_runs
+from pagemirror.runtime.frames import local_frame
 from pagemirror.sources.export import Export
 from tests.builders import rows_of, run
 

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from pagemirror.operators import paging
-from pagemirror.operators.frames import local_frame
+from pagemirror.runtime.frames import local_frame
 from tests.builders import landed_page, landed_runs, one_page_runs, page, record, rows_of, run
 
 WINDOW_SCHEMA = "run_id bigint, listing_id bigint, page_count int, last_n int"

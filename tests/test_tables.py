@@ -5,11 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from pagemirror.concurrency import map_concurrently
-from pagemirror.operators.frames import local_frame
+from pagemirror.runtime.concurrency import map_concurrently
+from pagemirror.runtime.frames import local_frame
+from pagemirror.runtime.paths import StoragePath
+from pagemirror.runtime.scratch import materialise, scratch_folder, short_lived_scratch
 from pagemirror.sources.landing import PageFiles
-from pagemirror.sources.paths import StoragePath
-from pagemirror.sources.scratch import materialise, scratch_folder, short_lived_scratch
 from pagemirror.sources.tables import RunTable, UpsertTable
 from pagemirror.sources.warehouse import sandbox
 from tests.builders import landed_page, rows_of, table
