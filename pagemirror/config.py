@@ -32,11 +32,12 @@ class ColumnSpec:
 
 @dataclass(frozen=True)
 class Envelope:
-    """Field names of a page: `{<records>: [...], <meta>: {<page_count>: 12}}`."""
+    """A page's fields: `{<records>: [...], <meta>: {<page_count>: 12, <record_count>: 117}}`."""
 
     records: str
     meta: str = "meta"
     page_count: str = "pages"
+    record_count: str = "count"
 
 
 @dataclass(frozen=True)

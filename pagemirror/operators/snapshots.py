@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagemirror.config import PAGE_KEY, PROJECTS, RECORD_KEY, ColumnSpec, Layout
+from pagemirror.config import LISTING_KEY, PAGE_KEY, PROJECTS, RECORD_KEY, ColumnSpec, Layout
 from pagemirror.operators import paging
 from pagemirror.operators.envelopes import open_envelopes
 from pagemirror.operators.fields import cleanse_and_cast
@@ -86,6 +86,11 @@ class Snapshots:
     def of(self, *runs: Run) -> DataFrame:
         return of_runs(self.records, runs)
 
+    def whole_listings(self) -> DataFrame:
+        """The runs and listings whose expected pages are all there and valid."""
+        progress = paging.listing_progress(self._pages)
+        return progress.where(paging.is_whole_listing()).select(LISTING_KEY)
+
     def coverage(self) -> DataFrame:
         """Whether the runs have all their pages (see `run_coverage`); no record is looked at."""
         return paging.run_coverage(self._pages, self._runs, self.listings)

@@ -8,7 +8,7 @@ from pagemirror.functions.cleansing import fails_cast
 from pagemirror.operators.fields import cast_fields, cleanse, extract_fields, text_rows, typed
 from pagemirror.operators.records import content_hash
 from pagemirror.plans.rejects import store_cast_rejects
-from pagemirror.queries.inputs import read_table
+from pagemirror.queries.inputs import read_base, read_table
 from pagemirror.reports import field_quality
 from pagemirror.sources.export import Export
 from pagemirror.sources.warehouse import sandbox
@@ -50,6 +50,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_quality.column_profile(read_table(spark, data_dir, "raw_projects"))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rarer spellings of departments and sub-departments, each with the usual one."""
+    columns = ["department", "sub_department"]
+    return field_quality.spelling_variants(read_base(spark, data_dir, *columns), columns)
+
+
 def spec_driven_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract, cleanse and type whatever fields the `column_specs` table names."""
     export = Export(spark, data_dir)

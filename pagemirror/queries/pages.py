@@ -96,6 +96,17 @@ def page_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_drift(page_headers(read_table(spark, data_dir, "landed_pages")))
 
 
+def skipped_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings that landed every page but fewer records than they announced."""
+    return source_health.skipped_records(read_landed(spark, data_dir))
+
+
+def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late pages land, per run and host."""
+    export = Export(spark, data_dir)
+    return source_health.landing_delays(export.runs(), export.scan("landed_pages"))
+
+
 def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures, retries and response times per run and host."""
     return source_health.fetch_reliability(read_table(spark, data_dir, "api_responses"))

@@ -11,6 +11,7 @@ from pagemirror.functions.cleansing import cast_or_null, fails_cast, null_placeh
 from pagemirror.functions.json_text import is_plain_path, top_level_fields
 from pagemirror.operators import fields
 from pagemirror.runtime.frames import local_frame, one_row_each, sum_or_zero
+from pagemirror.runtime.scratch import materialise
 
 log = logging.getLogger(__name__)
 
@@ -90,6 +91,27 @@ def column_profile(raw: DataFrame, layout: Layout = PROJECTS) -> DataFrame:
     return names.join(profile, "column_name", "left").fillna(0, [*classes, "n_distinct"])
 
 
+def spelling_variants(base: DataFrame, columns: list[str]) -> DataFrame:
+    """The values that differ from a commoner one only in case, accents or outer spaces.
+
+    Reports compare text exactly, so each `variant` takes rows away from its `usual_value`'s group.
+    """
+    folded = F.collate(F.trim("variant"), "UNICODE_CI_AI").alias("folded")
+    spellings = materialise(
+        base.unpivot([], columns, "column_name", "variant")
+        .dropna()
+        .groupBy("column_name", "variant")
+        .agg(F.count("*").alias("n_rows"))
+    ).select("*", folded)
+    word, popularity = ["column_name", "folded"], F.struct(-F.col("n_rows"), "variant")
+    usual = spellings.groupBy(word).agg(F.min_by("variant", popularity).alias("usual_value"))
+    return (
+        spellings.join(usual, word)
+        .where(F.col("variant") != F.col("usual_value"))
+        .select("column_name", "variant", "n_rows", "usual_value")
+    )
+
+
 def usable_specs(spec_table: DataFrame) -> list[ColumnSpec]:
     """The table's specs that have a plain path and a supported type; the others are logged."""
     rows = spec_table.select("json_path", "alias", "dtype").take(MAX_SPECS + 1)

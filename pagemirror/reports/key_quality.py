@@ -12,6 +12,7 @@ from pagemirror.operators.gates import with_passed
 from pagemirror.operators.records import content_hash, with_key
 from pagemirror.operators.skew import salted_lookup
 from pagemirror.operators.snapshots import Snapshots
+from pagemirror.runs import join_runs
 from pagemirror.runtime.frames import local_frame, one_row_each
 from pagemirror.runtime.scratch import materialise
 
@@ -59,7 +60,8 @@ def offending_records(snapshots: Snapshots) -> DataFrame:
         .select(*RECORD_KEY, layout.key_column, reason.alias("reason"), "n_copies")
         .fillna(1, "n_copies")
     )
-    texts = snapshots.index.select(*RECORD_KEY, layout.text_column)
+    failing_runs = offenders.select("run_id").distinct()
+    texts = join_runs(snapshots.index, failing_runs).select(*RECORD_KEY, layout.text_column)
     return texts.join(offenders, RECORD_KEY).select(*offenders.columns, layout.text_column)
 
 

@@ -1,11 +1,14 @@
-"""How well the API is answering."""
+"""How well the API is answering, and whether what it sends arrives whole and on time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagemirror.config import PROJECTS, REQUEST_KEY, Layout
+from pagemirror.config import LISTING_KEY, PROJECTS, REQUEST_KEY, ColumnSpec, Layout
 from pagemirror.operators.envelopes import check_responses
+from pagemirror.operators.fields import cast_fields, extract_fields
 from pagemirror.operators.quantiles import percentile_rank, values_at_ranks
+from pagemirror.operators.snapshots import LandedRuns
+from pagemirror.runs import Run, is_windowed, join_runs, of_runs, runs_frame
 from pagemirror.runtime.scratch import materialise
 
 
@@ -30,3 +33,49 @@ def fetch_reliability(responses: DataFrame, layout: Layout = PROJECTS) -> DataFr
     )
     percentiles = {"p50_ms": percentile_rank(50), "p95_ms": percentile_rank(95)}
     return counts.join(values_at_ranks(requests, group, "elapsed_ms", percentiles), group, "left")
+
+
+def landing_delays(runs: list[Run], pages: DataFrame) -> DataFrame:
+    """Per run and host: how long after the run's start its pages landed, and how many were late.
+
+    It tells how long a merge has to wait for a run to be complete. No body is read.
+    """
+    run_order = Window.partitionBy("environment").orderBy("started_at", "run_id")
+    next_start = F.lead("started_at").over(run_order)
+    schedule = runs_frame(pages.sparkSession, runs).withColumn("next_started_at", next_start)
+    group, landed_at = ["run_id", "host"], F.col("landed_at")
+    delay = F.timestamp_diff("SECOND", "started_at", landed_at).try_cast("int")
+    timed = join_runs(pages, schedule).withColumn("delay", delay)
+    counts = timed.groupBy(group).agg(
+        F.count("*").alias("n_pages"),
+        F.count_if(landed_at > F.col("ended_at")).alias("n_after_end"),
+        F.count_if(landed_at > F.col("next_started_at")).alias("n_after_next_start"),
+        F.max(landed_at).alias("last_landed_at"),
+    )
+    percentiles = {"p50_seconds": percentile_rank(50), "p99_seconds": percentile_rank(99)}
+    return counts.join(values_at_ranks(timed, group, "delay", percentiles), group, "left")
+
+
+def skipped_records(landed: LandedRuns) -> DataFrame:
+    """The listings that have all their pages, yet fewer distinct keys than page 1 announced.
+
+    When records shift between pages during a run, some are never seen. No gate notices that unless
+    others repeat, and a merge would delete them. Runs over only the last pages are left out.
+    """
+    layout, full_runs = landed.layout, landed.where(lambda run: not is_windowed(run.last_n))
+    snapshots = full_runs.snapshots()
+    path = f"$.{layout.envelope.meta}.{layout.envelope.record_count}"
+    specs = [ColumnSpec(path, "stated_count", "int")]
+    first_pages = of_runs(landed.pages, full_runs.runs).where(F.col("page_nr") == 1)
+    stated = cast_fields(extract_fields(first_pages, "body", specs), specs)
+    found = snapshots.records.groupBy(LISTING_KEY).agg(
+        F.count("*").alias("n_records"), F.count_distinct(layout.key_column).alias("n_keys")
+    )
+    return (
+        snapshots.whole_listings()
+        .join(stated.select(*LISTING_KEY, "stated_count"), LISTING_KEY)
+        .join(found, LISTING_KEY, "left")
+        .fillna(0, ["n_records", "n_keys"])
+        .withColumn("n_skipped", F.col("stated_count") - F.col("n_keys"))
+        .where(F.col("n_skipped") > 0)
+    )

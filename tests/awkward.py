@@ -157,6 +157,7 @@ class _Source:
                     *own[start : start + RECORDS_PER_PAGE],
                     pages=len(starts) + (page_nr == 3),
                     indent=rng.choice([None, 1]),
+                    count=len(own) + (listing_id == 2),
                 )
             bodies[listing_id, 50] = rng.choice([stray, *BAD_BODIES[:2]])
         if fault == "corrupt":

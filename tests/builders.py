@@ -53,8 +53,8 @@ def record(project_id: object, *members: dict, **fields: object) -> dict:
     return {"project_id": project_id, **fields, **listed}
 
 
-def page(*records: object, pages: object = 1, indent: int | None = None) -> str:
-    return json.dumps({"meta": {"pages": pages}, "projects": list(records)}, indent=indent)
+def page(*records: object, pages: object = 1, indent: int | None = None, **meta: object) -> str:
+    return json.dumps({"meta": {"pages": pages, **meta}, "projects": list(records)}, indent=indent)
 
 
 def run(run_id: int, environment: str = "prod", last_n: int | None = None) -> Run:

@@ -104,6 +104,16 @@ def test_cast_failures_leave_out_placeholders_and_warn_once_per_column(spark, ca
     assert caplog.messages == ["award_amount: 2 values are no valid int and become null"]
 
 
+def test_spelling_variants_point_to_the_commonest_spelling_in_their_column(spark):
+    usual, decomposed = "Co\xf6p", "Coo\u0308p"
+    names = [usual] * 3 + [decomposed] * 2 + [" coop ", "Co-op", None]
+    rows = local_frame(spark, [(name, "COOP") for name in names], "a string, b string")
+    assert rows_of(field_quality.spelling_variants(rows, ["a", "b"])) == [
+        ("a", " coop ", 1, usual),
+        ("a", decomposed, 2, usual),
+    ]
+
+
 def test_unusable_specs_are_reported_and_skipped(spark, caplog):
     specs = [
         {"alias": "fine", "json_path": "$.a[0].b", "dtype": "date"},

@@ -1,4 +1,7 @@
-"""The job and its stages: what they write, and what they leave alone when they fail."""
+"""The job and its stages: what they write, and what they leave alone when they fail.
+
+All pages, damaged or not, are made up for the tests.
+"""
 
 import json
 from dataclasses import replace

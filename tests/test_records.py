@@ -1,4 +1,4 @@
-"""Splitting pages into records, and keying them."""
+"""Splitting pages into records, and keying them. The broken ones are made up for the tests."""
 
 import json
 

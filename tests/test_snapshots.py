@@ -1,4 +1,4 @@
-"""Expected pages and run verdicts."""
+"""Expected pages and run verdicts. The damaged pages are made up for the tests."""
 
 from pyspark.sql import functions as F
 

@@ -1,4 +1,7 @@
-"""Streams give the same tables however their input is cut into batches, and whenever they stop."""
+"""Streams give the same tables however their input is cut into batches, and whenever they stop.
+
+All pages and crashes are made up for the tests.
+"""
 
 from datetime import timedelta
 from pathlib import Path
