@@ -8,10 +8,17 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _FRAME_END = "pagemirror frame end"
+_FLAW = "flaw"
+_PARSER_OPTIONS = {
+    "columnNameOfCorruptRecord": _FLAW,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    # By default a string of over 20 million characters would count as broken JSON.
+    "maxStringLen": str(2**31 - 1),
+}
 
 _PATH_STEP = re.compile(r"\.([A-Za-z0-9_]+)|\[([0-9]+)\]")
 _PATH = re.compile(rf"\$(?:{_PATH_STEP.pattern})+")
@@ -26,17 +33,21 @@ def parse_strict(text: Column, dtype: DataType) -> Column:
     """`text` read as `dtype`, or null unless it is exactly one standard JSON value.
 
     The text is parsed inside a frame, whose end the parser reaches only if nothing follows the
-    value. A struct field of the wrong JSON type becomes null without harming its neighbours.
+    value. A struct field of the wrong JSON type becomes null without harming its neighbours. The
+    parser steps over some syntax errors in the same way, so a text in which it has stepped over
+    anything is read again by one that never does.
     """
-    framed = F.concat(F.lit('{"value":['), text, F.lit(f'],"{_FRAME_END}":[]}}'))
-    frame = F.from_json(framed, MapType(StringType(), ArrayType(dtype)), _STANDARD_JSON)
-    return F.transform(F.array(frame), _framed_value)[0]
+    framed = F.concat(F.lit('{"frame":{"value":['), text, F.lit(f'],"{_FRAME_END}":[]}}}}'))
+    frame = MapType(StringType(), ArrayType(dtype))
+    schema = StructType().add("frame", frame).add(_FLAW, StringType())
 
+    def value_of(parsed: Column) -> Column:
+        values = parsed["frame"]["value"]
+        is_whole = F.map_keys(parsed["frame"]) == F.lit(["value", _FRAME_END])
+        is_sound = parsed[_FLAW].isNull() | F.try_parse_json(framed).isNotNull()
+        return F.when(is_whole & (F.size(values) == 1) & is_sound, values[0])
 
-def _framed_value(frame: Column) -> Column:
-    values = frame["value"]
-    is_whole = F.map_keys(frame) == F.lit(["value", _FRAME_END])
-    return F.when(is_whole & (F.size(values) == 1), values[0])
+    return F.transform(F.array(F.from_json(framed, schema, _PARSER_OPTIONS)), value_of)[0]
 
 
 def parse_list(text: Column, dtype: DataType) -> Column:

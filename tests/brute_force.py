@@ -29,6 +29,9 @@ def integer(value: object, bits: int) -> int | None:
 
 
 def as_text(value: object) -> str | None:
+    """A string's content or any other value's compact JSON; large floats as Java spells them."""
+    if isinstance(value, float) and abs(value) >= 1e7:
+        return np.format_float_scientific(value, trim="0", exp_digits=1).replace("e+", "E")
     return value if value is None or isinstance(value, str) else compact(value)
 
 

@@ -4,6 +4,7 @@ import hashlib
 import json
 from datetime import datetime, timedelta
 from pathlib import Path
+from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -57,6 +58,18 @@ def page(*records: object, pages: object = 1, indent: int | None = None, **meta:
     return json.dumps({"meta": {"pages": pages, **meta}, "projects": list(records)}, indent=indent)
 
 
+def randomly_damaged(text: str, n_tries: int) -> set[str]:
+    """Versions of a JSON text with a few characters added, replaced or dropped."""
+    rng, versions = Random(0), set()
+    for _ in range(n_tries):
+        version = text
+        for _ in range(rng.randint(1, 2)):
+            at, added = rng.randrange(len(version) + 1), rng.choice([*'{}[]",:\\ 0.e-', ""])
+            version = version[:at] + added + version[at + rng.randrange(3) :]
+        versions.add(version)
+    return versions
+
+
 def run(run_id: int, environment: str = "prod", last_n: int | None = None) -> Run:
     """A run of one hour that starts `run_id` weeks after `START`."""
     started_at = START + timedelta(weeks=run_id)

@@ -1,12 +1,10 @@
 """Page validation. The damaged bodies are made up for the tests."""
 
-from random import Random
-
 from pagemirror import Envelope, Layout
 from pagemirror.operators.envelopes import check_responses, open_envelopes
 from pagemirror.runtime.frames import local_frame
 from tests import brute_force
-from tests.builders import leader, page, record, response, rows_of, table
+from tests.builders import leader, page, randomly_damaged, record, response, rows_of, table
 
 GOOD = page(record("1"), pages=2)
 SHAPE_ERRORS = {
@@ -52,15 +50,8 @@ def test_the_first_wrong_field_is_named(spark):
 
 
 def test_randomly_damaged_pages_are_assessed_as_by_a_strict_parser(spark):
-    rng = Random(0)
     whole = '{"x": [1], "projects": [{"a": [true, "b"]}, null], "meta": {"pages": 12, "y": {}}}'
-    bodies = set()
-    for _ in range(5000):
-        body = whole
-        for _ in range(rng.randint(1, 2)):
-            at = rng.randrange(len(body) + 1)
-            body = body[:at] + rng.choice([*'{}[]",:\\ 0.e-', ""]) + body[at + rng.randrange(3) :]
-        bodies.add(body)
+    bodies = randomly_damaged(whole, 5000)
     assert shape_errors(spark, bodies) == {body: brute_force.shape_error(body) for body in bodies}
 
 

@@ -1,15 +1,18 @@
 """Extracting, cleansing and typing."""
 
+import json
 from datetime import date
 from functools import partial
+from random import Random
 
 from pagemirror import PROJECTS, ColumnSpec
 from pagemirror.functions.cleansing import cast_or_null, null_placeholder
-from pagemirror.functions.json_text import top_level_types
+from pagemirror.functions.json_text import top_level_fields, top_level_types
 from pagemirror.functions.words import words
 from pagemirror.operators.fields import base_rows, cleanse, extract_fields
 from pagemirror.reports import field_quality
 from pagemirror.runtime.frames import local_frame
+from tests.brute_force import as_text
 from tests.builders import compact, evaluate, raw_rows, record, rows_of, table
 
 
@@ -134,11 +137,42 @@ def test_json_types_follow_the_spelling(spark):
     assert evaluate(spark, top_level_types, [text]) == [dict(zip(['a"', *"bcdefgh"], kinds))]
 
 
+def test_random_records_are_read_as_by_a_strict_parser(spark):
+    rng = Random(0)
+
+    def word() -> str:
+        return "".join(rng.choices('a1":\\ {[,\né', k=rng.randrange(4)))
+
+    def value(depth: int) -> object:
+        if depth and rng.random() < 0.4:
+            items = [value(depth - 1) for _ in range(rng.randrange(3))]
+            return rng.choice([items, {word(): item for item in items}])
+        return rng.choice([word(), word(), None, True, -7, 10**25, 12.5])
+
+    records = [{word(): value(3) for _ in range(4)} for _ in range(1000)]
+    texts = [json.dumps(fields, indent=rng.choice([None, 1])) for fields in records]
+    kinds = {str: "string", int: "integer", float: "number", bool: "boolean"}
+    kinds |= {list: "array", dict: "object", type(None): "null"}
+    assert evaluate(spark, top_level_types, texts) == [
+        {name: kinds[type(field)] for name, field in fields.items()} for fields in records
+    ]
+    assert evaluate(spark, top_level_fields, texts) == [
+        {name: as_text(field) for name, field in fields.items()} for fields in records
+    ]
+
+
 def test_very_long_texts_are_read_whole(spark):
     text = compact({"long": 'a "quoted" word\n' * 200_000, "last": None})
     assert evaluate(spark, top_level_types, [text]) == [{"long": "string", "last": "null"}]
 
 
+def test_a_string_beyond_the_parsers_default_limit_is_kept(spark):
+    lengths = spark.range(21_000_000, 21_000_001)
+    huge = lengths.selectExpr("to_json(named_struct('a', repeat('x', int(id)))) AS doc")
+    found = extract_fields(huge, "doc", [ColumnSpec("$.a", "a")])
+    assert found.selectExpr("length(a)").first()[0] == 21_000_000
+
+
 def test_words_are_runs_of_letters(spark):
     assert evaluate(spark, words, ["Één e-mail, 2x МИР_e", " 12 ", None]) == [
         ["één", "e", "mail", "x", "мир", "e"],

@@ -7,10 +7,10 @@ from hypothesis import strategies as st
 
 from pagemirror import ColumnSpec, Envelope, Layout
 from pagemirror.operators.fields import base_rows
-from pagemirror.operators.records import explode_members, key_pages, split_records
+from pagemirror.operators.records import explode_members, key_pages, split_records, with_key
 from pagemirror.runtime.frames import local_frame
 from tests import brute_force
-from tests.builders import leader, md5, member, page, raw_rows, record, rows_of
+from tests.builders import leader, md5, member, page, randomly_damaged, raw_rows, record, rows_of
 
 
 def pages_of(spark, *bodies):
@@ -58,6 +58,18 @@ def test_keys(spark):
     assert keys_of(spark, *records) == list(keys)
 
 
+def test_randomly_damaged_records_are_keyed_as_by_a_strict_parser(spark):
+    whole = record("a", leader(12, [3]), None, leader("4", 5), funding_scheme_id=77)
+    texts = randomly_damaged(json.dumps(whole), 10_000)
+
+    def expected_key(text: str) -> str:
+        parsed = brute_force.strict_loads(text)
+        return brute_force.raw_row(parsed if isinstance(parsed, dict) else {})["project_key"]
+
+    keyed = with_key(local_frame(spark, zip(texts), "project string"))
+    assert dict(rows_of(keyed, "project", "project_key")) == {t: expected_key(t) for t in texts}
+
+
 ids = st.none() | st.integers(-2, 11) | st.sampled_from(["3", 2**63, 1.5, True, [1], {"role": "x"}])
 roles = st.sampled_from(["Project leader", "Project leader", "Advisor", None, 1])
 member_lists = st.lists(st.none() | st.builds(member, ids, ids, roles), max_size=5)
