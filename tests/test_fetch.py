@@ -9,9 +9,11 @@ from urllib.error import HTTPError, URLError
 import pytest
 from pyspark.sql import functions as F
 
+from pagemirror.errors import FetchError
+from pagemirror.plans.ingest import ingest
 from pagemirror.sources import fetch
 from pagemirror.sources.fetch import HttpSource, ReplaySource, fetch_pages, http_get
-from tests.builders import page, response, rows_of, table
+from tests.builders import listing, page, record, response, rows_of, table
 
 GOOD = page(pages=4)
 OUTCOME = ("page_nr", "fetched", "tries", "fetch_error", "body")
@@ -39,6 +41,10 @@ def scripted_api(log_folder: Path, answers: dict[int, list[tuple]]):
     return get
 
 
+def requests_per_page(log_folder: Path) -> dict[int, int]:
+    return {int(log.name): len(log.read_text().splitlines()) for log in log_folder.iterdir()}
+
+
 def test_replay_stops_at_the_first_success_or_the_third_try(spark):
     log = [
         response(1, 1, GOOD),
@@ -77,8 +83,23 @@ def test_live_fetches_retry_only_failed_pages_after_a_pause_and_are_never_repeat
             (2, True, 3, None, GOOD),
             (3, False, 3, "http", None),
         ]
-    n_requests = {int(log.name): len(log.read_text().splitlines()) for log in tmp_path.iterdir()}
-    assert n_requests == {1: 1, 2: 3, 3: 3}
+    assert requests_per_page(tmp_path) == {1: 1, 2: 3, 3: 3}
+
+
+def test_a_resumed_live_run_asks_only_for_the_count_and_the_missing_page(
+    spark, prod, tmp_path_factory
+):
+    good = {nr: (200, page(record(nr), pages=3)) for nr in (1, 2, 3)}
+    answers = {1: [good[1]] * 3, 2: [good[2]], 3: [(503, None)] * 3 + [good[3]]}
+    log_folder = tmp_path_factory.mktemp("requests")
+    source = HttpSource(retry_pause_seconds=0, get=scripted_api(log_folder, answers))
+    listings = table(spark, "listings", [listing(1)])
+
+    with pytest.raises(FetchError):
+        ingest(prod, 1, listings, source)
+    assert requests_per_page(log_folder) == {1: 2, 2: 1, 3: 3}
+    assert ingest(prod, 1, listings, source).base.n_rows == 3
+    assert requests_per_page(log_folder) == {1: 3, 2: 1, 3: 4}
 
 
 def test_no_more_requests_are_open_than_allowed(spark, tmp_path):
