@@ -1,30 +1,22 @@
 """Connected components by randomised contraction.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
-Each pass merges every node into the neighbour with the lowest hash. That removes a constant share
-of the nodes whatever the graph's shape, so even a long chain needs only logarithmically many.
+The method is that of Łącki, Mirrokni and Włodarczyk, "Connected components at scale via local
+contractions" (2018). Each pass merges every node into the one with the lowest hash within two
+links of it. A star collapses at once, and even a long chain loses two thirds of its nodes.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagemirror.operators.skew import salted_lookup
+from pagemirror.operators.skew import sized_lookup
+from pagemirror.runtime.frames import measured_bytes
 from pagemirror.runtime.scratch import materialise
 
-# Once contraction has left no more links than this, a few megabytes, further passes would cost
-# more to schedule than one task needs to finish them.
-MAX_REMAINING_LINKS = 100_000
 
-
-def connected_components(
-    links: DataFrame, max_remaining_links: int = MAX_REMAINING_LINKS
-) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Give every `node` of the undirected links (`a`, `b`) a `component`: one of its nodes.
 
     Hubs are safe: neighbours are reduced before each shuffle and all lookups are salted. Every
@@ -35,54 +27,39 @@ def connected_components(
     for seed in count():
         merges.append(materialise(_choose_targets(links, seed)))
         links = materialise(_contract(links, merges[-1]))
-        if links.count() <= max_remaining_links:
+        if links.isEmpty():
             break
 
-    labels = materialise(links.repartition(1).mapInArrow(_finish, merges[0].schema))
+    labels = merges.pop()
     for merged in reversed(merges):
         labels = materialise(_follow(merged, labels))
     return labels
 
 
 def _choose_targets(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
+    """For each node, the one with the lowest hash that is at most two links away."""
     rank = partial(F.xxhash64, F.lit(seed))
-    lower = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
-    return ends.groupBy("node").agg(F.min_by("lower", rank("lower")).alias("component"))
+    lowest = F.min_by("component", rank("component")).alias("component")
+    both_ways = [F.struct(F.col(x).alias("node"), F.col(y).alias("other")) for x, y in ("ab", "ba")]
+    arcs = links.select(F.inline(F.array(*both_ways)))
+    lower = F.when(rank("node") < rank("other"), F.col("node")).otherwise(F.col("other"))
+    nearby = materialise(arcs.withColumn("component", lower).groupBy("node").agg(lowest))
+    offers = sized_lookup(arcs, nearby, measured_bytes(nearby), ["node"], spread_by=["other"])
+    return offers.groupBy(F.col("other").alias("node")).agg(lowest)
 
 
 def _contract(links: DataFrame, targets: DataFrame) -> DataFrame:
     """The distinct links that remain between the merged nodes."""
-    ends = links.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
-    return (
-        salted_lookup(ends, targets, ["node"], spread_by=["a", "b"])
-        .groupBy(F.col("a").alias("old_a"), F.col("b").alias("old_b"))
-        .agg(F.min("component").alias("a"), F.max("component").alias("b"))
-        .where(F.col("a") != F.col("b"))
-        .select("a", "b")
-        .distinct()
-    )
+    n_bytes = measured_bytes(targets)
+    for end, other in ("ab", "ba"):
+        links = sized_lookup(links, targets.toDF(end, f"new_{end}"), n_bytes, [end], [other])
+    ends = F.col("new_a"), F.col("new_b")
+    remaining = links.where(ends[0] != ends[1])
+    return remaining.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 
 def _follow(merged: DataFrame, labels: DataFrame) -> DataFrame:
     """Hand the labels of a contracted graph back to the nodes that were merged into it."""
-    later = labels.select(F.col("node").alias("component"), F.col("component").alias("label"))
-    found = salted_lookup(merged, later, ["component"], spread_by=["node"], how="left")
+    later = labels.toDF("component", "label")
+    found = sized_lookup(merged, later, measured_bytes(later), ["component"], ["node"], "left")
     return found.select("node", F.coalesce("label", "component").alias("component"))
-
-
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label the remaining links by hooking each root under a lower one until none differ."""
-    batches = list(batches)
-    if not batches:
-        return
-    links = pa.Table.from_batches(batches)
-    nodes = pa.concat_arrays(links["a"].chunks + links["b"].chunks).dictionary_encode()
-    a, b = nodes.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(nodes.dictionary))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes.dictionary, "component": nodes.dictionary.take(root)})

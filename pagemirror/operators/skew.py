@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagemirror.runtime.frames import join_null_safe, task_count
+from pagemirror.runtime.frames import MAX_BROADCAST_BYTES, join_null_safe, task_count
 
 
 def salted_lookup(
@@ -28,3 +28,17 @@ def salted_lookup(
     salted = rows.withColumn("_salt", salt)
     copies = join_null_safe(salted.select(*on, "_salt").distinct(), lookup, on)
     return join_null_safe(salted, copies, [*on, "_salt"], how).drop("_salt")
+
+
+def sized_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    n_bytes: int,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """A `salted_lookup` that spares `rows` the shuffle if `lookup`, of `n_bytes`, is small."""
+    if n_bytes <= MAX_BROADCAST_BYTES:
+        return join_null_safe(rows, lookup.hint("broadcast"), on, how)
+    return salted_lookup(rows, lookup, on, spread_by, how)

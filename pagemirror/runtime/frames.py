@@ -81,6 +81,17 @@ def lookup_bytes(key: Column | str) -> Column:
     return sum_or_zero(F.octet_length(key) + _ENTRY_BYTES)
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """The size that `rows`, of plain columns, would have as a hash table. It takes one scan."""
+    widths = [
+        F.coalesce(F.octet_length(quoted(name)), F.lit(0)) + 8
+        if dtype in ("string", "binary")
+        else F.lit(8)
+        for name, dtype in rows.dtypes
+    ]
+    return rows.agg(sum_or_zero(sum(widths, F.lit(_ENTRY_BYTES)))).first()[0]
+
+
 def broadcast_if_small(keys: DataFrame, n_bytes: int) -> DataFrame:
     """Have joins broadcast `keys` if their measured size allows it, and shuffle them if not."""
     return keys.hint("broadcast" if n_bytes <= MAX_BROADCAST_BYTES else "merge")
@@ -94,3 +105,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings to the queries that start in the block, then put the old ones back."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

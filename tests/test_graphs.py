@@ -38,8 +38,9 @@ def teams_in(data_dir: str, id_field: str) -> list[set]:
     return [set(team) for (team,) in sql_rows(data_dir, sql)]
 
 
-@pytest.mark.parametrize("max_remaining_links", [20, 100_000])
-def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, max_remaining_links):
+@pytest.mark.parametrize("broadcast_limit", [0, 2**20])
+def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("pagemirror.operators.skew.MAX_BROADCAST_BYTES", broadcast_limit)
     rng = Random(0)
     links = [
         *pairwise(rng.sample(range(300), 300)),
@@ -49,7 +50,7 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, max_remaini
     ]
     found = defaultdict(set)
     frame = local_frame(spark, links * 2, "a bigint, b bigint")
-    for node, component in connected_components(frame, max_remaining_links).collect():
+    for node, component in connected_components(frame).collect():
         found[component].add(node)
     assert set(map(frozenset, found.values())) == brute_force.components(list(map(set, links)))
 
