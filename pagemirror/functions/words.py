@@ -4,7 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def lower_case(text: Column) -> Column:
+    """`text` in lower case by Unicode's rules. Plain `lower` would follow the JVM's locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def words(*texts: Column | str) -> Column:
     """The longest runs of Unicode letters in the texts, lower-cased, repeats included."""
     letters = F.regexp_replace(F.concat_ws(" ", *texts), r"\P{L}+", " ")
-    return F.array_remove(F.split(F.lower(letters), " "), "")
+    return F.array_remove(F.split(lower_case(letters), " "), "")
