@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pagemirror.llm.arrays import is_run_start, list_array, mix
 from pagemirror.llm.frames import grouped, text_slices
 
-_PACKED_TEXT_BYTES = 2**23
 _PACKED_SCHEMA = "route bigint, role int, bucket bigint, tails array<int>, doc_ids array<bigint>"
 
 # The roles of packed rows, in the order in which a bucket's task needs them.
@@ -46,8 +45,8 @@ def anchor_hits(
 ) -> DataFrame:
     """The `doc_id` and `key` of every anchor whose key is in the index and occurs more than once.
 
-    A key that repeats within one task's slice joins the index as well, and is a hit without asking.
-    So a passage that millions of documents share reaches its bucket only once per slice.
+    A key that repeats within one batch joins the index as well, and is a hit without asking.
+    So a passage that millions of documents share reaches its bucket only once per batch.
     """
     return (
         texts.select("doc_id", "text")
@@ -62,19 +61,18 @@ def _send(
     anchors_of: Callable[[pa.Array], Anchors], n_buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch["text"], _PACKED_TEXT_BYTES):
-            doc_ids, keys, indexed = _anchors(anchors_of, n_buckets, batch[part])
-            ordered = np.sort(keys)
-            repeated = np.unique(ordered[~is_run_start(ordered)])
-            is_repeated = is_among(keys, repeated)
-            settled = pa.table({"key": keys[is_repeated], "doc_id": doc_ids[is_repeated]})
-            settled = settled.group_by(["key", "doc_id"], use_threads=False).aggregate([])
-            delegates = settled.group_by("key", use_threads=False).aggregate([("doc_id", "min")])
-            salt = int(mix(batch["doc_id"][part].to_numpy())[0]) % n_buckets
-            for role, chosen in ((_INDEX, indexed), (_PROBES, ~indexed)):
-                yield _packed(role, keys[chosen & ~is_repeated], doc_ids[chosen & ~is_repeated])
-            yield _packed(_INDEX, *(column.to_numpy() for column in delegates.columns))
-            yield _packed(_SETTLED, *(column.to_numpy() for column in settled.columns), salt)
+        doc_ids, keys, indexed = _anchors(anchors_of, n_buckets, batch)
+        ordered = np.sort(keys)
+        repeated = np.unique(ordered[~is_run_start(ordered)])
+        is_repeated = is_among(keys, repeated)
+        settled = pa.table({"key": keys[is_repeated], "doc_id": doc_ids[is_repeated]})
+        settled = settled.group_by(["key", "doc_id"], use_threads=False).aggregate([])
+        delegates = settled.group_by("key", use_threads=False).aggregate([("doc_id", "min")])
+        salt = int(mix(batch["doc_id"].to_numpy())[0]) % n_buckets
+        for role, chosen in ((_INDEX, indexed), (_PROBES, ~indexed)):
+            yield _packed(role, keys[chosen & ~is_repeated], doc_ids[chosen & ~is_repeated])
+        yield _packed(_INDEX, *(column.to_numpy() for column in delegates.columns))
+        yield _packed(_SETTLED, *(column.to_numpy() for column in settled.columns), salt)
 
 
 def _anchors(

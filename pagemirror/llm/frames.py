@@ -22,7 +22,12 @@ DOCUMENT_KEY = ["doc_id", "version"]
 SLICE_BYTES = 2**19
 
 _SHARDS_PER_TASK = 3
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# A step frees its shuffle files when it ends, and its Python workers get batches of bounded size.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def version() -> Column:
@@ -38,7 +43,7 @@ def identified(docs: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared scratch folder, and free the shuffle files that led to them."""
-    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+    with session_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialise(rows)
 
 
