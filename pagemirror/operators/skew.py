@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagemirror.runtime.frames import MAX_BROADCAST_BYTES, join_null_safe, task_count
+from pagemirror.runtime.frames import (
+    MAX_BROADCAST_BYTES,
+    join_null_safe,
+    measured_bytes,
+    task_count,
+)
+from pagemirror.runtime.scratch import materialise
 
 
 def salted_lookup(
@@ -42,3 +48,15 @@ def sized_lookup(
     if n_bytes <= MAX_BROADCAST_BYTES:
         return join_null_safe(rows, lookup.hint("broadcast"), on, how)
     return salted_lookup(rows, lookup, on, spread_by, how)
+
+
+def stored_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Store and measure `lookup` now, for a `sized_lookup`."""
+    lookup = materialise(lookup)
+    return sized_lookup(rows, lookup, measured_bytes(lookup), on, spread_by, how)

@@ -24,13 +24,13 @@ def key_gate_composite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the raw table lack each identity column. Empty text is not null."""
-    raw = Export(spark, data_dir).scan("raw_projects")
+    raw = Export(spark, data_dir).read("raw_projects")
     return null_counts(raw, PROJECTS.identity_columns)
 
 
 def duplicate_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each identity column occur in more than one row of the raw table."""
-    raw = Export(spark, data_dir).scan("raw_projects")
+    raw = Export(spark, data_dir).read("raw_projects")
     values = raw.unpivot([], PROJECTS.identity_columns, "column_name", "value")
     counts = key_counts(values, ["value"], by=["column_name"])
     return counts.select("column_name", "duplicate_count", "duplicate_rows")
@@ -53,7 +53,7 @@ def project_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_part_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each combination of the key's parts identifies a record."""
-    return key_quality.part_uniqueness(Export(spark, data_dir).scan("raw_projects"))
+    return key_quality.part_uniqueness(Export(spark, data_dir).read("raw_projects"))
 
 
 def raw_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def page_window_last_n(spark: SparkSession, data_dir: str) -> DataFrame:
 def paginated_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every page of the request log with two retries, and say why any didn't arrive."""
     export = Export(spark, data_dir)
-    pages = export.scan("api_responses").select(PAGE_KEY).distinct()
+    pages = export.read("api_responses").select(PAGE_KEY).distinct()
     return fetch_pages(pages, ReplaySource(export.read("api_responses"))).drop("page_count")
 
 
@@ -104,7 +104,7 @@ def skipped_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late pages land, per run and host."""
     export = Export(spark, data_dir)
-    return source_health.landing_delays(export.runs(), export.scan("landed_pages"))
+    return source_health.landing_delays(export.runs(), export.read("landed_pages"))
 
 
 def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def archive_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the pages of ended runs into an archive, and list it with sizes and checksums."""
     export = Export(spark, data_dir)
     folder = sandbox(spark).root / "archive"
-    archive = archive_pages(folder, export.runs(), export.scan("landed_pages"))
+    archive = archive_pages(folder, export.runs(), export.read("landed_pages"))
     return archive.read().select(
         *PAGE_KEY,
         "host",

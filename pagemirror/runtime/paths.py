@@ -85,7 +85,7 @@ class StoragePath:
 
 
 class TemporaryFolder(StoragePath):
-    """A new folder with a unique name: the only kind of path that this library ever removes.
+    """A new folder with a unique name. The library removes only such folders of its own making.
 
     It goes at the end of its `with` block, or else when the application exits.
     """
@@ -101,3 +101,17 @@ class TemporaryFolder(StoragePath):
     def __exit__(self, *exception: object) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
+
+
+class RecoveryFolder(StoragePath):
+    """A new folder that goes if its `with` block succeeds, and else stays for a later process."""
+
+    def __init__(self, parent: StoragePath):
+        super().__init__(parent.spark, parent / unique_name())
+
+    def __enter__(self) -> RecoveryFolder:
+        return self
+
+    def __exit__(self, failure: type | None, *details: object) -> None:
+        if failure is None:
+            self._fs.delete(self._path, True)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagemirror.config import PAGE_KEY, PROJECTS
+from pagemirror.config import PROJECTS
 from pagemirror.runs import RUN_SCHEMA, Run, read_schedule
 from pagemirror.runtime.paths import StoragePath
 
@@ -20,18 +20,9 @@ SCHEMAS = {
     ),
     "raw_projects": PROJECTS.raw_schema,
     "column_specs": "alias string, json_path string, dtype string",
+    "full_summaries": "summary_id bigint, project_key string, language string, summary string",
 }
 
-# The tables that hold JSON, each with columns that spread its rows evenly.
-_JSON_TABLES = {
-    "api_responses": PAGE_KEY,
-    "landed_pages": PAGE_KEY,
-    "raw_projects": [PROJECTS.key_column],
-}
-
-# Spark gives a scan no more than one task for every so many bytes on disk.
-_MIN_SPLIT_BYTES = 4 * 2**20
-
 _BATCH_BYTES_PER_CORE = 64 * 2**20
 
 
@@ -44,36 +35,25 @@ class Export:
 
     def runs(self, environment: str | None = None) -> list[Run]:
         """The runs of `job_runs`, or those of one environment, in run order."""
-        runs = read_schedule(self.scan("job_runs"))
+        runs = read_schedule(self.read("job_runs"))
         return [run for run in runs if environment in (None, run.environment)]
 
     def path(self, table: str) -> StoragePath:
         return self.folder / f"{table}.parquet"
 
-    def scan(self, table: str) -> DataFrame:
+    def read(self, table: str) -> DataFrame:
         """The table as it is stored, with its declared schema if it has one."""
         reader = self.spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else self.spark.read
         return reader.parquet(str(self.path(table)))
 
-    def read(self, table: str) -> DataFrame:
-        """The table, ready to be parsed by all cores."""
-        return self._spread(table, self.scan(table))
-
     def stream(self, table: str) -> DataFrame:
         """The table's files as a stream, in no particular order."""
         reader = self.spark.readStream.option("maxBytesPerTrigger", self.bytes_per_batch())
         # A stream takes a folder or a pattern, but not the name of a single file.
         path = self.path(table)
         source = self.folder / f"{{{table}.parquet}}" if path.is_file() else path
-        return self._spread(table, reader.schema(SCHEMAS[table]).parquet(str(source)))
+        return reader.schema(SCHEMAS[table]).parquet(str(source))
 
     def bytes_per_batch(self) -> int:
         """As much of a stream as keeps every core busy and still fits the cluster's memory."""
         return self.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-
-    def _spread(self, table: str, rows: DataFrame) -> DataFrame:
-        """JSON compresses so well that a table too small to be split is still slow to parse."""
-        cores = self.spark.sparkContext.defaultParallelism
-        if table in _JSON_TABLES and self.path(table).size() < cores * _MIN_SPLIT_BYTES:
-            return rows.repartition(cores, *_JSON_TABLES[table])
-        return rows
