@@ -1 +1 @@
-"""Models that fill gaps in the base table. Spark ML trains them, and their size is bounded."""
+"""Models that fill gaps in the base table. No word, label or category is left out by rank."""

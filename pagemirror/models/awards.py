@@ -3,16 +3,19 @@
 import math
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemirror.models.splits import data_split, is_train
+from pagemirror.operators.skew import stored_lookup
 from pagemirror.runtime.scratch import materialise
 
-CATEGORY_COLUMNS = ("funding_scheme_id", "department")
-MIN_PROJECTS_PER_CATEGORY = 3
+CATEGORIES = ("funding_scheme_id", "department")
+
+# A category's level is drawn to the general one, as if it also had this many average projects.
+PRIOR_PROJECTS = 1
 
 # A longer period is a stand-in for "no end date yet", such as the year 2099.
 MAX_PLAUSIBLE_DAYS = 20 * 365
@@ -20,12 +23,12 @@ MAX_PLAUSIBLE_DAYS = 20 * 365
 _MAX_LOG_AMOUNT = math.log(2**31 - 1)
 
 
-def predict_awards(projects: DataFrame, max_categories: int = 2048) -> DataFrame:
+def predict_awards(projects: DataFrame) -> DataFrame:
     """Every base row, given with its `members`, with its `data_split` and a `predicted_amount`.
 
     Amounts multiply: a scheme sets the level, and time and people scale it. So the logarithm is
-    fitted by ridge regression, in one pass. The commonest schemes and departments each get a level
-    of their own; rare and unseen ones get the general level.
+    fitted by ridge regression, in one pass. Every scheme and department has a level of its own,
+    which is joined from a table, so there can be any number; unseen ones get the general level.
     """
     amount = F.col("award_amount")
     days = F.datediff("end_date", "start_date")
@@ -33,29 +36,22 @@ def predict_awards(projects: DataFrame, max_categories: int = 2048) -> DataFrame
         **_with_gap_flag("days", F.log(F.when(days.between(0, MAX_PLAUSIBLE_DAYS), days + 30))),
         **_with_gap_flag("team", F.log(F.size(F.array_compact("members")))),
     }
-    categories = [F.concat_ws("=", F.lit(name), name) for name in CATEGORY_COLUMNS]
     features = materialise(
-        projects.withColumns(numbers).select(
-            "project_key",
-            amount,
-            data_split("project_key", amount > 0),
-            F.array(*categories).alias("categories"),
-            *numbers,
-        )
+        projects.withColumns(numbers)
+        .select("project_key", amount, data_split("project_key", amount > 0), *CATEGORIES, *numbers)
+        .withColumn("label", F.when(is_train(), F.log(amount)))
     )
     described = ["project_key", "award_amount", "data_split"]
-    train = features.where(is_train()).withColumn("label", F.log(amount))
-    if train.isEmpty():
+    general_level = features.agg(F.avg("label")).first()[0]
+    if general_level is None:
         return features.select(*described, F.lit(None).cast("double").alias("predicted_amount"))
 
+    for category in CATEGORIES:
+        features = _with_level(features, category, general_level)
+    features = materialise(features)
+    train = features.where(is_train())
     stages = [
-        CountVectorizer(
-            inputCol="categories",
-            outputCol="levels",
-            vocabSize=max_categories,
-            minDF=MIN_PROJECTS_PER_CATEGORY,
-        ),
-        VectorAssembler(inputCols=["levels", *numbers], outputCol="features"),
+        VectorAssembler(inputCols=[*CATEGORIES, *numbers], outputCol="features"),
         LinearRegression(solver="normal", regParam=1e-3),
     ]
     log_amount = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_AMOUNT))
@@ -63,6 +59,15 @@ def predict_awards(projects: DataFrame, max_categories: int = 2048) -> DataFrame
     return predicted.select(*described, F.exp(log_amount).alias("predicted_amount"))
 
 
+def _with_level(features: DataFrame, category: str, general_level: float) -> DataFrame:
+    """Replace a category by how far the labels of its training rows lie above the general level."""
+    excess = F.col("label") - general_level
+    level = F.zeroifnull(F.sum(excess)) / (F.count(excess) + PRIOR_PROJECTS)
+    levels = features.groupBy(category).agg(level.alias("level"))
+    joined = stored_lookup(features, levels, [category], spread_by=["project_key"])
+    return joined.withColumn(category, F.col("level")).select(features.columns)
+
+
 def _with_gap_flag(name: str, value: Column) -> dict[str, Column]:
     """A feature that may be missing, and a flag through which the model learns what to assume."""
     return {name: F.coalesce(value, F.lit(0.0)), f"no_{name}": value.isNull().cast("double")}

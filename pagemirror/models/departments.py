@@ -1,24 +1,27 @@
 """Proposing a department from a project's title and summaries."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagemirror.config import TEXT_FIELDS
 from pagemirror.functions.words import words
 from pagemirror.models.splits import data_split, is_train
+from pagemirror.operators.skew import stored_lookup
 from pagemirror.runtime.scratch import materialise
 
+# Every department is credited with this many more words, in the mix of all training texts.
+PRIOR_WORDS = 300
 
-def predict_departments(
-    base: DataFrame, max_labels: int = 128, vocabulary_size: int = 2**16
-) -> DataFrame:
+# Weights are summed as whole millionths, so that the order of the rows can't change a prediction.
+_WEIGHT_UNITS = 10**6
+
+
+def predict_departments(base: DataFrame) -> DataFrame:
     """Every project with its `data_split` and the `predicted_department` for its texts.
 
-    The model is naive Bayes over the words that a project uses, which takes one pass to fit. It
-    has a weight for each of the commonest words and departments of the training rows, whatever
-    their number; rarer departments are mostly misspellings, and not worth proposing.
+    The model is naive Bayes over the words that a project uses. It is a table with a count for each
+    word and department, so it holds any number of both. The departments that used one of the
+    project's words compete, ties going to the first by name; if none did, the commonest is taken.
     """
     projects = materialise(
         base.select(
@@ -28,21 +31,40 @@ def predict_departments(
             F.array_distinct(words(*TEXT_FIELDS)).alias("words"),
         )
     )
-    described = projects.drop("words")
     train = projects.where(is_train())
-    commonest = train.groupBy("department").count().orderBy(F.desc("count"), "department")
-    labels = [row.department for row in commonest.take(max_labels)]
-    vectoriser = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size)
-    vocabulary = vectoriser.fit(train)
-    if len(labels) < 2 or not vocabulary.vocabulary:
-        only_guess = F.lit(labels[0] if labels else None).cast("string")
-        return described.withColumn("predicted_department", only_guess)
-
-    names = F.lit(labels)
-    examples = train.withColumn("label", F.array_position(names, F.col("department")) - 1)
-    model = NaiveBayes(probabilityCol="", rawPredictionCol="").fit(
-        vocabulary.transform(examples.where(F.col("label") >= 0))
+    departments = materialise(
+        train.groupBy("department").agg(
+            F.count("*").alias("n_projects"), F.sum(F.size("words")).alias("n_uses")
+        )
     )
-    return model.transform(vocabulary.transform(projects)).select(
-        *described.columns, names[F.col("prediction").cast("int")].alias("predicted_department")
+    n_uses, commonest = departments.agg(
+        F.sum("n_uses"), F.min_by("department", F.struct(-F.col("n_projects"), "department"))
+    ).first()
+
+    word = F.explode("words").alias("word")
+    mentions = projects.select("project_key", F.size("words").alias("n_words"), word)
+    evidence = (
+        stored_lookup(mentions, _word_weights(train, n_uses or 0), ["word"], ["project_key"])
+        .groupBy("project_key", "n_words", "department")
+        .agg((F.sum("weight") / _WEIGHT_UNITS).alias("weight"))
     )
+    dilution = F.col("n_words") * F.log1p(F.col("n_uses") / PRIOR_WORDS)
+    surprise = F.struct(dilution - F.col("weight") - F.log("n_projects"), "department")
+    best = (
+        stored_lookup(evidence, departments, ["department"], ["project_key"])
+        .groupBy("project_key")
+        .agg(F.min_by("department", surprise).alias("best"))
+    )
+    predicted = F.coalesce("best", F.lit(commonest)).alias("predicted_department")
+    described = projects.drop("words")
+    return described.join(best, "project_key", "left").select(*described.columns, predicted)
+
+
+def _word_weights(train: DataFrame, n_uses: int) -> DataFrame:
+    """The log of how much likelier a department makes a word than the prior alone would."""
+    uses = train.select("department", F.explode("words").alias("word"))
+    counts = materialise(uses.groupBy("word", "department").count())
+    prior = (F.sum("count") * PRIOR_WORDS / n_uses).alias("prior")
+    weight = (F.log1p(F.col("count") / F.col("prior")) * _WEIGHT_UNITS).cast("long")
+    weighed = stored_lookup(counts, counts.groupBy("word").agg(prior), ["word"], ["department"])
+    return weighed.select("word", "department", weight.alias("weight"))

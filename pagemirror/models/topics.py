@@ -1,79 +1,133 @@
-"""Finding research themes in titles and summaries. Departments play no part in it."""
+"""Finding research themes in titles and summaries, across department borders."""
+
+from collections.abc import Sequence
 
-import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import IDF, CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, HashingTF
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagemirror.config import TEXT_FIELDS
 from pagemirror.functions.words import words
+from pagemirror.operators.skew import stored_lookup
 from pagemirror.runtime.concurrency import map_concurrently
-from pagemirror.runtime.frames import local_frame
 from pagemirror.runtime.scratch import materialise
 
 # A word says something about a theme if several projects use it, but not a large share of them.
 MIN_PROJECTS_PER_WORD = 2
 MAX_SHARE_PER_WORD = 0.2
 
+# How far a word may lean to one department, from 0 for its usual share to 1 for all its uses.
+MAX_DEPARTMENT_LEAN = 0.25
+
 WORDS_PER_THEME = 10
 WORDS_PER_NAME = 3
 
-_THEME_SCHEMA = "topic_id int, topic_name string, topic_words string"
+_HASH_SLOTS = 2**15
 
 
 def find_themes(
-    base: DataFrame, n_themes: int = 12, vocabulary_size: int = 2**16, n_starts: int = 3
+    base: DataFrame,
+    n_themes: int = 12,
+    n_starts: int = 3,
+    key: str = "project_key",
+    texts: Sequence[str] = TEXT_FIELDS,
 ) -> DataFrame:
     """Every project with its theme's `topic_id`, `topic_name` and most typical `topic_words`.
 
-    Projects are clustered by the cosine between their word sets, with rare words weighing most
-    (spherical k-means). A project without any telling word keeps its row but has no theme. The
-    model is one vector per theme over a bounded vocabulary, however many projects there are.
+    A department's own jargon would only bring back the departments, so it is left out. Projects are
+    clustered by the cosine between the sets of their other words, with rare words weighing most
+    (spherical k-means). The words are hashed, so there can be any number of them.
+
+    `n_departments` and `main_department_share` say how widely the theme is spread. A project
+    without any telling word keeps its row but has no theme.
     """
-    word_sets = F.array_distinct(words(*TEXT_FIELDS)).alias("words")
-    projects = materialise(base.select("project_key", "department", word_sets))
+    word_sets = F.array_distinct(words(*texts)).alias("words")
+    projects = materialise(base.select(F.col(key).alias("id"), "department", word_sets))
     # With few themes, one theme's own words are already in a large share of the projects.
-    max_share = max(MAX_SHARE_PER_WORD, 1.5 / n_themes)
-    vectoriser = CountVectorizer(
-        inputCol="words",
-        outputCol="used",
-        vocabSize=vocabulary_size,
-        minDF=MIN_PROJECTS_PER_WORD,
-        maxDF=max(MIN_PROJECTS_PER_WORD, max_share * projects.count()),
-    ).fit(projects)
-    counted = vectoriser.transform(projects)
-    is_telling = F.size(F.unwrap_udt("used")["values"]) > 0
-    assigned = counted.where(~is_telling).withColumn("topic_id", F.lit(None).cast("int"))
-    themes = []
-    if vectoriser.vocabulary:
-        telling = materialise(counted.where(is_telling).drop("words"))
-        weighted = IDF(inputCol="used", outputCol="features").fit(telling).transform(telling)
-        model = _best_clustering(weighted, n_themes, n_starts)
-        assigned = assigned.unionByName(model.transform(weighted), allowMissingColumns=True)
-        themes = _describe(np.array(model.clusterCenters()), vectoriser.vocabulary)
-    names = local_frame(base.sparkSession, themes, _THEME_SCHEMA)
-    named = assigned.join(names, "topic_id", "left")
-    return named.select("project_key", "department", *names.columns)
-
-
-def _best_clustering(weighted: DataFrame, n_themes: int, n_starts: int) -> KMeansModel:
+    telling = materialise(_telling_words(projects, max(MAX_SHARE_PER_WORD, 1.5 / n_themes)))
+    if telling.isEmpty():
+        assigned = telling.withColumn("topic_id", F.lit(None).cast("int"))
+    else:
+        assigned = materialise(_cluster(telling, n_themes, n_starts))
+    themes = _names(assigned).join(_spread(assigned), "topic_id")
+    return (
+        projects.join(assigned.select("id", "topic_id"), "id", "left")
+        .join(F.broadcast(themes), "topic_id", "left")
+        .select(F.col("id").alias(key), "department", *themes.columns)
+    )
+
+
+def _telling_words(projects: DataFrame, max_share: float) -> DataFrame:
+    """The projects with only their words that are neither rare, general nor one department's."""
+    n_projects, n_labelled = projects.agg(F.count("*"), F.count("department")).first()
+    shares = projects.groupBy("department").agg(
+        F.try_divide(F.count("department"), F.lit(n_labelled)).alias("usual")
+    )
+    mentions = projects.select("id", "department", F.explode("words").alias("word"))
+    counts = mentions.groupBy("word", "department").agg(
+        F.count("*").alias("n_uses"), F.count("department").alias("n_labelled")
+    )
+    usual = F.max_by("usual", F.struct("n_labelled", -F.col("usual")))
+    lean = F.try_divide(F.try_divide(F.max("n_labelled"), F.sum("n_labelled")) - usual, 1 - usual)
+    max_uses = max(MIN_PROJECTS_PER_WORD, max_share * n_projects)
+    vocabulary = (
+        stored_lookup(counts, shares, ["department"], ["word"])
+        .groupBy("word")
+        .agg(F.sum("n_uses").alias("n_uses"), F.coalesce(lean, F.lit(0)).alias("lean"))
+        .where(F.col("n_uses").between(MIN_PROJECTS_PER_WORD, max_uses))
+        .where(F.col("lean") <= MAX_DEPARTMENT_LEAN)
+    )
+    return (
+        stored_lookup(mentions, vocabulary.select("word"), ["word"], ["id"])
+        .groupBy("id", "department")
+        .agg(F.collect_list("word").alias("words"))
+    )
+
+
+def _cluster(projects: DataFrame, n_themes: int, n_starts: int) -> DataFrame:
     """One start can get stuck with two themes merged and a third split, so several compete."""
+    hashed = HashingTF(inputCol="words", outputCol="used", numFeatures=_HASH_SLOTS, binary=True)
+    used = hashed.transform(projects)
+    weighted = IDF(inputCol="used", outputCol="features").fit(used).transform(used)
+    # A word that all these projects use has no weight, and a cosine needs some.
+    weighted = weighted.where(F.array_max(F.unwrap_udt("features")["values"]) > 0)
+    if weighted.isEmpty():
+        return projects.withColumn("topic_id", F.lit(0))
 
     def fit(seed: int) -> KMeansModel:
         kmeans = KMeans(k=n_themes, seed=seed, distanceMeasure="cosine", predictionCol="topic_id")
         return kmeans.fit(weighted)
 
-    models = map_concurrently(weighted.sparkSession, fit, range(1, n_starts + 1))
-    return min(models, key=lambda model: model.summary.trainingCost)
+    models = map_concurrently(projects.sparkSession, fit, range(1, n_starts + 1))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(weighted).select(*projects.columns, "topic_id")
+
+
+def _names(assigned: DataFrame) -> DataFrame:
+    """Name each theme by the words that it uses often and other themes don't."""
+    uses = assigned.select("topic_id", F.explode("words").alias("word"))
+    count = F.col("count")
+    typicality = count * count / F.sum(count).over(Window.partitionBy("word"))
+    best_first = Window.partitionBy("topic_id").orderBy(F.desc("typicality"), "word")
+    typical = F.sort_array(F.collect_list(F.struct("nr", "word")))["word"]
+    return (
+        uses.groupBy("topic_id", "word")
+        .count()
+        .withColumn("typicality", typicality)
+        .withColumn("nr", F.row_number().over(best_first))
+        .where(F.col("nr") <= WORDS_PER_THEME)
+        .groupBy("topic_id")
+        .agg(
+            F.array_join(F.slice(typical, 1, WORDS_PER_NAME), " / ").alias("topic_name"),
+            F.array_join(typical, " ").alias("topic_words"),
+        )
+    )
 
 
-def _describe(centres: np.ndarray, vocabulary: list[str]) -> list[tuple[int, str, str]]:
-    """Name each theme by the words that weigh more in it than in the themes at large."""
-    themes = []
-    for topic_id, lift in enumerate(centres - centres.mean(axis=0)):
-        used = np.flatnonzero(centres[topic_id])
-        best = used[np.argsort(-lift[used], kind="stable")[:WORDS_PER_THEME]]
-        typical = [vocabulary[position] for position in best]
-        themes.append((topic_id, " / ".join(typical[:WORDS_PER_NAME]), " ".join(typical)))
-    return themes
+def _spread(assigned: DataFrame) -> DataFrame:
+    sizes = assigned.groupBy("topic_id", "department").agg(F.count("department").alias("size"))
+    return sizes.groupBy("topic_id").agg(
+        F.count("department").alias("n_departments"),
+        F.try_divide(F.max("size"), F.sum("size")).alias("main_department_share"),
+    )

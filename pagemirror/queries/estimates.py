@@ -6,7 +6,9 @@ from pagemirror.config import PROJECTS, TEXT_FIELDS
 from pagemirror.models.awards import predict_awards
 from pagemirror.models.departments import predict_departments
 from pagemirror.models.topics import find_themes
+from pagemirror.operators.fields import cleanse
 from pagemirror.operators.records import key_pages
+from pagemirror.operators.skew import stored_lookup
 from pagemirror.queries.inputs import read_base, read_table
 from pagemirror.reports import sketches
 
@@ -42,3 +44,11 @@ def predict_award_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's research theme, named by the theme's most typical words."""
     return find_themes(read_base(spark, data_dir, "department", *TEXT_FIELDS))
+
+
+def full_summary_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for each of the longer summaries that are kept apart from the records."""
+    summaries = read_table(spark, data_dir, "full_summaries")
+    departments = read_base(spark, data_dir, "department").select("project_key", "department")
+    labelled = stored_lookup(summaries, departments, ["project_key"], ["summary_id"], how="left")
+    return find_themes(cleanse(labelled, ["summary"]), key="summary_id", texts=["summary"])

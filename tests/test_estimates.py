@@ -18,6 +18,7 @@ from pagemirror.queries import estimates
 from pagemirror.queries.inputs import read_base
 from pagemirror.queries.sql import with_shared_views
 from pagemirror.reports import sketches
+from pagemirror.runtime.frames import local_frame
 from tests.builders import md5, raw_rows, record, rows_of, write_export
 from tests.comparing import assert_same_rows, sql_rows
 
@@ -107,6 +108,45 @@ def test_amounts_are_predicted_far_better_than_by_the_median(spark, sample_expor
     assert all(0 < row.predicted_amount < math.inf for row in splits["unlabelled"])
 
 
+def spelt(number: int) -> str:
+    """A word that only this number has."""
+    return "".join("abcdefghij"[int(digit)] for digit in str(number))
+
+
+def titled(spark, rows):
+    frame = local_frame(spark, rows, "project_key string, department string, title string")
+    return frame.withColumns(dict.fromkeys(["summary_nl", "summary_en"], F.lit("")))
+
+
+def test_each_of_three_hundred_departments_can_be_predicted(spark):
+    rows = [(f"key{nr}", f"d{nr % 300}", f"the study {spelt(nr % 300)}") for nr in range(3000)]
+    held_out = by_split(predict_departments(titled(spark, rows)).collect())["test"]
+    assert all(row.predicted_department == row.department for row in held_out)
+
+
+def test_the_rarest_of_seventy_thousand_words_still_decides(spark):
+    commoner_words = " ".join(map(spelt, range(70_000)))
+    rows = [(f"key{nr}", "Wordy", commoner_words) for nr in range(5)]
+    rows += [("b", "Terse", "dikes"), ("unlabelled", None, "dikes")]
+    found = predict_departments(titled(spark, rows)).where("department IS NULL")
+    assert found.first().predicted_department == "Terse"
+
+
+def test_each_of_three_thousand_schemes_has_its_own_level(spark):
+    projects = spark.range(30_000).selectExpr(
+        "string(id) AS project_key",
+        "string(id % 3000) AS funding_scheme_id",
+        "int(exp(5 + pmod(hash(id % 3000), 100) / 10)) AS award_amount",
+        "'Soil' AS department",
+        "date(NULL) AS start_date",
+        "date(NULL) AS end_date",
+        "array(1) AS members",
+    )
+    held_out = by_split(predict_awards(projects).collect())["test"]
+    errors = [abs(math.log(row.predicted_amount / row.award_amount)) for row in held_out]
+    assert mean(errors) < 0.1
+
+
 @pytest.mark.parametrize(
     "predict, label, forged",
     [(predict_departments, "department", "Forged"), (predict_awards, "award_amount", 1)],
@@ -149,6 +189,34 @@ def test_planted_themes_are_found_and_named(spark):
     assert all(set(name.split(" / ")) < set(themes[theme]) for theme, name in names.items())
 
 
+def test_themes_are_found_across_departments_with_stronger_jargon(spark):
+    rng = Random(1)
+
+    def some_words(stem: str, n_words: int) -> str:
+        return " ".join(stem + letter for letter in rng.sample("abcdefghijkl", n_words))
+
+    themes, departments = ("soil", "star", "verb"), "north east south west upper lower".split()
+    rows = [
+        (f"{theme} {department} {nr}", department, f"{some_words(department, 10)} {own_words}")
+        for theme in themes
+        for department in departments
+        for nr, own_words in enumerate(some_words(theme, 5) for _ in range(20))
+    ]
+    found = find_themes(titled(spark, rows), n_themes=3)
+    described = ["topic_name", "n_departments", "main_department_share"]
+    summary = rows_of(found.select(F.left("project_key", F.lit(4)), *described).distinct())
+    assert [(theme, name[:4], *spread) for theme, name, *spread in summary] == [
+        (theme, theme, 6, pytest.approx(1 / 6)) for theme in themes
+    ]
+
+
+def test_themes_of_the_sample_summaries_span_departments(spark, sample_export):
+    found = estimates.full_summary_topics(spark, sample_export).collect()
+    ids = sql_rows(sample_export, "SELECT summary_id FROM full_summaries")
+    assert sorted(row[:1] for row in found) == sorted(ids)
+    assert median(row.main_department_share for row in found if row.topic_name) < 0.4
+
+
 def test_every_project_keeps_its_row_among_the_themes(spark, awkward_export):
     found = estimates.summary_topics(spark, awkward_export)
     keys = sql_rows(awkward_export, "SELECT project_key FROM raw_projects")
