@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from itertools import islice
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pagemirror.operators.skew import salted_lookup
@@ -25,7 +25,7 @@ def team_pagerank(
     as the unit turns the equations into `score = 1 + damping * received`. If no equation is off
     by more than the tolerance, no score is off by more than that share of itself.
 
-    A pass takes time in proportion to the seats. A node with many seats is split into shares.
+    A pass takes time in proportion to the seats. Nodes and teams with many are split in shares.
     """
     nodes = materialise(
         seats.groupBy("node").agg(
@@ -43,7 +43,9 @@ def team_pagerank(
         shared_seats = materialise(
             salted_lookup(seats.where(F.col("team_size") > 1), nodes, ["node"], ["team_id"])
             .withColumn("share", F.pmod(F.xxhash64("team_id"), "n_shares"))
-            .select("team_id", "weight", "node", "share")
+            .withColumn("n_team_shares", F.ceil(F.col("team_size") / seats_per_share))
+            .withColumn("team_share", F.pmod(F.xxhash64("node"), "n_team_shares"))
+            .select("team_id", "team_share", "n_team_shares", "weight", "node", "share")
         )
         # Scores roughly follow strength. This start has the right total, which every pass keeps.
         guess = 1 + strength * (damping / (1 - damping) / mean_strength)
@@ -76,9 +78,14 @@ def _with_received(state: DataFrame, seats: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)).alias("share"),
         (F.col("score") / F.col("strength")).alias("offer"),
     )
-    from_others = F.sum("offer").over(Window.partitionBy("team_id")) - F.col("offer")
-    receipts = seats.join(offers, ["node", "share"]).select(
-        "node", (F.col("weight") * from_others).alias("received")
+    seated = seats.join(offers, ["node", "share"])
+    totals = (
+        seated.groupBy("team_id", "n_team_shares")
+        .agg(F.sum("offer").alias("total"))
+        .withColumn("team_share", F.explode(F.sequence(F.lit(0), F.col("n_team_shares") - 1)))
+    )
+    receipts = seated.join(totals, ["team_id", "team_share"]).select(
+        "node", (F.col("weight") * (F.col("total") - F.col("offer"))).alias("received")
     )
     carried = [F.max(name).alias(name) for name in state.columns if name != "node"]
     return (

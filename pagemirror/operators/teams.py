@@ -4,11 +4,11 @@ A `team` is a sorted array of distinct ids. A team of k nodes stands for k² lin
 here work on the teams themselves. Only `team_pairs`, whose result is the links, lists them all.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagemirror.operators.skew import salted_lookup
-from pagemirror.runtime.frames import task_count
+from pagemirror.operators.skew import salted_lookup, sized_lookup
+from pagemirror.runtime.frames import measured_bytes, task_count
 from pagemirror.runtime.scratch import materialise
 
 NODES_PER_BLOCK = 256
@@ -55,27 +55,58 @@ def partner_counts(seats: DataFrame, max_small_team: int = MAX_SMALL_TEAM) -> Da
     """For every `node`, in `n_partners`, the exact number of others that it shares a team with.
 
     The members of a node's large teams are its circle. Nodes with the same large teams have the
-    same circle, which is worked out once for all of them. A node's small teams then add only
-    those of their few members who are not in its circle.
+    same circle, which is worked out once for all of them: as the union of the teams' bitmaps, in
+    which one row stands for up to 32,768 members. A node's small teams then add only those of
+    their few members who are not in its circle.
     """
     is_large = F.col("team_size") > max_small_team
-    team_hashes = [F.when(is_large, F.xxhash64("team_id", F.lit(seed))) for seed in (1, 2)]
-    circle = F.array(*(F.coalesce(F.bit_xor(value), F.lit(0)) for value in team_hashes))
-    circles = materialise(seats.groupBy("node").agg(circle.alias("circle")))
-    placed = salted_lookup(seats, circles, ["node"], spread_by=["team_id"])
-    members = seats.select("team_id", F.col("node").alias("partner"))
-
-    large_teams = materialise(placed.where(is_large).select("circle", "team_id").distinct())
-    in_circle = salted_lookup(large_teams, members, ["team_id"], spread_by=["circle"])
-    in_circle = in_circle.select("circle", "partner").distinct()
-    near = placed.where(~is_large).join(members, "team_id").select("node", "circle", "partner")
-    known = in_circle.withColumn("is_known", F.lit(True))
+    nodes = materialise(_numbered_nodes(seats, is_large))
+    placed = materialise(sized_lookup(seats, nodes, measured_bytes(nodes), ["node"], ["team_id"]))
+    circles = materialise(_circle_bitmaps(placed.where(is_large)))
+
+    small = placed.where(~is_large)
+    partners = small.select("team_id", F.col("node").alias("partner"), "bucket", "bit")
+    near = small.select("team_id", "node", "circle").join(partners, "team_id")
+    byte = F.conv(F.hex(F.substring("members", F.shiftright("bit", 3) + 1, F.lit(1))), 16, 10)
+    is_in_circle = F.getbit(byte.cast("int"), F.col("bit") % 8).eqNullSafe(1)
     beyond_circle = (
-        salted_lookup(materialise(near), known, ["circle", "partner"], ["node"], how="left")
-        .where(F.col("is_known").isNull())
+        salted_lookup(near, circles, ["circle", "bucket"], ["node"], how="left")
+        .where(~is_in_circle)
         .groupBy("node")
         .agg(F.count_distinct("partner").alias("count"))
     )
-    circle_sizes = salted_lookup(circles, in_circle.groupBy("circle").count(), ["circle"], ["node"])
-    reached = beyond_circle.unionByName(circle_sizes.drop("circle"))
+    sizes = circles.groupBy("circle").agg(F.sum(F.bitmap_count("members")).alias("count"))
+    in_circle = salted_lookup(nodes, sizes, ["circle"], ["node"]).select(beyond_circle.columns)
+    reached = beyond_circle.union(in_circle)
     return reached.groupBy("node").agg((F.sum("count") - 1).alias("n_partners"))
+
+
+def _numbered_nodes(seats: DataFrame, is_large: Column) -> DataFrame:
+    """Each node's `circle`, and its `bucket` and `bit` in bitmaps, near those of its team mates."""
+    large_team = F.when(is_large, F.col("team_id"))
+    team_hashes = [F.when(is_large, F.xxhash64("team_id", F.lit(seed))) for seed in (1, 2)]
+    circle = F.array(*(F.coalesce(F.bit_xor(value), F.lit(0)) for value in team_hashes))
+    return (
+        seats.groupBy("node")
+        .agg(circle.cast("string").alias("circle"), F.min(large_team).alias("first_team"))
+        .orderBy("first_team", "node")
+        .withColumn("nr", F.monotonically_increasing_id() + 1)
+        .select(
+            "node",
+            "circle",
+            F.bitmap_bucket_number("nr").alias("bucket"),
+            F.bitmap_bit_position("nr").cast("int").alias("bit"),
+        )
+    )
+
+
+def _circle_bitmaps(large_seats: DataFrame) -> DataFrame:
+    """The `members` of each circle, as one bitmap per bucket of nodes."""
+    bitmap = F.bitmap_construct_agg("bit").alias("members")
+    teams = large_seats.groupBy("team_id", "bucket").agg(bitmap)
+    circle_teams = large_seats.select("circle", "team_id").distinct()
+    return (
+        salted_lookup(circle_teams, teams, ["team_id"], spread_by=["circle"])
+        .groupBy("circle", "bucket")
+        .agg(F.bitmap_or_agg("members").alias("members"))
+    )

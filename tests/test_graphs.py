@@ -76,6 +76,17 @@ def test_huge_overlapping_teams_are_never_expanded_into_pairs(spark):
     assert rows_of(counts) == [(1, 100), (59_999, 59_900), (60_000, 100), (89_999, 30_000)]
 
 
+def test_partners_of_many_large_teams_that_overlap_in_every_way(spark):
+    rng = Random(0)
+    teams = [set(rng.sample(range(4000), size)) for size in [2000] * 16 + [30] * 20 + [3] * 500]
+    reach = defaultdict(int)
+    for team in teams:
+        bits = sum(1 << node for node in team)
+        reach.update({node: reach[node] | bits for node in team})
+    found = partner_counts(seat_teams(team_frame(spark, teams)))
+    assert dict(found.collect()) == {node: bits.bit_count() - 1 for node, bits in reach.items()}
+
+
 @pytest.mark.parametrize("export", ["sample_export", "awkward_export"])
 def test_organisation_influence(request, spark, export):
     data_dir = request.getfixturevalue(export)
