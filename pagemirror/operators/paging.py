@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemirror.config import LISTING_KEY, PAGE_KEY
+from pagemirror.operators.narrowing import narrow_to
 from pagemirror.operators.skew import salted_lookup
 from pagemirror.runs import join_runs
 from pagemirror.runtime.frames import task_count
+from pagemirror.runtime.scratch import materialise
 
 PAGES_PER_BLOCK = 10_000
 
@@ -54,14 +56,17 @@ def first_stated_count() -> Column:
     return F.min_by("page_count", F.when(F.col("page_count").isNotNull(), F.col("page_nr")))
 
 
-def landed_windows(headers: DataFrame, runs: DataFrame, listings: DataFrame) -> DataFrame:
-    """The page window of each known run and listing that has landed a page.
+def landed_windows(
+    headers: DataFrame, runs: DataFrame, listings: DataFrame | None = None
+) -> DataFrame:
+    """The page window of each known run, and each of `listings` if given, that has landed a page.
 
     `headers` has one row per landed page, with the `page_count` it states, null if it is invalid.
     """
     counts = headers.groupBy(LISTING_KEY).agg(first_stated_count().alias("page_count"))
-    known = counts.join(listings, "listing_id", "left_semi")
-    return with_page_window(join_runs(known, runs.select("run_id", "last_n"))).drop("last_n")
+    if listings is not None:
+        counts = counts.join(listings, "listing_id", "left_semi")
+    return with_page_window(join_runs(counts, runs.select("run_id", "last_n"))).drop("last_n")
 
 
 def place_pages(headers: DataFrame, windows: DataFrame) -> DataFrame:
@@ -114,6 +119,14 @@ def listing_progress(placed: DataFrame, *aggregates: Column) -> DataFrame:
     )
 
 
+def touched_progress(
+    headers: DataFrame, touched: DataFrame, runs: DataFrame, *aggregates: Column
+) -> DataFrame:
+    """The `listing_progress` of the listings in `touched`; other headers are not shuffled."""
+    headers = materialise(narrow_to(headers, touched, LISTING_KEY))
+    return listing_progress(place_pages(headers, landed_windows(headers, runs)), *aggregates)
+
+
 def is_whole_listing() -> Column:
     """On rows of `listing_progress`: whether every expected page is there and valid."""
     return (F.col("n_missing") == 0) & (F.col("n_corrupt") == 0)

@@ -23,7 +23,7 @@ _MIN_BATCHES = 3
 
 def _played_back(export: Export, table: str, *order: str) -> DataFrame:
     n_batches = max(_MIN_BATCHES, export.path(table).size() // export.bytes_per_batch())
-    return in_arrival_order(export.scan(table), [*order, *PAGE_KEY], n_batches)
+    return in_arrival_order(export.read(table), [*order, *PAGE_KEY], n_batches)
 
 
 def stream_land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     export = Export(spark, data_dir)
     job = ProgressMonitor(scratch_folder(spark), export)
     job.catch_up(export.stream("landed_pages"))
-    return job.table.read()
+    return job.progress()
 
 
 def stream_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,9 +105,14 @@ class RunTable:
         self._schema = StructType.fromDDL(schema)
         self._compression = compression
 
-    def run_ids(self) -> list[int]:
-        """The runs that have rows."""
-        return _run_ids(self.folder)
+    def run_ids(self, batch: int | str | None = None) -> list[int]:
+        """The runs that have rows, or that have rows of one batch."""
+        found = _run_ids(self.folder)
+        return [nr for nr in found if batch is None or str(batch) in self.batches(nr)]
+
+    def batches(self, run_id: int) -> list[str]:
+        """The sorted names of a run's batches."""
+        return [name.removeprefix("batch=") for name in (self.folder / f"run_id={run_id}").names()]
 
     def append(
         self, rows: DataFrame, batch: int | str | None = None, run_order: Sequence[int] = ()
@@ -155,25 +160,30 @@ class UpsertTable:
         folder: StoragePath,
         schema: str,
         key: Sequence[str],
-        precedence: Sequence[str] = ("batch_id",),
+        precedence: Sequence[str] = ("write_nr",),
     ):
         self.folder = folder
-        self._schema = StructType.fromDDL(f"{schema}, batch_id bigint")
+        self._schema = StructType.fromDDL(f"{schema}, write_nr bigint")
         self._key = key
         self._precedence = precedence
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> bool:
-        """Apply a batch that has each key at most once; false if it had been applied before."""
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> bool:
+        """Apply rows that have each key at most once; false if their batch was applied before.
+
+        Rows that belong to no batch of the stream are always applied.
+        """
         parts = self._live_parts()
-        if parts and int(parts[-1].partition(".")[0]) >= batch_id:
+        write_nr, last_batch = map(int, parts[-1].split(".")[0].split("_")) if parts else (0, -1)
+        if batch_id is not None and batch_id <= last_batch:
             return False
-        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long")).select(self._schema.names)
+        name = f"{write_nr + 1:012d}_{last_batch if batch_id is None else batch_id}"
+        rows = rows.withColumn("write_nr", F.lit(write_nr).cast("long")).select(self._schema.names)
         is_full = not parts or self._needs_full_copy(parts)
         if is_full and parts:
             rows = latest_per_key(self._scan(parts).union(rows), self._key, self._precedence)
         staging = self.folder / f"_staging-{unique_name()}"
         rows.write.parquet(str(staging))
-        staging.rename_to(self.folder / f"{batch_id:012d}.{'full' if is_full else 'update'}")
+        staging.rename_to(self.folder / f"{name}.{'full' if is_full else 'update'}")
         return True
 
     def read(self) -> DataFrame:
@@ -181,7 +191,7 @@ class UpsertTable:
         rows = self._scan(parts)
         if len(parts) > 1:
             rows = latest_per_key(rows, self._key, self._precedence)
-        return rows.drop("batch_id")
+        return rows.drop("write_nr")
 
     def _live_parts(self) -> list[str]:
         """The last full copy and the updates since."""

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder of their own, and exactly-once writes."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagemirror.config import PROJECTS, Layout
 from pagemirror.operators.records import is_record
+from pagemirror.runs import Run
+from pagemirror.runtime.frames import session_settings
 from pagemirror.runtime.paths import StoragePath
 from pagemirror.runtime.scratch import short_lived_scratch
+from pagemirror.sources.export import Export
 
 SET_ASIDE_SCHEMA = (
     "run_id bigint, listing_id bigint, page_nr int, record_nr int, reason string, record string"
@@ -24,6 +28,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    settings: Mapping[str, str] = {}
 
     def __init__(self, folder: StoragePath, layout: Layout = PROJECTS):
         self.folder = folder
@@ -45,13 +50,55 @@ class StreamJob(ABC):
             .option("checkpointLocation", str(self.folder / "checkpoint"))
             .foreachBatch(short_lived_scratch()(self.write_batch))
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with session_settings(stream.sparkSession, self.settings):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
 
+class ScheduledJob(StreamJob):
+    """A stream that needs each page's run from `control`, which it reads for every batch.
+
+    A run may be entered there after its first pages have arrived. It then waits, and is taken up
+    by the next batch or `catch_up` that knows it.
+    """
+
+    def __init__(self, folder: StoragePath, control: Export, layout: Layout = PROJECTS):
+        super().__init__(folder, layout)
+        self.control = control
+        self._waiting, self._taken_up = folder / "waiting", folder / "taken_up"
+
+    @abstractmethod
+    def apply_batch(self, batch: DataFrame, batch_id: int, runs: list[Run]) -> Iterable[int]:
+        """Apply the pages of `runs`. Keep the others, and return the ids of their runs."""
+
+    @abstractmethod
+    def take_up(self, runs: list[Run]) -> None:
+        """Apply all that was kept for `runs`. Doing so twice must do no harm."""
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        _mark(self._waiting, self.apply_batch(batch, batch_id, self.control.runs()))
+        self._take_up_waiting()
+
+    def catch_up(self, stream: DataFrame) -> None:
+        super().catch_up(stream)
+        with short_lived_scratch():
+            self._take_up_waiting()
+
+    def _take_up_waiting(self) -> None:
+        waiting = set(self._waiting.names()) - set(self._taken_up.names())
+        if waiting and (due := [run for run in self.control.runs() if str(run.run_id) in waiting]):
+            self.take_up(due)
+            _mark(self._taken_up, (run.run_id for run in due))
+
+
+def _mark(folder: StoragePath, run_ids: Iterable[int]) -> None:
+    for name in set(map(str, run_ids)) - set(folder.names()):
+        (folder / name).write_text("")
+
+
 def unusable_rows(keyed: DataFrame, layout: Layout) -> DataFrame:
     """The invalid pages and the records without an id, each with its `reason`."""
     lacks_id = is_record() & F.col(layout.id_field).isNull()

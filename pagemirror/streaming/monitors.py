@@ -6,31 +6,32 @@ from pyspark.sql import functions as F
 from pagemirror.config import LISTING_KEY, PAGE_KEY, PROJECTS, REQUEST_KEY, Layout
 from pagemirror.operators import paging
 from pagemirror.operators.envelopes import check_responses, open_envelopes
+from pagemirror.operators.narrowing import narrow_to
 from pagemirror.operators.records import key_pages
-from pagemirror.runs import runs_frame
-from pagemirror.runtime.frames import MAX_BROADCAST_BYTES, lookup_bytes
+from pagemirror.runs import Run, runs_frame
 from pagemirror.runtime.paths import StoragePath
+from pagemirror.runtime.scratch import materialise
 from pagemirror.sources.export import Export
 from pagemirror.sources.tables import RunTable, UpsertTable
-from pagemirror.streaming.job import StreamJob
+from pagemirror.streaming.job import ScheduledJob, StreamJob
 
 
 class FetchErrorMonitor(StreamJob):
     """Keeps each host's failure rate per window of request time; late rows correct old windows.
 
-    By default a row counts however late it is logged, so every request's key stays in the state
-    store. Give `max_lateness`, such as "2 days", to forget requests older than that.
+    A row counts however late it is logged, so every request's key stays in the state store. That
+    outgrows the heap, so the job keeps it in RocksDB whatever the session's own setting.
     """
 
     output_mode = "update"
-
-    def __init__(
-        self,
-        folder: StoragePath,
-        layout: Layout = PROJECTS,
-        window: str = "5 minutes",
-        max_lateness: str | None = None,
-    ):
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+    def __init__(self, folder: StoragePath, layout: Layout = PROJECTS, window: str = "5 minutes"):
         super().__init__(folder, layout)
         self.table = UpsertTable(
             folder / "windows",
@@ -39,17 +40,14 @@ class FetchErrorMonitor(StreamJob):
             key=["host", "window_start"],
         )
         self._window = window
-        self._max_lateness = max_lateness
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Watermarks need instants, and the log's times are UTC whatever the session's zone.
+        # Windows need instants, and the log's times are UTC whatever the session's zone.
         epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
         sent = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, "requested_at"))
         requests = check_responses(stream, self.layout).select(
             *REQUEST_KEY, "host", "fetch_error", sent.alias("sent")
         )
-        if self._max_lateness:
-            requests = requests.withWatermark("sent", self._max_lateness)
         return (
             requests.dropDuplicates([*REQUEST_KEY, "sent"])
             .groupBy("host", F.window("sent", self._window))
@@ -70,7 +68,7 @@ class DuplicateKeyMonitor(StreamJob):
 
     Copies may be days apart, and a catch-all key may have any number of versions. So what has been
     seen is kept as a narrow table by run, not as one state value per key. A batch reads it only
-    for the runs that it touches.
+    for the runs that it touches, and shuffles only the copies of its own keys.
     """
 
     def __init__(self, folder: StoragePath, layout: Layout = PROJECTS):
@@ -94,15 +92,11 @@ class DuplicateKeyMonitor(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         run_ids = self._seen.append(batch, batch_id)
         touched = self._seen.read(run_ids, batch_id).select(self._key)
-        seen = self._seen.read(run_ids)
-        # A small batch picks out its keys before the shuffle, so frequent batches stay cheap.
-        if touched.agg(lookup_bytes(self.layout.key_column)).first()[0] <= MAX_BROADCAST_BYTES:
-            seen = seen.join(F.broadcast(touched), self._key, "left_semi")
+        seen = materialise(narrow_to(self._seen.read(run_ids), touched, self._key))
         repeated = (
             seen.groupBy(self._key)
             .agg(F.count("*").alias("n_copies"), F.count_distinct("row_hash").alias("n_versions"))
             .where(F.col("n_copies") > 1)
-            .join(touched.distinct(), self._key)
         )
         # Each task keeps only a key's two earliest copies before the shuffle.
         copy_nr = F.row_number().over(Window.partitionBy(self._key).orderBy("landed_at"))
@@ -111,17 +105,15 @@ class DuplicateKeyMonitor(StreamJob):
         self.alerts.upsert(repeated.join(second_copies, self._key), batch_id)
 
 
-class ProgressMonitor(StreamJob):
+class ProgressMonitor(ScheduledJob):
     """Keeps, per run and listing, its pages by state and the time at which it became complete.
 
     A later page can change the count, and with it the state of all earlier ones. So a batch adds
-    its page headers to a table and works out afresh the listings that it touches. Runs and
-    listings are read from `control` for every batch, so new ones need no restart.
+    its page headers to a table and works out afresh the listings that it touches.
     """
 
     def __init__(self, folder: StoragePath, control: Export, layout: Layout = PROJECTS):
-        super().__init__(folder, layout)
-        self._control = control
+        super().__init__(folder, control, layout)
         self._headers = RunTable(
             folder / "headers",
             "run_id bigint, listing_id bigint, page_nr int, page_count int,"
@@ -137,14 +129,27 @@ class ProgressMonitor(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return open_envelopes(stream, self.layout).select(*PAGE_KEY, "page_count", "landed_at")
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def progress(self) -> DataFrame:
+        """The table's rows for the listings that `control` has by now."""
+        known = self.table.read().join(self.control.read("listings"), "listing_id", "left_semi")
+        return known.select(*LISTING_KEY, *known.drop(*LISTING_KEY).columns)
+
+    def apply_batch(self, batch: DataFrame, batch_id: int, runs: list[Run]) -> set[int]:
         run_ids = self._headers.append(batch, batch_id)
-        headers = self._headers.read(run_ids)
-        touched = self._headers.read(run_ids, batch_id).select(LISTING_KEY).distinct()
-        runs = runs_frame(self.folder.spark, self._control.runs())
-        windows = paging.landed_windows(headers, runs, self._control.scan("listings"))
-        last_ok = F.max(F.when(F.col("page_state") == "ok", F.col("landed_at"))).alias("last_ok")
-        placed = paging.place_pages(headers, windows.join(touched, LISTING_KEY))
-        progress = paging.listing_progress(placed, last_ok)
+        self._update([run for run in runs if run.run_id in run_ids], batch_id)
+        return set(run_ids) - {run.run_id for run in runs}
+
+    def take_up(self, runs: list[Run]) -> None:
+        self._update(runs)
+
+    def _update(self, runs: list[Run], batch_id: int | None = None) -> None:
+        """Work out the listings that one batch touched, or all those of `runs`."""
+        run_ids = [run.run_id for run in runs]
+        progress = paging.touched_progress(
+            self._headers.read(run_ids),
+            self._headers.read(run_ids, batch_id),
+            runs_frame(self.folder.spark, runs),
+            F.max(F.when(F.col("page_state") == "ok", F.col("landed_at"))).alias("last_ok"),
+        )
         completed_at = F.when(paging.is_whole_listing(), F.col("last_ok"))
         self.table.upsert(progress.withColumn("completed_at", completed_at), batch_id)

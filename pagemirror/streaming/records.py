@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from pagemirror.config import PAGE_KEY, PROJECTS, RECORD_KEY, Layout
 from pagemirror.operators.fields import cast_fields, cleanse
 from pagemirror.operators.records import key_pages
-from pagemirror.runs import join_runs, of_runs, runs_frame
+from pagemirror.runs import Run, join_runs, of_runs, runs_frame
 from pagemirror.runtime.frames import cached, latest_per_key
 from pagemirror.runtime.paths import StoragePath
 from pagemirror.sources.export import Export
+from pagemirror.sources.landing import PAGE_SCHEMA
 from pagemirror.sources.tables import RunTable, UpsertTable
-from pagemirror.streaming.job import SET_ASIDE_SCHEMA, StreamJob, unusable_rows
+from pagemirror.streaming.job import SET_ASIDE_SCHEMA, ScheduledJob, StreamJob, unusable_rows
 
 _POSITION_SCHEMA = "run_id bigint, listing_id bigint, page_nr int, record_nr int"
 
@@ -39,11 +40,11 @@ class TypedRecordStream(StreamJob):
             self.set_aside.append(unusable_rows(rows, self.layout), batch_id)
 
 
-class RawUpsertStream(StreamJob):
+class RawUpsertStream(ScheduledJob):
     """Keeps each key's newest record among the pages of one environment. It never deletes.
 
     Newest is by the run's start and the record's place in the run, not by arrival, so a late page
-    of an older run can't undo newer data. Runs are read from `control` for every batch.
+    of an older run can't undo newer data.
     """
 
     PRECEDENCE = ("started_at", *RECORD_KEY)
@@ -51,20 +52,32 @@ class RawUpsertStream(StreamJob):
     def __init__(
         self, folder: StoragePath, control: Export, environment: str, layout: Layout = PROJECTS
     ):
-        super().__init__(folder, layout)
+        super().__init__(folder, control, layout)
         schema = f"{layout.raw_schema}, started_at timestamp_ntz, {_POSITION_SCHEMA}"
         self.table = UpsertTable(folder / "raw", schema, [layout.key_column], self.PRECEDENCE)
         self.set_aside = RunTable(folder / "set_aside", SET_ASIDE_SCHEMA)
-        self._control = control
+        self._held_back = RunTable(folder / "held_back", PAGE_SCHEMA)
         self._environment = environment
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        layout, runs = self.layout, self._control.runs(self._environment)
-        keyed = key_pages(of_runs(batch, runs), layout, keep_empty=True)
+    def apply_batch(self, batch: DataFrame, batch_id: int, runs: list[Run]) -> list[int]:
+        is_known = F.col("run_id").isin([run.run_id for run in runs])
+        self._held_back.append(batch.where(~is_known), batch_id)
+        # A batch that is repeated may know more runs than when it held their pages back.
+        held_back = self._held_back.run_ids(batch_id)
+        self._upsert(batch, [run for run in runs if run.run_id not in held_back], batch_id)
+        return held_back
+
+    def take_up(self, runs: list[Run]) -> None:
+        self._upsert(self._held_back.read(run.run_id for run in runs), runs)
+
+    def _upsert(self, pages: DataFrame, runs: list[Run], batch_id: int | None = None) -> None:
+        layout, runs = self.layout, [run for run in runs if run.environment == self._environment]
+        keyed = key_pages(of_runs(pages, runs), layout, keep_empty=True)
         with cached(keyed.select(*layout.raw_columns, *RECORD_KEY, "shape_error")) as rows:
             usable = rows.dropna(subset=layout.id_field)
             dated = join_runs(usable, runs_frame(self.folder.spark, runs))
             stored = dated.select(*layout.raw_columns, *self.PRECEDENCE)
             newest = latest_per_key(stored, [layout.key_column], self.PRECEDENCE)
             self.table.upsert(newest, batch_id)
-            self.set_aside.append(unusable_rows(rows, layout), batch_id)
+            batch = "held_back" if batch_id is None else batch_id
+            self.set_aside.append(unusable_rows(rows, layout), batch)

@@ -4,30 +4,32 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from pagemirror.operators.snapshots import Snapshots, index_pages
+from pagemirror.operators import paging
+from pagemirror.operators.records import is_page_header
+from pagemirror.operators.snapshots import HEADER_COLUMNS, Snapshots, index_pages
 from pagemirror.plans.raw import RUN_PROPERTY, merge_snapshot
-from pagemirror.runs import Run
+from pagemirror.runs import Run, runs_frame
 from pagemirror.runtime.concurrency import map_concurrently
 from pagemirror.runtime.frames import empty_frame
 from pagemirror.sources.export import Export
 from pagemirror.sources.landing import PAGE_SCHEMA
 from pagemirror.sources.tables import RunTable, Table
 from pagemirror.sources.warehouse import Warehouse
-from pagemirror.streaming.job import StreamJob
+from pagemirror.streaming.job import ScheduledJob
 
 
-class SnapshotMergeStream(StreamJob):
+class SnapshotMergeStream(ScheduledJob):
     """Keeps each environment's raw table at its last run that is accepted on the pages so far.
 
-    A page is parsed once, on arrival, into an index by run. A batch then looks only at the runs it
-    touches that are not older than the one their table holds. Runs and listings are read from
-    `control` for every batch, so new ones need no restart.
+    A page is parsed once, on arrival, into an index by run. A batch looks only at the listings that
+    it touches, and notes those that are whole. A run is judged as a whole only once it has a note
+    for every listing, and only if it isn't older than the run that its table holds.
     """
 
     def __init__(self, warehouse: Warehouse, control: Export):
-        super().__init__(warehouse.root / "streams" / "snapshot_merge", warehouse.layout)
+        super().__init__(warehouse.root / "streams" / "snapshot_merge", control, warehouse.layout)
         self._warehouse = warehouse
-        self._control = control
+        self._whole = RunTable(self.folder / "whole_listings", "run_id bigint, listing_id bigint")
         no_pages = empty_frame(warehouse.root.spark, PAGE_SCHEMA)
         self._index = RunTable(self.folder / "index", self.prepare(no_pages).schema.toDDL())
 
@@ -42,17 +44,35 @@ class SnapshotMergeStream(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return index_pages(stream, self.layout, keep=[self.layout.text_column])
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        touched = set(self._index.append(batch, batch_id))
-        runs = self._control.runs()
+    def apply_batch(self, batch: DataFrame, batch_id: int, runs: list[Run]) -> set[int]:
+        run_ids = self._index.append(batch, batch_id)
+        touched = [run for run in runs if run.run_id in run_ids]
+        self._judge(self._possibly_complete(touched, batch_id), runs)
+        return set(run_ids) - {run.run_id for run in runs}
+
+    def take_up(self, runs: list[Run]) -> None:
+        self._judge(self._possibly_complete(runs), self.control.runs())
+
+    def _possibly_complete(self, runs: list[Run], batch_id: int | None = None) -> list[Run]:
+        """Note the whole listings of one batch, or of all; return the runs with enough notes."""
+        run_ids = [run.run_id for run in runs]
+        progress = paging.touched_progress(
+            self._index.read(run_ids).where(is_page_header()).select(HEADER_COLUMNS),
+            self._index.read(run_ids, batch_id),
+            runs_frame(self.folder.spark, runs),
+        )
+        self._whole.append(progress.where(paging.is_whole_listing()), batch_id)
+        n_notes = dict(self._whole.read(run_ids).groupBy("run_id").count().collect())
+        n_listings = self.control.read("listings").count()
+        return [run for run in runs if n_notes.get(run.run_id, 0) >= n_listings]
+
+    def _judge(self, candidates: list[Run], runs: list[Run]) -> None:
         held = {name: self.merged_run_id(name) for name in {run.environment for run in runs}}
-        contenders = [run for run in _not_superseded(runs, held) if run.run_id in touched]
+        contenders = [run for run in _not_superseded(runs, held) if run in candidates]
         if not contenders:
             return
         snapshots = self._snapshots(contenders)
-        # Keys are checked only once a run has all its pages, not again for every batch before.
-        accepted = [] if snapshots.coverage().where("is_complete").isEmpty() else snapshots.accepted
-        winners = {run.environment: run for run in accepted}
+        winners = {run.environment: run for run in snapshots.accepted}
         map_concurrently(self.folder.spark, partial(self._merge, snapshots), winners.values())
         for run in contenders:
             if run.run_id == held[run.environment] and run.environment not in winners:
@@ -69,7 +89,7 @@ class SnapshotMergeStream(StreamJob):
 
     def _snapshots(self, runs: list[Run]) -> Snapshots:
         index = self._index.read(run.run_id for run in runs)
-        return Snapshots(runs, self._control.scan("listings"), index, self.layout)
+        return Snapshots(runs, self.control.read("listings"), index, self.layout)
 
     def _merge(self, snapshots: Snapshots, run: Run) -> None:
         merge_snapshot(self.raw_table(run.environment), run.run_id, snapshots.of(run), self.layout)

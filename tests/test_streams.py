@@ -3,6 +3,7 @@
 All pages and crashes are made up for the tests.
 """
 
+from contextlib import ExitStack
 from datetime import timedelta
 from pathlib import Path
 from random import Random
@@ -14,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 
 from pagemirror import PROJECTS
 from pagemirror.queries.sql import expected_sql
+from pagemirror.runtime.scratch import materialise
 from pagemirror.sources.export import SCHEMAS, Export
 from pagemirror.streaming.arrivals import in_arrival_order
 from pagemirror.streaming.job import StreamJob
@@ -46,8 +48,8 @@ class Inbox:
 
             with mock.patch.object(self.job, "write_batch", write_and_die):
                 with pytest.raises(StreamingQueryException, match="made-up crash"):
-                    self._run()
-        self._run()
+                    self.restart()
+        self.restart()
 
     def deliver_export(self, data_dir: str, order: tuple[str, ...] = ()) -> None:
         """The export's rows in three batches, shuffled as far as `order` allows, with a crash."""
@@ -59,7 +61,7 @@ class Inbox:
         self.deliver(*rows[third:-third], crash=True)
         self.deliver(*rows[-third:])
 
-    def _run(self) -> None:
+    def restart(self) -> None:
         reader = self.job.folder.spark.readStream.schema(SCHEMAS[self.table])
         self.job.catch_up(reader.parquet(str(self.folder)))
 
@@ -105,7 +107,7 @@ def test_duplicate_keys(folder, tmp_path, awkward_export):
 def test_progress(spark, folder, tmp_path, awkward_export):
     job = ProgressMonitor(folder, Export(spark, awkward_export))
     Inbox(job, tmp_path, "landed_pages").deliver_export(awkward_export)
-    assert_matches_sql(job.table.read(), awkward_export, expected_sql("stream_run_progress"))
+    assert_matches_sql(job.progress(), awkward_export, expected_sql("stream_run_progress"))
 
 
 def test_invalid_pages_and_records_without_an_id_are_set_aside(folder, tmp_path):
@@ -128,12 +130,70 @@ def test_an_alert_comes_with_the_second_copy(folder, tmp_path):
     assert rows_of(job.alerts.read()) == [(1, "a|||", 2, 2, START + timedelta(minutes=9))]
 
 
-def test_with_a_lateness_limit_old_windows_are_closed(folder, tmp_path):
-    job = FetchErrorMonitor(folder, max_lateness="1 hour")
+def test_a_very_late_row_counts_and_the_state_is_off_the_heap(spark, folder, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    job = FetchErrorMonitor(folder)
     inbox = Inbox(job, tmp_path, "api_responses")
-    inbox.deliver(response(1, 1, page()), response(1, 2, page(), minute=300))
-    inbox.deliver(response(1, 3, None), response(1, 4, None, minute=301))
+    inbox.deliver(response(1, 1, page()), response(1, 2, page(), minute=10**6))
+    inbox.deliver(response(1, 3, None))
     assert rows_of(job.table.read(), "n_requests", "n_failed") == [(1, 0), (2, 1)]
+    assert list(Path(str(folder)).rglob("*.changelog"))
+    assert "RocksDB" not in spark.conf.get(provider)
+
+
+@pytest.mark.parametrize("more_pages", [False, True], ids=["at a restart", "in the next batch"])
+@pytest.mark.parametrize("kind", ["upsert", "progress", "merge"])
+def test_a_run_entered_after_its_pages_is_taken_up(spark, warehouse, tmp_path, kind, more_pages):
+    def enter(*run_ids: int) -> str:
+        runs = [vars(run(nr)) for nr in run_ids]
+        return write_export(tmp_path / "control", job_runs=runs, listings=[builders.listing(1)])
+
+    control = Export(spark, enter(1))
+    upsert = RawUpsertStream(warehouse.root, control, "prod")
+    monitor = ProgressMonitor(warehouse.root, control)
+    merge = SnapshotMergeStream(warehouse, control)
+    job = {"upsert": upsert, "progress": monitor, "merge": merge}[kind]
+    inbox = Inbox(job, tmp_path, "landed_pages")
+    inbox.deliver(*(landed_page(nr, 1, page(record("both"), record(nr))) for nr in (1, 2)))
+    enter(1, 2)
+    if more_pages:
+        inbox.deliver(landed_page(3, 1, page(record(3))), crash=True)
+    else:
+        inbox.restart()
+
+    if kind == "upsert":
+        newest = rows_of(upsert.table.read(), "project_id", "run_id")
+        assert newest == [("1", 1), ("2", 2), ("both", 2)]
+    elif kind == "progress":
+        assert rows_of(monitor.progress()) == [(nr, 1, 1, 1, 0, 0, 0, START) for nr in (1, 2)]
+    else:
+        assert rows_of(merge.raw_table("prod").read(), "project_id") == [("2",), ("both",)]
+
+
+@pytest.mark.parametrize("kind", ["duplicates", "progress", "merge"])
+def test_a_batch_passes_on_only_what_it_touches(spark, warehouse, tmp_path, kind):
+    listings = [builders.listing(nr) for nr in range(200)]
+    control = write_export(tmp_path / "control", job_runs=[vars(run(1))], listings=listings)
+    job = {
+        "duplicates": DuplicateKeyMonitor(warehouse.root),
+        "progress": ProgressMonitor(warehouse.root, Export(spark, control)),
+        "merge": SnapshotMergeStream(warehouse, Export(spark, control)),
+    }[kind]
+    inbox = Inbox(job, tmp_path, "landed_pages")
+    inbox.deliver(*(landed_page(1, 1, page(record(nr), pages=2), nr) for nr in range(200)))
+
+    # What is left of the run's history is stored before anything is shuffled.
+    stored = []
+
+    def counting(rows):
+        stored.append(rows.count())
+        return materialise(rows)
+
+    with ExitStack() as patches:
+        for module in ("streaming.monitors", "operators.paging", "operators.snapshots"):
+            patches.enter_context(mock.patch(f"pagemirror.{module}.materialise", counting))
+        inbox.deliver(landed_page(1, 2, page(record(7), pages=2), listing_id=7))
+    assert stored == [2]
 
 
 def test_runs_are_merged_when_complete_and_withdrawn_when_no_longer(spark, warehouse, tmp_path):
