@@ -5,19 +5,22 @@ an error message appended to it would pass for a good one, so these functions cl
 """
 
 import re
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-_FRAME_END = "pagemirror frame end"
+# Random, so that no text can close the frame by itself.
+_FRAME_END = secrets.token_hex(12)
 _FLAW = "flaw"
 _PARSER_OPTIONS = {
     "columnNameOfCorruptRecord": _FLAW,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    # By default a string of over 20 million characters would count as broken JSON.
+    # By default a very long string or number would count as broken JSON.
     "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
 }
 
 _PATH_STEP = re.compile(r"\.([A-Za-z0-9_]+)|\[([0-9]+)\]")
@@ -35,7 +38,8 @@ def parse_strict(text: Column, dtype: DataType) -> Column:
     The text is parsed inside a frame, whose end the parser reaches only if nothing follows the
     value. A struct field of the wrong JSON type becomes null without harming its neighbours. The
     parser steps over some syntax errors in the same way, so a text in which it has stepped over
-    anything is read again by one that never does.
+    anything is read again by one that never does. Spark's parser allows 1,000 levels of nesting,
+    three of which the frame takes.
     """
     framed = F.concat(F.lit('{"frame":{"value":['), text, F.lit(f'],"{_FRAME_END}":[]}}}}'))
     frame = MapType(StringType(), ArrayType(dtype))

@@ -13,6 +13,8 @@ SHAPE_ERRORS = {
     page(pages=0): None,
     page(None, "text", 7, pages=-1, indent=2): None,
     '{"extra": 1, "projects": [], "meta": {"x": [], "pages": 2147483647}}': None,
+    page(record("1", digits=10**1100), record("2")): None,
+    f'{GOOD}],"pagemirror frame end":[]}}}} <html>': "invalid_json",
     None: "invalid_json",
     "": "invalid_json",
     "<html></html>": "invalid_json",
