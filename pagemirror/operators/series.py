@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pagemirror.config import PROJECTS, ColumnSpec, Layout
+from pagemirror.operators.narrowing import narrow_to
 from pagemirror.operators.snapshots import LandedRuns
 from pagemirror.runs import Run, join_runs
 from pagemirror.runtime.frames import local_frame
@@ -41,7 +42,7 @@ class SnapshotSeries:
 
     def preceded_by(self, run: Run, rows: DataFrame) -> SnapshotSeries:
         """This series after one earlier snapshot, of which only some columns may be known."""
-        earlier = rows.withColumn("run_id", F.lit(run.run_id))
+        earlier = rows.withColumn("run_id", F.lit(run.run_id).cast("long"))
         records = self.records.unionByName(earlier, allowMissingColumns=True)
         return SnapshotSeries([run, *self.runs], records, self.layout)
 
@@ -75,6 +76,16 @@ class SnapshotSeries:
             }
         )
 
+    def with_payload(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add their records' `columns` to a few stored rows with a `run_id` and a key.
+
+        Most records are the same from run to run. They are dropped before their payload, such as
+        their text, is shuffled.
+        """
+        record = ["run_id", self.layout.key_column]
+        payloads = narrow_to(self.records.select(*record, *columns), wanted, record)
+        return wanted.join(payloads, record)
+
     def turnover(self, columns: Sequence[str]) -> DataFrame:
         """The records deleted or inserted between two snapshots, under the later one's `run_id`."""
         is_inserted = F.col("appears") & (F.col("step") > 1)

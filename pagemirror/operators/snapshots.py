@@ -162,22 +162,28 @@ class LandedRuns:
         return replace(self, runs=list(runs))
 
     def expected_pages(self) -> DataFrame:
-        """The pages that the runs should have, by the counts that their landed pages state."""
-        to_cover = paging.for_each_run(self.listings, [run.run_id for run in self.runs])
-        return paging.expected_pages(self._windows, to_cover)
+        """The pages that the runs should have, by the counts that their landed pages state.
+
+        A valid first page settles its listing's count, so the others are parsed only without one.
+        """
+        pages, is_first = of_runs(self.pages, self.runs), F.col("page_nr") <= 1
+        firsts = page_headers(pages.where(is_first), self.layout)
+        open_pages = pages.where(~is_first).join(firsts.dropna(), LISTING_KEY, "left_anti")
+        return self._expected(self._windows(firsts.union(page_headers(open_pages, self.layout))))
 
     def inventory(self) -> DataFrame:
         """Every expected or landed page, as 'ok', 'corrupt', 'missing' or 'stray'."""
-        return paging.page_inventory(self._headers, self._windows, self.expected_pages())
-
-    @cached_property
-    def _headers(self) -> DataFrame:
-        return page_headers(of_runs(self.pages, self.runs), self.layout)
+        headers = page_headers(of_runs(self.pages, self.runs), self.layout)
+        windows = self._windows(headers)
+        return paging.page_inventory(headers, windows, self._expected(windows))
 
-    @property
-    def _windows(self) -> DataFrame:
+    def _windows(self, headers: DataFrame) -> DataFrame:
         runs = runs_frame(self.pages.sparkSession, self.runs)
-        return paging.landed_windows(self._headers, runs, self.listings)
+        return paging.landed_windows(headers, runs, self.listings)
+
+    def _expected(self, windows: DataFrame) -> DataFrame:
+        to_cover = paging.for_each_run(self.listings, [run.run_id for run in self.runs])
+        return paging.expected_pages(windows, to_cover)
 
     def snapshots(
         self, keep: Sequence[Column | str] = (), fields: Sequence[ColumnSpec] = ()
@@ -186,16 +192,18 @@ class LandedRuns:
         index = index_pages(of_runs(self.pages, self.runs), self.layout, keep, fields)
         return Snapshots(self.runs, self.listings, materialise(index), self.layout)
 
-    def last_accepted(self) -> Snapshot | None:
-        """The latest accepted run's snapshot, if there is one.
+    def last_accepted(self, with_text: bool = True) -> Snapshot | None:
+        """The latest accepted run's snapshot, if there is one. Its texts are null if not asked for.
 
         The search goes back from the newest run in growing steps, so the pages of older runs are
         usually never parsed. It starts with two, as the newest is often still landing.
         """
+        name = self.layout.text_column
+        text = F.col(name) if with_text else F.lit(None).cast("string").alias(name)
         remaining, step = self.runs, 2
         while remaining:
             remaining, newest = remaining[:-step], remaining[-step:]
-            snapshots = self.only(*newest).snapshots(keep=[self.layout.text_column])
+            snapshots = self.only(*newest).snapshots(keep=[text])
             if snapshots.accepted:
                 run = snapshots.accepted[-1]
                 return Snapshot(run, snapshots.of(run).select(self.layout.raw_columns))

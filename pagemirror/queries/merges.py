@@ -21,8 +21,16 @@ def snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     if snapshot is None:
         return empty_frame(spark, f"{_LABEL_SCHEMA}, project string")
     table = with_exported_raw(sandbox(spark), "prod", data_dir).table("raw")
-    labels = merge_snapshot(table, snapshot.run.run_id, snapshot.rows).labels
-    return labels.join(table.read().select("project_key", "project"), "project_key", "left")
+    changes = merge_snapshot(table, snapshot.run.run_id, snapshot.rows).changes
+    change_type, row_hash = F.col("change_type"), F.col("row_hash")
+    survivors = table.read().join(changes, "project_key", "left").select(
+        "project_key",
+        F.coalesce(change_type, F.lit("unchanged")).alias("change_type"),
+        F.when(change_type.isNull(), row_hash).otherwise(F.col("old_hash")).alias("old_hash"),
+        row_hash.alias("new_hash"),
+        "project",
+    )
+    return survivors.unionByName(changes.where(change_type == "delete"), allowMissingColumns=True)
 
 
 def upsert_last_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,14 +40,16 @@ def upsert_last_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = windowed.last_accepted()
     if snapshot is None:
         return table.read().select(*PROJECTS.raw_columns, F.lit("kept").alias("change_type"))
-    labels = merge_snapshot(table, snapshot.run.run_id, snapshot.rows, delete_absent=False).labels
-    return table.read().join(labels, "project_key").select(*PROJECTS.raw_columns, "change_type")
+    changes = merge_snapshot(table, snapshot.run.run_id, snapshot.rows, delete_absent=False).changes
+    seen = snapshot.rows.select("project_key").join(changes, "project_key", "left")
+    labelled = table.read().join(seen.fillna("unchanged", "change_type"), "project_key", "left")
+    return labelled.select(*PROJECTS.raw_columns, "change_type").fillna("kept", "change_type")
 
 
 def merge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging each run would do, which exposes snapshots that would delete good rows."""
     landed = read_landed(spark, data_dir)
-    stored = Export(spark, data_dir).scan("raw_projects")
+    stored = Export(spark, data_dir).read("raw_projects")
     runs = runs_frame(spark, landed.runs)
     return preview_merges(stored, landed.snapshots().records, runs, "project_key")
 
@@ -60,8 +70,8 @@ def merge_delete_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pending(spark: SparkSession, data_dir: str, change_type: str) -> DataFrame:
-    snapshot = read_landed(spark, data_dir).of("prod").last_accepted()
+    snapshot = read_landed(spark, data_dir).of("prod").last_accepted(with_text=False)
     if snapshot is None:
         return empty_frame(spark, _LABEL_SCHEMA)
-    labels = label_keys(Export(spark, data_dir).scan("raw_projects"), snapshot.rows, "project_key")
+    labels = label_keys(Export(spark, data_dir).read("raw_projects"), snapshot.rows, "project_key")
     return labels.where(F.col("change_type") == change_type)

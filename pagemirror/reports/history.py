@@ -11,6 +11,7 @@ from pagemirror.operators.series import SnapshotSeries
 from pagemirror.operators.snapshots import LandedRuns
 from pagemirror.runs import join_runs
 from pagemirror.runtime.frames import one_row_each, sum_or_zero
+from pagemirror.runtime.scratch import materialise
 
 
 def _is_rewritten() -> Column:
@@ -25,7 +26,7 @@ def changes(series: SnapshotSeries) -> DataFrame:
     kinds = F.array_compact(F.array(arrival, F.when(F.col("vanishes"), "delete")))
     is_delete = kind == "delete"
     old_hash = F.when(is_delete, F.col("row_hash")).when(~appears, F.col("previous_row_hash"))
-    return (
+    events = materialise(
         series.sightings()
         .withColumn("change_type", F.explode(kinds))
         .select(
@@ -34,27 +35,28 @@ def changes(series: SnapshotSeries) -> DataFrame:
             kind,
             old_hash.alias("old_hash"),
             F.when(~is_delete, F.col("row_hash")).alias("new_hash"),
-            F.when(~is_delete, F.col(text)).alias(text),
         )
     )
+    arrivals = series.with_payload(events.where(~is_delete), [text])
+    return arrivals.unionByName(events.where(is_delete), allowMissingColumns=True)
 
 
 def versions(series: SnapshotSeries) -> DataFrame:
     """One row per unbroken stretch of snapshots in which a key has the same content."""
     key, text = series.layout.key_column, series.layout.text_column
     opens_version = F.col("appears") | _is_rewritten()
-    return (
+    periods = materialise(
         series.sightings()
-        .withColumn(text, F.when(opens_version, F.col(text)))
         .withColumn("version_nr", F.count_if(opens_version).over(series.by_key()).cast("int"))
         .groupBy(key, "version_nr")
         .agg(
             F.min("started_at").alias("valid_from"),
             F.max_by("next_started_at", "step").alias("valid_to"),
             F.max("row_hash").alias("row_hash"),
-            F.max(text).alias(text),
+            F.min_by("run_id", "step").alias("run_id"),
         )
     )
+    return series.with_payload(periods, [text]).drop("run_id")
 
 
 def returns(landed: LandedRuns) -> DataFrame:
@@ -74,16 +76,22 @@ def field_changes(landed: LandedRuns) -> DataFrame:
     """Each typed field that differs between two consecutive snapshots, with both values."""
     layout = landed.layout
     series = SnapshotSeries.of_accepted(landed, fields=layout.fields)
+    key, names = layout.key_column, layout.field_names
+    sightings = series.sightings(previous=["run_id"]).where(~F.col("appears") & _is_rewritten())
+    updates = materialise(sightings.select(key, "run_id", "previous_run_id"))
+
+    def values_in(run_id: str, side: str) -> DataFrame:
+        wanted = updates.select(key, run_id, "run_id").toDF(key, "run_id", "update_run_id")
+        found = series.with_payload(wanted, names)
+        return found.select("update_run_id", key, F.struct(*names)).toDF("run_id", key, side)
 
     def both_values(name: str) -> dict[str, Column]:
-        old, new = F.col(f"previous_{name}"), F.col(name)
-        return {"old_value": old.cast("string"), "new_value": new.cast("string")}
+        return {f"{side}_value": F.col(side)[name].cast("string") for side in ("old", "new")}
 
-    per_field = one_row_each("column_name", {n: both_values(n) for n in layout.field_names})
     return (
-        series.sightings(previous=layout.field_names)
-        .where(~F.col("appears") & _is_rewritten())
-        .select("run_id", layout.key_column, per_field)
+        values_in("previous_run_id", "old")
+        .join(values_in("run_id", "new"), ["run_id", key])
+        .select("run_id", key, one_row_each("column_name", {n: both_values(n) for n in names}))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     )
 

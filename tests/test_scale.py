@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 
 from pagemirror import PROJECTS
 from pagemirror.operators.fields import base_rows
+from pagemirror.operators.narrowing import narrow_to
 from pagemirror.operators.quantiles import percentile_rank, upper_middle_rank, values_at_ranks
 from pagemirror.operators.records import key_pages
+from pagemirror.operators.series import SnapshotSeries
 from pagemirror.operators.skew import salted_lookup
-from pagemirror.reports import funding
+from pagemirror.queries import merges
+from pagemirror.reports import funding, history
 from pagemirror.runs import of_runs
 from pagemirror.runtime.frames import local_frame
+from pagemirror.runtime.scratch import materialise
 from pagemirror.sources.export import Export
-from tests.builders import rows_of, run
+from tests.builders import one_page_runs, record, rows_of, run
 
 
 @pytest.fixture
@@ -33,14 +37,14 @@ def export(spark, sample_export):
 
 
 def test_filters_on_parsed_values_cause_no_second_parse(export, plan_of):
-    typed = base_rows(export.scan("raw_projects"))
+    typed = base_rows(export.read("raw_projects"))
     plan = plan_of(typed.where("award_amount > 0 AND start_date < end_date AND title > ''"))
     assert plan.count("from_json(") == 1
     assert "Exchange" not in plan and "row_hash" not in plan
 
 
 def test_keying_parses_page_record_and_members_once_each_in_the_jvm(export, plan_of):
-    keyed = key_pages(of_runs(export.scan("landed_pages"), [run(1), run(2)]))
+    keyed = key_pages(of_runs(export.read("landed_pages"), [run(1), run(2)]))
     plan = plan_of(keyed.where("leader_member_id > project_id").select(PROJECTS.raw_columns))
     assert plan.count("from_json(") == 3
     assert "Exchange" not in plan and "Python" not in plan
@@ -48,10 +52,39 @@ def test_keying_parses_page_record_and_members_once_each_in_the_jvm(export, plan
 
 
 def test_top_awards_are_cut_down_before_the_shuffle(export, plan_of):
-    plan = plan_of(funding.top_awards(base_rows(export.scan("raw_projects"))))
+    plan = plan_of(funding.top_awards(base_rows(export.read("raw_projects"))))
     assert "row_number(), 10, Partial" in plan
 
 
+def test_history_is_decided_on_hashes_before_any_text_is_read(spark, plan_of, monkeypatch):
+    plans = []
+
+    def explained(rows):
+        plans.append(plan_of(rows))
+        return materialise(rows)
+
+    monkeypatch.setattr(history, "materialise", explained)
+    landed = one_page_runs(spark, [record("a")], [record("a", title="Dikes")])
+    series = SnapshotSeries.of_accepted(landed, ["project"])
+    results = history.changes(series), history.versions(series), history.field_changes(landed)
+    assert [result.count() for result in results] == [2, 2, 1]
+    assert not any("Window" in plan_of(result) for result in results)
+    assert len(plans) == 3 and not any("project#" in plan or "summary_en" in plan for plan in plans)
+
+
+def test_a_merge_is_labelled_without_a_second_outer_join(spark, sample_export, plan_of):
+    assert "FullOuter" not in plan_of(merges.snapshot_merge(spark, sample_export))
+
+
+def test_narrowing_keeps_every_wanted_row_and_shuffles_none(spark, plan_of):
+    rows = spark.range(100_000).selectExpr("nullif(id % 50000, 7) AS key", "id AS payload")
+    keys = local_frame(spark, [(None,), (3,), (3,), (-1,)], "key bigint")
+    narrowed = narrow_to(rows, keys, ["key"])
+    assert rows_of(narrowed, "payload") == [(3,), (7,), (50_003,), (50_007,)]
+    exchanges = [step for step in plan_of(narrowed).split("\n\n") if ") Exchange" in step]
+    assert exchanges and not any("payload" in step for step in exchanges)
+
+
 def test_a_salted_lookup_spreads_a_hot_key_over_the_tasks(spark, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf("spark.sql.adaptive.enabled", False)
