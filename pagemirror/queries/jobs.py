@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pagemirror.config import PROJECTS
 from pagemirror.errors import IngestError
 from pagemirror.operators.fields import base_rows
-from pagemirror.plans import base, raw
+from pagemirror.plans import base, enriched, raw
 from pagemirror.plans.ingest import ingest
 from pagemirror.plans.replay import RunReport, end_of_run, replay
 from pagemirror.queries.inputs import read_landed, read_table, with_exported_raw
@@ -99,6 +99,16 @@ def refresh_base(spark: SparkSession, data_dir: str) -> DataFrame:
     return environment.table("base").read_or_empty(PROJECTS.base_schema)
 
 
+def refresh_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the base table, then publish its rows with their duration, team size and products."""
+    environment = with_exported_raw(sandbox(spark), "prod", data_dir)
+    with logging_refusal():
+        base.refresh_base(environment)
+        return enriched.refresh_enriched(environment).read()
+    no_base = empty_frame(spark, PROJECTS.base_schema)
+    return enriched.enriched_rows(no_base, environment.table("raw").read())
+
+
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw table as a SQL user does: by environment, layer and name."""
     table = with_exported_raw(sandbox(spark), "prod", data_dir).table("raw")
