@@ -1,21 +1,44 @@
-"""Command line for schedulers: run the job, rebuild the base table, or ask how fresh it is."""
+"""Command line for schedulers: run the whole job or one stage, or ask how fresh a table is."""
 
 import argparse
 import logging
-from collections.abc import Sequence
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 
 from pagemirror.errors import IngestError
 from pagemirror.plans.base import BaseRefresh, refresh_base
+from pagemirror.plans.enriched import refresh_enriched
 from pagemirror.plans.freshness import FRESHNESS_PROPERTY
 from pagemirror.plans.ingest import IngestReport, ingest
+from pagemirror.plans.landing import land_pages, list_run_pages, listed_pages, recover_pages
+from pagemirror.plans.raw import MergeCounts, refresh_raw
 from pagemirror.runtime.paths import StoragePath
 from pagemirror.session import build_session
 from pagemirror.sources.export import SCHEMAS
-from pagemirror.sources.fetch import CONCURRENCY, HttpSource, ReplaySource
+from pagemirror.sources.fetch import CONCURRENCY, HttpSource, PageSource, RehearsalSource
 from pagemirror.sources.warehouse import Environment, Warehouse
 
 log = logging.getLogger("pagemirror")
 
+_OPTIONS = {
+    "--run-id": {"required": True, "type": int, "help": "use it again to resume a run"},
+    "--listings": {"required": True, "help": "Parquet table of listing_id, host, url"},
+    "--last-n": {"type": int, "help": "fetch only the last pages of each listing"},
+    "--pages": {"help": "Parquet table of listing_id, page_nr, host, url; else the run's own list"},
+    "--replay": {"help": "Parquet request log to use in place of the API"},
+    "--concurrency": {"type": int, "default": CONCURRENCY, "help": "open requests at most"},
+    "--delete-absent": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "whether keys that the run didn't see are deleted; a full ingest does by default",
+    },
+    "--allow-empty": {"action": "store_true", "help": "accept a run without records"},
+    "--source-layer": {"default": "raw"},
+    "--target-layer": {"default": "base"},
+    "--layer": {"default": "base"},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and print its report. The exit status is 1 if a job refused its input."""
@@ -30,56 +53,95 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _ingest(environment: Environment, options: argparse.Namespace) -> IngestReport:
-    spark = environment.folder.spark
-    source = HttpSource(concurrency=options.concurrency)
-    if options.replay:
-        source = ReplaySource(spark.read.schema(SCHEMAS["api_responses"]).parquet(options.replay))
+def _ingest(environment: Environment, options: Namespace) -> IngestReport:
+    """List, land, merge and type one run."""
     return ingest(
         environment,
         options.run_id,
-        spark.read.schema(SCHEMAS["listings"]).parquet(options.listings),
-        source,
+        _read(environment, "listings", options.listings),
+        _source(environment, options),
         last_n=options.last_n,
         delete_absent=options.delete_absent,
         allow_empty=options.allow_empty,
     )
 
 
-def _refresh_base(environment: Environment, options: argparse.Namespace) -> BaseRefresh:
+def _list_pages(environment: Environment, options: Namespace) -> str:
+    """Ask the API which pages a run must land."""
+    listings = _read(environment, "listings", options.listings)
+    source = _source(environment, options)
+    pages = list_run_pages(environment, options.run_id, listings, source, options.last_n)
+    return f"{pages.count()} pages listed"
+
+
+def _land(environment: Environment, options: Namespace) -> str:
+    """Fetch and land the pages that a run still lacks."""
+    pages = _pages(environment, options)
+    report = land_pages(environment, options.run_id, pages, _source(environment, options))
+    report.require_all("pages")
+    return f"{report.n_fetched} pages landed"
+
+
+def _refresh_raw(environment: Environment, options: Namespace) -> MergeCounts:
+    """Merge a landed run into the raw table, without the API."""
+    pages = _pages(environment, options)
+    recover_pages(environment, options.run_id, pages)
+    rules = {"delete_absent": options.delete_absent, "allow_empty": options.allow_empty}
+    return refresh_raw(environment, options.run_id, pages, **rules).counts
+
+
+def _refresh_base(environment: Environment, options: Namespace) -> BaseRefresh:
+    """Rebuild the typed table."""
     return refresh_base(environment, options.source_layer, options.target_layer)
 
 
-def _freshness(environment: Environment, options: argparse.Namespace) -> str:
+def _refresh_enriched(environment: Environment, options: Namespace) -> str:
+    """Rebuild the table with each project's duration, team size and products."""
+    return f"{refresh_enriched(environment).read().count()} rows published"
+
+
+def _freshness(environment: Environment, options: Namespace) -> str:
+    """Print the time of the last refresh."""
     return environment.table(options.layer).properties().get(FRESHNESS_PROPERTY, "never")
 
 
+def _read(environment: Environment, table: str, path: str) -> DataFrame:
+    return environment.folder.spark.read.schema(SCHEMAS[table]).parquet(path)
+
+
+def _source(environment: Environment, options: Namespace) -> PageSource:
+    if not options.replay:
+        return HttpSource(options.concurrency)
+    return RehearsalSource(_read(environment, "api_responses", options.replay), options.concurrency)
+
+
+def _pages(environment: Environment, options: Namespace) -> DataFrame:
+    if options.pages:
+        return environment.folder.spark.read.parquet(options.pages)
+    return listed_pages(environment, options.run_id)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pagemirror", description=__doc__)
     parser.add_argument("--root", required=True, help="folder that holds all environments")
     parser.add_argument("--environment", required=True, help="such as dev, stage or prod")
     commands = parser.add_subparsers(required=True)
 
-    job = commands.add_parser("ingest", help="fetch, land, merge and type one run")
-    job.set_defaults(command=_ingest)
-    job.add_argument("--run-id", required=True, type=int, help="use it again to resume a run")
-    job.add_argument("--listings", required=True, help="Parquet table of listing_id, host, url")
-    job.add_argument("--replay", help="Parquet request log to use in place of the API")
-    job.add_argument("--concurrency", type=int, default=CONCURRENCY, help="open requests at most")
-    job.add_argument("--last-n", type=int, help="fetch only the last pages of each listing")
-    job.add_argument(
-        "--delete-absent",
-        action=argparse.BooleanOptionalAction,
-        help="whether keys that the run didn't see are deleted; needed with --last-n",
-    )
-    job.add_argument("--allow-empty", action="store_true", help="accept a run without records")
-
-    rebuild = commands.add_parser("refresh-base", help="rebuild the typed table")
-    rebuild.set_defaults(command=_refresh_base)
-    rebuild.add_argument("--source-layer", default="raw")
-    rebuild.add_argument("--target-layer", default="base")
-
-    lookup = commands.add_parser("freshness", help="print the time of the last refresh")
-    lookup.set_defaults(command=_freshness)
-    lookup.add_argument("--layer", default="base")
+    def add(name: str, run: Callable, *options: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__)
+        command.set_defaults(command=run)
+        for option in options:
+            command.add_argument(option, **_OPTIONS[option])
+        return command
+
+    fetching, listing = ("--run-id", "--replay", "--concurrency"), ("--listings", "--last-n")
+    add("ingest", _ingest, *fetching, *listing, "--delete-absent", "--allow-empty")
+    add("list-pages", _list_pages, *fetching, *listing)
+    add("land", _land, *fetching, "--pages")
+    merge = add("refresh-raw", _refresh_raw, "--run-id", "--pages", "--allow-empty")
+    # A page list may be partial, so this command never deletes unless it is told to.
+    merge.add_argument("--delete-absent", required=True, **_OPTIONS["--delete-absent"])
+    add("refresh-base", _refresh_base, "--source-layer", "--target-layer")
+    add("refresh-enriched", _refresh_enriched)
+    add("freshness", _freshness, "--layer")
     return parser

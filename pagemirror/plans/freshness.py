@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 from pagemirror.sources.tables import Table
 
-FRESHNESS_PROPERTY = "last_successful_refresh_utc"
+FRESHNESS_PROPERTY = "pipeline.last_successful_refresh_utc"
 
 Clock = Callable[[], datetime]
 

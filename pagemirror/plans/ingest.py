@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pagemirror.errors import IngestError
 from pagemirror.plans.base import BaseRefresh, refresh_base
 from pagemirror.plans.freshness import Clock, utc_now
-from pagemirror.plans.landing import build_manifest, land_pages
+from pagemirror.plans.landing import land_pages, list_run_pages
 from pagemirror.plans.raw import MergeCounts, refresh_raw
 from pagemirror.runs import is_windowed
 from pagemirror.runtime.scratch import short_lived_scratch
@@ -49,19 +49,17 @@ def ingest(
         raise ValueError("last_n gives a partial snapshot: set delete_absent to True or False")
     stage = "listing"
     try:
-        manifest = build_manifest({run_id: last_n}, listings, source, environment.layout)
-        manifest.counts.record_in(environment)
-        manifest.counts.require_all("page counts")
+        pages = list_run_pages(environment, run_id, listings, source, last_n)
 
         stage = "landing"
-        landed = land_pages(environment, run_id, manifest.pages, source, clock)
+        landed = land_pages(environment, run_id, pages, source, clock)
         landed.require_all("pages")
 
         stage = "raw"
         merged = refresh_raw(
             environment,
             run_id,
-            manifest.pages,
+            pages,
             delete_absent=delete_absent is not False,
             allow_empty=allow_empty,
         )

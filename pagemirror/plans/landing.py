@@ -4,17 +4,20 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pagemirror.config import PAGE_KEY, PROJECTS, Layout
-from pagemirror.errors import FetchError
+from pagemirror.errors import FetchError, IncompleteSnapshotError
 from pagemirror.operators import paging
+from pagemirror.operators.envelopes import open_envelopes
 from pagemirror.plans.freshness import Clock, naive_utc, utc_now
 from pagemirror.runs import join_runs
 from pagemirror.runtime.frames import local_frame
+from pagemirror.runtime.paths import RecoveryFolder
 from pagemirror.runtime.scratch import materialise
-from pagemirror.sources.fetch import PageSource, fetch_pages
+from pagemirror.sources.fetch import MAX_TRIES, PageSource, fetch_pages, with_outcomes
+from pagemirror.sources.landing import PageFiles
 from pagemirror.sources.warehouse import Environment
 
 log = logging.getLogger(__name__)
@@ -65,6 +68,31 @@ def build_manifest(
     return Manifest(paging.list_pages(windows), _report(outcomes, tally, "page counts"))
 
 
+def list_run_pages(
+    environment: Environment,
+    run_id: int,
+    listings: DataFrame,
+    source: PageSource,
+    last_n: int | None = None,
+) -> DataFrame:
+    """List a run's pages and keep the list for its later stages, if every listing has answered."""
+    manifest = build_manifest({run_id: last_n}, listings, source, environment.layout)
+    manifest.counts.record_in(environment)
+    manifest.counts.require_all("page counts")
+    stored = environment.page_lists
+    batch = f"{len(stored.batches(run_id)):06d}"
+    stored.append(manifest.pages, batch)
+    return stored.read([run_id], batch)
+
+
+def listed_pages(environment: Environment, run_id: int) -> DataFrame:
+    """The pages that the run listed last. The API isn't needed for this."""
+    batches = environment.page_lists.batches(run_id)
+    if not batches:
+        raise IncompleteSnapshotError(f"run {run_id} has not listed any pages")
+    return environment.page_lists.read([run_id], batches[-1])
+
+
 def land_pages(
     environment: Environment,
     run_id: int,
@@ -76,20 +104,47 @@ def land_pages(
 
     `pages` has one row per `listing_id` and `page_nr`, with its `host` and `url`. A page that
     fails goes to the environment's `fetch_failures` and doesn't hold up the others, so calling
-    again fetches only what is left.
+    again fetches only what is left. That also holds after a stop in the middle of the fetch.
     """
-    landing = environment.landing
-    wanted = landing.not_landed([run_id], pages.withColumn("run_id", F.lit(run_id).cast("long")))
-    outcomes = fetch_pages(wanted, source, environment.layout)
+    recover_pages(environment, run_id, pages, clock)
+    wanted = _not_landed(environment, run_id, pages)
     tally = Observation()
-    now = F.lit(naive_utc(clock()).isoformat()).cast("timestamp_ntz")
-    arrived = _tallied(outcomes, tally).where("fetched")
-    landing.append(arrived.withColumns({"landed_at": now, "attempt": F.col("tries")}))
-    report = _report(outcomes, tally, "pages")
+    with RecoveryFolder(environment.receipts(run_id)) as receipts:
+        tries = source.tries(wanted, MAX_TRIES, environment.layout, receipts)
+        arrived = _tallied(with_outcomes(wanted, tries), tally).where("fetched")
+        _land(environment, arrived, F.col("tries"), clock)
+
+    missing = _not_landed(environment, run_id, pages)
+    own_tries = tries.join(missing.select(PAGE_KEY), PAGE_KEY, "left_semi")
+    report = _report(with_outcomes(missing, own_tries), tally, "pages")
     report.record_in(environment)
     return report
 
 
+def recover_pages(
+    environment: Environment, run_id: int, pages: DataFrame, clock: Clock = utc_now
+) -> None:
+    """Land those of `pages` that a stopped fetch of the run had received in valid form."""
+    receipts = environment.receipts(run_id)
+    for stopped in receipts.names():
+        for attempt in (receipts / stopped).names():
+            files = PageFiles(receipts / stopped / attempt)
+            wanted = _not_landed(environment, run_id, pages)
+            received = files.read_listed(run_id, wanted)
+            valid = open_envelopes(received, environment.layout).where(F.isnull("shape_error"))
+            _land(environment, valid.join(wanted, PAGE_KEY), F.lit(int(attempt)), clock)
+
+
+def _not_landed(environment: Environment, run_id: int, pages: DataFrame) -> DataFrame:
+    of_run = pages.withColumn("run_id", F.lit(run_id).cast("long"))
+    return environment.landing.not_landed([run_id], of_run)
+
+
+def _land(environment: Environment, pages: DataFrame, attempt: Column, clock: Clock) -> None:
+    now = F.lit(naive_utc(clock()).isoformat()).cast("timestamp_ntz")
+    environment.landing.append(pages.withColumns({"landed_at": now, "attempt": attempt}))
+
+
 def _tallied(outcomes: DataFrame, tally: Observation) -> DataFrame:
     fetched = F.col("fetched")
     return outcomes.observe(

@@ -1,9 +1,11 @@
 """Fetching pages, from the live API or from a log of its earlier responses."""
 
 import time
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from http import HTTPStatus
 from http.client import HTTPException
 from typing import Protocol
 from urllib import request
@@ -15,7 +17,9 @@ from pyspark.sql import functions as F
 
 from pagemirror.config import PAGE_KEY, PROJECTS, Layout
 from pagemirror.operators.envelopes import check_responses
+from pagemirror.runtime.paths import StoragePath
 from pagemirror.runtime.scratch import materialise
+from pagemirror.sources.landing import PageFiles, small_batches
 
 # A page gets two retries, five seconds apart, and four pages are requested at a time.
 MAX_TRIES = 3
@@ -23,14 +27,20 @@ RETRY_PAUSE_SECONDS = 5.0
 CONCURRENCY = 4
 
 _OUTCOME = ["attempt", "fetch_error", "page_count", "body"]
-_RESPONSES_PER_BATCH = 64
+_RESPONSE_SCHEMA = "run_id bigint, listing_id bigint, page_nr int, http_status int, body string"
 
 Response = tuple[int | None, str | None]
 
 
 class PageSource(Protocol):
-    def tries(self, pages: DataFrame, max_tries: int, layout: Layout) -> DataFrame:
-        """The checked responses (see `check_responses`) to each page's first tries."""
+    def tries(
+        self, pages: DataFrame, max_tries: int, layout: Layout, receipts: StoragePath | None = None
+    ) -> DataFrame:
+        """The checked responses (see `check_responses`) to each page's first tries.
+
+        A source that sends requests stores each response the moment it arrives, as `PageFiles` in
+        `receipts/<number of the try>`.
+        """
 
 
 def fetch_pages(
@@ -41,10 +51,14 @@ def fetch_pages(
     The first good response counts. A page without one comes back as a row with the error of its
     last try, so it never holds up the others.
     """
+    return with_outcomes(pages, source.tries(pages, max_tries, layout), max_tries)
+
+
+def with_outcomes(pages: DataFrame, tries: DataFrame, max_tries: int = MAX_TRIES) -> DataFrame:
+    """The result of `fetch_pages`, from tries that have already been made."""
     is_decisive = F.col("fetch_error").isNull() | (F.col("attempt") == max_tries)
     outcomes = (
-        source.tries(pages, max_tries, layout)
-        .where(is_decisive)
+        tries.where(is_decisive)
         .groupBy(PAGE_KEY)
         .agg(F.min_by(F.struct(*_OUTCOME), "attempt").alias("outcome"))
     )
@@ -63,11 +77,13 @@ def fetch_pages(
 
 @dataclass(frozen=True)
 class ReplaySource:
-    """Answers from a request log: try k gets the row with attempt k, and nothing waits."""
+    """Answers all pages in one join with a request log: try k gets the row with attempt k."""
 
     responses: DataFrame
 
-    def tries(self, pages: DataFrame, max_tries: int, layout: Layout) -> DataFrame:
+    def tries(
+        self, pages: DataFrame, max_tries: int, layout: Layout, receipts: StoragePath | None = None
+    ) -> DataFrame:
         logged = self.responses.where(F.col("attempt").between(1, max_tries))
         return check_responses(logged.join(pages.select(PAGE_KEY), PAGE_KEY, "left_semi"), layout)
 
@@ -88,45 +104,91 @@ def http_get(url: str, page_nr: int, timeout_seconds: float) -> Response:
         return status, None
 
 
-@dataclass(frozen=True)
-class HttpSource:
-    """Asks the live API at each page's `url`.
+class RequestSource(ABC):
+    """A source that is asked for one page at a time.
 
-    Every try is one Spark job of `concurrency` tasks that each send one request at a time. Its
-    responses are stored at once, so that later steps can't send the requests again.
+    Every try is one Spark job of `concurrency` tasks that each have one request open. A response is
+    stored before the task sends its next request. So a stop loses only the pages in flight, and a
+    task that is run again asks only for what it hadn't received.
     """
 
-    concurrency: int = CONCURRENCY
-    retry_pause_seconds: float = RETRY_PAUSE_SECONDS
-    timeout_seconds: float = 30.0
-    get: Callable[[str, int, float], Response] = http_get
+    def __init__(self, send: Callable[[dict], Response], concurrency: int, pause_seconds: float):
+        self._send, self._concurrency, self._pause_seconds = send, concurrency, pause_seconds
 
-    def tries(self, pages: DataFrame, max_tries: int, layout: Layout) -> DataFrame:
-        pending = pages.select(*PAGE_KEY, "url")
-        schema = f"{pending.schema.toDDL()}, http_status int, body string"
-        send = partial(_send_requests, self.get, self.timeout_seconds)
-        answered = []
+    @abstractmethod
+    def requests(self, pages: DataFrame, attempt: int) -> DataFrame:
+        """The key of each page, with the columns that `send` needs for this try."""
+
+    def tries(
+        self, pages: DataFrame, max_tries: int, layout: Layout, receipts: StoragePath | None = None
+    ) -> DataFrame:
+        pending, answered = pages, []
         for attempt in range(1, max_tries + 1):
-            responses = pending.repartition(self.concurrency).mapInArrow(send, schema)
+            send = partial(_send_all, self._send, receipts and PageFiles(receipts / str(attempt)))
+            requests = self.requests(pending, attempt).repartition(self._concurrency)
+            responses = requests.mapInArrow(send, _RESPONSE_SCHEMA)
             checked = materialise(check_responses(responses, layout))
             answered.append(checked.withColumn("attempt", F.lit(attempt)))
-            pending = checked.where(F.col("fetch_error").isNotNull()).select(pending.columns)
-            if attempt == max_tries or pending.isEmpty():
+            failed = checked.dropna(subset="fetch_error")
+            if attempt == max_tries or failed.isEmpty():
                 break
-            time.sleep(self.retry_pause_seconds)
+            pending = pages.join(failed, PAGE_KEY, "left_semi")
+            time.sleep(self._pause_seconds)
         return reduce(DataFrame.unionByName, answered)
 
 
-def _send_requests(
-    get: Callable[[str, int, float], Response],
-    timeout_seconds: float,
-    batches: Iterator[pa.RecordBatch],
+class HttpSource(RequestSource):
+    """Asks the live API at each page's `url`."""
+
+    def __init__(
+        self,
+        concurrency: int = CONCURRENCY,
+        retry_pause_seconds: float = RETRY_PAUSE_SECONDS,
+        timeout_seconds: float = 30.0,
+        get: Callable[[str, int, float], Response] = http_get,
+    ):
+        def send(page: dict) -> Response:
+            return get(page["url"], page["page_nr"], timeout_seconds)
+
+        super().__init__(send, concurrency, retry_pause_seconds)
+
+    def requests(self, pages: DataFrame, attempt: int) -> DataFrame:
+        return pages.select(*PAGE_KEY, "url")
+
+
+def logged_response(page: dict) -> Response:
+    return page["http_status"], page["body"]
+
+
+class RehearsalSource(RequestSource):
+    """Answers as `ReplaySource` does, but page by page on the path of a live fetch."""
+
+    def __init__(
+        self,
+        responses: DataFrame,
+        concurrency: int = CONCURRENCY,
+        send: Callable[[dict], Response] = logged_response,
+    ):
+        super().__init__(send, concurrency, pause_seconds=0)
+        self._responses = responses
+
+    def requests(self, pages: DataFrame, attempt: int) -> DataFrame:
+        logged = self._responses.where(F.col("attempt") == attempt).dropDuplicates(PAGE_KEY)
+        return pages.select(PAGE_KEY).join(logged.hint("merge"), PAGE_KEY, "left")
+
+
+def _send_all(
+    send: Callable[[dict], Response], receipts: PageFiles | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _RESPONSES_PER_BATCH):
-            share = batch.slice(start, _RESPONSES_PER_BATCH)
-            statuses, bodies = zip(
-                *(get(page["url"], page["page_nr"], timeout_seconds) for page in share.to_pylist())
-            )
-            share = share.append_column("http_status", pa.array(statuses, pa.int32()))
-            yield share.append_column("body", pa.array(bodies, pa.string()))
+    def answer(page: dict) -> Response:
+        if receipts and (body := receipts.get(page)) is not None:
+            return HTTPStatus.OK, body
+        status, body = send(page)
+        if receipts and body and status is not None and status < HTTPStatus.BAD_REQUEST:
+            receipts.put(page, body)
+        return status, body
+
+    for share in small_batches(batches):
+        statuses, bodies = zip(*map(answer, share.to_pylist()))
+        share = share.select(PAGE_KEY).append_column("http_status", pa.array(statuses, pa.int32()))
+        yield share.append_column("body", pa.array(bodies, pa.string()))

@@ -1,7 +1,7 @@
 """Stores of landed pages: packed into Parquet, or as one JSON file per page."""
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Mapping
+from functools import cached_property
 from typing import Protocol
 
 import pyarrow as pa
@@ -18,6 +18,8 @@ from pagemirror.sources.tables import RunTable
 PAGE_SCHEMA = "run_id bigint, listing_id bigint, page_nr int, body string"
 LANDING_SCHEMA = f"{PAGE_SCHEMA}, host string, landed_at timestamp_ntz, attempt int"
 
+_PAGES_PER_BATCH = 64
+
 
 class PageStore(Protocol):
     def read_listed(self, run_id: int, pages: DataFrame) -> DataFrame:
@@ -58,54 +60,59 @@ class PageFiles:
 
     def write(self, pages: DataFrame) -> int:
         """Store the pages that aren't there yet, and return how many that were."""
-        named = _with_file_names(pages.select(*PAGE_KEY, "body"))
-        counts = named.mapInArrow(partial(_write_files, self._root), "n_written bigint")
-        return counts.agg(F.sum("n_written")).first()[0] or 0
+        counts = _dealt_out(pages.select(*PAGE_KEY, "body")).mapInArrow(self._write_all, "n bigint")
+        return counts.agg(F.sum("n")).first()[0] or 0
 
     def read_listed(self, run_id: int, pages: DataFrame) -> DataFrame:
         listed = pages.withColumn("run_id", F.lit(run_id).cast("long")).select(PAGE_KEY)
-        return _with_file_names(listed).mapInArrow(partial(_read_files, self._root), PAGE_SCHEMA)
+        return _dealt_out(listed).mapInArrow(self._read_all, PAGE_SCHEMA)
+
+    def put(self, page: Mapping[str, object], body: str) -> bool:
+        """Within a task: store one page, whole or not at all. False if it was there already."""
+        files, path = self._locate(page)
+        if files.get_file_info(path).is_file:
+            return False
+        folder = path.rpartition("/")[0]
+        draft = f"{folder}/_{unique_name()}"
+        files.create_dir(folder)
+        with files.open_output_stream(draft) as stream:
+            stream.write(body.encode())
+        files.move(draft, path)
+        return True
+
+    def get(self, page: Mapping[str, object]) -> str | None:
+        """Within a task: the body of one page, if it is stored and is text."""
+        files, path = self._locate(page)
+        try:
+            with files.open_input_stream(path) as stream:
+                return stream.read().decode()
+        except (FileNotFoundError, UnicodeDecodeError):
+            return None
 
+    @cached_property
+    def _file_system(self) -> tuple[arrow_fs.FileSystem, str]:
+        return arrow_fs.FileSystem.from_uri(self._root)
 
-# Files handed back to Spark at a time, which bounds a task's memory.
-_FILES_PER_BATCH = 256
+    def _locate(self, page: Mapping[str, object]) -> tuple[arrow_fs.FileSystem, str]:
+        files, base = self._file_system
+        return files, f"{base}/{page['run_id']}/{page['listing_id']}/page{page['page_nr']}.json"
 
+    def _write_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pages = (page for share in small_batches(batches) for page in share.to_pylist())
+        yield pa.record_batch({"n": [sum(self.put(page, page["body"]) for page in pages)]})
 
-def _with_file_names(pages: DataFrame) -> DataFrame:
-    spread = pages.repartition(task_count(pages.sparkSession), *PAGE_KEY).dropDuplicates(PAGE_KEY)
-    return spread.withColumn("file_name", F.format_string("%d/%d/page%d.json", *PAGE_KEY))
+    def _read_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for share in small_batches(batches):
+            bodies = pa.array(map(self.get, share.to_pylist()), pa.string())
+            yield share.append_column("body", bodies).drop_null()
 
 
-def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, base = arrow_fs.FileSystem.from_uri(root)
-    n_written = 0
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A few pages at a time, which bounds the memory that a task needs for their bodies."""
     for batch in batches:
-        for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
-            path = f"{base}/{name}"
-            if files.get_file_info(path).is_file:
-                continue
-            folder = path.rpartition("/")[0]
-            draft = f"{folder}/_{unique_name()}"
-            files.create_dir(folder)
-            with files.open_output_stream(draft) as stream:
-                stream.write(body.as_buffer())
-            files.move(draft, path)
-            n_written += 1
-    yield pa.record_batch({"n_written": [n_written]})
-
-
-def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, base = arrow_fs.FileSystem.from_uri(root)
-
-    def read(name: str) -> str | None:
-        try:
-            with files.open_input_stream(f"{base}/{name}") as stream:
-                return stream.read().decode()
-        except (FileNotFoundError, UnicodeDecodeError):
-            return None
+        for start in range(0, len(batch), _PAGES_PER_BATCH):
+            yield batch.slice(start, _PAGES_PER_BATCH)
 
-    for batch in batches:
-        for start in range(0, len(batch), _FILES_PER_BATCH):
-            share = batch.slice(start, _FILES_PER_BATCH)
-            bodies = pa.array(map(read, share["file_name"].to_pylist()), pa.string())
-            yield share.select(PAGE_KEY).append_column("body", bodies).drop_null()
+
+def _dealt_out(pages: DataFrame) -> DataFrame:
+    return pages.repartition(task_count(pages.sparkSession), *PAGE_KEY).dropDuplicates(PAGE_KEY)

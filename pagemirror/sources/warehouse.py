@@ -25,6 +25,16 @@ class Environment:
     def landing(self) -> LandingFolder:
         return LandingFolder(self.folder / "landing" / self.layout.table)
 
+    @property
+    def page_lists(self) -> RunTable:
+        """The pages that each run is to land. A run has one batch for each time it listed them."""
+        schema = "run_id bigint, listing_id bigint, page_nr int, host string, url string"
+        return RunTable(self.folder / "page_lists" / self.layout.table, schema)
+
+    def receipts(self, run_id: int) -> StoragePath:
+        """Where each fetch of a run keeps its responses until they are in the landing folder."""
+        return self.folder / "receipts" / self.layout.table / str(run_id)
+
     @property
     def fetch_failures(self) -> RunTable:
         """Every page that a try of a run gave up on, with its error."""

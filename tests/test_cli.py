@@ -17,3 +17,21 @@ def test_a_scheduler_sees_failures_in_the_exit_status(spark, tmp_path, capsys):
     assert command("freshness")[1].endswith("+00:00")
     assert command("refresh-base", "--target-layer=copy")[0] == 0
     assert rows_of(spark.table("cli_copy.projects"), "title") == [("Dikes",)]
+
+
+def test_a_landed_run_is_merged_without_the_api(spark, tmp_path):
+    api = [response(1, nr, page(record(nr, products=[{}]), pages=2)) for nr in (1, 2)]
+    export = write_export(tmp_path / "export", listings=[listing(1)], api_responses=api)
+    replay = f"--replay={export}/api_responses.parquet"
+
+    def status(*arguments: str) -> int:
+        return main([f"--root={tmp_path}/warehouse", "--environment=staged", *arguments])
+
+    assert status("land", "--run-id=1", replay) == 1
+    assert status("list-pages", "--run-id=1", f"--listings={export}/listings.parquet", replay) == 0
+    assert status("refresh-raw", "--run-id=1", "--delete-absent") == 1
+    assert status("land", "--run-id=1", replay) == 0
+    assert status("refresh-raw", "--run-id=1", "--delete-absent") == 0
+    assert status("refresh-base") == status("refresh-enriched") == 0
+    published = spark.table("staged_enriched.projects")
+    assert rows_of(published, "project_id", "n_products") == [("1", 1), ("2", 1)]

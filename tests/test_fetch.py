@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pagemirror.errors import FetchError
 from pagemirror.plans.ingest import ingest
+from pagemirror.plans.landing import land_pages, recover_pages
 from pagemirror.sources import fetch
 from pagemirror.sources.fetch import HttpSource, ReplaySource, fetch_pages, http_get
 from tests.builders import listing, page, record, response, rows_of, table
@@ -23,6 +24,7 @@ def wanted(spark, n_pages):
     return spark.range(1, n_pages + 1).select(
         *(F.lit(1).cast("long").alias(name) for name in ("run_id", "listing_id")),
         F.col("id").cast("int").alias("page_nr"),
+        F.lit("api.example").alias("host"),
         F.lit("https://api.example/items").alias("url"),
     )
 
@@ -102,6 +104,43 @@ def test_a_resumed_live_run_asks_only_for_the_count_and_the_missing_page(
     assert requests_per_page(log_folder) == {1: 3, 2: 1, 3: 4}
 
 
+def test_a_fetch_that_dies_keeps_its_pages_and_the_restart_asks_for_the_rest(
+    spark, prod, tmp_path_factory
+):
+    log_folder = tmp_path_factory.mktemp("requests")
+    api = scripted_api(log_folder, dict.fromkeys(range(1, 21), [(200, GOOD)]))
+
+    def dying_api(url, page_nr, timeout_seconds):
+        if len(list(log_folder.iterdir())) >= 12:
+            raise RuntimeError("made-up crash")
+        return api(url, page_nr, timeout_seconds)
+
+    with pytest.raises(Exception, match="made-up crash"):
+        land_pages(prod, 1, wanted(spark, 20), HttpSource(concurrency=1, get=dying_api))
+    recover_pages(prod, 1, wanted(spark, 20))
+    arrived = sorted(requests_per_page(log_folder))
+    assert rows_of(prod.landing.read(), "page_nr", "body") == [(nr, GOOD) for nr in arrived]
+
+    assert land_pages(prod, 1, wanted(spark, 20), HttpSource(get=api)).n_fetched == 8
+    assert requests_per_page(log_folder) == dict.fromkeys(range(1, 21), 1)
+    assert prod.landing.read().count() == 20
+    assert len(prod.receipts(1).names()) == 1
+
+
+def test_a_stop_before_a_retry_lands_no_invalid_page_and_loses_no_good_one(
+    spark, prod, tmp_path_factory
+):
+    log_folder = tmp_path_factory.mktemp("requests")
+    answers = {1: [(200, GOOD)], 2: [(200, "<html>"), (200, GOOD)], 3: [(500, GOOD), (200, GOOD)]}
+    source = HttpSource(get=scripted_api(log_folder, answers))
+    with mock.patch.object(fetch, "time") as clock, pytest.raises(KeyboardInterrupt):
+        clock.sleep.side_effect = KeyboardInterrupt
+        land_pages(prod, 1, wanted(spark, 3), source)
+    land_pages(prod, 1, wanted(spark, 3), source)
+    assert requests_per_page(log_folder) == {1: 1, 2: 2, 3: 2}
+    assert rows_of(prod.landing.read(), "page_nr", "body") == [(nr, GOOD) for nr in answers]
+
+
 def test_no_more_requests_are_open_than_allowed(spark, tmp_path):
     api = scripted_api(tmp_path, dict.fromkeys(range(1, 41), [(200, GOOD)]))
     assert fetch_pages(wanted(spark, 40), HttpSource(concurrency=2, get=api)).count() == 40
