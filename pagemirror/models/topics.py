@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from pagemirror.config import TEXT_FIELDS
 from pagemirror.functions.words import words
 from pagemirror.operators.skew import stored_lookup
-from pagemirror.runtime.concurrency import map_concurrently
 from pagemirror.runtime.scratch import materialise
 
 # A word says something about a theme if several projects use it, but not a large share of them.
@@ -24,12 +24,12 @@ WORDS_PER_THEME = 10
 WORDS_PER_NAME = 3
 
 _HASH_SLOTS = 2**15
+_CLUSTERS_PER_THEME = 3
 
 
 def find_themes(
     base: DataFrame,
     n_themes: int = 12,
-    n_starts: int = 3,
     key: str = "project_key",
     texts: Sequence[str] = TEXT_FIELDS,
 ) -> DataFrame:
@@ -49,7 +49,7 @@ def find_themes(
     if telling.isEmpty():
         assigned = telling.withColumn("topic_id", F.lit(None).cast("int"))
     else:
-        assigned = materialise(_cluster(telling, n_themes, n_starts))
+        assigned = materialise(_cluster(telling, n_themes))
     themes = _names(assigned).join(_spread(assigned), "topic_id")
     return (
         projects.join(assigned.select("id", "topic_id"), "id", "left")
@@ -85,8 +85,8 @@ def _telling_words(projects: DataFrame, max_share: float) -> DataFrame:
     )
 
 
-def _cluster(projects: DataFrame, n_themes: int, n_starts: int) -> DataFrame:
-    """One start can get stuck with two themes merged and a third split, so several compete."""
+def _cluster(projects: DataFrame, n_themes: int) -> DataFrame:
+    """K-means gets stuck with two themes in one cluster, so it makes too many, which are merged."""
     hashed = HashingTF(inputCol="words", outputCol="used", numFeatures=_HASH_SLOTS, binary=True)
     used = hashed.transform(projects)
     weighted = IDF(inputCol="used", outputCol="features").fit(used).transform(used)
@@ -95,13 +95,28 @@ def _cluster(projects: DataFrame, n_themes: int, n_starts: int) -> DataFrame:
     if weighted.isEmpty():
         return projects.withColumn("topic_id", F.lit(0))
 
-    def fit(seed: int) -> KMeansModel:
-        kmeans = KMeans(k=n_themes, seed=seed, distanceMeasure="cosine", predictionCol="topic_id")
-        return kmeans.fit(weighted)
-
-    models = map_concurrently(projects.sparkSession, fit, range(1, n_starts + 1))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(weighted).select(*projects.columns, "topic_id")
+    kmeans = KMeans(k=_CLUSTERS_PER_THEME * n_themes, seed=1, distanceMeasure="cosine")
+    model = kmeans.fit(weighted)
+    centres = np.array(model.clusterCenters())
+    sizes = np.array(model.summary.clusterSizes[: len(centres)])
+    theme_of = F.lit(_merged(centres * sizes[:, None], n_themes))
+    topic_id = theme_of[F.col("prediction")].alias("topic_id")
+    return model.transform(weighted).select(*projects.columns, topic_id)
+
+
+def _merged(sums: np.ndarray, n_themes: int) -> list[int]:
+    """Each cluster's theme. The two whose vectors lose the least length when added merge first."""
+    members, products = np.eye(len(sums)), sums @ sums.T
+    while len(members) > n_themes:
+        merged = members @ products @ members.T
+        squares = np.diag(merged)
+        apart = np.add.outer(np.sqrt(squares), np.sqrt(squares))
+        loss = apart - np.sqrt(np.add.outer(squares, squares) + 2 * merged)
+        np.fill_diagonal(loss, np.inf)
+        kept, absorbed = np.unravel_index(loss.argmin(), loss.shape)
+        members[kept] += members[absorbed]
+        members = np.delete(members, absorbed, axis=0)
+    return members.argmax(axis=0).tolist()
 
 
 def _names(assigned: DataFrame) -> DataFrame:

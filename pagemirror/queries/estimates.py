@@ -51,4 +51,5 @@ def full_summary_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries = read_table(spark, data_dir, "full_summaries")
     departments = read_base(spark, data_dir, "department").select("project_key", "department")
     labelled = stored_lookup(summaries, departments, ["project_key"], ["summary_id"], how="left")
-    return find_themes(cleanse(labelled, ["summary"]), key="summary_id", texts=["summary"])
+    # Each language has its own words for a theme, so there is room for twice as many.
+    return find_themes(cleanse(labelled, ["summary"]), 24, key="summary_id", texts=["summary"])
