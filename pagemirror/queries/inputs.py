@@ -1,10 +1,13 @@
 """The views of an export that several entry points start from."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pagemirror.config import PROJECTS
+from pagemirror.config import PAGE_KEY, PROJECTS
 from pagemirror.operators.fields import base_rows
 from pagemirror.operators.snapshots import LandedRuns
+from pagemirror.runtime.scratch import materialise
 from pagemirror.sources.export import Export
 from pagemirror.sources.warehouse import Environment, Warehouse
 
@@ -23,6 +26,16 @@ def read_landed(spark: SparkSession, data_dir: str) -> LandedRuns:
     return LandedRuns(export.runs(), export.read("listings"), export.read("landed_pages"))
 
 
+def read_resumed(spark: SparkSession, data_dir: str) -> LandedRuns:
+    """The runs that hadn't ended, with the pages they landed before and after they were resumed."""
+    landed = read_landed(spark, data_dir).where(lambda run: run.ended_at is None)
+    resumed = read_table(spark, data_dir, "resumed_pages")
+    # A page is written once. Repeats are rare, so joining with those spares the bodies a shuffle.
+    repeats = materialise(resumed.select(PAGE_KEY).join(landed.pages, PAGE_KEY, "left_semi"))
+    added = resumed.join(repeats, PAGE_KEY, "left_anti")
+    return replace(landed, pages=landed.pages.unionByName(added))
+
+
 def with_exported_raw(warehouse: Warehouse, name: str, data_dir: str) -> Environment:
     """An environment whose raw table starts as the exported one.
 

@@ -9,7 +9,7 @@ from pagemirror.operators.paging import count_drift
 from pagemirror.operators.snapshots import page_headers
 from pagemirror.plans import landing
 from pagemirror.plans.archive import archive_pages
-from pagemirror.queries.inputs import read_landed, read_table
+from pagemirror.queries.inputs import read_landed, read_resumed, read_table
 from pagemirror.reports import source_health
 from pagemirror.runs import Run, is_windowed
 from pagemirror.runtime.concurrency import map_concurrently
@@ -101,6 +101,11 @@ def skipped_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_health.skipped_records(read_landed(spark, data_dir))
 
 
+def resumed_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each resumed run passes the gates, and how many records it skipped all the same."""
+    return source_health.run_audit(read_resumed(spark, data_dir))
+
+
 def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late pages land, per run and host."""
     export = Export(spark, data_dir)

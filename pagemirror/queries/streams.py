@@ -17,13 +17,12 @@ from pagemirror.streaming.monitors import DuplicateKeyMonitor, FetchErrorMonitor
 from pagemirror.streaming.records import RawUpsertStream, TypedRecordStream
 from pagemirror.streaming.snapshots import SnapshotMergeStream
 
-# Even a small table arrives in several batches, so that late rows really are late.
-_MIN_BATCHES = 3
+# A table arrives in several batches, so that late rows really are late.
+_N_BATCHES = 3
 
 
 def _played_back(export: Export, table: str, *order: str) -> DataFrame:
-    n_batches = max(_MIN_BATCHES, export.path(table).size() // export.bytes_per_batch())
-    return in_arrival_order(export.read(table), [*order, *PAGE_KEY], n_batches)
+    return in_arrival_order(export.read(table), [*order, *PAGE_KEY], _N_BATCHES)
 
 
 def stream_land_pages(spark: SparkSession, data_dir: str) -> DataFrame:

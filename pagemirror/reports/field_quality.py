@@ -10,6 +10,7 @@ from pagemirror.config import PROJECTS, ColumnSpec, Layout
 from pagemirror.functions.cleansing import cast_or_null, fails_cast, null_placeholder, value_state
 from pagemirror.functions.json_text import is_plain_path, top_level_fields
 from pagemirror.operators import fields
+from pagemirror.operators.skew import salted_lookup
 from pagemirror.runtime.frames import local_frame, one_row_each, sum_or_zero
 from pagemirror.runtime.scratch import materialise
 
@@ -106,7 +107,7 @@ def spelling_variants(base: DataFrame, columns: list[str]) -> DataFrame:
     word, popularity = ["column_name", "folded"], F.struct(-F.col("n_rows"), "variant")
     usual = spellings.groupBy(word).agg(F.min_by("variant", popularity).alias("usual_value"))
     return (
-        spellings.join(usual, word)
+        salted_lookup(spellings, usual, word, spread_by=["variant"])
         .where(F.col("variant") != F.col("usual_value"))
         .select("column_name", "variant", "n_rows", "usual_value")
     )

@@ -7,7 +7,7 @@ from pagemirror.config import LISTING_KEY, PROJECTS, REQUEST_KEY, ColumnSpec, La
 from pagemirror.operators.envelopes import check_responses
 from pagemirror.operators.fields import cast_fields, extract_fields
 from pagemirror.operators.quantiles import percentile_rank, values_at_ranks
-from pagemirror.operators.snapshots import LandedRuns
+from pagemirror.operators.snapshots import LandedRuns, Snapshots
 from pagemirror.runs import Run, is_windowed, join_runs, of_runs, runs_frame
 from pagemirror.runtime.scratch import materialise
 
@@ -62,11 +62,32 @@ def skipped_records(landed: LandedRuns) -> DataFrame:
     When records shift between pages during a run, some are never seen. No gate notices that unless
     others repeat, and a merge would delete them. Runs over only the last pages are left out.
     """
-    layout, full_runs = landed.layout, landed.where(lambda run: not is_windowed(run.last_n))
-    snapshots = full_runs.snapshots()
+    full_runs = landed.where(lambda run: not is_windowed(run.last_n))
+    return _skipped(full_runs, full_runs.snapshots())
+
+
+def run_audit(landed: LandedRuns) -> DataFrame:
+    """Each run's `verdict`, and its `n_short_listings` with their `n_skipped` records.
+
+    A run that took long, as a resumed one does, can pass every gate although the source shifted
+    under it. It `is_safe` to merge with deletes only if it is accepted and skipped nothing.
+    """
+    snapshots = landed.snapshots()
+    losses = (
+        _skipped(landed.where(lambda run: not is_windowed(run.last_n)), snapshots)
+        .groupBy("run_id")
+        .agg(F.count("*").alias("n_short_listings"), F.sum("n_skipped").alias("n_skipped"))
+    )
+    is_safe = (F.col("verdict") == "accepted") & (F.col("n_skipped") == 0)
+    audited = snapshots.verdicts().drop("run_nr").join(losses, "run_id", "left").fillna(0)
+    return audited.withColumn("is_safe", is_safe)
+
+
+def _skipped(full_runs: LandedRuns, snapshots: Snapshots) -> DataFrame:
+    layout = full_runs.layout
     path = f"$.{layout.envelope.meta}.{layout.envelope.record_count}"
     specs = [ColumnSpec(path, "stated_count", "int")]
-    first_pages = of_runs(landed.pages, full_runs.runs).where(F.col("page_nr") == 1)
+    first_pages = of_runs(full_runs.pages, full_runs.runs).where(F.col("page_nr") == 1)
     stated = cast_fields(extract_fields(first_pages, "body", specs), specs)
     found = snapshots.records.groupBy(LISTING_KEY).agg(
         F.count("*").alias("n_records"), F.count_distinct(layout.key_column).alias("n_keys")

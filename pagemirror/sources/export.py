@@ -6,6 +6,11 @@ from pagemirror.config import PROJECTS
 from pagemirror.runs import RUN_SCHEMA, Run, read_schedule
 from pagemirror.runtime.paths import StoragePath
 
+_PAGE_FILES = (
+    "run_id bigint, listing_id bigint, page_nr int, host string, landed_at timestamp_ntz,"
+    " body string"
+)
+
 SCHEMAS = {
     "job_runs": RUN_SCHEMA,
     "listings": "listing_id bigint, host string, url string",
@@ -14,10 +19,8 @@ SCHEMAS = {
         " requested_at timestamp_ntz, logged_at timestamp_ntz, elapsed_ms int, http_status int,"
         " body string"
     ),
-    "landed_pages": (
-        "run_id bigint, listing_id bigint, page_nr int, host string, landed_at timestamp_ntz,"
-        " body string"
-    ),
+    "landed_pages": _PAGE_FILES,
+    "resumed_pages": _PAGE_FILES,
     "raw_projects": PROJECTS.raw_schema,
     "column_specs": "alias string, json_path string, dtype string",
     "full_summaries": "summary_id bigint, project_key string, language string, summary string",

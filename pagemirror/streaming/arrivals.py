@@ -13,7 +13,8 @@ def in_arrival_order(rows: DataFrame, order: Sequence[str], n_batches: int) -> D
 
     The rows are spooled to files that each hold one range of the order. Spark takes the oldest
     files first, so the files are dated in that order too. End `order` with a key of the table, so
-    that rows with equal times can still be spread over several files.
+    that rows with equal times can still be spread over several files. There is one file per batch
+    and core, however many rows there are.
     """
     spark = rows.sparkSession
     spool = scratch_folder(spark) / "arrivals"

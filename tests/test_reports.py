@@ -370,3 +370,18 @@ def test_skipped_records(report):
     runs = [*(vars(run(nr)) for nr in range(1, 6)), vars(run(6, last_n=1))]
     found = report(pages.skipped_records, landed_pages=landed, job_runs=runs)
     assert found == [(1, 1, 4, 3, 2, 2), (4, 1, 1, 0, 0, 1)]
+
+
+def test_resumed_run_audit(report):
+    first = page(record("a"), record("b"), pages=2, count=4)
+    short, whole = page(record("d"), pages=2), page(record("c"), record("d"), pages=2)
+    assert report(
+        pages.resumed_run_audit,
+        job_runs=[vars(run(4)), *({**vars(run(nr)), "ended_at": None} for nr in (1, 2, 3))],
+        landed_pages=[landed_page(nr, 1, first) for nr in (1, 2, 3, 4)],
+        resumed_pages=[landed_page(1, 2, short), landed_page(2, 2, whole), landed_page(2, 1, "{")],
+    ) == [
+        (1, "prod", 2, 3, "accepted", 1, 1, False),
+        (2, "prod", 2, 4, "accepted", 0, 0, True),
+        (3, "prod", 1, 2, "incomplete", 0, 0, False),
+    ]
