@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pagemirror.llm.arrays import is_run_start, slices_by_weight
 from pagemirror.llm.text import text_or_empty
-from pagemirror.runtime.frames import session_settings, task_count
+from pagemirror.runtime.frames import broadcast_if_small, session_settings, task_count
 from pagemirror.runtime.paths import unique_name
 from pagemirror.runtime.scratch import materialise
 
@@ -60,12 +60,16 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def with_document_results(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """`docs` with the columns of `results`, which has one row at most for each `DOCUMENT_KEY`."""
+def with_document_results(docs: DataFrame, results: DataFrame, n_bytes: int) -> DataFrame:
+    """`docs` with the columns of `results`, which has one row at most for each `DOCUMENT_KEY`.
+
+    The texts are shuffled only if the results, of `n_bytes`, are too large to broadcast.
+    """
     doc_id, of_version, values = (f"_{unique_name()}" for _ in range(3))
     packed = results.select(*DOCUMENT_KEY, F.struct(results.drop(*DOCUMENT_KEY).columns))
     same = (F.col("doc_id") == F.col(doc_id)) & (version() == F.col(of_version))
-    joined = docs.join(packed.toDF(doc_id, of_version, values), same, "left")
+    packed = broadcast_if_small(packed.toDF(doc_id, of_version, values), n_bytes)
+    joined = docs.join(packed, same, "left")
     return with_fields(joined, F.col(values)).drop(doc_id, of_version, values)
 
 

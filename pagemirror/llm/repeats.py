@@ -87,9 +87,10 @@ def with_repeats(docs: DataFrame, matcher: Matcher) -> DataFrame:
 
     judge = shard_function(_unrepeated_runs, matcher)
     unrepeated = _in_shards(fragments, matcher).groupBy("shard").applyInArrow(judge, _RUN_SCHEMA)
-    suspected = fragments.where("stretch > 0").select(*DOCUMENT_KEY, "start", "stretch").distinct()
+    suspected = fragments.where("stretch > 0").select(*DOCUMENT_KEY, "start", "stretch")
     spans = store(_spans(suspected.toDF(*unrepeated.columns), unrepeated, matcher.window))
-    marked = with_document_results(docs, spans)
+    n_span_bytes = measured_bytes(spans.select(*DOCUMENT_KEY, F.inline("repeats")))
+    marked = with_document_results(docs, spans, n_span_bytes)
     return marked.withColumn("repeats", F.coalesce("repeats", F.array()))
 
 
@@ -179,19 +180,21 @@ def _single_windows(fragments: DataFrame, matcher: Matcher) -> DataFrame:
 def _spans(suspected: DataFrame, unrepeated: DataFrame, window: int) -> DataFrame:
     """Per document, the units covered by windows that are suspected and not found unrepeated."""
 
-    def steps(runs: DataFrame, sign: int) -> DataFrame:
+    def steps(runs: DataFrame, name: str) -> DataFrame:
         start, end = F.col("start"), F.col("start") + F.col("n_windows")
-        both = F.stack(F.lit(2), start, F.lit(sign), end, F.lit(-sign))
-        return runs.select(*DOCUMENT_KEY, both.alias("at", "step"))
+        both = F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1))
+        return runs.select(*DOCUMENT_KEY, both.alias("at", name))
 
-    # What the steps leave are the starts and ends, in turn, of the runs of repeated windows.
-    borders = F.col("borders")
+    # What the steps leave are the starts and ends, in turn, of the runs of repeated windows. Only
+    # the sign of a suspected step counts, as a repeated row takes it again.
+    borders, step = F.col("borders"), F.sign(F.sum("suspected")) - F.sum("unrepeated")
     per_document = (
-        steps(suspected, 1)
-        .union(steps(unrepeated, -1))
+        steps(suspected, "suspected")
+        .unionByName(steps(unrepeated, "unrepeated"), allowMissingColumns=True)
+        .fillna(0)
         .repartition("doc_id")
         .groupBy(*DOCUMENT_KEY, "at")
-        .agg(F.sum("step").alias("step"))
+        .agg(step.alias("step"))
         .where(F.col("step") != 0)
         .groupBy(DOCUMENT_KEY)
         .agg(F.sort_array(F.collect_list("at")).alias("borders"))
