@@ -107,9 +107,10 @@ def spot_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     sets = store(signed.dropna().drop(*DOCUMENT_KEY).dropDuplicates(["set_id"]))
     cells = store(_index_cells(sets, threshold))
 
-    pivots = cells.groupBy("cell").agg(F.min("set_id").alias("other"))
+    least_rare = F.struct(F.col("reach") / F.col("n_signatures"), "set_id")
+    pivots = cells.groupBy("cell").agg(F.max_by("set_id", least_rare).alias("other"))
     stars = store(_verified(lookup(cells, pivots, "cell", "set_id", "inner"), sets, threshold))
-    links = stars.union(_verified(_unjoined_pairs(cells, stars), sets, threshold))
+    links = stars.union(_verified(_unjoined_pairs(cells, stars, threshold), sets, threshold))
     classes = with_component_ids(signed.drop("signatures"), "set_id", links)
     return classes.select(*DOCUMENT_KEY, "n_signatures", "component_id")
 
@@ -118,7 +119,7 @@ def _index_cells(sets: DataFrame, threshold: float) -> DataFrame:
     """Each set in the `cell`s of its rarest signatures, in its own length partition and the next.
 
     Similar sets must share one of those signatures. Those that no other set has are not listed,
-    which prunes most sets entirely.
+    which prunes most sets entirely. `reach` counts the set's signatures from that one onward.
     """
     size = F.col("n_signatures")
     postings = sets.select("set_id", size, F.explode("signatures").alias("signature"))
@@ -127,23 +128,31 @@ def _index_cells(sets: DataFrame, threshold: float) -> DataFrame:
     partition = length_partition(size, threshold)
     return (
         lookup(postings, shared, "signature", "set_id", "inner")
-        .withColumn("nr", F.row_number().over(commonest_first))
-        .where(F.col("nr") >= F.ceil(size * threshold - _ROUNDING))
+        .withColumn("reach", F.row_number().over(commonest_first))
+        .where(F.col("reach") >= F.ceil(size * threshold - _ROUNDING))
         .withColumn("partition", F.explode(F.array(partition, partition + 1)))
-        .select(F.xxhash64("signature", "partition").alias("cell"), "set_id")
+        .select(F.xxhash64("signature", "partition").alias("cell"), "set_id", size, "reach")
     )
 
 
-def _unjoined_pairs(cells: DataFrame, links: DataFrame) -> DataFrame:
-    """The pairs in each cell that `links` don't connect, starting outside its largest group."""
+def _unjoined_pairs(cells: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+    """The pairs in each cell that `links` don't connect, starting outside its largest group.
+
+    In the cell of their rarest common signature, two sets overlap by the shorter reach at most.
+    That rules out the many texts that share only boilerplate.
+    """
     groups = connected_components(links).toDF("set_id", "group")
     cells = cells.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     cells = store(cells)
     sizes = cells.groupBy("cell", "group").count()
     largest = sizes.groupBy("cell").agg(F.max_by("group", "count").alias("largest"))
     outsiders = lookup(cells, largest, "cell", "set_id", "inner").where("group != largest")
-    others = outsiders.select("cell", "set_id", "group").toDF("cell", "other", "other_group")
-    return salted_lookup(cells, others, ["cell"], ["set_id"]).where("group != other_group")
+    described = ["group", "n_signatures", "reach"]
+    others = outsiders.select("cell", "set_id", F.struct(*described)).toDF("cell", "other", "its")
+    needed = (F.col("n_signatures") + F.col("its.n_signatures")) * threshold / (1 + threshold)
+    can_match = F.least("reach", "its.reach") >= needed - _ROUNDING
+    pairs = salted_lookup(cells, others, ["cell"], ["set_id"])
+    return pairs.where(can_match & (F.col("group") != F.col("its.group")))
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
