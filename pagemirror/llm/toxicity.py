@@ -105,10 +105,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _draw_sample(labelled: DataFrame, settings: FtrlSettings) -> DataFrame:
-    """Each task keeps only its first `max_texts` of a class before the shuffle."""
+    """The texts with the lowest draws. Only about twice as many as needed are ever sorted."""
+    labelled = store(labelled.where(F.col("n_bytes") <= settings.max_bytes))
+    class_sizes = F.broadcast(labelled.groupBy("toxic").count())
+    expected_nr = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
     drawn = Window.partitionBy("toxic").orderBy("draw")
     return (
-        labelled.where(F.col("n_bytes") <= settings.max_bytes)
+        labelled.join(class_sizes, "toxic")
+        .where(expected_nr <= 2 * settings.max_texts)
         .withColumn("nr", F.row_number().over(drawn))
         .where(F.col("nr") <= settings.max_texts)
         .withColumn("bytes_so_far", F.sum("n_bytes").over(drawn))
