@@ -3,6 +3,7 @@
 from random import Random
 
 import duckdb
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,3 +58,14 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
         for table in ("documents", "embeddings"):
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return database.sql(sql).fetchall()
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """`rows`, but the first attempt of every task dies after its output, as on a lost executor."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of an executor")
+
+    return rows.mapInArrow(pass_on, rows.schema)

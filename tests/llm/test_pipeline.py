@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from pagemirror.llm.frames import store
 from pagemirror.runtime.frames import local_frame
-from tests.llm.corpora import prose, with_clashing_columns
+from tests.llm.corpora import documents, failing_once, prose, with_clashing_columns
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -69,5 +69,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, plan
     assert dict(placed.collect()) == n_words
 
 
+def test_deduplication_survives_tasks_that_die(spark, planted):
+    rows = planted["clean"][:10] + planted["copies"] + planted["borrowing"]
+    docs = store(documents(spark, rows))
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeated_passages):
+        docs = store(stage(spark, failing_once(docs), ""))
+    assert sorted(docs.collect()) == planted["clean"][:10] + planted["cut"]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
