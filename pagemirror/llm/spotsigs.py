@@ -30,6 +30,7 @@ CHAIN_LENGTH = 4
 THRESHOLD = 0.8
 
 _ROUNDING = 1e-9
+_SETS_PER_SHARE = 4096
 
 
 def spot_signatures(
@@ -123,11 +124,12 @@ def _index_cells(sets: DataFrame, threshold: float) -> DataFrame:
     """
     size = F.col("n_signatures")
     postings = sets.select("set_id", size, F.explode("signatures").alias("signature"))
-    shared = postings.groupBy("signature").count().where("count > 1")
+    # Both sides of the join are stored tables, so adaptive execution can split a common signature.
+    shared = store(postings.groupBy("signature").count().where("count > 1"))
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "signature")
     partition = length_partition(size, threshold)
     return (
-        lookup(postings, shared, "signature", "set_id", "inner")
+        postings.join(shared, "signature")
         .withColumn("reach", F.row_number().over(commonest_first))
         .where(F.col("reach") >= F.ceil(size * threshold - _ROUNDING))
         .withColumn("partition", F.explode(F.array(partition, partition + 1)))
@@ -144,14 +146,26 @@ def _unjoined_pairs(cells: DataFrame, links: DataFrame, threshold: float) -> Dat
     groups = connected_components(links).toDF("set_id", "group")
     cells = cells.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     cells = store(cells)
-    sizes = cells.groupBy("cell", "group").count()
-    largest = sizes.groupBy("cell").agg(F.max_by("group", "count").alias("largest"))
-    outsiders = lookup(cells, largest, "cell", "set_id", "inner").where("group != largest")
-    described = ["group", "n_signatures", "reach"]
-    others = outsiders.select("cell", "set_id", F.struct(*described)).toDF("cell", "other", "its")
+    per_cell = (
+        cells.groupBy("cell", "group")
+        .count()
+        .groupBy("cell")
+        .agg(
+            F.max_by("group", "count").alias("largest"),
+            F.ceil(F.sum("count") / _SETS_PER_SHARE).alias("n_shares"),
+        )
+    )
+    placed = store(lookup(cells, per_cell, "cell", "set_id", "inner"))
+    members = placed.withColumn("share", F.pmod(F.xxhash64("set_id"), "n_shares"))
+    outsiders = placed.where("group != largest").select(
+        "cell",
+        F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)).alias("share"),
+        F.col("set_id").alias("other"),
+        F.struct("group", "n_signatures", "reach").alias("its"),
+    )
     needed = (F.col("n_signatures") + F.col("its.n_signatures")) * threshold / (1 + threshold)
     can_match = F.least("reach", "its.reach") >= needed - _ROUNDING
-    pairs = salted_lookup(cells, others, ["cell"], ["set_id"])
+    pairs = members.join(outsiders, ["cell", "share"])
     return pairs.where(can_match & (F.col("group") != F.col("its.group")))
 
 
