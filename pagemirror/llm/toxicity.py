@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagemirror.llm.arrays import mix, offsets_of, owners
+from pagemirror.llm.arrays import is_run_start, mix, owners
 from pagemirror.llm.frames import identified, shard_function, store, text_function, text_slices
 from pagemirror.llm.text import ALPHANUMERIC, Words, text_or_empty
 from pagemirror.runtime.frames import broadcast_if_small, measured_bytes
@@ -30,6 +30,7 @@ GRAMS = ((0,), (0, 1), (0, 2))
 STEM_BYTES = 6
 
 _SLOT_BITS = 40
+_BIAS_SLOT = 0
 
 
 @dataclass(frozen=True)
@@ -52,11 +53,10 @@ class FtrlSettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The non-zero `weights` with their features' hash `slots`, and the log-odds without any."""
+    """The non-zero `weights`, with their features' hash `slots` in ascending order."""
 
     slots: np.ndarray
     weights: np.ndarray
-    bias: float
 
 
 class _Features(NamedTuple):
@@ -74,7 +74,8 @@ def train_toxicity(
 
     Spark draws the sample from all labelled rows, by the texts' hashes. Copies count once, with the
     highest of their labels. The updates depend on each other, so one task makes them, which also
-    gives the same model however the rows are partitioned. Without labels nothing is toxic.
+    gives the same model however the rows are partitioned. With too few labels to give any
+    feature a weight, nothing is toxic.
     """
     labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
     texts = identified(docs).withColumn("draw", F.xxhash64("text"))
@@ -93,9 +94,9 @@ def train_toxicity(
         .applyInArrow(shard_function(_fit, settings), "slot bigint, weight double")
         .toArrow()
     )
-    bias = fitted["weight"].filter(fitted["slot"].is_null()).to_pylist() or [-np.inf]
-    sparse = fitted.drop_null()
-    return ToxicityModel(sparse["slot"].to_numpy(), sparse["weight"].to_numpy(), bias[0])
+    if not len(fitted):
+        return ToxicityModel(np.array([_BIAS_SLOT]), np.array([-np.inf]))
+    return ToxicityModel(*(column.to_numpy() for column in fitted.sort_by("slot").columns))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -125,7 +126,8 @@ def _features(texts: pa.Array) -> _Features:
     """Counts over the root of the text's length: one insult says less in a book than in a line."""
     words = Words(pc.utf8_lower(texts), ALPHANUMERIC)
     hashes, rows = words.hashes(), owners(words.offsets)
-    keys = [_row_and_slot(rows, words.hashes(STEM_BYTES))]
+    biases = np.arange(len(texts)) << _SLOT_BITS | _BIAS_SLOT
+    keys = [biases, _row_and_slot(rows, words.hashes(STEM_BYTES))]
     for distances in GRAMS:
         n_grams = max(len(hashes) - distances[-1], 0)
         gram = np.zeros(n_grams, np.uint64)
@@ -134,26 +136,25 @@ def _features(texts: pa.Array) -> _Features:
         is_whole = rows[:n_grams] == rows[distances[-1] :]
         keys.append(_row_and_slot(rows[:n_grams], gram)[is_whole])
     keys, counts = np.unique(np.concatenate(keys), return_counts=True)
-    rows = keys >> _SLOT_BITS
-    values = counts / np.sqrt(np.diff(words.offsets))[rows]
-    return _Features(rows, keys & 2**_SLOT_BITS - 1, values)
+    rows, slots = keys >> _SLOT_BITS, keys & 2**_SLOT_BITS - 1
+    values = counts / np.sqrt(np.diff(words.offsets).clip(1))[rows]
+    return _Features(rows, slots, np.where(slots == _BIAS_SLOT, 1, values).astype(np.float32))
 
 
 def _row_and_slot(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return rows << _SLOT_BITS | (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
-def _known(features: _Features, slots: pa.Array) -> _Features:
-    """The features that are among `slots`, each numbered by its place there."""
-    places = pc.index_in(features.slots, slots).fill_null(-1).to_numpy()
-    kept = places >= 0
+def _known(features: _Features, slots: np.ndarray) -> _Features:
+    """The features that are among the ascending `slots`, each numbered by its place there."""
+    places = slots.searchsorted(features.slots).astype(np.int32)
+    kept = slots.take(places, mode="clip") == features.slots
     return _Features(features.rows[kept], places[kept], features.values[kept])
 
 
 def _score(model: ToxicityModel, texts: pa.Array) -> pa.Array:
-    rows, places, values = _known(_features(texts), pa.array(model.slots))
-    margins = np.bincount(rows, model.weights[places] * values, minlength=len(texts))
-    return pa.array(_sigmoid(margins + model.bias))
+    rows, places, values = _known(_features(texts), model.slots)
+    return pa.array(_sigmoid(np.bincount(rows, model.weights[places] * values, len(texts))))
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
@@ -161,12 +162,12 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
 
 
 def _fit(settings: FtrlSettings, sample: pa.Table) -> pa.Table:
-    """The non-zero weights by slot; the bias has none."""
+    """The non-zero weights by slot."""
     sample = sample.sort_by("draw")
     texts, labels = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
     slots = _shared_slots(texts, settings.min_texts)
     examples = list(_examples(texts, slots))
-    z, n = np.zeros((2, len(slots) + 1))
+    z, n = np.zeros((2, len(slots)))
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
         shrunk = np.sign(z) * np.maximum(np.abs(z) - settings.l1, 0)
@@ -175,6 +176,7 @@ def _fit(settings: FtrlSettings, sample: pa.Table) -> pa.Table:
     for epoch in range(settings.epochs):
         for row in np.random.default_rng(epoch).permutation(len(examples)):
             places, values = examples[row]
+            places = places.astype(np.intp)
             old_z, old_n = z[places], n[places]
             current = weights(old_z, old_n)
             gradient = (_sigmoid(current @ values) - labels[row]) * values
@@ -182,24 +184,22 @@ def _fit(settings: FtrlSettings, sample: pa.Table) -> pa.Table:
             sigma = (np.sqrt(new_n) - np.sqrt(old_n)) / settings.alpha
             z[places] = old_z + gradient - sigma * current
 
-    *final, bias = weights(z, n)
-    kept = np.flatnonzero(final)
-    kept_slots = pa.array([*slots[kept], None], pa.int64())
-    return pa.table({"slot": kept_slots, "weight": np.append(np.take(final, kept), bias)})
+    final = weights(z, n)
+    return pa.table({"slot": slots, "weight": final}).filter(final != 0)
 
 
 def _shared_slots(texts: pa.Array, min_texts: int) -> np.ndarray:
-    """The slots that at least `min_texts` of the texts use, in ascending order."""
+    """The bias's slot and those that at least `min_texts` of the texts use, in ascending order."""
     used = np.concatenate([_features(texts[part]).slots for part in text_slices(texts)])
     used.sort()
     later = used[min_texts - 1 :]
-    return np.unique(later[later == used[: len(later)]])
+    is_shared = (later == used[: len(later)]) & is_run_start(used[: len(later)])
+    return np.union1d(later[is_shared], [_BIAS_SLOT])
 
 
 def _examples(texts: pa.Array, slots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each text's places among `slots` and their values. The place after the last is the bias's."""
-    for part in text_slices(texts, 2**21):
-        rows, places, values = _known(_features(texts[part]), pa.array(slots))
-        borders = offsets_of(np.bincount(rows, minlength=part.stop - part.start))[1:-1]
-        for own_places, own_values in zip(np.split(places, borders), np.split(values, borders)):
-            yield np.append(own_places, len(slots)), np.append(own_values, 1).astype(np.float32)
+    """Each text's places among `slots`, and their values."""
+    for part in text_slices(texts):
+        rows, places, values = _known(_features(texts[part]), slots)
+        borders = np.flatnonzero(is_run_start(rows))[1:]
+        yield from zip(np.split(places, borders), np.split(values, borders))

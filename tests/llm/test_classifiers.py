@@ -113,7 +113,7 @@ def test_the_training_sample_is_bounded_for_each_class(spark):
     rows = [(nr, f"w{nr}") for nr in range(200)]
     labels = toxic_labels(spark, [(nr, int(nr < 20)) for nr in range(200)])
     settings = FtrlSettings(l1=0, min_texts=1, max_texts=15)
-    weights = train_toxicity(documents(spark, rows), labels, settings).weights
+    _bias, *weights = train_toxicity(documents(spark, rows), labels, settings).weights
     assert Counter(np.sign(weights)) == {1: 2 * 15, -1: 2 * 15}
 
 
