@@ -85,8 +85,8 @@ def with_repeats(docs: DataFrame, matcher: Matcher) -> DataFrame:
     cut = partial(_cut_fragments, matcher, n_buckets)
     fragments = store(texts.join(keys, "doc_id").mapInArrow(cut, _FRAGMENT_SCHEMA))
 
-    judge = shard_function(_unrepeated_runs, matcher)
-    unrepeated = _in_shards(fragments, matcher).groupBy("shard").applyInArrow(judge, _RUN_SCHEMA)
+    sift = shard_function(_unrepeated_runs, matcher)
+    unrepeated = _in_shards(fragments, matcher).groupBy("shard").applyInArrow(sift, _RUN_SCHEMA)
     suspected = fragments.where("stretch > 0").select(*DOCUMENT_KEY, "start", "stretch")
     spans = store(_spans(suspected.toDF(*unrepeated.columns), unrepeated, matcher.window))
     n_span_bytes = measured_bytes(spans.select(*DOCUMENT_KEY, F.inline("repeats")))
