@@ -87,10 +87,9 @@ def place_pages(headers: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def expected_pages(windows: DataFrame, to_cover: DataFrame) -> DataFrame:
-    """The pages in `windows`, and page 1 of each run and listing in `to_cover` that has none."""
-    untouched = to_cover.select(LISTING_KEY).join(windows, LISTING_KEY, "left_anti")
-    first_pages = untouched.withColumn("page_nr", F.lit(1))
-    return list_pages(windows).unionByName(first_pages, allowMissingColumns=True)
+    """For each run and listing in `to_cover`, the pages of its window, or page 1 if it has none."""
+    covered = to_cover.select(LISTING_KEY).join(windows, LISTING_KEY, "left")
+    return list_pages(covered.fillna(1, ["first_page", "last_page"]))
 
 
 def page_inventory(headers: DataFrame, windows: DataFrame, expected: DataFrame) -> DataFrame:

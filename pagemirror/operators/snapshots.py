@@ -169,17 +169,18 @@ class LandedRuns:
         pages, is_first = of_runs(self.pages, self.runs), F.col("page_nr") <= 1
         firsts = page_headers(pages.where(is_first), self.layout)
         open_pages = pages.where(~is_first).join(firsts.dropna(), LISTING_KEY, "left_anti")
-        return self._expected(self._windows(firsts.union(page_headers(open_pages, self.layout))))
+        headers = firsts.union(open_envelopes(open_pages, self.layout).select(HEADER_COLUMNS))
+        return self._expected(paging.landed_windows(headers, self._runs))
 
     def inventory(self) -> DataFrame:
         """Every expected or landed page, as 'ok', 'corrupt', 'missing' or 'stray'."""
         headers = page_headers(of_runs(self.pages, self.runs), self.layout)
-        windows = self._windows(headers)
+        windows = paging.landed_windows(headers, self._runs, self.listings)
         return paging.page_inventory(headers, windows, self._expected(windows))
 
-    def _windows(self, headers: DataFrame) -> DataFrame:
-        runs = runs_frame(self.pages.sparkSession, self.runs)
-        return paging.landed_windows(headers, runs, self.listings)
+    @property
+    def _runs(self) -> DataFrame:
+        return runs_frame(self.pages.sparkSession, self.runs)
 
     def _expected(self, windows: DataFrame) -> DataFrame:
         to_cover = paging.for_each_run(self.listings, [run.run_id for run in self.runs])
