@@ -54,19 +54,23 @@ def train_language_filters(
 ) -> LanguageFilters:
     """Build the filters from the `text` and `lang` of the rows that have both.
 
-    They learn from a sample of about `docs_per_language` whole texts, drawn by the text's hash, and
-    have `2**slot_bits` bits each. A language leaves out an n-gram that it uses at less than
+    They learn from a sample of about `docs_per_language` distinct whole texts, drawn by the text's
+    hash. Copies count once, so that a crowd of them neither fills the sample nor thins it out.
+
+    A filter has `2**slot_bits` bits. A language leaves out an n-gram that it uses at less than
     `min_relative_rate` of another language's rate, as quotes and wrong labels would otherwise put
     every n-gram in every filter. More than `MAX_LANGUAGES` languages are an error.
     """
     labelled = labelled.select("text", "lang").dropna()
-    commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    counts = commonest.take(MAX_LANGUAGES + 1)
+    sizes = labelled.groupBy("lang").agg(
+        F.count("*").alias("n_rows"), F.approx_count_distinct("text").alias("n_texts")
+    )
+    counts = sizes.orderBy(F.desc("n_rows"), "lang").take(MAX_LANGUAGES + 1)
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     shares = local_frame(
         labelled.sparkSession,
-        [(lang, nr, docs_per_language / n_docs) for nr, (lang, n_docs) in enumerate(counts)],
+        [(row.lang, nr, docs_per_language / row.n_texts) for nr, row in enumerate(counts)],
         "lang string, language int, share double",
     )
     draw = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
@@ -74,6 +78,7 @@ def train_language_filters(
         labelled.join(F.broadcast(shares), "lang")
         .where(draw < F.col("share"))
         .select("language", F.make_valid_utf8("text").alias("text"))
+        .distinct()
         .mapInArrow(partial(_count_grams, orders), "language int, gram bigint, n bigint")
     )
     planes = np.zeros((-(-len(counts) // 8), 2**slot_bits), np.uint8)

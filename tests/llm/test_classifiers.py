@@ -49,6 +49,18 @@ def test_twenty_languages_with_some_wrong_labels(spark):
     assert min(row.score for row in found) > 0.8
 
 
+@pytest.mark.parametrize("docs_per_language", [20, 50_000])
+def test_a_crowd_of_copies_neither_starves_nor_swamps_its_language(spark, docs_per_language):
+    rng = Random(5)
+    syllables = {"a": "ka to mi ru se", "b": "ka to mi lo pe"}
+    train = [(name, prose(rng, 40, own)) for name, own in syllables.items() for _ in range(30)]
+    plain, crowded = (
+        train_language_filters(labelled_texts(spark, rows), docs_per_language=docs_per_language)
+        for rows in (train, train + train[:1] * 20_000)
+    )
+    assert plain.planes.any() and np.array_equal(crowded.planes, plain.planes)
+
+
 def test_a_nearly_full_filter_does_not_win_by_false_positives(spark):
     rng = Random(1)
     rich = " ".join(a + b for a in "bdfgklmnprst" for b in "aeiou")
