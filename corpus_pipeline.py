@@ -3,18 +3,24 @@
 Each stage takes the documents that the one before it kept, and the folder of the corpus.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemirror.llm.block_anchors import remove_repeated_passages
 from pagemirror.llm.classes import one_per_class
-from pagemirror.llm.frames import store
+from pagemirror.llm.frames import publish
 from pagemirror.llm.language import UNDETERMINED, identify_language, train_language_filters
 from pagemirror.llm.packing import pack_documents
 from pagemirror.llm.queries import read_table
 from pagemirror.llm.simhash import simhash_classes
 from pagemirror.llm.text import text_or_empty, word_count
 from pagemirror.llm.toxicity import TOXIC_SCORE, score_toxicity, train_toxicity
+from pagemirror.runtime.paths import StoragePath
+from pagemirror.runtime.scratch import scratch_folder, short_lived_scratch
+from pagemirror.session import build_session
 
 # A text is in a known language if one holds this share of its n-grams. Mixed texts still reach it.
 MIN_LANGUAGE_SCORE = 0.2
@@ -74,13 +80,44 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the corpus's documents. Each result is written as Parquet and reread."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    """Apply all stages to the corpus's documents. The results last until the application exits."""
+    return prepare_corpus(spark, sf_dir, str(scratch_folder(spark)))
+
+
+def prepare_corpus(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Keep each stage's result as a Parquet table of its name in `output_dir`; return the last.
+
+    The last table places the words of the cleaned texts, which are in the one before it. The job
+    starts after the latest stage whose table exists, so a stopped job loses one stage at most, and
+    earlier tables may be deleted. Another corpus therefore needs another `output_dir`.
+    """
+    output = StoragePath(spark, output_dir)
+    finished = [nr for nr, (name, _) in enumerate(STAGES, 1) if (output / name).exists()]
+    n_done = max(finished, default=0)
+
+    def result_of(name: str) -> DataFrame:
+        return spark.read.parquet(str(output / name))
+
+    docs = result_of(STAGES[n_done - 1][0]) if n_done else read_table(spark, sf_dir)
+    for name, stage in STAGES[n_done:]:
+        with short_lived_scratch():
+            publish(stage(spark, docs, sf_dir), output, name)
+        docs = result_of(name)
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a text corpus and pack it into sequences.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the stages' tables; give it again to resume")
+    folders = parser.parse_args(arguments)
+    prepare_corpus(build_session(), folders.corpus, folders.output)
+
+
 def _with_whole_row(docs: DataFrame) -> DataFrame:
     """The operators' input, with the original in `row`, where no result column can replace it."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()

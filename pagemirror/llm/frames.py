@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pagemirror.llm.arrays import is_run_start, slices_by_weight
 from pagemirror.llm.text import text_or_empty
 from pagemirror.runtime.frames import broadcast_if_small, session_settings, task_count
-from pagemirror.runtime.paths import unique_name
+from pagemirror.runtime.paths import StoragePath, TemporaryFolder, unique_name
 from pagemirror.runtime.scratch import materialise
 
 # What tells documents apart: `version` separates different texts that wrongly share an id.
@@ -47,6 +47,14 @@ def store(rows: DataFrame) -> DataFrame:
         return materialise(rows)
 
 
+def publish(rows: DataFrame, folder: StoragePath, name: str) -> None:
+    """Write `rows` as the new Parquet table `name` in `folder`. It appears whole or not at all."""
+    with TemporaryFolder(folder, "_staging") as staging:
+        with session_settings(rows.sparkSession, _STEP_SETTINGS):
+            rows.write.parquet(str(staging / name))
+        (staging / name).rename_to(folder / name)
+
+
 def shard_count(spark: SparkSession, total: int, per_shard: int) -> int:
     """Enough shards to keep each within `per_shard` on average, and to load all tasks evenly."""
     return max(_SHARDS_PER_TASK * task_count(spark), -(-total // per_shard))

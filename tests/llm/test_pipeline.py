@@ -1,5 +1,6 @@
 """The corpus pipeline on planted cases. All texts and the insult in them are made up."""
 
+import shutil
 from collections import Counter
 from random import Random
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from pagemirror.llm.frames import store
 from pagemirror.runtime.frames import local_frame
+from pagemirror.runtime.paths import StoragePath
 from tests.llm.corpora import documents, failing_once, prose, with_clashing_columns
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -77,5 +79,40 @@ def test_deduplication_survives_tasks_that_die(spark, planted):
     assert sorted(docs.collect()) == planted["clean"][:10] + planted["cut"]
 
 
+def test_a_stopped_job_resumes_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
+    corpus = write_corpus(spark, tmp_path, [(nr, "word") for nr in range(10)], [])
+    output, calls, scratch_files = tmp_path / "prepared", [], []
+
+    def keep_even(spark, docs, sf_dir):
+        calls.append("even")
+        even = store(docs.where("doc_id % 2 = 0"))
+        scratch_files.extend(even.inputFiles())
+        return even
+
+    def keep_low(spark, docs, sf_dir):
+        calls.append("low")
+        if calls.count("low") == 1:
+            return docs.where("IF(doc_id = 8, raise_error('made-up failure'), true)")
+        return docs.where("doc_id < 5")
+
+    def ids(docs):
+        return sorted(row.doc_id for row in docs.collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("low", keep_low)])
+    with pytest.raises(Exception, match="made-up failure"):
+        corpus_pipeline.prepare_corpus(spark, corpus, str(output))
+    assert StoragePath(spark, output).names() == ["even"]
+    assert scratch_files and not any(StoragePath(spark, file).exists() for file in scratch_files)
+
+    corpus_pipeline.main([corpus, str(output)])
+    assert ids(spark.read.parquet(f"{output}/even")) == [0, 2, 4, 6, 8]
+    assert ids(spark.read.parquet(f"{output}/low")) == [0, 2, 4]
+
+    only_last = tmp_path / "only_last"
+    shutil.copytree(output / "low", only_last / "low")
+    assert ids(corpus_pipeline.prepare_corpus(spark, corpus, str(only_last))) == [0, 2, 4]
+    assert calls == ["even", "low", "low"]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
