@@ -19,12 +19,17 @@ from pyspark.sql import functions as F
 from pagemirror.llm.arrays import offsets_of, owners, rolling_hashes
 from pagemirror.llm.frames import store, text_function, text_slices, with_fields
 from pagemirror.llm.text import text_or_empty
-from pagemirror.runtime.frames import local_frame
+from pagemirror.runtime.frames import local_frame, sum_or_zero
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1024
 
+# A language is well attested by so many texts, if others confirm such a share of their n-grams.
+MIN_ATTESTING_TEXTS = 30
+MIN_CONFIRMED_SHARE = 0.75
+
 _N_HASHES = 2
+_GRAM_SCHEMA = "language int, gram bigint, n bigint, is_confirmed boolean"
 _TRAINING_SLICE_BYTES = 2**21
 _SPACE = ord(" ")
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -59,7 +64,9 @@ def train_language_filters(
 
     A filter has `2**slot_bits` bits. A language leaves out an n-gram that it uses at less than
     `min_relative_rate` of another language's rate, as quotes and wrong labels would otherwise put
-    every n-gram in every filter. More than `MAX_LANGUAGES` languages are an error.
+    every n-gram in every filter. A well attested language also leaves out those that only one of
+    its texts has, so that a foreign text with a wrong label can't vouch for itself. One with few
+    texts for its alphabet keeps them. More than `MAX_LANGUAGES` languages are an error.
     """
     labelled = labelled.select("text", "lang").dropna()
     sizes = labelled.groupBy("lang").agg(
@@ -68,21 +75,21 @@ def train_language_filters(
     counts = sizes.orderBy(F.desc("n_rows"), "lang").take(MAX_LANGUAGES + 1)
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
-    shares = local_frame(
+    languages = local_frame(
         labelled.sparkSession,
-        [(row.lang, nr, docs_per_language / row.n_texts) for nr, row in enumerate(counts)],
-        "lang string, language int, share double",
+        [(row.lang, nr, row.n_texts) for nr, row in enumerate(counts)],
+        "lang string, language int, n_texts bigint",
     )
     draw = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
     grams = (
-        labelled.join(F.broadcast(shares), "lang")
-        .where(draw < F.col("share"))
+        labelled.join(F.broadcast(languages), "lang")
+        .where(draw < docs_per_language / F.col("n_texts"))
         .select("language", F.make_valid_utf8("text").alias("text"))
         .distinct()
-        .mapInArrow(partial(_count_grams, orders), "language int, gram bigint, n bigint")
+        .mapInArrow(partial(_count_grams, orders), _GRAM_SCHEMA)
     )
     planes = np.zeros((-(-len(counts) // 8), 2**slot_bits), np.uint8)
-    filled = _filled_slots(_typical_grams(grams, min_relative_rate), slot_bits).toArrow()
+    filled = _filled_slots(_typical_grams(grams, languages, min_relative_rate), slot_bits).toArrow()
     planes[filled["plane"].to_numpy(), filled["slot"].to_numpy()] = filled["mask"].to_numpy()
     return LanguageFilters(tuple(row.lang for row in counts), planes, orders)
 
@@ -98,12 +105,20 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     return with_fields(docs, predict(F.make_valid_utf8(text_or_empty())))
 
 
-def _typical_grams(grams: DataFrame, min_relative_rate: float) -> DataFrame:
-    counts = store(grams.groupBy("language", "gram").agg(F.sum("n").alias("n")))
-    totals = counts.groupBy("language").agg(F.sum("n").alias("total"))
-    rate = F.col("n") / F.col("total")
+def _typical_grams(grams: DataFrame, languages: DataFrame, min_relative_rate: float) -> DataFrame:
+    # A text lies in one slice, so an n-gram that two slices report is in two texts.
+    in_two_texts = (F.bool_or("is_confirmed") | (F.count("*") > 1)).alias("is_confirmed")
+    counts = store(grams.groupBy("language", "gram").agg(F.sum("n").alias("n"), in_two_texts))
+    n, is_confirmed = F.col("n"), F.col("is_confirmed")
+    totals = counts.groupBy("language").agg(
+        F.sum(n).alias("total"), sum_or_zero(F.when(is_confirmed, n)).alias("n_confirmed")
+    )
+    rate, confirmed_share = n / F.col("total"), F.col("n_confirmed") / F.col("total")
+    is_sparse = (F.col("n_texts") < MIN_ATTESTING_TEXTS) | (confirmed_share < MIN_CONFIRMED_SHARE)
     return (
         counts.join(F.broadcast(totals), "language")
+        .join(F.broadcast(languages), "language")
+        .where(is_confirmed | is_sparse)
         .withColumn("relative_rate", rate / F.max(rate).over(Window.partitionBy("gram")))
         .where(F.col("relative_rate") >= min_relative_rate)
     )
@@ -130,10 +145,24 @@ def _count_grams(
             texts = batch["text"].filter(batch["language"].to_numpy() == language)
             for part in text_slices(texts, _TRAINING_SLICE_BYTES):
                 letters, rows, _ = _spell_out(texts[part])
-                grams, counts = np.unique(_grams(letters, rows, orders)[0], return_counts=True)
-                languages = np.full(len(grams), language, np.int32)
-                columns = [languages, grams.view(np.int64), counts]
-                yield pa.record_batch(columns, ["language", "gram", "n"])
+                yield _tally(language, *_grams(letters, rows, orders))
+
+
+def _tally(language: int, grams: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+    """Each distinct n-gram's count, and whether it is in more than one row."""
+    encoded = pa.array(grams.view(np.int64)).dictionary_encode()
+    distinct, places = encoded.dictionary, encoded.indices.to_numpy()
+    any_row, is_confirmed = np.zeros(len(distinct), rows.dtype), np.zeros(len(distinct), bool)
+    any_row[places] = rows
+    is_confirmed[places[any_row[places] != rows]] = True
+    return pa.record_batch(
+        {
+            "language": np.full(len(distinct), language, np.int32),
+            "gram": distinct,
+            "n": np.bincount(places),
+            "is_confirmed": is_confirmed,
+        }
+    )
 
 
 def _classify(filters: LanguageFilters, by_chance: np.ndarray, texts: pa.Array) -> pa.StructArray:

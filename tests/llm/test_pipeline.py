@@ -71,6 +71,21 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, plan
     assert dict(placed.collect()) == n_words
 
 
+def test_a_wrong_label_does_not_make_a_foreign_text_known(spark, planted):
+    rows = [*planted["clean"], (700, "совсем другой язык " * 50), (701, "qzxv wjfh gycq xwzj")]
+    docs = documents(spark, [*rows, rows[-1]]).withColumn("lang", F.lit("xx"))
+    kept = corpus_pipeline.drop_unknown_languages(spark, docs, "").collect()
+    assert Counter(row[:2] for row in kept) == Counter(planted["clean"])
+
+
+def test_languages_whose_texts_cannot_confirm_each_other_are_kept(spark):
+    rng, characters = Random(1), [chr(point) for point in range(0x4E00, 0x5E00)]
+    rows = [(nr, "".join(rng.choices(characters, k=40)), "zh") for nr in range(100)]
+    rows += [(200, "μία γλώσσα " * 9, "el"), (201, "μία γλώσσα", "el"), (202, "εδώ πέρα", "el")]
+    docs = local_frame(spark, rows, "doc_id bigint, text string, lang string")
+    assert sorted(corpus_pipeline.drop_unknown_languages(spark, docs, "").collect()) == rows
+
+
 def test_deduplication_survives_tasks_that_die(spark, planted):
     rows = planted["clean"][:10] + planted["copies"] + planted["borrowing"]
     docs = store(documents(spark, rows))
