@@ -6,6 +6,7 @@ space with multi-index hashing", 2012). So each one probes every table with the
 around its own value, and the full distance decides among the matches. No link is missed.
 """
 
+import math
 from itertools import combinations
 
 import numpy as np
@@ -27,12 +28,15 @@ ROWS_PER_TILE = 2048
 _ROWS_PER_SHARD = 2**18
 _PAIRS_PER_BLOCK = 2**21
 
+# A rough estimate of how many distances can be checked in the time it takes to shuffle a probe.
+_CHECKS_PER_PROBE = 100
+
 
 def simhash_classes(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
-    n_segments: int = 3,
+    n_segments: int | None = None,
 ) -> DataFrame:
     """For each row its `doc_id`, `version`, `fingerprint` and `component_id`.
 
@@ -79,40 +83,63 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 def hamming_links(
     prints: DataFrame,
     max_distance: int = MAX_DISTANCE,
-    n_segments: int = 3,
+    n_segments: int | None = None,
     rows_per_tile: int = ROWS_PER_TILE,
 ) -> DataFrame:
     """Links (`a`, `b`) that connect the same `fingerprint`s as all pairs within `max_distance` do.
 
     Each task returns a spanning forest of its verified pairs, so a crowd of near copies yields
-    about as many links as it has members. `n_segments` affects only the cost: with 3 a fingerprint
-    makes 25 probes and meets one in 100,000 others by chance, with 2 it makes 280 and meets one in
-    15 million, which pays beyond a few billion documents.
+    about as many links as it has members. `n_segments` affects only the cost, and is
+    `cheapest_segment_count` unless it is given.
     """
-    if not 2 <= n_segments <= 64:
+    if n_segments is not None and not 2 <= n_segments <= 64:
         raise ValueError("a fingerprint has 2 to 64 segments")
     prints = store(prints.distinct())
+    n_prints = prints.count()
+    n_segments = n_segments or cheapest_segment_count(n_prints, max_distance)
     balls = _hamming_balls(max_distance, n_segments)
     rows = _tiled(_entries_and_probes(prints, balls), rows_per_tile)
-    n_rows = prints.count() * sum(len(flips) // 2 + 2 for flips in balls.values())
+    n_rows = n_prints * sum(len(flips) // 2 + 2 for flips in balls.values())
     shard = F.pmod("tile", F.lit(shard_count(prints.sparkSession, n_rows, _ROWS_PER_SHARD)))
     verify = shard_function(_verified_forest, max_distance)
     return store(rows.groupBy(shard).applyInArrow(verify, "a bigint, b bigint"))
 
 
+def cheapest_segment_count(n_prints: int, max_distance: int = MAX_DISTANCE) -> int:
+    """Whether 3 segments or 2 cost less, in probes and chance matches, among `n_prints`.
+
+    At a distance of 4, with 3 a fingerprint makes 25 probes and meets one in 100,000 others by
+    chance. With 2 it makes 280 and meets one in 15 million, which pays beyond a few billion.
+    """
+
+    def cost(n_segments: int) -> float:
+        return sum(
+            math.comb(len(bits), n_flips) * (_CHECKS_PER_PROBE + n_prints / 2 ** len(bits))
+            for bits, allowance in _segments(max_distance, n_segments)
+            for n_flips in range(allowance)
+        )
+
+    return min(3, 2, key=cost)
+
+
 def _majority(bit: int) -> Column:
     n_set = F.shiftrightunsigned(f"lane{bit % 32}", bit // 32 * 32).bitwiseAND(2**32 - 1)
     return n_set * 2 > F.col("n_shingles")
 
 
-def _hamming_balls(max_distance: int, n_segments: int) -> dict[int, list[int]]:
-    """For each segment's mask, the ways to flip fewer bits in it than its allowance.
+def _segments(max_distance: int, n_segments: int) -> list[tuple[np.ndarray, int]]:
+    """Each segment's bits, and its allowance of differing ones.
 
     The allowances add up to more than `max_distance`, so a close pair stays below one of them.
     """
+    parts = np.array_split(np.arange(64), n_segments)
+    return [(bits, len(range(nr, max_distance + 1, n_segments))) for nr, bits in enumerate(parts)]
+
+
+def _hamming_balls(max_distance: int, n_segments: int) -> dict[int, list[int]]:
+    """For each segment's mask, the ways to flip fewer bits in it than its allowance."""
     balls = {}
-    for nr, bits in enumerate(np.array_split(np.arange(64), n_segments)):
-        allowance = len(range(nr, max_distance + 1, n_segments))
+    for bits, allowance in _segments(max_distance, n_segments):
         singles = (np.int64(1) << bits).tolist()
         if allowance:
             flips = (combinations(singles, n_bits) for n_bits in range(allowance))

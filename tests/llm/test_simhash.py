@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 
 from pagemirror.llm import queries
 from pagemirror.llm.classes import one_per_class
-from pagemirror.llm.simhash import hamming_links, simhash_classes
+from pagemirror.llm.simhash import cheapest_segment_count, hamming_links, simhash_classes
 from pagemirror.runtime.frames import local_frame
 from tests import brute_force
 from tests.llm.corpora import (
@@ -96,3 +96,8 @@ def test_the_sample_corpus(spark, sample_export):
     rows = queries.read_table(spark, sample_export).select("doc_id", "text").collect()
     expected = [(nr, f"{one:016x}", first) for nr, one, first in expected_classes(rows)]
     assert sorted(queries.simhash_components(spark, sample_export).collect()) == sorted(expected)
+
+
+def test_segments_widen_once_chance_matches_outweigh_the_probes():
+    sizes = [0, 10**6, 10**9, 10**10, 10**11]
+    assert [cheapest_segment_count(n_prints) for n_prints in sizes] == [3, 3, 3, 2, 2]
