@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagemirror.llm.arrays import is_run_start, ranges
-from pagemirror.llm.frames import shard_function, store
+from pagemirror.llm.frames import shard_function, store, with_crowds_thinned
 
 # A hash string fills a 64-bit key but for the first byte, which numbers the tree.
 HASH_BITS = 56
@@ -139,7 +139,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     embedding = F.col("embedding").cast("array<double>")
     is_finite = F.forall(embedding, lambda x: F.abs(x) < math.inf)
     is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists(embedding, lambda x: x != 0)
-    return vectors.where(is_usable).select(F.col("vec_id").cast("long"), "embedding")
+    narrow = vectors.select(F.col("vec_id").cast("long"), "embedding")
+    return with_crowds_thinned(narrow, "vec_id").where(is_usable)
 
 
 def _one_of(n: int) -> Column:

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from pagemirror.llm.arrays import is_run_start, slices_by_weight
 from pagemirror.llm.text import text_or_empty
-from pagemirror.runtime.frames import broadcast_if_small, session_settings, task_count
+from pagemirror.runtime.frames import (
+    broadcast_if_small,
+    measured_bytes,
+    session_settings,
+    task_count,
+)
 from pagemirror.runtime.paths import StoragePath, TemporaryFolder, unique_name
 from pagemirror.runtime.scratch import materialise
 
@@ -21,6 +26,9 @@ DOCUMENT_KEY = ["doc_id", "version"]
 
 SLICE_BYTES = 2**19
 
+# So many rows with one id may meet in a task before their repeats are thinned out.
+CROWD_ROWS = 256
+
 _SHARDS_PER_TASK = 3
 
 # A step frees its shuffle files when it ends, and its Python workers get batches of bounded size.
@@ -41,6 +49,22 @@ def identified(docs: DataFrame) -> DataFrame:
     )
 
 
+def with_crowds_thinned(rows: DataFrame, id_column: str) -> DataFrame:
+    """The same set of rows, but without the repeats of those whose id is very common.
+
+    This is for steps that gather by id and count a repeated row once. Only ids are shuffled to find
+    the crowds, and a crowd's repeats thin out in the tasks that read them.
+    """
+    sizes = rows.groupBy(id_column).count()
+    crowded = store(sizes.where(F.col("count") > CROWD_ROWS).select(id_column))
+    n_bytes = measured_bytes(crowded)
+    if not n_bytes:
+        return rows
+    crowded = broadcast_if_small(crowded, n_bytes)
+    thinned = rows.join(crowded, id_column, "left_semi").distinct()
+    return rows.join(crowded, id_column, "left_anti").union(thinned).select(rows.columns)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared scratch folder, and free the shuffle files that led to them."""
     with session_settings(rows.sparkSession, _STEP_SETTINGS):

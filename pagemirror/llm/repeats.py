@@ -30,6 +30,7 @@ from pagemirror.llm.frames import (
     shard_function,
     store,
     text_slices,
+    with_crowds_thinned,
     with_document_results,
 )
 from pagemirror.operators.skew import sized_lookup
@@ -75,7 +76,7 @@ class Matcher(Protocol):
 
 def with_repeats(docs: DataFrame, matcher: Matcher) -> DataFrame:
     """Add `repeats`: the `start` and exclusive `end` of each maximal run of repeated units."""
-    texts = identified(docs)
+    texts = with_crowds_thinned(identified(docs), "doc_id")
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bucket_bytes = _INDEX_ENTRIES_PER_BUCKET * matcher.text_bytes_per_index_entry
     n_buckets = shard_count(docs.sparkSession, n_bytes, bucket_bytes)

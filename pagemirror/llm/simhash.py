@@ -62,6 +62,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             F.col("doc_id").cast("long"),
             version().alias("version"),
             F.xxhash64(text_or_empty()).alias("content"),
+            F.spark_partition_id().alias("split"),
             spaced_words(lower_ascii(text_or_empty())).alias("words"),
         )
         .withColumn("start", F.explode_outer(F.sequence(F.lit(0), last_start)))
@@ -72,7 +73,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
         F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(2**32 + 1)).alias(f"lane{bit}")
         for bit in range(32)
     ]
-    counted = hashed.groupBy(*DOCUMENT_KEY, "content").agg(
+    # The repeats of a row stay divided by split, so that no task has to write them all out again.
+    counted = hashed.groupBy(*DOCUMENT_KEY, "content", "split").agg(
         F.count("*").alias("n_shingles"), F.count_if(start == 0).alias("n_rows"), *lanes
     )
     fingerprint = sum(F.shiftleft(_majority(bit).cast("long"), bit) for bit in range(64))

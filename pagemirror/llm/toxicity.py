@@ -77,13 +77,14 @@ def train_toxicity(
     gives the same model however the rows are partitioned. With too few labels to give any
     feature a weight, nothing is toxic.
     """
-    labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
+    highest = F.max("toxic").cast("int").alias("toxic")
+    labels = store(labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(highest))
     texts = identified(docs).withColumn("draw", F.xxhash64("text"))
     described = store(texts.select("doc_id", "draw", F.octet_length("text").alias("n_bytes")))
     labelled = (
         described.join(broadcast_if_small(labels, measured_bytes(labels)), "doc_id")
         .groupBy("draw", "n_bytes")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+        .agg(F.min("doc_id").alias("doc_id"), highest)
     )
     sample = store(_draw_sample(labelled, settings))
     examples = texts.join(F.broadcast(sample), ["doc_id", "draw"])
