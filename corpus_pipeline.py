@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pagemirror.llm.block_anchors import remove_repeated_passages
 from pagemirror.llm.classes import one_per_class
 from pagemirror.llm.frames import publish
-from pagemirror.llm.language import UNDETERMINED, identify_language, train_language_filters
+from pagemirror.llm.language import is_in_known_language, train_language_filters
 from pagemirror.llm.packing import pack_documents
 from pagemirror.llm.queries import read_table
 from pagemirror.llm.simhash import simhash_classes
@@ -22,7 +22,8 @@ from pagemirror.runtime.paths import StoragePath
 from pagemirror.runtime.scratch import scratch_folder, short_lived_scratch
 from pagemirror.session import build_session
 
-# A text is in a known language if one holds this share of its n-grams. Mixed texts still reach it.
+# A text is in a known language if it gets this share of the score that the language expects of its
+# own texts. Mixed texts still reach it.
 MIN_LANGUAGE_SCORE = 0.2
 
 
@@ -41,8 +42,7 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     filters = train_language_filters(docs)
     if not filters.languages:
         return docs
-    is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return identify_language(_with_whole_row(docs), filters).where(is_known).select("row.*")
+    return docs.where(is_in_known_language(F.col("text"), filters, MIN_LANGUAGE_SCORE))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,8 +4,12 @@ Every language has a Bloom filter of its n-grams. All filters use the same hash
 stored side by side, one bit per language in each slot, so a few lookups return the mask of all the
 languages that hold an n-gram. The language whose bit is set most often in a text wins, after the
 hits that its filter would give by chance have been taken off.
+
+Scripts with a sign for each word or syllable, such as Chinese, have too many long n-grams for any
+sample to cover. They are read as single signs and pairs instead.
 """
 
+import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -13,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagemirror.llm.arrays import offsets_of, owners, rolling_hashes
@@ -28,7 +32,12 @@ MAX_LANGUAGES = 1024
 MIN_ATTESTING_TEXTS = 30
 MIN_CONFIRMED_SHARE = 0.75
 
+# No language expects less of its texts than this score, or any text at all would pass for it.
+MIN_EXPECTED_SCORE = 0.05
+
 _N_HASHES = 2
+_SIGN_ORDERS = (1, 2)
+_SIGN_NAME = re.compile("SYLLAB|IDEOGRA|HIEROGLYPH|CUNEIFORM")
 _GRAM_SCHEMA = "language int, gram bigint, n bigint, is_confirmed boolean"
 _TRAINING_SLICE_BYTES = 2**21
 _SPACE = ord(" ")
@@ -37,11 +46,16 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bit `i % 8` of `planes[i // 8]` is the filter of language `i`; the commonest comes first."""
+    """Bit `i % 8` of `planes[i // 8]` is the filter of language `i`; the commonest comes first.
+
+    `expected_scores` has about the score that each language gives to its own labelled texts, and to
+    those outside the training sample if there are any.
+    """
 
     languages: tuple[str, ...]
     planes: np.ndarray
     orders: tuple[int, ...]
+    expected_scores: np.ndarray
 
     def false_positive_rates(self) -> np.ndarray:
         """For each language, the chance that its filter accepts an n-gram that it never saw."""
@@ -88,10 +102,13 @@ def train_language_filters(
         .distinct()
         .mapInArrow(partial(_count_grams, orders), _GRAM_SCHEMA)
     )
+    typical = store(_typical_grams(grams, languages, min_relative_rate))
+    is_partial = np.array([row.n_texts > docs_per_language for row in counts], bool)
+    expected_scores = np.where(is_partial, _left_out_scores(typical, len(counts)), 1.0)
     planes = np.zeros((-(-len(counts) // 8), 2**slot_bits), np.uint8)
-    filled = _filled_slots(_typical_grams(grams, languages, min_relative_rate), slot_bits).toArrow()
+    filled = _filled_slots(typical, slot_bits).toArrow()
     planes[filled["plane"].to_numpy(), filled["slot"].to_numpy()] = filled["mask"].to_numpy()
-    return LanguageFilters(tuple(row.lang for row in counts), planes, orders)
+    return LanguageFilters(tuple(row.lang for row in counts), planes, orders, expected_scores)
 
 
 def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -105,6 +122,12 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     return with_fields(docs, predict(F.make_valid_utf8(text_or_empty())))
 
 
+def is_in_known_language(text: Column, filters: LanguageFilters, min_score: float) -> Column:
+    """Whether any language gives the text `min_score` times the score that it expects."""
+    recognise = partial(_recognise, filters, filters.false_positive_rates(), min_score)
+    return text_function(recognise, "boolean")(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+
+
 def _typical_grams(grams: DataFrame, languages: DataFrame, min_relative_rate: float) -> DataFrame:
     # A text lies in one slice, so an n-gram that two slices report is in two texts.
     in_two_texts = (F.bool_or("is_confirmed") | (F.count("*") > 1)).alias("is_confirmed")
@@ -121,9 +144,20 @@ def _typical_grams(grams: DataFrame, languages: DataFrame, min_relative_rate: fl
         .where(is_confirmed | is_sparse)
         .withColumn("relative_rate", rate / F.max(rate).over(Window.partitionBy("gram")))
         .where(F.col("relative_rate") >= min_relative_rate)
+        .select("language", "gram", F.when(is_confirmed, n).alias("n_confirmed"), "total")
     )
 
 
+def _left_out_scores(typical: DataFrame, n_languages: int) -> np.ndarray:
+    """The share of each language's n-grams that it holds through texts other than their own.
+
+    This judges every sampled text as if it had been left out, so no second sample is needed.
+    """
+    share = sum_or_zero(F.col("n_confirmed")) / F.max("total")
+    scores = dict(typical.groupBy("language").agg(share).collect())
+    return np.array([max(scores.get(nr, 0), MIN_EXPECTED_SCORE) for nr in range(n_languages)])
+
+
 def _filled_slots(grams: DataFrame, slot_bits: int) -> DataFrame:
     """The non-zero bytes of the filters. An n-gram's slots are slices of its hash."""
     slots = [
@@ -165,14 +199,26 @@ def _tally(language: int, grams: np.ndarray, rows: np.ndarray) -> pa.RecordBatch
     )
 
 
-def _classify(filters: LanguageFilters, by_chance: np.ndarray, texts: pa.Array) -> pa.StructArray:
+def _shares(filters: LanguageFilters, by_chance: np.ndarray, texts: pa.Array) -> np.ndarray:
+    """For each text and language, the share of n-grams held; -1 if the text has no letter."""
     letters, rows, has_letter = _spell_out(texts)
     grams, rows = _grams(letters, rows, filters.orders)
     n_grams = np.bincount(rows, minlength=len(texts))[:, None]
     hits = _popcounts(filters.planes, grams, rows, len(texts))[:, : len(filters.languages)]
     shares = ((hits / n_grams.clip(1) - by_chance) / (1 - by_chance)).clip(0, 1)
+    return np.where(has_letter[:, None], shares, -1)
+
+
+def _recognise(
+    filters: LanguageFilters, by_chance: np.ndarray, min_score: float, texts: pa.Array
+) -> pa.BooleanArray:
+    reached = _shares(filters, by_chance, texts) >= min_score * filters.expected_scores
+    return pa.array(reached.any(axis=1))
+
+
+def _classify(filters: LanguageFilters, by_chance: np.ndarray, texts: pa.Array) -> pa.StructArray:
     # "und" competes as a last language, which wins only if no other takes part.
-    shares = np.column_stack([np.where(has_letter[:, None], shares, -1), np.zeros(len(texts))])
+    shares = np.column_stack([_shares(filters, by_chance, texts), np.zeros(len(texts))])
     names = pa.array([*filters.languages, UNDETERMINED]).take(shares.argmax(axis=1))
     return pa.StructArray.from_arrays([names, shares.max(axis=1)], ["lang_pred", "score"])
 
@@ -208,15 +254,31 @@ def _spell_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return letters[kept], owners(offsets)[kept], has_letter
 
 
+def _are_signs(letters: np.ndarray) -> np.ndarray:
+    """Which code points stand for a whole word or syllable."""
+    is_sign = np.bincount(letters) > 0
+    for point in np.flatnonzero(is_sign).tolist():
+        is_wide = unicodedata.east_asian_width(chr(point)) == "W"
+        is_sign[point] = is_wide or bool(_SIGN_NAME.search(unicodedata.name(chr(point), "")))
+    return is_sign.take(letters)
+
+
 def _grams(
     letters: np.ndarray, rows: np.ndarray, orders: tuple[int, ...]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and row of every n-gram that lies within one row."""
+    """The hash and row of every n-gram that lies within one row.
+
+    Those with a sign have the `_SIGN_ORDERS`, and all others the given `orders`.
+    """
+    is_sign = _are_signs(letters)
+    sign_orders = _SIGN_ORDERS if is_sign.any() else ()
     hashes, hash_rows = [], []
-    for order in orders:
+    for order in sorted({*orders, *sign_orders}):
         rolled = rolling_hashes(letters, order)
         first_rows = rows[: len(rolled)]
-        is_whole = first_rows == rows[order - 1 :]
-        hashes.append(rolled[is_whole])
-        hash_rows.append(first_rows[is_whole])
+        has_sign = np.logical_or.reduce([is_sign[at : at + len(rolled)] for at in range(order)])
+        is_used = np.where(has_sign, order in sign_orders, order in orders)
+        is_used &= first_rows == rows[order - 1 :]
+        hashes.append(rolled[is_used])
+        hash_rows.append(first_rows[is_used])
     return np.concatenate(hashes), np.concatenate(hash_rows)

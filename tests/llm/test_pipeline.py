@@ -2,6 +2,7 @@
 
 import shutil
 from collections import Counter
+from functools import partial
 from random import Random
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pagemirror.llm.frames import store
+from pagemirror.llm.language import train_language_filters
 from pagemirror.runtime.frames import local_frame
 from pagemirror.runtime.paths import StoragePath
 from tests.llm.corpora import documents, failing_once, prose, with_clashing_columns
@@ -86,6 +88,29 @@ def test_languages_whose_texts_cannot_confirm_each_other_are_kept(spark):
     assert sorted(corpus_pipeline.drop_unknown_languages(spark, docs, "").collect()) == rows
 
 
+@pytest.mark.parametrize(
+    ("points", "n_chars", "n_texts", "settings"),
+    [
+        (range(0x4E00, 0x5E00), 40, 20_000, {}),
+        (range(0x4E00, 0x5E00), 40, 2000, {"docs_per_language": 50}),
+        (range(0x561, 0x587), 200, 2000, {"docs_per_language": 50}),
+    ],
+)
+def test_a_sparse_language_that_outgrows_its_sample_is_kept(
+    spark, planted, monkeypatch, points, n_chars, n_texts, settings
+):
+    train = partial(train_language_filters, **settings)
+    monkeypatch.setattr(corpus_pipeline, "train_language_filters", train)
+    rng, letters = Random(1), [chr(point) for point in points]
+    rows = [(nr, "".join(rng.choices(letters, k=n_chars)), "yy") for nr in range(n_texts)]
+    rows += [(n_texts + nr, text, "xx") for nr, text in planted["clean"][:200]]
+    foreign = [(-1, "совсем другой язык", None), (-2, "전혀 다른 언어입니다", None)]
+    docs = local_frame(spark, rows + foreign, "doc_id bigint, text string, lang string")
+    kept = sorted(corpus_pipeline.drop_unknown_languages(spark, docs, "").collect())
+    assert len(kept) == len(rows)
+    assert kept == rows
+
+
 def test_deduplication_survives_tasks_that_die(spark, planted):
     rows = planted["clean"][:10] + planted["copies"] + planted["borrowing"]
     docs = store(documents(spark, rows))
