@@ -9,6 +9,7 @@ Scripts with a sign for each word or syllable, such as Chinese, have too many lo
 sample to cover. They are read as single signs and pairs instead.
 """
 
+import math
 import re
 import unicodedata
 from collections.abc import Iterator
@@ -28,6 +29,10 @@ from pagemirror.runtime.frames import local_frame, sum_or_zero
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1024
 
+# Every Python worker holds all the filters. Smaller ones than the least size would save nothing.
+MAX_FILTER_BYTES = 2**29
+MIN_SLOT_BITS = 21
+
 # A language is well attested by so many texts, if others confirm such a share of their n-grams.
 MIN_ATTESTING_TEXTS = 30
 MIN_CONFIRMED_SHARE = 0.75
@@ -36,6 +41,7 @@ MIN_CONFIRMED_SHARE = 0.75
 MIN_EXPECTED_SCORE = 0.05
 
 _N_HASHES = 2
+_SIZE_MARGIN = 1.05
 _SIGN_ORDERS = (1, 2)
 _SIGN_NAME = re.compile("SYLLAB|IDEOGRA|HIEROGLYPH|CUNEIFORM")
 _GRAM_SCHEMA = "language int, gram bigint, n bigint, is_confirmed boolean"
@@ -59,24 +65,30 @@ class LanguageFilters:
 
     def false_positive_rates(self) -> np.ndarray:
         """For each language, the chance that its filter accepts an n-gram that it never saw."""
-        tallies = [np.bincount(plane, minlength=256) @ _BITS_OF_BYTE for plane in self.planes]
-        filled = np.ravel(tallies)[: len(self.languages)] / (self.planes.shape[1] + 1)
+        tallies = [np.count_nonzero(plane & 1 << bit) for plane in self.planes for bit in range(8)]
+        filled = np.array(tallies)[: len(self.languages)] / (self.planes.shape[1] + 1)
         return filled**_N_HASHES
 
 
 def train_language_filters(
     labelled: DataFrame,
     orders: tuple[int, ...] = (3, 5),
-    slot_bits: int = 21,
+    slot_bits: int | None = None,
     docs_per_language: int = 5000,
     min_relative_rate: float = 0.1,
+    bytes_per_language: int = 2**25,
+    max_false_positive_rate: float = 0.01,
 ) -> LanguageFilters:
     """Build the filters from the `text` and `lang` of the rows that have both.
 
     They learn from a sample of about `docs_per_language` distinct whole texts, drawn by the text's
     hash. Copies count once, so that a crowd of them neither fills the sample nor thins it out.
+    If a language's sample exceeds `bytes_per_language`, its longest texts give only their starts.
+
+    The filters are sized so that the fullest keeps to `max_false_positive_rate`; it is an error if
+    `MAX_FILTER_BYTES` don't suffice. Give `slot_bits` to get `2**slot_bits` bits at whatever rate.
 
-    A filter has `2**slot_bits` bits. A language leaves out an n-gram that it uses at less than
+    A language leaves out of its filter each n-gram that it uses at less than
     `min_relative_rate` of another language's rate, as quotes and wrong labels would otherwise put
     every n-gram in every filter. A well attested language also leaves out those that only one of
     its texts has, so that a foreign text with a wrong label can't vouch for itself. One with few
@@ -95,20 +107,38 @@ def train_language_filters(
         "lang string, language int, n_texts bigint",
     )
     draw = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
-    grams = (
+    drawn = store(
         labelled.join(F.broadcast(languages), "lang")
         .where(draw < docs_per_language / F.col("n_texts"))
         .select("language", F.make_valid_utf8("text").alias("text"))
         .distinct()
+        .withColumn("n_bytes", F.octet_length("text"))
+    )
+    limits = _text_limits(drawn, bytes_per_language)
+    limited = local_frame(labelled.sparkSession, limits.items(), "language int, max_bytes int")
+    start = F.col("text").cast("binary").substr(F.lit(1), F.col("max_bytes")).cast("string")
+    grams = (
+        drawn.join(F.broadcast(limited), "language", "left")
+        .select("language", F.coalesce(F.make_valid_utf8(start), "text").alias("text"))
         .mapInArrow(partial(_count_grams, orders), _GRAM_SCHEMA)
     )
     typical = store(_typical_grams(grams, languages, min_relative_rate))
     is_partial = np.array([row.n_texts > docs_per_language for row in counts], bool)
+    is_partial[list(limits)] = True
     expected_scores = np.where(is_partial, _left_out_scores(typical, len(counts)), 1.0)
-    planes = np.zeros((-(-len(counts) // 8), 2**slot_bits), np.uint8)
-    filled = _filled_slots(typical, slot_bits).toArrow()
+    n_planes = -(-len(counts) // 8)
+    n_bits = slot_bits or _slot_bits(typical, n_planes, max_false_positive_rate)
+    planes = np.zeros((n_planes, 2**n_bits), np.uint8)
+    filled = _filled_slots(typical, n_bits).toArrow()
     planes[filled["plane"].to_numpy(), filled["slot"].to_numpy()] = filled["mask"].to_numpy()
-    return LanguageFilters(tuple(row.lang for row in counts), planes, orders, expected_scores)
+    filters = LanguageFilters(tuple(row.lang for row in counts), planes, orders, expected_scores)
+    for name, rate in zip(filters.languages, filters.false_positive_rates()):
+        if not slot_bits and rate > max_false_positive_rate:
+            raise ValueError(
+                f"the filter of '{name}' has a false-positive rate of {rate:.2g}, above"
+                f" {max_false_positive_rate}; lower bytes_per_language"
+            )
+    return filters
 
 
 def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -128,6 +158,21 @@ def is_in_known_language(text: Column, filters: LanguageFilters, min_score: floa
     return text_function(recognise, "boolean")(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
 
+def _text_limits(drawn: DataFrame, max_bytes: int) -> dict[int, int]:
+    """For each language with over `max_bytes`, the most bytes a text that keep it within them."""
+    n_bytes, of_language = F.col("n_bytes"), Window.partitionBy("language")
+    by_length = of_language.orderBy(n_bytes)
+    # If the shorter texts stay whole, this one and the longer ones share what is left.
+    spent = F.sum(n_bytes).over(by_length.rowsBetween(Window.unboundedPreceding, 0)) - n_bytes
+    n_sharing = F.count("*").over(of_language) - F.row_number().over(by_length) + 1
+    limits = (
+        drawn.select("language", n_bytes, F.floor((max_bytes - spent) / n_sharing).alias("share"))
+        .groupBy("language")
+        .agg(F.max("share"), F.sum(n_bytes).alias("total"))
+    )
+    return dict(limits.where(F.col("total") > max_bytes).drop("total").collect())
+
+
 def _typical_grams(grams: DataFrame, languages: DataFrame, min_relative_rate: float) -> DataFrame:
     # A text lies in one slice, so an n-gram that two slices report is in two texts.
     in_two_texts = (F.bool_or("is_confirmed") | (F.count("*") > 1)).alias("is_confirmed")
@@ -158,6 +203,15 @@ def _left_out_scores(typical: DataFrame, n_languages: int) -> np.ndarray:
     return np.array([max(scores.get(nr, 0), MIN_EXPECTED_SCORE) for nr in range(n_languages)])
 
 
+def _slot_bits(typical: DataFrame, n_planes: int, false_positive_rate: float) -> int:
+    """The size at which the language with most n-grams has that rate, or the largest allowed."""
+    n_grams = typical.groupBy("language").count().agg(F.max("count")).first()[0] or 1
+    fill = false_positive_rate ** (1 / _N_HASHES)
+    n_slots = _SIZE_MARGIN * _N_HASHES * n_grams / -math.log1p(-fill)
+    allowed = (MAX_FILTER_BYTES // max(n_planes, 1)).bit_length() - 1
+    return min(max(math.ceil(math.log2(n_slots)), MIN_SLOT_BITS), allowed)
+
+
 def _filled_slots(grams: DataFrame, slot_bits: int) -> DataFrame:
     """The non-zero bytes of the filters. An n-gram's slots are slices of its hash."""
     slots = [

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pagemirror.llm import queries
+from pagemirror.llm import language, queries
 from pagemirror.llm.language import identify_language, train_language_filters
 from pagemirror.llm.toxicity import FtrlSettings, score_toxicity, train_toxicity
 from pagemirror.runtime.frames import local_frame
@@ -73,6 +73,36 @@ def test_a_nearly_full_filter_does_not_win_by_false_positives(spark):
     assert (found.lang_pred, found.score) == ("poor", pytest.approx(0.5, abs=0.06))
 
 
+def random_texts(rng, points, n_texts, n_chars):
+    letters = [chr(point) for point in points]
+    return ["".join(rng.choices(letters, k=n_chars)) for _ in range(n_texts)]
+
+
+def test_filters_grow_with_their_largest_language(spark):
+    rng = Random(6)
+    train = [("zh", text) for text in random_texts(rng, range(0x4E00, 0x5E00), 600, 1000)]
+    filters = train_language_filters(labelled_texts(spark, [*train, ("xx", prose(rng, 500))]))
+    assert filters.false_positive_rates().max() <= 0.01
+    unrelated = documents(spark, list(enumerate(random_texts(rng, range(0x430, 0x450), 300, 20))))
+    assert max(row.score for row in identify_language(unrelated, filters).collect()) < 0.2
+
+
+def test_a_filter_that_cannot_grow_enough_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_FILTER_BYTES", 2**10)
+    with pytest.raises(ValueError, match="'xx' has a false-positive rate"):
+        train_language_filters(labelled_texts(spark, [("xx", prose(Random(7), 500))]))
+
+
+def test_only_the_longest_texts_give_way_to_the_byte_bound(spark):
+    long = random_texts(Random(8), range(0x430, 0x450), 2, 5000)
+    short = [("a", "x" * 98), ("b", "y" * 1000)]
+    bounded, by_hand = (
+        train_language_filters(labelled_texts(spark, short + rows), bytes_per_language=1000)
+        for rows in ([("a", text) for text in long], [("a", text[:225]) for text in long])
+    )
+    assert bounded.planes.any() and np.array_equal(bounded.planes, by_hand.planes)
+
+
 def test_languages_of_odd_rows_ties_and_a_very_long_text(spark):
     rng = Random(2)
     twin = prose(rng, 500)
