@@ -17,7 +17,7 @@ from pagemirror.plans.raw import MergeCounts, refresh_raw
 from pagemirror.runtime.paths import StoragePath
 from pagemirror.session import build_session
 from pagemirror.sources.export import SCHEMAS
-from pagemirror.sources.fetch import CONCURRENCY, HttpSource, PageSource, RehearsalSource
+from pagemirror.sources.fetch import CONCURRENCY, HttpSource, PageSource, ReplaySource
 from pagemirror.sources.warehouse import Environment, Warehouse
 
 log = logging.getLogger("pagemirror")
@@ -112,7 +112,7 @@ def _read(environment: Environment, table: str, path: str) -> DataFrame:
 def _source(environment: Environment, options: Namespace) -> PageSource:
     if not options.replay:
         return HttpSource(options.concurrency)
-    return RehearsalSource(_read(environment, "api_responses", options.replay), options.concurrency)
+    return ReplaySource(_read(environment, "api_responses", options.replay))
 
 
 def _pages(environment: Environment, options: Namespace) -> DataFrame:

@@ -156,27 +156,6 @@ class HttpSource(RequestSource):
         return pages.select(*PAGE_KEY, "url")
 
 
-def logged_response(page: dict) -> Response:
-    return page["http_status"], page["body"]
-
-
-class RehearsalSource(RequestSource):
-    """Answers as `ReplaySource` does, but page by page on the path of a live fetch."""
-
-    def __init__(
-        self,
-        responses: DataFrame,
-        concurrency: int = CONCURRENCY,
-        send: Callable[[dict], Response] = logged_response,
-    ):
-        super().__init__(send, concurrency, pause_seconds=0)
-        self._responses = responses
-
-    def requests(self, pages: DataFrame, attempt: int) -> DataFrame:
-        logged = self._responses.where(F.col("attempt") == attempt).dropDuplicates(PAGE_KEY)
-        return pages.select(PAGE_KEY).join(logged.hint("merge"), PAGE_KEY, "left")
-
-
 def _send_all(
     send: Callable[[dict], Response], receipts: PageFiles | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

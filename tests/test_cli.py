@@ -1,4 +1,5 @@
 from pagemirror.cli import main
+from pagemirror.sources.fetch import RequestSource
 from tests.builders import listing, page, record, response, rows_of, write_export
 
 
@@ -19,6 +20,16 @@ def test_a_scheduler_sees_failures_in_the_exit_status(spark, tmp_path, capsys):
     assert rows_of(spark.table("cli_copy.projects"), "title") == [("Dikes",)]
 
 
+def test_a_replay_is_not_sent_page_by_page(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(RequestSource, "tries")
+    api = [response(1, nr, page(record(nr), pages=2)) for nr in (1, 2, 2)]
+    export = write_export(tmp_path / "export", listings=[listing(1)], api_responses=api)
+    inputs = [f"--listings={export}/listings.parquet", f"--replay={export}/api_responses.parquet"]
+    place = [f"--root={tmp_path}/warehouse", "--environment=replayed"]
+    assert main([*place, "ingest", "--run-id=1", *inputs]) == 0
+    assert rows_of(spark.table("replayed_base.projects"), "project_id") == [("1",), ("2",)]
+
+
 def test_a_landed_run_is_merged_without_the_api(spark, tmp_path):
     api = [response(1, nr, page(record(nr, products=[{}]), pages=2)) for nr in (1, 2)]
     export = write_export(tmp_path / "export", listings=[listing(1)], api_responses=api)
