@@ -29,6 +29,9 @@ COMMON_WORDS = (
 CHAIN_LENGTH = 4
 THRESHOLD = 0.8
 
+# Spots stand for a text only if their distinct signatures add up to over this share of its words.
+MIN_SPOT_COVER = 0.25
+
 _ROUNDING = 1e-9
 _SETS_PER_SHARE = 4096
 
@@ -41,8 +44,9 @@ def spot_signatures(
 ) -> Column:
     """The sorted set of a text's signature hashes. A chain takes every `spot_distance`th word.
 
-    Words are runs of letters and digits, in any case. The set is never empty: in a text without
-    a spot every word is an anchor, and one without words, such as a null, is its own signature.
+    Words are runs of letters and digits, in any case. In a text whose spots don't exceed
+    `MIN_SPOT_COVER` every word is an anchor, so that a stray spot or a footer can't stand for it.
+    The set is never empty: a text without words, such as a null, is its own signature.
     """
     text = F.coalesce(text, F.lit(""))
 
@@ -62,12 +66,16 @@ def spot_signatures(
         return let(F.filter(words, lambda word: ~word.isin(*anchors)), chains)
 
     def with_fallbacks(words: Column) -> Column:
-        everywhere = F.transform(words, lambda word, at: signature(word, words, at + 1))
+        everywhere = F.array_distinct(
+            F.transform(words, lambda word, at: signature(word, words, at + 1))
+        )
         fallback = F.when(F.size(words) > 0, everywhere).otherwise(F.array(F.xxhash64(text)))
-        return let(at_spots(words), lambda own: F.when(F.size(own) > 0, own).otherwise(fallback))
+        spotted = F.array_distinct(at_spots(words))
+        few = F.size(words) * MIN_SPOT_COVER / (chain_length + 1)
+        return let(spotted, lambda own: F.when(F.size(own) > few, own).otherwise(fallback))
 
     words = F.regexp_extract_all(lower_case(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.sort_array(F.array_distinct(let(words, with_fallbacks)))
+    return F.sort_array(let(words, with_fallbacks))
 
 
 def fingerprint(signatures: Column) -> Column:

@@ -32,7 +32,9 @@ def signatures(text, chain_length=4, distance=1) -> set:
             following = [word, *following[: chain_length * distance]]
         elif following:
             spotted.add((word, *chain(following)))
-    return spotted or {(x, *chain(words[at + 1 :])) for at, x in enumerate(words)} or {text or ""}
+    if len(spotted) * (chain_length + 1) > len(words) / 4:
+        return spotted
+    return {(x, *chain(words[at + 1 :])) for at, x in enumerate(words)} or {text or ""}
 
 
 def jaccard(a: set, b: set) -> float:
@@ -89,5 +91,13 @@ def test_classes_lose_no_link(spark, threshold):
     assert Counter((row.doc_id, row.component_id) for row in found) == expected
 
 
+def test_a_footer_does_not_stand_for_a_text_without_other_spots(spark):
+    rng, footer = Random(2), "back to top of the page"
+    one, other = (prose(rng, 300, "ka mi ru lo pe") for _ in range(2))
+    rows = [(1, f"{one} {footer}"), (2, f"{other} {footer}"), (3, one)]
+    found = spot_classes(documents(spark, rows)).select("doc_id", "component_id")
+    assert dict(found.collect()) == {1: 1, 2: 2, 3: 1}
+
+
 def test_an_empty_table(spark):
     assert spot_classes(documents(spark, [])).collect() == []
