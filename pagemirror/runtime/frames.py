@@ -1,7 +1,8 @@
 """Small DataFrame helpers."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,10 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 # What a hash table needs for each entry, beyond its key.
 _ENTRY_BYTES = 48
 
+# Per session and changed setting: the values of the open blocks, newest first, then its own.
+_setting_values: dict[tuple[SparkSession, str], list[str | None]] = {}
+_settings_lock = Lock()
+
 
 def quoted(name: str) -> str:
     """`name` as a SQL identifier, whatever characters it has."""
@@ -109,15 +114,31 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings to the queries that start in the block, then put the old ones back."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    """Apply SQL settings to the queries that start in the block, then put the old ones back.
+
+    Blocks of several threads may overlap. A setting then holds until the last of them ends.
+    """
+    with ExitStack() as block:
         for name, value in settings.items():
-            spark.conf.set(name, value)
+            _hold_setting(spark, name, value)
+            block.callback(_release_setting, spark, name, value)
         yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+
+
+def _hold_setting(spark: SparkSession, name: str, value: str) -> None:
+    with _settings_lock:
+        earlier = _setting_values.get((spark, name)) or [spark.conf.get(name, None)]
+        spark.conf.set(name, value)
+        _setting_values[spark, name] = [value, *earlier]
+
+
+def _release_setting(spark: SparkSession, name: str, value: str) -> None:
+    with _settings_lock:
+        values = _setting_values.pop((spark, name))
+        values.remove(value)
+        if len(values) > 1:
+            _setting_values[spark, name] = values
+        if values[0] is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, values[0])

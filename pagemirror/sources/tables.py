@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagemirror.runtime.frames import empty_frame, latest_per_key, quoted
+from pagemirror.runtime.parquet import COMPRESSION, write_partitioned
 from pagemirror.runtime.paths import StoragePath, TemporaryFolder, unique_name
 
 
@@ -54,7 +55,7 @@ class Table:
     def write_version(self, rows: DataFrame) -> str:
         """Write a candidate version, invisible until its location is passed to `publish`."""
         location = (self.folder / "versions" / unique_name()).qualified()
-        rows.write.parquet(location)
+        rows.write.parquet(location, compression=COMPRESSION)
         return location
 
     def publish(self, location: str, properties: Mapping[str, str] | None = None) -> None:
@@ -100,7 +101,7 @@ class RunTable:
     therefore repeat an append after a crash without repeating any row.
     """
 
-    def __init__(self, folder: StoragePath, schema: str, compression: str | None = None):
+    def __init__(self, folder: StoragePath, schema: str, compression: str | None = COMPRESSION):
         self.folder = folder
         self._schema = StructType.fromDDL(schema)
         self._compression = compression
@@ -121,8 +122,7 @@ class RunTable:
         batch = unique_name() if batch is None else batch
         with TemporaryFolder(self.folder, "_staging") as staging:
             written = staging / "rows"
-            writer = rows.select(self._schema.names).write.partitionBy("run_id")
-            writer.parquet(str(written), compression=self._compression)
+            write_partitioned(rows.select(self._schema.names), written, "run_id", self._compression)
             run_ids = sorted(_run_ids(written), key=run_order.index if run_order else None)
             for run_id in run_ids:
                 target = self.folder / f"run_id={run_id}" / f"batch={batch}"

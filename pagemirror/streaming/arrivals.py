@@ -1,28 +1,68 @@
 """Playing a stored table back as the stream it once was."""
 
+import math
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pagemirror.runtime.scratch import scratch_folder
+from pagemirror.runtime.parquet import write_partitioned
+from pagemirror.runtime.paths import StoragePath
+from pagemirror.runtime.scratch import materialise, scratch_folder
+
+_BATCH = "arrival_batch"
 
 
 def in_arrival_order(rows: DataFrame, order: Sequence[str], n_batches: int) -> DataFrame:
     """A stream of `rows`, with their schema, whose batches follow one another by `order`.
 
-    The rows are spooled to files that each hold one range of the order. Spark takes the oldest
-    files first, so the files are dated in that order too. End `order` with a key of the table, so
-    that rows with equal times can still be spread over several files. There is one file per batch
-    and core, however many rows there are.
+    The rows are spooled to folders that each hold one range of the order. Only the columns of
+    `order` are shuffled, to find those ranges. End it with a key of the table, so that rows with
+    equal times can still be spread over several batches. There are about two files per batch and
+    core at most, however many rows there are.
     """
     spark = rows.sparkSession
     spool = scratch_folder(spark) / "arrivals"
-    files_per_batch = spark.sparkContext.defaultParallelism
-    rows.repartitionByRange(n_batches * files_per_batch, *order).write.parquet(str(spool))
-    names = spool.names()
-    first_ms = int(time.time() - len(names)) * 1000
-    for position, name in enumerate(names):
-        (spool / name).set_modified(first_ms + position * 1000)
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
+    n_cores = spark.sparkContext.defaultParallelism
+    numbered = rows.withColumn(_BATCH, _batch_nr(rows.select(*order), n_batches, n_cores))
+    rows_per_file = math.ceil(rows.count() / (n_batches * n_cores))
+    write_partitioned(numbered.coalesce(n_cores), spool, _BATCH, rows_per_file=rows_per_file)
+    files_per_batch = _line_up([spool / f"{_BATCH}={nr}" for nr in range(n_batches)])
+    # Spark's cache of unread files could end in the middle of a batch, so it is turned off.
+    reader = spark.readStream.schema(rows.schema).options(
+        maxFilesPerTrigger=files_per_batch, maxCachedFiles=0, recursiveFileLookup=True
+    )
     return reader.parquet(str(spool))
+
+
+def _batch_nr(keys: DataFrame, n_batches: int, tasks_per_batch: int) -> Column:
+    """Which of `n_batches` ranges of `keys`, about equally large, a row falls in; from 0."""
+    position = F.struct(*keys.columns)
+    starts = materialise(
+        keys.repartitionByRange(n_batches * tasks_per_batch, *keys.columns)
+        .withColumn(_BATCH, F.floor(F.spark_partition_id() / tasks_per_batch))
+        .groupBy(_BATCH)
+        .agg(F.min(position).alias("start"))
+    )
+    borders = starts.select(F.sort_array(F.collect_list("start"))).scalar()
+    passed = (F.when(position >= F.get(borders, nr), 1).otherwise(0) for nr in range(1, n_batches))
+    return sum(passed, F.lit(0))
+
+
+def _line_up(folders: list[StoragePath]) -> int:
+    """Make a stream take the folders one by one, and return how many files it must take at a time.
+
+    Spark takes a fixed number of files, oldest first. So the folders are filled up to one size with
+    empty files, which give no rows, and all files are dated in order.
+    """
+    folders = [folder for folder in folders if folder.exists()]
+    n_files = max((len(folder.names()) for folder in folders), default=1)
+    for folder in folders:
+        for nr in range(len(folder.names()), n_files):
+            (folder / f"empty-{nr}").write_text("")
+    files = [folder / name for folder in folders for name in folder.names()]
+    first_ms = int(time.time() - len(files)) * 1000
+    for position, file in enumerate(files):
+        file.set_modified(first_ms + position * 1000)
+    return n_files
