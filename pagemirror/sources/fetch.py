@@ -26,7 +26,7 @@ MAX_TRIES = 3
 RETRY_PAUSE_SECONDS = 5.0
 CONCURRENCY = 4
 
-_OUTCOME = ["attempt", "fetch_error", "page_count", "body"]
+_OUTCOME = ["attempt", "fetch_error", "page_count"]
 _RESPONSE_SCHEMA = "run_id bigint, listing_id bigint, page_nr int, http_status int, body string"
 
 Response = tuple[int | None, str | None]
@@ -57,10 +57,14 @@ def fetch_pages(
 def with_outcomes(pages: DataFrame, tries: DataFrame, max_tries: int = MAX_TRIES) -> DataFrame:
     """The result of `fetch_pages`, from tries that have already been made."""
     is_decisive = F.col("fetch_error").isNull() | (F.col("attempt") == max_tries)
+    # The body is chosen apart, so that it isn't sorted or shuffled for a caller that drops it.
     outcomes = (
         tries.where(is_decisive)
         .groupBy(PAGE_KEY)
-        .agg(F.min_by(F.struct(*_OUTCOME), "attempt").alias("outcome"))
+        .agg(
+            F.min_by(F.struct(*_OUTCOME), "attempt").alias("outcome"),
+            F.min_by("body", "attempt").alias("outcome_body"),
+        )
     )
     outcome = F.col("outcome")
     error = F.when(outcome.isNull(), "network").otherwise(outcome["fetch_error"])
@@ -71,7 +75,7 @@ def with_outcomes(pages: DataFrame, tries: DataFrame, max_tries: int = MAX_TRIES
         F.coalesce(outcome["attempt"], F.lit(max_tries)).alias("tries"),
         error.alias("fetch_error"),
         F.when(error.isNull(), outcome["page_count"]).alias("page_count"),
-        F.when(error.isNull(), outcome["body"]).alias("body"),
+        F.when(error.isNull(), F.col("outcome_body")).alias("body"),
     )
 
 

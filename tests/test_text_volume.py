@@ -13,14 +13,26 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from pagemirror.plans.landing import build_manifest, land_pages
 from pagemirror.runtime.frames import session_settings
 from pagemirror.runtime.parquet import MAX_OPEN_FILES
 from pagemirror.sources.export import Export
+from pagemirror.sources.fetch import ReplaySource
 from pagemirror.sources.tables import RunTable
 from pagemirror.streaming.arrivals import in_arrival_order
 from pagemirror.streaming.job import StreamJob
 from pagemirror.streaming.snapshots import SnapshotMergeStream
-from tests.builders import landed_page, listing, page, record, rows_of, run, table, write_export
+from tests.builders import (
+    landed_page,
+    listing,
+    page,
+    record,
+    response,
+    rows_of,
+    run,
+    table,
+    write_export,
+)
 
 
 @pytest.fixture
@@ -117,3 +129,16 @@ def test_a_setting_holds_until_the_last_of_overlapping_blocks_ends(spark):
         first.close()
         assert spark.conf.get(name, None) == "5"
     assert spark.conf.get(name, None) is None
+
+
+def test_pages_are_listed_without_shuffling_text_and_land_compressed(spark, prod, written_plans):
+    bodies = {nr: page(record(nr), pages=2) for nr in (1, 2)}
+    log = [response(1, nr, body) for nr, body in bodies.items()]
+    source = ReplaySource(table(spark, "api_responses", log))
+    manifest = build_manifest({1: None}, table(spark, "listings", [listing(1)]), source)
+    assert written_plans and not text_shuffles(written_plans)
+
+    prod.landing.adopt(table(spark, "landed_pages", [landed_page(1, 1, "stored")]))
+    land_pages(prod, 1, manifest.pages, source)
+    assert rows_of(prod.landing.read(), "page_nr", "body") == [(1, "stored"), (2, bodies[2])]
+    assert codecs(prod.landing.folder) == {"ZSTD"}
