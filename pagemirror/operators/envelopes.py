@@ -6,7 +6,9 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from pagemirror.config import PAGE_KEY, PROJECTS, Layout
 from pagemirror.functions.json_text import is_json, parse_strict
+from pagemirror.operators.narrowing import split_by
 from pagemirror.runtime.frames import with_costly_column
+from pagemirror.runtime.scratch import materialise
 
 
 def open_envelopes(pages: DataFrame, layout: Layout = PROJECTS) -> DataFrame:
@@ -59,7 +61,14 @@ def check_responses(responses: DataFrame, layout: Layout = PROJECTS) -> DataFram
 
 
 def first_good_responses(checked: DataFrame) -> DataFrame:
-    """Each page's earliest good logged response, ties going to the lower attempt, ready to land."""
+    """Each page's earliest good logged response, ties going to the lower attempt, ready to land.
+
+    Most pages have only one. They are told apart by their keys, so that just the bodies of the
+    other pages are sorted and shuffled.
+    """
     response = F.struct(F.col("logged_at").alias("landed_at"), "attempt", "host", "body")
     good = checked.where(F.col("fetch_error").isNull())
-    return good.groupBy(PAGE_KEY).agg(F.min(response).alias("first")).select(*PAGE_KEY, "first.*")
+    repeated = materialise(good.groupBy(PAGE_KEY).count().where(F.col("count") > 1))
+    rivals, sole = split_by(good.select(*PAGE_KEY, response.alias("first")), repeated, PAGE_KEY)
+    winners = rivals.groupBy(PAGE_KEY).agg(F.min("first").alias("first"))
+    return sole.union(winners).select(*PAGE_KEY, "first.*")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The filter has this many 64-bit words at most, which bounds its broadcast for any number of keys.
@@ -15,9 +15,19 @@ def narrow_to(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     The keys set bits in a hash filter. Another key passes, with all its rows, about as often as
     there are keys per 67 million bits. The columns must have the same types on both sides.
     """
+    return rows.join(*_hash_filter(keys, on), "left_semi")
+
+
+def split_by(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that `narrow_to` keeps, and the rest, which certainly match none of `keys`."""
+    words, is_set = _hash_filter(keys, on)
+    return rows.join(words, is_set, "left_semi"), rows.join(words, is_set, "left_anti")
+
+
+def _hash_filter(keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, Column]:
     hashed = F.xxhash64(*on)
     word = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    return F.broadcast(words), is_set

@@ -12,7 +12,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from pagemirror.operators import narrowing
+from pagemirror.operators.envelopes import check_responses, first_good_responses
 from pagemirror.plans.landing import build_manifest, land_pages
 from pagemirror.runtime.frames import session_settings
 from pagemirror.runtime.parquet import MAX_OPEN_FILES
@@ -142,3 +145,28 @@ def test_pages_are_listed_without_shuffling_text_and_land_compressed(spark, prod
     land_pages(prod, 1, manifest.pages, source)
     assert rows_of(prod.landing.read(), "page_nr", "body") == [(1, "stored"), (2, bodies[2])]
     assert codecs(prod.landing.folder) == {"ZSTD"}
+
+
+def test_only_pages_with_several_good_responses_are_shuffled_to_find_the_first(spark):
+    one_per_task = spark.range(6, numPartitions=6).selectExpr(
+        "1L AS run_id",
+        "1L AS listing_id",
+        "int(least(id, 3)) AS page_nr",
+        "int(id) AS attempt",
+        "timestamp_seconds(-id) AS logged_at",
+        "if(id = 5, 503, 200) AS http_status",
+        "'api.example' AS host",
+        f"'{page()}' AS body",
+    )
+    first = first_good_responses(check_responses(one_per_task))
+    traced = first.withColumn("has_moved", F.spark_partition_id() != F.col("attempt"))
+    expected = [(0, 0, False), (1, 1, False), (2, 2, False), (3, 4, True)]
+    assert rows_of(traced, "page_nr", "attempt", "has_moved") == expected
+
+
+def test_a_full_filter_still_gives_each_page_its_first_response(spark, monkeypatch):
+    monkeypatch.setattr(narrowing, "FILTER_WORDS", 1)
+    log = [response(1, nr, page()) for nr in range(300)]
+    log += [response(1, nr, page(), attempt=2) for nr in range(0, 300, 3)]
+    first = first_good_responses(check_responses(table(spark, "api_responses", log)))
+    assert rows_of(first, "page_nr", "attempt") == [(nr, 1) for nr in range(300)]
