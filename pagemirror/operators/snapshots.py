replay_runs: let each merge read only its own run's records

Symptom: A replay read the parsed records of all runs three times for every run it merged, so its reads grew with the square of the schedule's length.
Evidence: On tables ten times sf0.1 it read 34,116,044 rows; 21 scans of the whole index of 1,227,889 rows served just 7 merges.
Fix: Store the index in one folder per run, so that the run filter skips the other files. It is written 16 runs at a time, so a task never sorts text or buffers more than before.
Effect: at 1 GB of input CPU 1727 -> 1710 s, shuffle 1.71 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 27.45 -> 8.21 GB, longest task 48 -> 77 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 7244 -> 7320 s, shuffle 10.43 -> 10.35 GB, spill 0.00 -> 0.00 GB, read 166.94 -> 49.43 GB, longest task 87 -> 124 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1703 -> 1832 s, shuffle 1.72 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 27.53 -> 8.29 GB, longest task 48 -> 77 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -20,7 +20,7 @@ from pagemirror.operators.fields import cleanse_and_cast
 from pagemirror.operators.gates import key_counts
 from pagemirror.operators.records import is_page_header, is_record, key_pages
 from pagemirror.runs import Run, of_runs, runs_frame
-from pagemirror.runtime.scratch import materialise
+from pagemirror.runtime.scratch import materialise, materialise_by
 
 HEADER_COLUMNS = [*PAGE_KEY, "page_count", "n_records"]
 
@@ -187,11 +187,19 @@ class LandedRuns:
         return paging.expected_pages(windows, to_cover)
 
     def snapshots(
-        self, keep: Sequence[Column | str] = (), fields: Sequence[ColumnSpec] = ()
+        self,
+        keep: Sequence[Column | str] = (),
+        fields: Sequence[ColumnSpec] = (),
+        by_run: bool = False,
     ) -> Snapshots:
-        """Parse these runs' pages, once, and store what `index_pages` yields."""
+        """Parse these runs' pages, once, and store what `index_pages` yields.
+
+        `by_run` gives each run its own files, for a caller that reads the runs one at a time.
+        """
         index = index_pages(of_runs(self.pages, self.runs), self.layout, keep, fields)
-        return Snapshots(self.runs, self.listings, materialise(index), self.layout)
+        run_ids = [run.run_id for run in self.runs]
+        stored = materialise_by(index, "run_id", run_ids) if by_run else materialise(index)
+        return Snapshots(self.runs, self.listings, stored, self.layout)
 
     def last_accepted(self, with_text: bool = True) -> Snapshot | None:
         """The latest accepted run's snapshot, if there is one. Its texts are null if not asked for.

@@ -48,10 +48,10 @@ def replay(
 ) -> list[RunReport]:
     """Apply each environment's runs to its tables, in run order. A failed run doesn't stop them.
 
-    All pages are parsed and all verdicts reached in one pass. Environments share nothing, so
-    their jobs are then submitted side by side.
+    Each page is parsed once, and all verdicts are reached together. A merge reads only its own
+    run's records. Environments share nothing, so their jobs are submitted side by side.
     """
-    snapshots = landed.snapshots(keep=[landed.layout.text_column])
+    snapshots = landed.snapshots(keep=[landed.layout.text_column], by_run=True)
     verdicts = snapshots.verdict_of
 
     def replay_environment(name: str) -> list[RunReport]:

@@ -12,6 +12,9 @@ COMPRESSION = "zstd"
 MAX_OPEN_FILES = 32
 _ROW_GROUP_BYTES = 8 * 2**20
 
+# So many of those row groups take the memory of the single one that a plain write buffers.
+FILES_PER_PLAIN_WRITE = 128 * 2**20 // _ROW_GROUP_BYTES
+
 
 def write_partitioned(
     rows: DataFrame,

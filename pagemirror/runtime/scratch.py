@@ -1,12 +1,13 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagemirror.runtime.parquet import FILES_PER_PLAIN_WRITE, write_partitioned
 from pagemirror.runtime.paths import StoragePath, TemporaryFolder
 
 _short_lived: ContextVar[ExitStack | None] = ContextVar("short_lived", default=None)
@@ -48,3 +49,17 @@ def materialise(rows: DataFrame) -> DataFrame:
     location = str(scratch_folder(spark) / "rows")
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+def materialise_by(rows: DataFrame, column: str, values: Iterable[int]) -> DataFrame:
+    """`materialise` the rows with these `values` in `column`, each value in a folder of its own.
+
+    A filter on the column then opens no other folder. Many values are written in several passes,
+    so that a task neither sorts its rows nor buffers more of them than it would for one file.
+    """
+    spark = rows.sparkSession
+    folder, distinct = scratch_folder(spark), list(dict.fromkeys(values))
+    for start in range(0, len(distinct), FILES_PER_PLAIN_WRITE):
+        is_due = rows[column].isin(distinct[start : start + FILES_PER_PLAIN_WRITE])
+        write_partitioned(rows.where(is_due), folder / f"pass={start}", column)
+    return spark.read.schema(rows.schema).parquet(str(folder)).select(rows.columns)

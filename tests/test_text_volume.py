@@ -11,7 +11,6 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pagemirror.operators import narrowing
@@ -38,20 +37,6 @@ from tests.builders import (
 )
 
 
-@pytest.fixture
-def written_plans(capsys, monkeypatch) -> list[str]:
-    """The plan of every DataFrame that the test writes."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def explained(writer, *args, **options):
-        writer._df.explain("formatted")
-        plans.append(capsys.readouterr().out)
-        write(writer, *args, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
-    return plans
-
-
 def text_shuffles(plans: list[str]) -> list[str]:
     exchanges = [step for plan in plans for step in plan.split("\n\n") if ") Exchange" in step]
     return [step for step in exchanges if re.search(r"\bbody#", step)]
